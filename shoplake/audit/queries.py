@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.audit.trail import read_events, read_step_log
-from shoplake.functions.expressions import derive, literal, named, summarize
+from shoplake.functions.expressions import derive, named, summarize
 from shoplake.functions.parsing import parse
 from shoplake.operators.joins import join_skewed
 from shoplake.operators.ordering import SLICE, number_rows, slice_by_range
 
 _STEP_ENDED = "event_type IN ('step_complete', 'step_failed')"
+_STEP_SECONDS = f"if({_STEP_ENDED}, duration_s, NULL)"
+_STORED_ROWS = "if(event_type = 'table_stats', row_count, NULL)"
 
 _LOG_RECORD = """timestamp string, layer string, `table` string, status string,
     duration_s double, error string"""
@@ -25,8 +27,8 @@ def audit_run_summary(spark: SparkSession, source: str) -> DataFrame:
         steps_ok="count_if(event_type = 'step_complete')",
         steps_failed="count_if(event_type = 'step_failed')",
         table_stats_collected="count_if(event_type = 'table_stats')",
-        total_rows_observed="coalesce(sum(row_count) FILTER (WHERE event_type = 'table_stats'), 0)",
-        total_step_duration_s=f"round(coalesce(sum(duration_s) FILTER (WHERE {_STEP_ENDED}), 0), 2)",
+        total_rows_observed=f"coalesce(sum({_STORED_ROWS}), 0)",
+        total_step_duration_s=f"round(coalesce(sum({_STEP_SECONDS}), 0), 2)",
         quality_rules_logged="count_if(event_type = 'quality_result')",
         quality_rules_failed="count_if(event_type = 'quality_result' AND status = 'FAIL')",
         total_events="count(*)",
@@ -43,8 +45,10 @@ def audit_run_timeline(spark: SparkSession, source: str) -> DataFrame:
     )
     order = ["ts", "id"]
     sliced = slice_by_range(events, *order)
-    history = number_rows(sliced, "history_no", [], order, descending=True)
-    return number_rows(history, "step_no", ["run_id"], order).drop(SLICE)
+    oldest_first = number_rows(sliced, "history_no", [], order)
+    numbered = number_rows(oldest_first, "step_no", ["run_id"], order).drop(SLICE)
+    total = sliced.selectExpr("count(*)").scalar()
+    return derive(numbered, history_no=total + 1 - F.col("history_no"))
 
 
 def audit_run_steps(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
@@ -53,16 +57,18 @@ def audit_run_steps(spark: SparkSession, source: str, run_id: str | None = None)
         f"{_STEP_ENDED} OR event_type IN ('step_start', 'table_stats')"
     )
     if run_id:
-        events = events.where(f"run_id = {literal(run_id)}")
+        events = events.where(F.col("run_id") == run_id)
     return summarize(
         events,
-        *("run_id", "layer", "table_name"),
+        "run_id",
+        "layer",
+        "table_name",
         started_at="min(ts)",
         status="""CASE WHEN bool_or(event_type = 'step_failed') THEN 'failed'
                        WHEN bool_or(event_type = 'step_complete') THEN 'success'
                        ELSE 'unfinished' END""",
-        duration_s=f"max(duration_s) FILTER (WHERE {_STEP_ENDED})",
-        row_count="max(row_count) FILTER (WHERE event_type = 'table_stats')",
+        duration_s=f"max({_STEP_SECONDS})",
+        row_count=f"max({_STORED_ROWS})",
     )
 
 
@@ -78,8 +84,15 @@ def audit_quality_failures(spark: SparkSession, source: str) -> DataFrame:
     """Every quality rule that was logged as failed, with its metric and threshold."""
     results = read_events(spark, source).where("event_type = 'quality_result' AND status = 'FAIL'")
     return results.select(
-        *("id", "run_id", "table_name", "rule_name", "column_name"),
-        *("metric", "threshold", "message", "ts"),
+        "id",
+        "run_id",
+        "table_name",
+        "rule_name",
+        "column_name",
+        "metric",
+        "threshold",
+        "message",
+        "ts",
     )
 
 

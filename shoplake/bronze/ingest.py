@@ -5,8 +5,9 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, literal
+from shoplake.functions.expressions import derive
 
 
 @dataclass(frozen=True)
@@ -17,12 +18,12 @@ class Batch:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def stamp(self, rows: DataFrame, table: str, file: str = "_metadata.file_name") -> DataFrame:
-        """Add the five audit columns. ``file`` is the SQL for each row's source file."""
+        """Add the five audit columns. ``file`` is the column with each row's source file."""
         return derive(
             rows,
-            _source_table=literal(table),
+            _source_table=F.lit(table),
             _source_file=file,
-            _batch_id=literal(self.batch_id),
-            _ingested_at=literal(self.started_at.isoformat(timespec="microseconds")),
-            _ingestion_date=literal(self.started_at.date().isoformat()),
+            _batch_id=F.lit(self.batch_id),
+            _ingested_at=F.lit(self.started_at.isoformat(timespec="microseconds")),
+            _ingestion_date=F.lit(self.started_at.date().isoformat()),
         )

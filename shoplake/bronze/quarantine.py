@@ -1,6 +1,6 @@
 """Line-by-line ingestion of damaged CSV exports, with a quarantine for malformed lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.bronze.ingest import Batch
@@ -13,6 +13,14 @@ from shoplake.sources.schemas import Feed
 CORRUPT_RECORD = "_corrupt_record"
 _ORIGIN = ("line_id", "file_name", "line_no")
 
+# A line that was cut off inside a quoted field: whole fields, then one that is never closed.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+
+# Spark's CSV parser fails, even in permissive mode, on a line with over 20,480 fields.
+_MAX_FIELDS = 20_000
+_QUOTED_FIELD = rf'(?<![^,]){_OPEN_FIELD}"?'
+
 
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Split numbered lines into the feed's columns, skipping headers and blank lines.
@@ -21,9 +29,19 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     shape of a line is judged here; unreadable values are silver's concern.
     """
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    fields = F.from_csv("line_text", feed.text_schema(CORRUPT_RECORD), options)
+    line = F.col("line_text")
+    fields = F.from_csv(_parsable(line), feed.text_schema(CORRUPT_RECORD), options)
     content = lines.where("line_no != 1 AND trim(line_text) != ''")
-    return content.select(*_ORIGIN, F.inline(F.array(fields)))
+    parsed = content.select(*_ORIGIN, line, F.inline(F.array(fields)))
+    return parsed.withColumn(CORRUPT_RECORD, F.when(F.isnotnull(CORRUPT_RECORD), line)).drop(line)
+
+
+def _parsable(line: Column) -> Column:
+    """The line with a cut-off quote closed, or a malformed stand-in if it is far too wide."""
+    separators = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(","))
+    far_too_wide = (F.octet_length(line) > _MAX_FIELDS) & (separators > _MAX_FIELDS)
+    is_cut_off = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+    return F.when(far_too_wide, "-").when(is_cut_off, F.concat(line, F.lit('"'))).otherwise(line)
 
 
 def ingest_lines(lake: Lake, lines: DataFrame, feed: Feed) -> DataFrame:
@@ -33,11 +51,12 @@ def ingest_lines(lake: Lake, lines: DataFrame, feed: Feed) -> DataFrame:
     line_id in the bronze files, so that each can be traced to its line.
     """
     checked = check_lines(lines, feed)
-    sound = Batch().stamp(checked.where(f"{CORRUPT_RECORD} IS NULL"), feed.name, "file_name")
-    sound = sound.drop("file_name", "line_no", CORRUPT_RECORD)
-    malformed = checked.where(f"{CORRUPT_RECORD} IS NOT NULL").select(*_ORIGIN, CORRUPT_RECORD)
+    is_sound = F.isnull(CORRUPT_RECORD)
+    sound = Batch().stamp(checked.where(is_sound), feed.name, "file_name")
+    lake.write(feed.name, sound.drop("file_name", "line_no", CORRUPT_RECORD))
+
     quarantine = quarantine_path(lake, feed)
-    lake.write(feed.name, sound)
+    malformed = checked.where(~is_sound).select(*_ORIGIN, CORRUPT_RECORD)
     malformed.write.parquet(quarantine, mode="overwrite")
 
     accepted = lake.read(feed.name, extra_schema="line_id bigint").select(
@@ -51,4 +70,5 @@ def ingest_lines(lake: Lake, lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def quarantine_path(lake: Lake, feed: Feed) -> str:
+    """The folder of a feed's malformed lines."""
     return f"{lake.root}/quarantine/{feed.name}"

@@ -1,41 +1,22 @@
-"""The command line: ``python -m shoplake <command>``."""
+"""The command line: ``python -m shoplake <command>``. The work is done in ``commands``."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.audit.queries import audit_run_summary, run_log_tail
-from shoplake.bronze.quarantine import ingest_lines
-from shoplake.features.backfill import backfill
-from shoplake.functions.dates import DEFAULT_AS_OF, month_ends
-from shoplake.functions.expressions import literal
-from shoplake.plans import catalog
-from shoplake.plans.incremental import DailyRevenue, current_customers
-from shoplake.plans.runner import Run, layers_to_resume
-from shoplake.plans.tables import StoredTables
+from shoplake import commands
+from shoplake.plans.live import STREAMED_TABLES
 from shoplake.quality.gate import QualityGateError
 from shoplake.queries import QUERIES
 from shoplake.session import get_session
-from shoplake.sources.feeds import read_feed
-from shoplake.sources.lake import LAYER_OF, LAYER_TABLES, LAYERS, Lake
-from shoplake.sources.lines import read_numbered_lines
-from shoplake.sources.schemas import CUSTOMERS, FEEDS, ORDERS, PAYMENTS
-from shoplake.sources.serving import ServingDatabase
-from shoplake.streaming import targets
-from shoplake.streaming.feeds import follow
+from shoplake.sources.lake import LAYER_OF, LAYERS, Lake
+from shoplake.sources.schemas import FEEDS
 
 log = logging.getLogger("shoplake")
 
-_EVENT_STREAMS = {
-    "events": targets.SilverEvents,
-    "hourly_events": targets.HourlyEvents,
-    "sessions": targets.CustomerSessions,
-}
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code: 1 if it failed, for a scheduler to act on."""
@@ -44,115 +25,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     lake = Lake(spark or get_session(f"shoplake {args.command}"), args.lake)
     try:
-        _emit(args.handler(lake, args), args)
-    except (QualityGateError, FileNotFoundError, ValueError) as error:
+        result = args.handler(lake, args)
+        if result is not None:
+            _emit(result, args)
+    except (QualityGateError, OSError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def _run(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
-    """Build all layers, one layer or one table, or resume the last run where it stopped."""
-    layers = layers_to_resume(lake) if args.resume else args.layer or LAYERS
-    if not layers:
-        log.info("There is no stopped run to resume.")
-        return None
-    run = Run(lake, args.as_of, args.input, ServingDatabase.from_environment(args.jdbc_url))
-    run.execute(layers, args.table)
-    return audit_run_summary(lake.spark, lake.root).where(f"run_id = {literal(run.run_id)}")
-
-
-def _ingest_lines(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Ingest a damaged CSV export line by line, and quarantine the malformed lines."""
-    lines = read_numbered_lines(lake.spark, args.input)
-    return ingest_lines(lake, lines, FEEDS[args.feed]).groupBy("outcome").count()
-
-
-def _publish(lake: Lake, args: argparse.Namespace) -> None:
-    """Copy the stored gold tables to the serving database."""
-    database = ServingDatabase.from_environment(args.jdbc_url)
-    if database is None:
-        raise ValueError("Name a database with --jdbc-url or SHOPLAKE_JDBC_URL")
-    for table in LAYER_TABLES["gold"]:
-        if database.publish(lake.read(table), table):
-            log.info("Published %s", table)
-
-
-def _query(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Run a report, check or model by name. A folder of raw feeds can stand in for the lake."""
-    query = QUERIES[args.name]
-    options = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    return query(lake.spark, lake.root, **options)
-
-
-def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL statement over the views <layer>__<table>."""
-    return catalog.run_sql(lake, args.statement)
-
-
-def _tables(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """List the tables with their row and column counts."""
-    return catalog.list_tables(lake)
-
-
-def _preview(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Show the first rows and the shape of a table."""
-    rows = catalog.preview(lake, args.table, args.rows)
-    log.info("%s: %d rows, %d columns", args.table, lake.count(args.table), len(rows.columns))
-    return rows
-
-
-def _storage(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """List the tables with their files, size and freshness."""
-    return catalog.storage_inventory(lake).orderBy("layer", "table_name")
-
-
-def _history(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Show the latest records of the step log."""
-    return run_log_tail(lake.spark, lake.root, args.rows)
-
-
-def _backfill(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Store look-back features for past dates, by default the month ends of the as-of year."""
-    inputs = StoredTables(lake, args.as_of).many("orders_enriched", "payments_validated")
-    dates = args.date or month_ends(args.as_of.year)
-    snapshots = backfill(*inputs, dates, f"{lake.root}/features/customer_lookback")
-    return snapshots.groupBy("snapshot_date").count().orderBy("snapshot_date")
-
-
-def _merge_customers(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Merge a first load or an increment of the customer feed into the live customer table."""
-    customers = current_customers(lake.spark, _live(lake, "customers"), args.as_of)
-    customers.merge(read_feed(lake.spark, args.input, CUSTOMERS))
-    return customers.read()
-
-
-def _refresh_revenue(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Apply a first load or an increment of orders and payments to the live daily revenue."""
-    revenue = DailyRevenue(_live(lake, "revenue"), lake.read("customers_clean"), args.as_of)
-    days = revenue.refresh(*(read_feed(lake.spark, args.input, f) for f in (ORDERS, PAYMENTS)))
-    log.info("Refreshed %d order dates", len(days))
-    return revenue.read()
-
-
-def _stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Keep a live table current from the files that arrive in a folder."""
-    folder = _live(lake, args.target)
-    if args.target == "orders":
-        target = targets.SilverOrders(folder, lake.read("customers_clean"), args.as_of)
-    else:
-        target = _EVENT_STREAMS[args.target](lake.spark, folder)
-    follow(lake.spark, args.input, target, args.format, interval=args.interval).awaitTermination()
-    return target.read()
-
-
-def _live(lake: Lake, name: str) -> str:
-    return f"{lake.root}/live/{name}"
-
-
-def _emit(result: DataFrame | None, args: argparse.Namespace) -> None:
-    if result is None:
-        return
+def _emit(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.sort:
+        result = result.orderBy(args.sort, ascending=not args.descending)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -161,43 +45,61 @@ def _emit(result: DataFrame | None, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoplake", description="A retail data lake on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, handler, rows: int = 50) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        sub.set_defaults(handler=handler)
-        sub.add_argument("--lake", required=True, help="root folder of the lake")
-        sub.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, metavar="DATE")
-        sub.add_argument("--rows", type=int, default=rows, help="rows to show")
-        sub.add_argument("--output", help="write the result to this new Parquet folder instead")
-        return sub
-
-    run = command("run", _run)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+
+    def command(handler: Callable, rows: int = 50, **layout) -> argparse.ArgumentParser:
+        name, purpose = handler.__name__.replace("_", "-"), handler.__doc__
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose, **layout)
+        subparser.set_defaults(handler=handler)
+        _add_common_options(subparser, rows)
+        return subparser
+
+    run = command(commands.run)
     run.add_argument("--input", help="folder of the raw feeds; needed for bronze")
     run.add_argument("--table", choices=LAYER_OF, metavar="TABLE")
-    run.add_argument("--jdbc-url", help="serving database for the gold tables")
     scope = run.add_mutually_exclusive_group()
     scope.add_argument("--layer", choices=LAYERS, action="append")
     scope.add_argument("--resume", action="store_true")
 
-    lines = command("ingest-lines", _ingest_lines)
+    listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
+    query = command(commands.query, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+
+    for serving in (run, query, command(commands.publish)):
+        serving.add_argument("--jdbc-url", help="serving database for the gold tables")
+
+    command(commands.sql).add_argument("statement")
+    command(commands.tables)
+    command(commands.preview, rows=10).add_argument("table", choices=LAYER_OF, metavar="TABLE")
+    command(commands.storage)
+    command(commands.history, rows=20)
+    command(commands.backfill).add_argument("--date", type=date.fromisoformat, action="append")
+
+    lines = command(commands.ingest_lines)
     lines.add_argument("feed", choices=FEEDS)
     lines.add_argument("--input", required=True, help="CSV file, or folder of them")
 
-    command("publish", _publish).add_argument("--jdbc-url")
-    command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME")
-    command("sql", _sql).add_argument("statement")
-    command("tables", _tables)
-    command("preview", _preview, rows=10).add_argument("table", choices=LAYER_OF, metavar="TABLE")
-    command("storage", _storage)
-    command("history", _history, rows=20)
-    command("backfill", _backfill).add_argument("--date", type=date.fromisoformat, action="append")
-    for name, handler in {"merge-customers": _merge_customers, "refresh-revenue": _refresh_revenue}.items():
-        command(name, handler, rows=10).add_argument("--input", required=True, help="folder of feeds")
-
-    stream = command("stream", _stream, rows=10)
-    stream.add_argument("target", choices=["orders", *_EVENT_STREAMS])
+    for handler in (commands.merge_customers, commands.refresh_revenue):
+        command(handler, rows=10).add_argument("--input", required=True, help="folder of feeds")
+
+    stream = command(commands.stream, rows=10)
+    stream.add_argument("target", choices=STREAMED_TABLES)
     stream.add_argument("--input", required=True, help="folder in which the feed's files arrive")
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
     return parser
+
+
+def _add_common_options(parser: argparse.ArgumentParser, rows: int) -> None:
+    parser.add_argument("--lake", required=True, help="root folder of the lake")
+    parser.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        default=datetime.now(UTC).date(),
+        metavar="DATE",
+        help="the day from which ages and look-backs count; by default today in UTC",
+    )
+    parser.add_argument("--rows", type=int, default=rows, help="rows to show")
+    parser.add_argument("--sort", action="append", metavar="COLUMN", help="sort the result")
+    parser.add_argument("--descending", action="store_true", help="sort from high to low")
+    parser.add_argument("--output", help="write the result to this new Parquet folder instead")

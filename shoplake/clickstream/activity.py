@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from shoplake.functions.expressions import derive, named, summarize
 
-EVENT_COLUMNS = ("event_date", "customer_id", "session_id")
+# The event columns that active_customers and hourly_counts read.
+VISITOR_COLUMNS = ("event_date", "customer_id", "session_id")
+ARRIVAL_COLUMNS = ("event_type", "event_timestamp", "created_at")
 
 ACTIVE_DAYS = (1, 7, 30)
 LATE_AFTER = "INTERVAL 10 MINUTES"

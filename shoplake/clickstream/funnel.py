@@ -6,6 +6,7 @@ from shoplake.functions.expressions import derive, named, summarize
 from shoplake.operators.joins import join_skewed
 from shoplake.sources.scratch import materialize
 
+# The event columns that daily_funnel reads.
 EVENT_COLUMNS = ("session_id", "event_timestamp", "event_type", "device_category")
 
 
@@ -14,7 +15,8 @@ def daily_funnel(events: DataFrame) -> DataFrame:
 
     No visit is ever sorted or gathered, so one of any length is spread over many tasks. A chain of
     all four stages exists exactly if the first cart after the first view comes before the last
-    checkout before the last purchase, and each of these is a plain minimum or maximum.
+    checkout before the last purchase, and each of these is a plain minimum or maximum. Copies of
+    an event change none of them, so the events need not be distinct.
     """
     timed = events.where("session_id IS NOT NULL AND event_timestamp IS NOT NULL")
     steps = derive(timed, place="struct(event_timestamp, event_id)")

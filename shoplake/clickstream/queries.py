@@ -8,14 +8,14 @@ from shoplake.plans.tables import open_tables
 
 def sessionize_clickstream(spark: SparkSession, source: str) -> DataFrame:
     """Each known visitor's sessions, cut at pauses of more than 30 minutes."""
-    return sessions.sessionize(open_tables(spark, source).events(sessions.EVENT_COLUMNS))
+    return sessions.sessionize(open_tables(spark, source).read("customer_moments"))
 
 
 def session_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Per day and device, the visits that got to a product, the cart, checkout and a purchase."""
-    return funnel.daily_funnel(open_tables(spark, source).events(funnel.EVENT_COLUMNS))
+    return funnel.daily_funnel(open_tables(spark, source).read("visit_steps"))
 
 
 def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
     """Estimated daily, weekly and monthly active customers for every day with events."""
-    return activity.active_customers(open_tables(spark, source).events(activity.EVENT_COLUMNS))
+    return activity.active_customers(open_tables(spark, source).read("daily_visitors"))

@@ -1,12 +1,14 @@
 """Cutting each customer's events into sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from shoplake.functions.expressions import derive, named, summarize
 
 GAP_MINUTES = 30
 GAP = f"INTERVAL {GAP_MINUTES} MINUTES"
 
+# The event columns that sessionize reads.
 EVENT_COLUMNS = ("customer_id", "event_timestamp", "is_add_to_cart", "is_purchase")
 
 _DURATION = "(unix_micros(max(session_end)) - unix_micros(min(session_start))) / 1000000"
@@ -38,16 +40,13 @@ def event_spans(events: DataFrame) -> DataFrame:
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Unite a customer's spans, or sessions, that overlap or lie at most 30 minutes apart."""
-    in_order = "PARTITION BY customer_id ORDER BY session_start ROWS BETWEEN UNBOUNDED PRECEDING"
-    last_seen = f"max(session_end) OVER ({in_order} AND 1 PRECEDING)"
-    marked = derive(spans, after_pause=f"session_start > {last_seen} + {GAP}")
-    numbered = derive(
-        marked,
-        session_no="count_if(after_pause) OVER (PARTITION BY customer_id ORDER BY session_start)",
-    )
+    in_order = Window.partitionBy("customer_id").orderBy("session_start")
+    last_seen = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = derive(spans, after_pause=F.col("session_start") > last_seen + F.expr(GAP))
     return summarize(
-        numbered,
-        *("customer_id", "session_no"),
+        derive(marked, session_no=F.count_if("after_pause").over(in_order)),
+        "customer_id",
+        "session_no",
         session_start="min(session_start)",
         session_end="max(session_end)",
         duration_s=_DURATION,

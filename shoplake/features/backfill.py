@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.features.customers import LOOKBACK_DAYS
-from shoplake.functions.expressions import literal, literals, summarize
+from shoplake.functions.expressions import derive, summarize
 from shoplake.gold.tables import paid_orders
 from shoplake.sources import files
 
@@ -17,27 +18,27 @@ def lookback_snapshots(orders: DataFrame, payments: DataFrame, dates: Sequence[d
     Orders are reduced to one row per customer and day and placed by customer first. Repeating them
     for every snapshot then happens inside the tasks and adds nothing to any shuffle.
     """
-    visible = orders.where(f"customer_id IS NOT NULL AND order_date <= {literal(max(dates))}")
+    visible = orders.where("customer_id IS NOT NULL").where(F.col("order_date") <= max(dates))
     daily = summarize(
         paid_orders(visible, payments),
-        *("customer_id", "order_date"),
+        "customer_id",
+        "order_date",
         orders="count(*)",
         spend="coalesce(sum(total_amount), 0)",
     ).repartition("customer_id")
-    seen = daily.selectExpr("*", f"explode(array({literals(sorted(set(dates)))})) AS snapshot_date")
-
-    age = "datediff(snapshot_date, order_date)"
+    repeated = daily.select("*", F.explode(F.lit(sorted(set(dates)))).alias("snapshot_date"))
     lookbacks = {
-        f"{measure}_{days}d": f"sum(if({age} <= {days}, {measure}, 0))"
+        f"{measure}_{days}d": f"sum(if(age <= {days}, {measure}, 0))"
         for days in LOOKBACK_DAYS
         for measure in ("orders", "spend")
     }
     return summarize(
-        seen.where("order_date <= snapshot_date"),
-        *("snapshot_date", "customer_id"),
+        derive(repeated, age="datediff(snapshot_date, order_date)").where("age >= 0"),
+        "snapshot_date",
+        "customer_id",
         total_orders="sum(orders)",
         total_spend="sum(spend)",
-        days_since_last_order=f"min({age})",
+        days_since_last_order="min(age)",
         **lookbacks,
     )
 
@@ -54,7 +55,7 @@ def backfill(orders: DataFrame, payments: DataFrame, dates: Sequence[date], path
 
     # A dynamic overwrite leaves a stored snapshot alone if it now has no rows at all.
     if stored_before:
-        filled = {row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect()}
+        filled = {day for (day,) in snapshots.select("snapshot_date").distinct().collect()}
         for day in stored_before - filled:
             snapshots.drop("snapshot_date").limit(0).write.parquet(folders[day], mode="overwrite")
     return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake import vocabulary
 from shoplake.functions.categories import ordinal
@@ -13,7 +14,7 @@ from shoplake.gold.tables import ORDERS_PER_MONTH, paid_orders
 LOOKBACK_DAYS = (7, 30, 90, 180)
 
 # The event columns that activity_stats reads.
-BROWSING_COLUMNS = (
+EVENT_COLUMNS = (
     "customer_id",
     "session_id",
     "event_date",
@@ -27,10 +28,11 @@ def order_history(orders: DataFrame, payments: DataFrame, as_of: date) -> DataFr
     """Lifetime statistics and all look-backs of each customer's paid orders, in one aggregation."""
     lookbacks = {}
     for days in LOOKBACK_DAYS:
-        recent = f"FILTER (WHERE {in_last_days('order_date', days, as_of)})"
-        lookbacks[f"orders_{days}d"] = f"count(*) {recent}"
-        lookbacks[f"spend_{days}d"] = f"sum(total_amount) {recent}"
-        lookbacks[f"avg_order_{days}d"] = f"avg(total_amount) {recent}"
+        is_recent = in_last_days("order_date", days, as_of)
+        recent_amount = F.when(is_recent, F.col("total_amount"))
+        lookbacks[f"orders_{days}d"] = F.count_if(is_recent)
+        lookbacks[f"spend_{days}d"] = F.sum(recent_amount)
+        lookbacks[f"avg_order_{days}d"] = F.avg(recent_amount)
     return summarize(
         paid_orders(orders.where("customer_id IS NOT NULL"), payments),
         "customer_id",
@@ -70,6 +72,12 @@ def activity_stats(
     return joined.fillna(0, counts)
 
 
+def account_features(customers: DataFrame) -> DataFrame:
+    """The two columns of ``customer_features`` by which orders are judged."""
+    segment = ordinal("segment", vocabulary.SEGMENTS).alias("segment_encoded")
+    return customers.select("customer_id", "customer_tenure_days", segment).fillna(0)
+
+
 def buyer_features(
     customers: DataFrame, orders: DataFrame, payments: DataFrame, as_of: date
 ) -> DataFrame:
@@ -92,8 +100,14 @@ def _with_history(
     customers: DataFrame, orders: DataFrame, payments: DataFrame, as_of: date
 ) -> DataFrame:
     profiles = customers.select(
-        *("customer_id", "age", "segment", "gender", "preferred_channel"),
-        *("customer_tenure_days", "is_churned", "signup_date"),
+        "customer_id",
+        "age",
+        "segment",
+        "gender",
+        "preferred_channel",
+        "customer_tenure_days",
+        "is_churned",
+        "signup_date",
     )
     return profiles.join(order_history(orders, payments, as_of), "customer_id", "left")
 

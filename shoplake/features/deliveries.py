@@ -1,13 +1,20 @@
-"""The delay feature table and the track records of carriers and warehouses."""
+"""The delay feature table and the track records of carriers and warehouses.
+
+Track records are worked out from totals per carrier and warehouse, which are stored first. Spark
+then knows their true size: it broadcasts them if they are as small as usual, so the shipments are
+not shuffled by their few carriers, and falls back to a skew join if they are not.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shoplake.functions.categories import flag, ordinal
 from shoplake.functions.dates import on_weekend
 from shoplake.functions.expressions import derive, named, summarize
 from shoplake.operators.joins import join_skewed
+from shoplake.sources.scratch import materialize
 from shoplake.vocabulary import CARRIERS, WAREHOUSES
 
 # The channels with a code of their own; all others share the next code.
@@ -21,21 +28,17 @@ _CARRIER_MEANS = {
 }
 _WAREHOUSE_MEANS = {"wh_delay_rate": "int(is_delayed)"}
 
+_DELIVERED = "status = 'delivered'"
+
 
 def carrier_records(shipments: DataFrame) -> DataFrame:
     """On-time rate, mean transit and mean delay of each carrier's delivered shipments."""
-    delivered = shipments.where("status = 'delivered' AND carrier IS NOT NULL")
-    return summarize(delivered, "carrier", **_means(_CARRIER_MEANS))
+    return _record(_totals(shipments, delivered=_DELIVERED).where("delivered"), "carrier")
 
 
 def warehouse_records(shipments: DataFrame) -> DataFrame:
     """The share of delayed shipments, of any status, from each warehouse."""
-    located = shipments.where("origin_warehouse IS NOT NULL")
-    return summarize(located, "origin_warehouse", **_means(_WAREHOUSE_MEANS))
-
-
-def _means(values: Mapping[str, str]) -> dict[str, str]:
-    return {name: f"avg({value})" for name, value in values.items()}
+    return _record(_totals(shipments), "origin_warehouse")
 
 
 def delivery_features(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -44,13 +47,19 @@ def delivery_features(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     The track records cover all time, the shipment itself included; ``known_track_records`` gives
     ones that leak no label. Null numbers become 0.
     """
+    totals = materialize(_totals(shipments, delivered=_DELIVERED))
     baskets = orders.select("order_id", "num_items", "total_amount", "channel")
     rows = join_skewed(shipments, baskets, "order_id")
-    rows = join_skewed(rows, carrier_records(shipments), "carrier")
-    rows = join_skewed(rows, warehouse_records(shipments), "origin_warehouse")
+    rows = join_skewed(rows, _record(totals.where("delivered"), "carrier"), "carrier")
+    rows = join_skewed(rows, _record(totals, "origin_warehouse"), "origin_warehouse")
     return rows.select(
-        *("shipment_id", "order_id", "customer_id", "num_items", "total_amount"),
-        *("weight_kg", "shipping_cost"),
+        "shipment_id",
+        "order_id",
+        "customer_id",
+        "num_items",
+        "total_amount",
+        "weight_kg",
+        "shipping_cost",
         *named(
             ship_hour="hour(shipped_at)",
             ship_dow="dayofweek(shipped_at)",
@@ -72,35 +81,53 @@ def delivery_features(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 def known_track_records(shipments: DataFrame) -> DataFrame:
     """Each shipment with the track records as they were known on the day it left.
 
-    A delivery becomes known on the day after both its dispatch and its arrival.
+    A delivery becomes known on the day after both its dispatch and its arrival. Every shipment
+    marks its dispatch day, and a delivered one adds its values on the day it becomes known. Running
+    totals over these days then see one row per day, however many shipments there are.
     """
     dated = derive(shipments, ship_date="date(shipped_at)")
-    carriers = _record_by_day(dated, "carrier", "carrier_deliveries", _CARRIER_MEANS)
-    warehouses = _record_by_day(dated, "origin_warehouse", "wh_deliveries", _WAREHOUSE_MEANS)
+    complete = f"{_DELIVERED} AND ship_date IS NOT NULL AND actual_delivery IS NOT NULL"
+    known_from = f"if({complete}, date_add(greatest(ship_date, actual_delivery), 1), NULL)"
+    both_days = f"stack(2, ship_date, FALSE, {known_from}, TRUE) AS (day, known)"
+    entries = dated.selectExpr("*", both_days).where("day IS NOT NULL")
+    daily = materialize(_totals(entries, ship_date="day", known="known"))
+
     rows = dated.select("shipment_id", "carrier", "origin_warehouse", "ship_date")
-    rows = join_skewed(rows, carriers, ["carrier", "ship_date"])
-    rows = join_skewed(rows, warehouses, ["origin_warehouse", "ship_date"])
-    return rows.fillna(0, ["carrier_deliveries", "wh_deliveries"])
+    counts = {"carrier": "carrier_deliveries", "origin_warehouse": "wh_deliveries"}
+    for party, count in counts.items():
+        rows = join_skewed(rows, _record_by_day(daily, party, count), [party, "ship_date"])
+    return rows.fillna(0, list(counts.values()))
 
 
-def _record_by_day(
-    shipments: DataFrame, party: str, count: str, means: Mapping[str, str]
-) -> DataFrame:
-    """A party's record on each of its dispatch days, as running totals over daily totals.
+def _means_of(party: str) -> Mapping[str, str]:
+    return _CARRIER_MEANS if party == "carrier" else _WAREHOUSE_MEANS
 
-    Every shipment marks its dispatch day, and a delivered one adds its values on the day it
-    becomes known. The window thus sees one row per party and day, however many shipments there are.
-    """
-    complete = "status = 'delivered' AND ship_date IS NOT NULL AND actual_delivery IS NOT NULL"
-    known_from = f"if({complete}, date_add(greatest(ship_date, actual_delivery), 1), NULL)"
-    entries = shipments.selectExpr(
-        "*", f"stack(2, ship_date, FALSE, {known_from}, TRUE) AS (day, is_known)"
-    ).dropna(subset=[party, "day"])
-
-    so_far = f"OVER (PARTITION BY {party} ORDER BY day)"
-    daily, running = {"n": "count_if(is_known)"}, {count: f"sum(n) {so_far}"}
-    for name, value in means.items():
-        daily[f"{name}_sum"] = f"sum({value}) FILTER (WHERE is_known)"
-        daily[f"{name}_n"] = f"count({value}) FILTER (WHERE is_known)"
-        running[name] = f"try_divide(sum({name}_sum) {so_far}, sum({name}_n) {so_far})"
-    return summarize(entries, party, "day", **daily).select(party, *named(ship_date="day", **running))
+
+def _totals(shipments: DataFrame, **by: str) -> DataFrame:
+    """The sum and the count behind every mean, per carrier, warehouse and further keys."""
+    measures = {"shipments": "count(*)"}
+    for name, value in (_CARRIER_MEANS | _WAREHOUSE_MEANS).items():
+        measures |= {f"{name}_sum": f"sum({value})", f"{name}_n": f"count({value})"}
+    return summarize(shipments, "carrier", "origin_warehouse", *named(**by), **measures)
+
+
+def _record(totals: DataFrame, party: str) -> DataFrame:
+    means = {name: f"try_divide(sum({name}_sum), sum({name}_n))" for name in _means_of(party)}
+    return summarize(totals.dropna(subset=party), party, **means)
+
+
+def _record_by_day(daily: DataFrame, party: str, count: str) -> DataFrame:
+    parts = ["shipments", *(f"{name}_{part}" for name in _means_of(party) for part in ("sum", "n"))]
+    news = summarize(
+        daily, party, "ship_date", **{part: f"sum({part}) FILTER (WHERE known)" for part in parts}
+    )
+    up_to_today = Window.partitionBy(party).orderBy("ship_date")
+
+    def so_far(part: str) -> Column:
+        return F.sum(part).over(up_to_today)
+
+    means = (
+        F.try_divide(so_far(f"{name}_sum"), so_far(f"{name}_n")).alias(name)
+        for name in _means_of(party)
+    )
+    return news.select(party, "ship_date", so_far("shipments").alias(count), *means)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from shoplake.functions.categories import flag, ordinal
-from shoplake.functions.expressions import derive, named, summarize
+from shoplake.functions.expressions import named, summarize
 from shoplake.operators.frames import union_all
 from shoplake.operators.joins import join_skewed
-from shoplake.operators.ordering import SLICE, number_rows, slice_by_range
+from shoplake.operators.ordering import link_rows
 
 # The channels and payment methods with a code of their own; all others share the next code.
 CODED_CHANNELS = ("web", "mobile_app", "in_store")
@@ -41,11 +41,24 @@ def order_risk_features(
     rows = join_skewed(_with_payments(orders, payments), customers, "customer_id")
     z_score = "(total_amount - cust_avg_order) / cust_stddev_order"
     return rows.select(
-        *("order_id", "payment_id", "customer_id", "order_date", "total_amount", "num_items"),
-        *("discount_amount", "tax_amount", "subtotal", "payment_lag_minutes"),
+        "order_id",
+        "payment_id",
+        "customer_id",
+        "order_date",
+        "total_amount",
+        "num_items",
+        "discount_amount",
+        "tax_amount",
+        "subtotal",
+        "payment_lag_minutes",
         *named(amount_z_score=f"if(cust_stddev_order > {_NOISE}, {z_score}, 0)"),
-        *("cust_avg_order", "cust_stddev_order", "cust_total_orders", "customer_tenure_days"),
-        *("order_hour", "order_dow", "is_weekend"),
+        "cust_avg_order",
+        "cust_stddev_order",
+        "cust_total_orders",
+        "customer_tenure_days",
+        "order_hour",
+        "order_dow",
+        "is_weekend",
         *named(
             is_first_order=flag("cust_total_orders = 1"),
             is_night_order=flag("order_hour < 6"),
@@ -57,36 +70,35 @@ def order_risk_features(
                 "payment_method", CODED_PAYMENT_METHODS, len(CODED_PAYMENT_METHODS)
             ),
         ),
-        *("segment_encoded", "is_anomaly"),
+        "segment_encoded",
+        "is_anomaly",
     ).fillna(0)
 
 
 def _with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """A left join in two halves, as Spark cannot split a hot key on the right of an outer join."""
+    """A left join, stated as an inner one in which each unpaid order has a blank payment.
+
+    Spark cannot split a hot key on the right of an outer join, such as a placeholder order id.
+    """
     attempts = payments.select(
         "order_id", "payment_id", "payment_method", "payment_lag_minutes", "is_failed"
     )
-    unpaid = orders.join(attempts.select("order_id").distinct(), "order_id", "left_anti")
-    return union_all([join_skewed(orders, attempts, "order_id", "inner"), unpaid])
+    attempted = attempts.select("order_id").distinct()
+    blanks = orders.select("order_id").join(attempted, "order_id", "left_anti")
+    return join_skewed(orders, union_all([attempts, blanks]), "order_id", "inner")
 
 
 def lag_features(orders: DataFrame) -> DataFrame:
     """Each dated order's place among its customer's orders, and the order just before it."""
-    rows = orders.select("order_id", "customer_id", "order_date", "total_amount")
-    dated = rows.dropna(subset=["customer_id", "order_date"])
-    numbered = number_rows(
-        slice_by_range(dated, "customer_id", "order_date", "order_id"),
-        "order_seq",
-        group=["customer_id"],
-        order=["order_date", "order_id"],
-        previous={
-            "prev_order_id": "order_id",
-            "prev_total_amount": "total_amount",
-            "prev_order_date": "order_date",
-        },
+    columns = ["order_id", "customer_id", "order_date", "total_amount"]
+    dated = orders.select(*columns).dropna(subset=["customer_id", "order_date"])
+    return link_rows(dated, group=["customer_id"], order=["order_date", "order_id"]).select(
+        *columns,
+        *named(
+            order_seq="position",
+            prev_order_id="previous.order_id",
+            prev_total_amount="previous.total_amount",
+            days_since_prev_order="datediff(order_date, previous.order_date)",
+            amount_change="total_amount - previous.total_amount",
+        ),
     )
-    return derive(
-        numbered,
-        days_since_prev_order="datediff(order_date, prev_order_date)",
-        amount_change="total_amount - prev_total_amount",
-    ).drop(SLICE, "prev_order_date")

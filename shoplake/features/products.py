@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.functions.categories import flag, ordinal
 from shoplake.functions.dates import in_last_days
@@ -20,7 +21,7 @@ def sales_velocity(orders: DataFrame, as_of: date) -> DataFrame:
     """Units sold in the last 7, 30 and 90 days, for the products that sold any."""
     recent = orders.where(in_last_days("order_date", max(VELOCITY_DAYS), as_of))
     units = {
-        f"orders_{days}d": f"count_if({in_last_days('order_date', days, as_of)})"
+        f"orders_{days}d": F.count_if(in_last_days("order_date", days, as_of))
         for days in VELOCITY_DAYS
     }
     return summarize(sold_items(recent), "product_id", **units)
@@ -40,8 +41,18 @@ def product_features(
         n_reorder_flags="count_if(needs_reorder)",
     )
     catalogue = products.select(
-        *("product_id", "product_name", "category", "sub_category", "brand", "unit_price"),
-        *("unit_cost", "margin_pct", "weight_kg", "is_active", "margin_bucket", "price_tier"),
+        "product_id",
+        "product_name",
+        "category",
+        "sub_category",
+        "brand",
+        "unit_price",
+        "unit_cost",
+        "margin_pct",
+        "weight_kg",
+        "is_active",
+        "margin_bucket",
+        "price_tier",
     )
     selling = catalogue.join(sales_velocity(orders, as_of), "product_id", "left")
     return derive(

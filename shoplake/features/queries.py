@@ -1,4 +1,4 @@
-"""Queries for the feature tables and their parts. ``source`` is a lake or a folder of raw feeds."""
+"""Queries for the feature tables and their parts. ``source`` is a lake or a folder of feeds."""
 
 from datetime import date
 
@@ -37,7 +37,7 @@ def customer_order_history(
 ) -> DataFrame:
     """Each buyer's paid orders over their lifetime and over the last 7, 30, 90 and 180 days."""
     tables = open_tables(spark, source, as_of)
-    return customers.order_history(*tables.many("orders_clean", "payments_validated"), as_of)
+    return customers.order_history(*tables.many("order_facts", "payment_outcomes"), as_of)
 
 
 def customer_activity_stats(
@@ -45,17 +45,13 @@ def customer_activity_stats(
 ) -> DataFrame:
     """Every customer's payment failures and browsing in the last 30 days."""
     tables = open_tables(spark, source, as_of)
-    return customers.activity_stats(
-        tables.read("customers_clean").select("customer_id"),
-        tables.read("payments_validated"),
-        tables.events(customers.BROWSING_COLUMNS),
-        as_of,
-    )
+    everyone = tables.read("customer_contacts").select("customer_id")
+    return customers.activity_stats(everyone, *tables.many("payment_outcomes", "browsing"), as_of)
 
 
 def customer_order_baseline(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's usual order amount and its spread, against which new orders are judged."""
-    return orders.customer_baseline(open_tables(spark, source).read("orders_clean"))
+    return orders.customer_baseline(open_tables(spark, source).read("order_totals"))
 
 
 def customer_rfm_scores(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -67,7 +63,7 @@ def customer_lookback_backfill(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
     """Store and return the look-back features for every month end of the as-of year."""
-    inputs = open_tables(spark, source, as_of).many("orders_clean", "payments_validated")
+    inputs = open_tables(spark, source, as_of).many("order_totals", "payment_outcomes")
     return backfill(*inputs, month_ends(as_of.year), target or scratch_folder(spark, "snapshots"))
 
 
@@ -75,24 +71,24 @@ def product_sales_velocity(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Units sold in the last 7, 30 and 90 days for each basket entry, catalogued or not."""
-    return products.sales_velocity(open_tables(spark, source, as_of).read("orders_clean"), as_of)
+    return products.sales_velocity(open_tables(spark, source, as_of).read("order_baskets"), as_of)
 
 
 def order_lag_features(spark: SparkSession, source: str) -> DataFrame:
     """Each order next to the same customer's previous one."""
-    return orders.lag_features(open_tables(spark, source).read("orders_clean"))
+    return orders.lag_features(open_tables(spark, source).read("order_totals"))
 
 
 def carrier_track_records(spark: SparkSession, source: str) -> DataFrame:
     """Each carrier's on-time rate, transit time and delay over all its deliveries."""
-    return deliveries.carrier_records(open_tables(spark, source).read("shipments_enriched"))
+    return deliveries.carrier_records(open_tables(spark, source).read("shipment_facts"))
 
 
 def warehouse_delay_rates(spark: SparkSession, source: str) -> DataFrame:
     """Each warehouse's share of delayed shipments."""
-    return deliveries.warehouse_records(open_tables(spark, source).read("shipments_enriched"))
+    return deliveries.warehouse_records(open_tables(spark, source).read("shipment_facts"))
 
 
 def delivery_history_point_in_time(spark: SparkSession, source: str) -> DataFrame:
     """Each shipment with only what was known of its carrier and warehouse on the day it left."""
-    return deliveries.known_track_records(open_tables(spark, source).read("shipments_enriched"))
+    return deliveries.known_track_records(open_tables(spark, source).read("shipment_facts"))

@@ -1,8 +1,10 @@
 """Recency, frequency and monetary scores of buyers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, literal
+from shoplake.functions.categories import flag
+from shoplake.functions.expressions import derive
 from shoplake.operators.distributions import as_series, count_values, percentiles
 from shoplake.sources.scratch import materialize
 
@@ -21,22 +23,21 @@ def rfm_measures(customer_ltv: DataFrame) -> DataFrame:
 
 
 def rfm_scores(customer_ltv: DataFrame) -> DataFrame:
-    """Score each measure from 1 to 5 by its exact quintile; 5 is the most recent, most and most.
+    """Score each measure from 1 to 5 by its exact quintile; the best buyers score 5.
 
     Unlike ``ntile``, comparing with cut points gives equal values equal scores and sorts no
-    customers.
+    customers. Only the cut points are collected, one row per measure.
     """
     buyers = materialize(rfm_measures(customer_ltv))
-    counts = count_values(as_series(buyers, MEASURES), ordered=True)
-    cuts_below = dict.fromkeys(MEASURES, "0")
-    for cuts in percentiles(counts, QUINTILE_PERCENTS).collect():
+    quintiles = percentiles(count_values(as_series(buyers, MEASURES)), QUINTILE_PERCENTS)
+    cuts_below = dict.fromkeys(MEASURES, F.lit(0))
+    for cuts in quintiles.collect():
         measure = MEASURES[cuts.series]
-        tests = (f"int({measure} > {literal(cuts[f'p{p}'])})" for p in QUINTILE_PERCENTS)
-        cuts_below[measure] = f"({' + '.join(tests)})"
+        cuts_below[measure] = sum(flag(buyers[measure] > cuts[f"p{p}"]) for p in QUINTILE_PERCENTS)
     scored = derive(
         buyers,
-        r_score=f"5 - {cuts_below['recency_days']}",
-        f_score=f"1 + {cuts_below['frequency']}",
-        m_score=f"1 + {cuts_below['monetary']}",
+        r_score=5 - cuts_below["recency_days"],
+        f_score=1 + cuts_below["frequency"],
+        m_score=1 + cuts_below["monetary"],
     )
     return derive(scored, rfm_code="string(100 * r_score + 10 * f_score + m_score)")

@@ -2,7 +2,8 @@ WITH shipments AS (SELECT *, shipped_at::date AS ship_date FROM silver_shipments
 history AS (
     SELECT day, h.*
     FROM (SELECT DISTINCT ship_date AS day FROM shipments)
-    JOIN shipments AS h ON h.status = 'delivered' AND h.ship_date < day AND h.actual_delivery < day),
+    JOIN shipments AS h
+        ON h.status = 'delivered' AND h.ship_date < day AND h.actual_delivery < day),
 carriers AS (
     SELECT day AS ship_date, carrier, count(*) AS n, avg(on_time::int) AS carrier_ontime_rate,
         avg(transit_days) AS carrier_avg_transit, avg(delay_days) AS carrier_avg_delay

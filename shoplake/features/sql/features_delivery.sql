@@ -13,7 +13,8 @@ SELECT shipment_id, order_id, s.customer_id,
     coalesce(wh_delay_rate, 0) AS wh_delay_rate,
     coalesce(list_position(['USPS', 'FedEx', 'UPS', 'DHL', 'Amazon Logistics'], carrier), 0) - 1
         AS carrier_encoded,
-    coalesce(list_position(['WH_EAST', 'WH_WEST', 'WH_CENTRAL', 'WH_SOUTH'], origin_warehouse), 0) - 1
+    coalesce(
+        list_position(['WH_EAST', 'WH_WEST', 'WH_CENTRAL', 'WH_SOUTH'], origin_warehouse), 0) - 1
         AS warehouse_encoded,
     CASE channel WHEN 'web' THEN 0 WHEN 'mobile_app' THEN 1 ELSE 2 END AS channel_encoded,
     (is_delayed IS TRUE)::int AS is_delayed,

@@ -1,42 +1,46 @@
-"""SQL for checking, banding and encoding categorical values."""
+"""Checking, banding and encoding categorical values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from shoplake.functions.expressions import Scalar, literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from shoplake.functions.expressions import Formula, as_column
 
-def is_in(value: str, choices: Sequence[Scalar]) -> str:
+
+def is_in(value: Formula, choices: Collection[str | None]) -> Column:
     """Whether the value is one of the choices. A None among them matches null."""
-    present = [choice for choice in choices if choice is not None]
-    test = f"{value} IN ({literals(present)})" if present else "FALSE"
-    return f"({test} OR {value} IS NULL)" if None in choices else f"({test})"
+    column = as_column(value)
+    listed = column.isin([choice for choice in choices if choice is not None])
+    return listed | column.isNull() if None in choices else listed
 
 
-def known_or(value: str, known: Sequence[str], fallback: str | None) -> str:
+def known_or(value: Formula, known: Collection[str], fallback: str | None) -> Column:
     """The value if it is a known one; the fallback for anything else, null included."""
-    return f"if({is_in(value, known)}, {value}, {literal(fallback)})"
+    column = as_column(value)
+    return F.when(is_in(column, known), column).otherwise(fallback)
 
 
-def band(value: str, floors: Mapping[str, float], otherwise: str) -> str:
+def band(value: Formula, floors: Mapping[str, float], otherwise: str) -> Column:
     """The first label whose floor the value reaches. Floors are given from high to low."""
-    cases = (f"WHEN {value} >= {floor} THEN {literal(label)}" for label, floor in floors.items())
-    return f"CASE {' '.join(cases)} ELSE {literal(otherwise)} END"
+    column = as_column(value)
+    reached = (F.when(column >= floor, label) for label, floor in floors.items())
+    return F.coalesce(*reached, F.lit(otherwise))
 
 
-def ordinal(value: str, levels: Sequence[str], otherwise: int | None = -1) -> str:
+def ordinal(value: Formula, levels: Sequence[str], otherwise: int | None = -1) -> Column:
     """The value's position among the levels, from 0; ``otherwise`` for other values and null."""
-    cases = (f"WHEN {literal(level)} THEN {code}" for code, level in enumerate(levels))
-    return f"CASE {value} {' '.join(cases)} ELSE {literal(otherwise)} END"
+    column = as_column(value)
+    codes = (F.when(column == level, code) for code, level in enumerate(levels))
+    return F.coalesce(*codes, F.lit(otherwise))
 
 
-def flag(condition: str) -> str:
+def flag(condition: Formula) -> Column:
     """1 if the condition holds; 0 if it does not or is null."""
-    return f"if({condition}, 1, 0)"
+    return F.when(as_column(condition), 1).otherwise(0)
 
 
-def either(condition: str, if_true: str, if_false: str) -> str:
+def either(condition: Formula, if_true: str, if_false: str) -> Column:
     """One of two labels by a condition; null if the condition is null."""
-    return (
-        f"CASE {condition} WHEN TRUE THEN {literal(if_true)} "
-        f"WHEN FALSE THEN {literal(if_false)} END"
-    )
+    holds = as_column(condition)
+    return F.when(holds, if_true).when(~holds, if_false)

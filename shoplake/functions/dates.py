@@ -1,33 +1,35 @@
 """Calendar arithmetic against an explicit as-of date, so that no result depends on the clock."""
 
+from calendar import monthrange
 from datetime import date, timedelta
 
-from shoplake.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The close of the 2024 trading year, used wherever a caller names no as-of date.
+# The close of the 2024 trading year, used wherever a Python caller names no as-of date.
 DEFAULT_AS_OF = date(2024, 12, 31)
 
 
-def days_since(day: str, as_of: date) -> str:
-    """SQL for the days from a date to the as-of date; negative for later dates."""
-    return f"datediff({literal(as_of)}, {day})"
+def days_since(day: str, as_of: date) -> Column:
+    """The days from a date column to the as-of date; negative for later dates."""
+    return F.datediff(F.lit(as_of), day)
 
 
-def in_last_days(day: str, days: int, as_of: date) -> str:
-    """SQL for whether a date is at most that many days before the as-of date, or after it."""
-    return f"{day} >= {literal(as_of - timedelta(days))}"
+def in_last_days(day: str, days: int, as_of: date) -> Column:
+    """Whether a date is at most that many days before the as-of date, or after it."""
+    return F.col(day) >= as_of - timedelta(days)
 
 
-def on_weekend(day: str) -> str:
-    """SQL for whether a date or time falls on a Saturday or Sunday."""
-    return f"weekday({day}) >= 5"
+def on_weekend(day: str) -> Column:
+    """Whether a date or time falls on a Saturday or Sunday."""
+    return F.weekday(day) >= 5
 
 
-def year_month(day: str) -> str:
-    """SQL for a date's month as yyyy-MM."""
-    return f"left(string({day}), 7)"
+def year_month(day: str) -> Column:
+    """A date's month as yyyy-MM."""
+    return F.date_format(day, "yyyy-MM")
 
 
 def month_ends(year: int) -> list[date]:
     """The last day of each month of a year."""
-    return [date(year + month // 12, month % 12 + 1, 1) - timedelta(1) for month in range(1, 13)]
+    return [date(year, month, monthrange(year, month)[1]) for month in range(1, 13)]

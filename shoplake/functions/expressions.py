@@ -1,67 +1,38 @@
-"""Helpers for stating columns as Spark SQL expressions.
+"""Stating new columns and measures by keyword.
 
-Formulas in this library are mostly SQL text. Catalyst compiles it to the same plan as the Column
-API, but a whole formula reaches the JVM in one call instead of several per operator.
+A formula is a Column or Spark SQL text. Text suits fixed formulas, and reaches the JVM in one call
+instead of one per operator. Values from a caller or from the data always go in as Columns.
 """
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Expression = str | Column
-Scalar = str | bool | int | float | date | None
-
-
-def literal(value: Scalar) -> str:
-    """Spell a Python value as a Spark SQL literal."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        # The dollar sign is escaped because the SQL parser expands ${...} even inside quotes.
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-        return f"'{escaped}'"
-    if isinstance(value, date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, float):
-        return f"DOUBLE('{value!r}')"
-    return str(value)
-
-
-def literals(values: Iterable[Scalar]) -> str:
-    """Spell values as a comma-separated list of literals."""
-    return ", ".join(map(literal, values))
+Formula = str | Column
 
 
-def identifier(name: str) -> str:
-    """Quote a column name that comes from outside the library."""
-    return "`" + name.replace("`", "``") + "`"
+def as_column(formula: Formula) -> Column:
+    """The formula as a Column."""
+    return F.expr(formula) if isinstance(formula, str) else formula
 
 
-def named(**expressions: Expression) -> list[Column]:
+def named(**formulas: Formula) -> list[Column]:
     """Turn keyword arguments into aliased columns for ``select`` or ``agg``."""
     return [
-        F.expr(f"{value} AS {identifier(name)}") if isinstance(value, str) else value.alias(name)
-        for name, value in expressions.items()
+        F.expr(f"{formula} AS `{name}`") if isinstance(formula, str) else formula.alias(name)
+        for name, formula in formulas.items()
     ]
 
 
-def derive(df: DataFrame, /, **expressions: Expression) -> DataFrame:
+def derive(df: DataFrame, /, **formulas: Formula) -> DataFrame:
     """Add or replace several columns in one projection."""
-    return df.withColumns(
-        {
-            name: F.expr(value) if isinstance(value, str) else value
-            for name, value in expressions.items()
-        }
-    )
+    return df.withColumns({name: as_column(formula) for name, formula in formulas.items()})
 
 
-def summarize(df: DataFrame, /, *by: str | Column, **measures: Expression) -> DataFrame:
+def summarize(df: DataFrame, /, *by: str | Column, **measures: Formula) -> DataFrame:
     """Group by the positional columns and compute the keyword measures."""
     return df.groupBy(*by).agg(*named(**measures))
 
 
 def rounded(df: DataFrame, /, **decimals: int) -> DataFrame:
     """Round each named column, half away from zero, to its number of decimals."""
-    return derive(df, **{name: f"round({name}, {digits})" for name, digits in decimals.items()})
+    return df.withColumns({name: F.round(name, digits) for name, digits in decimals.items()})

@@ -1,6 +1,7 @@
 """Lenient reading of feed text: whatever is unreadable becomes null instead of an error."""
 
-from shoplake.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Spark's casts accept more than a feed may mean: "NaN" and "5d" as numbers, "2024" as a date,
 # and a bare time as a moment of the current day. Text must have these shapes to be cast at all.
@@ -12,14 +13,14 @@ _SHAPES = {
 }
 
 
-def parse(text: str, data_type: str) -> str:
-    """SQL that reads the text expression as int, double, boolean, date or timestamp."""
-    cast = f"try_cast({text} AS {data_type})"
+def parse(column: str, data_type: str) -> Column:
+    """Read a text column as int, double, boolean, date or timestamp."""
+    cast = f"try_cast({column} AS {data_type})"
     if data_type not in _SHAPES:
-        return cast
-    return f"if({text} RLIKE {literal(_SHAPES[data_type])}, {cast}, NULL)"
+        return F.expr(cast)
+    return F.expr(f"if({column} RLIKE r'{_SHAPES[data_type]}', {cast}, NULL)")
 
 
-def basket_entries(product_ids: str = "product_ids") -> str:
-    """SQL that yields one row per piece of a '|'-joined basket, repeats and empty pieces too."""
-    return f"explode(split({product_ids}, r'\\|'))"
+def basket_entries(product_ids: str | Column = "product_ids") -> Column:
+    """One row per piece of a '|'-joined basket, repeats and empty pieces too."""
+    return F.explode(F.split(product_ids, r"\|"))

@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.functions.categories import band, is_in
 from shoplake.functions.dates import days_since, year_month
-from shoplake.functions.expressions import derive, named, summarize
+from shoplake.functions.expressions import derive, summarize
 from shoplake.functions.parsing import basket_entries
 from shoplake.operators.joins import join_skewed
 from shoplake.operators.ordering import rank_descending
@@ -31,7 +32,7 @@ def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def sold_items(orders: DataFrame) -> DataFrame:
     """One row per basket entry of the orders that count as sold, with the order's columns."""
     sold = orders.where(is_in("status", SOLD_STATUSES))
-    return sold.selectExpr("*", f"{basket_entries()} AS product_id")
+    return sold.select("*", basket_entries().alias("product_id"))
 
 
 def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -42,7 +43,11 @@ def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """
     groups = summarize(
         paid_orders(orders.where(is_in("status", SOLD_STATUSES)), payments),
-        *("order_date", "channel", "customer_segment", "payment_method", "is_weekend"),
+        "order_date",
+        "channel",
+        "customer_segment",
+        "payment_method",
+        "is_weekend",
         total_orders="count(*)",
         gross_revenue="sum(total_amount)",
         total_discounts="sum(discount_amount)",
@@ -53,10 +58,11 @@ def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
         total_items_sold="sum(num_items)",
         anomalous_orders="sum(int(is_anomaly))",
     )
+    discount_rate = "round(total_discounts / gross_revenue * 100, 2)"
     return derive(
         groups,
         revenue_per_customer="if(unique_customers > 0, gross_revenue / unique_customers, 0)",
-        discount_rate_pct="if(gross_revenue > 0, round(total_discounts / gross_revenue * 100, 2), 0)",
+        discount_rate_pct=f"if(gross_revenue > 0, {discount_rate}, 0)",
     )
 
 
@@ -80,13 +86,24 @@ def customer_ltv(
         anomalous_orders="count_if(is_anomaly)",
     )
     profiles = customers.select(
-        *("customer_id", "full_name", "email", "segment", "state", "signup_date"),
-        *("customer_tenure_days", "is_churned", "churn_date", "preferred_channel", "age", "gender"),
+        "customer_id",
+        "full_name",
+        "email",
+        "segment",
+        "state",
+        "signup_date",
+        "customer_tenure_days",
+        "is_churned",
+        "churn_date",
+        "preferred_channel",
+        "age",
+        "gender",
     )
     everyone = profiles.join(lifetime, "customer_id", "left")
+    buyer_tier = band("total_spend", LTV_FLOORS, "low")
     return derive(
         everyone.fillna(0, ["total_orders", "total_spend", "anomalous_orders"]),
-        ltv_tier=f"if(total_spend > 0, {band('total_spend', LTV_FLOORS, 'low')}, 'no_purchase')",
+        ltv_tier=F.when(F.col("total_spend") > 0, buyer_tier).otherwise("no_purchase"),
         days_since_last_order=days_since("last_order_date", as_of),
         orders_per_month=ORDERS_PER_MONTH,
     )
@@ -99,17 +116,26 @@ def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     units are estimated from that revenue and the list price.
     """
     monthly = summarize(
-        sold_items(orders),
+        sold_items(derive(orders, year_month=year_month("order_date"))),
         "product_id",
-        *named(year_month=year_month("order_date")),
+        "year_month",
         times_ordered="count(*)",
         unique_buyers="count(DISTINCT customer_id)",
         attributed_revenue="sum(total_amount)",
         avg_basket_value="avg(total_amount)",
     )
     catalogue = products.select(
-        *("product_id", "product_name", "category", "sub_category", "brand", "unit_price"),
-        *("unit_cost", "margin_pct", "margin_bucket", "price_tier", "is_active"),
+        "product_id",
+        "product_name",
+        "category",
+        "sub_category",
+        "brand",
+        "unit_price",
+        "unit_cost",
+        "margin_pct",
+        "margin_bucket",
+        "price_tier",
+        "is_active",
     )
     units = "try_cast(round(attributed_revenue / unit_price, 9) AS bigint)"
     sales = derive(
@@ -162,10 +188,13 @@ def fulfillment_kpis(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
     Both rates are shares of all shipments, delivered or not.
     """
+    parcels = derive(shipments, week="trunc(date(shipped_at), 'week')")
     weekly = summarize(
-        join_skewed(shipments, orders.select("order_id", "channel"), "order_id"),
-        *named(week="trunc(date(shipped_at), 'week')"),
-        *("carrier", "origin_warehouse", "channel"),
+        join_skewed(parcels, orders.select("order_id", "channel"), "order_id"),
+        "week",
+        "carrier",
+        "origin_warehouse",
+        "channel",
         total_shipments="count(*)",
         delayed_shipments="sum(int(is_delayed))",
         on_time_shipments="sum(int(on_time))",

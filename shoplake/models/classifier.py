@@ -1,25 +1,30 @@
 """Fitting a yes-or-no model on the training rows of a table and scoring all its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, literal, named, summarize
+from shoplake.functions.expressions import derive, summarize
 from shoplake.sources.scratch import materialize
 
-_SCORE_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class Classification:
-    """Scored rows, and the area under the ROC curve on test rows; None unless both classes occur."""
+    """Scored rows, their model, and its area under the ROC curve on the test rows.
+
+    The model needs both classes among the training rows, and the area among the test rows too.
+    """
 
     rows: DataFrame
-    test_auc: float | None
+    model: PipelineModel | None = None
+    test_auc: float | None = None
 
 
 def damped(column: str) -> str:
@@ -27,43 +32,44 @@ def damped(column: str) -> str:
     return f"sign(double({column})) * log1p(abs(double({column})))"
 
 
-def indicators(column: str, values: Sequence[int]) -> list[str]:
+def indicators(column: str, codes: Iterable[int]) -> list[str]:
     """SQL for one 0-or-1 input per code, so that the model reads no order into the codes."""
-    return [f"{column} = {value}" for value in values]
+    return [f"{column} = {code}" for code in codes]
 
 
 def classify(table: DataFrame, label: str, inputs: Sequence[str], score: str) -> Classification:
     """Fit a regularised logistic regression where ``split`` is 'train', and score every row.
 
-    ``inputs`` are SQL expressions; nulls count as 0. The fitted model is applied as a plain
-    expression. If the training rows hold fewer than two classes, every row scores 0.5.
+    ``inputs`` are SQL expressions; nulls count as 0. They are part of the model, which can thus be
+    saved and later score a feature table as it is. Without a model every row scores 0.5.
     """
-    table = materialize(table)
-    terms = [f"coalesce(double({expression}), 0)" for expression in inputs]
-    train = table.where("split = 'train'")
-    log_odds = "0"
-    if train.select(label).distinct().count() == 2:
-        examples = train.select(
-            *named(
-                label=f"double({label})",
-                features=array_to_vector(F.expr(f"array({', '.join(terms)})")),
-            )
-        )
-        model = LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4).fit(examples)
-        weighted = (f"{literal(float(w))} * {term}" for w, term in zip(model.coefficients, terms))
-        log_odds = " + ".join([literal(model.intercept), *weighted])
-    scored = derive(table, **{score: f"1 / (1 + exp(-({log_odds})))"})
-    return Classification(scored, area_under_roc(scored.where("split = 'test'"), label, score))
-
-
-def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:
-    """The chance that a positive row outscores a negative one, with scores cut to four decimals."""
-    levels = summarize(
-        scored,
-        *named(level=f"floor({score} * {_SCORE_LEVELS})"),
-        positives=f"double(count_if(boolean({label})))",
-        negatives=f"double(count_if(NOT boolean({label})))",
+    examples = materialize(derive(table, _label=F.col(label).cast("double")))
+    classes = dict(summarize(examples, "split", classes="count(DISTINCT _label)").collect())
+    if classes.get("train") != 2:
+        return Classification(examples.select(*table.columns, F.lit(0.5).alias(score)))
+
+    model = _estimator(inputs).fit(examples.where("split = 'train'"))
+    scored = with_score(examples, model, score)
+    test_auc = None
+    if classes.get("test") == 2:
+        evaluator = BinaryClassificationEvaluator(labelCol="_label", rawPredictionCol=score)
+        test_auc = evaluator.evaluate(scored.where("split = 'test'"))
+    return Classification(scored.drop("_label"), model, test_auc)
+
+
+def with_score(table: DataFrame, model: PipelineModel, score: str) -> DataFrame:
+    """Add the probability of 'yes' that a model from ``classify`` gives each row."""
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(table).select(*table.columns, probability.alias(score))
+
+
+def _estimator(inputs: Sequence[str]) -> Pipeline:
+    terms = {f"_input_{no}": f"coalesce(double({term}), 0)" for no, term in enumerate(inputs)}
+    selection = ", ".join(f"{term} AS {name}" for name, term in terms.items())
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
+            VectorAssembler(inputCols=list(terms), outputCol="features"),
+            LogisticRegression(labelCol="_label", regParam=0.003, maxIter=50, tol=1e-4),
+        ]
     )
-    ranked = derive(levels, beaten="sum(negatives) OVER (ORDER BY level) - negatives / 2")
-    area = "try_divide(sum(positives * beaten), sum(positives) * sum(negatives))"
-    return summarize(ranked, area=area).first().area

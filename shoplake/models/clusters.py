@@ -1,18 +1,22 @@
 """Natural tiers of buyers, by k-means on recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoplake.features.rfm import MEASURES
-from shoplake.functions.expressions import derive, literal, literals, summarize
+from shoplake.functions.expressions import derive, named, summarize
+from shoplake.operators.frames import literal_table
 from shoplake.sources.scratch import materialize
 
 AXES = ("r_z", "f_z", "m_z")
 
 _MAX_STARTS = 10
 
+# The deviation of equal values can come out as rounding noise instead of 0.
+_NOISE = 1e-9
+
 
 def cluster_buyers(measures: DataFrame, clusters: int = 5) -> DataFrame:
     """Group buyers into tiers, numbered from 1 by rising spend, with their distance to its mean.
@@ -21,57 +25,48 @@ def cluster_buyers(measures: DataFrame, clusters: int = 5) -> DataFrame:
     """
     points = _standardized(materialize(measures))
     distinct = materialize(summarize(points, *AXES, weight="double(count(*))"))
-    wanted = distinct.limit(clusters).count()
-    if wanted < 2:
+    possible = distinct.limit(clusters).count()
+    if possible < 2:
         return derive(points, cluster_no="1", distance="0D")
 
-    for seed in range(_MAX_STARTS):
-        nearest = _nearest_centre(distinct, wanted, seed)
-        means = {axis: f"sum({axis} * weight) / sum(weight)" for axis in AXES}
-        tiers = summarize(derive(distinct, centre=nearest), "centre", **means).collect()
-        if len(tiers) == wanted:
-            break
-    return _with_tier(derive(points, centre=nearest), tiers)
+    model, means = _fit(_with_features(distinct), possible)
+    by_spend = sorted(means, key=lambda mean: mean.m_z)
+    tiers = literal_table(
+        points.sparkSession,
+        [(number, *mean) for number, mean in enumerate(by_spend, 1)],
+        "cluster_no int, prediction int, r_mean double, f_mean double, m_mean double",
+    )
+    members = model.transform(_with_features(points)).join(tiers, "prediction", "left")
+    distance = "sqrt(pow(r_z - r_mean, 2) + pow(f_z - f_mean, 2) + pow(m_z - m_mean, 2))"
+    return members.select(*points.columns, "cluster_no", *named(distance=distance))
 
 
 def _standardized(measures: DataFrame) -> DataFrame:
     """Z-scores of the measures' logarithms; negative values count as 0."""
-    logs = {axis: f"log1p(greatest({name}, 0))" for axis, name in zip(AXES, MEASURES)}
-    moments = {axis: f"array(avg({log}), stddev_pop({log}))" for axis, log in logs.items()}
-    scores = {}
-    for axis, (mean, deviation) in summarize(measures, **moments).first().asDict().items():
-        varies = deviation is not None and deviation > 1e-9
-        scores[axis] = f"({logs[axis]} - {literal(mean)}) / {literal(deviation)}" if varies else "0D"
-    return derive(measures, **scores).select("customer_id", *AXES)
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    moments = measures.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    scores = {
+        axis: (log - mean) / deviation if deviation and deviation > _NOISE else F.lit(0.0)
+        for axis, log, (mean, deviation) in zip(AXES, logs, moments, strict=True)
+    }
+    return measures.select("customer_id", *named(**scores))
 
 
-def _nearest_centre(distinct: DataFrame, clusters: int, seed: int) -> str:
-    """Fit k-means and return SQL for the number of the centre that a point belongs to.
-
-    The default start can yield too few centres when a few points lie far from all others; later
-    attempts therefore start from points drawn at random.
-    """
-    start = "k-means||" if seed == 0 else "random"
-    kmeans = KMeans(k=clusters, weightCol="weight", initMode=start, seed=seed, maxIter=100, tol=0.01)
-    model = kmeans.fit(derive(distinct, features=array_to_vector(F.array(*AXES))))
-    distances = ", ".join(
-        f"struct({_squared_distance(map(literal, centre.tolist()))} AS gap, {no} AS no)"
-        for no, centre in enumerate(model.clusterCenters())
-    )
-    return f"array_min(array({distances})).no"
+def _with_features(points: DataFrame) -> DataFrame:
+    return derive(points, features=array_to_vector(F.array(*AXES)))
 
 
-def _with_tier(points: DataFrame, tiers: list[Row]) -> DataFrame:
-    by_spend = sorted(tiers, key=lambda tier: tier.m_z)
+def _fit(weighted: DataFrame, clusters: int) -> tuple[KMeansModel, list[Row]]:
+    """A k-means model, and the mean of the points that it puts in each cluster.
 
-    def of_tier(values: list) -> str:
-        return f"array({literals(values)})[cluster_no - 1]"
-
-    position = f"array_position(array({literals(tier.centre for tier in by_spend)}), centre)"
-    mean = (of_tier([tier[axis] for tier in by_spend]) for axis in AXES)
-    numbered = derive(points, cluster_no=f"int({position})").drop("centre")
-    return derive(numbered, distance=f"sqrt({_squared_distance(mean)})")
-
-
-def _squared_distance(coordinates) -> str:
-    return " + ".join(f"pow({axis} - {value}, 2)" for axis, value in zip(AXES, coordinates))
+    The default start can yield too few clusters when a few points lie far from all others; later
+    attempts therefore start from points drawn at random.
+    """
+    mean_point = {axis: f"sum({axis} * weight) / sum(weight)" for axis in AXES}
+    for seed in range(_MAX_STARTS):
+        kmeans = KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=100, tol=0.01)
+        model = kmeans.setInitMode("random" if seed else "k-means||").fit(weighted)
+        means = summarize(model.transform(weighted), "prediction", **mean_point).collect()
+        if len(means) == clusters:
+            break
+    return model, means

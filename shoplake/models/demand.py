@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, literal, named, summarize
+from shoplake.functions.dates import days_since, in_last_days
+from shoplake.functions.expressions import derive, named, summarize
 from shoplake.gold.tables import sold_items
 from shoplake.sources.scratch import materialize
 
@@ -33,16 +34,17 @@ def forecast_demand(products: DataFrame, orders: DataFrame, as_of: date) -> Fore
     """Forecast the units of the window that opens 30 days before the as-of date.
 
     A linear model learns how each of the last few windows followed from those before it. Sales in
-    the forecast window are used only to report the error.
+    the forecast window are used only to report the error. With nothing to learn from, it gives 0.
     """
     demand = materialize(_demand_by_window(products, orders, as_of - timedelta(WINDOW_DAYS - 1)))
-    rows = demand.select(
+    cases = derive(demand, features=array_to_vector(_inputs(0)))
+    model = _fit(demand)
+    predicted = model.transform(cases) if model else derive(cases, prediction="0D")
+    rows = predicted.selectExpr(
         "product_id",
-        *named(
-            orders_30d="units_0",
-            previous_orders="units_1",
-            predicted_orders=f"greatest({_fit(demand)}, 0D)",
-        ),
+        "units_0 AS orders_30d",
+        "units_1 AS previous_orders",
+        "greatest(prediction, 0D) AS predicted_orders",
     )
     error = summarize(rows, error="avg(abs(predicted_orders - orders_30d))").first().error
     return Forecast(rows, error)
@@ -50,35 +52,32 @@ def forecast_demand(products: DataFrame, orders: DataFrame, as_of: date) -> Fore
 
 def _demand_by_window(products: DataFrame, orders: DataFrame, opening_day: date) -> DataFrame:
     """Each product's units in the forecast window (units_0) and in every window before it."""
-    days_before = f"datediff({literal(opening_day)}, order_date)"
-    relevant = orders.where(f"{days_before} <= {_HISTORY_WINDOWS * WINDOW_DAYS}")
-    placed = derive(relevant, window_no=f"greatest(ceil({days_before} / {WINDOW_DAYS}), 0)")
+    relevant = orders.where(in_last_days("order_date", _HISTORY_WINDOWS * WINDOW_DAYS, opening_day))
+    windows_back = F.ceil(days_since("order_date", opening_day) / WINDOW_DAYS)
+    placed = derive(relevant, window_no=F.greatest(windows_back, F.lit(0)))
     units = {f"units_{no}": f"count_if(window_no = {no})" for no in range(_HISTORY_WINDOWS + 1)}
     sales = summarize(sold_items(placed), "product_id", **units)
     return products.select("product_id").join(sales, "product_id", "left").fillna(0)
 
 
-def _inputs(window_no: int) -> list[str]:
-    return [
-        f"({' + '.join(f'units_{window_no + back}' for back in span)}) / {len(span)}"
-        for span in _INPUT_SPANS
-    ]
+def _inputs(window_no: int) -> Column:
+    def mean_units(span: tuple[int, ...]) -> Column:
+        return sum(F.col(f"units_{window_no + back}") for back in span) / len(span)
 
+    return F.array(*map(mean_units, _INPUT_SPANS))
 
-def _fit(demand: DataFrame) -> str:
-    """SQL for the forecast, with weights fitted on past windows."""
-    cases = (f"double(units_{no}), array({', '.join(_inputs(no))})" for no in _TRAINING_WINDOWS)
-    examples = demand.selectExpr(
-        f"stack({len(_TRAINING_WINDOWS)}, {', '.join(cases)}) AS (label, inputs)"
-    )
+
+def _fit(demand: DataFrame) -> LinearRegressionModel | None:
+    cases = [
+        F.struct(*named(label=f"double(units_{no})", inputs=_inputs(no)))
+        for no in _TRAINING_WINDOWS
+    ]
+    examples = demand.select(F.inline(F.array(*cases)))
     if examples.where("label > 0").isEmpty():
-        return "0D"
+        return None
     # Counts vary more the larger they are. Weighting by the inverse of a product's level keeps one
     # best seller from deciding the fit for all others.
-    weighted = examples.select(
-        "label",
-        *named(features=array_to_vector(F.col("inputs")), weight="1 / (1 + array_max(inputs))"),
+    weighted = derive(
+        examples, features=array_to_vector(F.col("inputs")), weight="1 / (1 + array_max(inputs))"
     )
-    model = LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(weighted)
-    terms = (f"{literal(float(w))} * {term}" for w, term in zip(model.coefficients, _inputs(0)))
-    return " + ".join([literal(model.intercept), *terms])
+    return LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(weighted)

@@ -1,21 +1,22 @@
 """Train a model and score a table. ``source`` is a lake or a folder of raw feeds.
 
-Each model logs its quality on held-out rows.
+Each model logs its quality on held-out rows. A classifier given ``save_to``, a new folder, is
+stored there for ``PipelineModel.load`` and ``classifier.with_score``.
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.features.rfm import rfm_measures
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import derive, literal
-from shoplake.models.classifier import classify, damped, indicators
+from shoplake.functions.expressions import Formula, as_column, derive
+from shoplake.models.classifier import Classification, classify, damped, indicators
 from shoplake.models.clusters import cluster_buyers
 from shoplake.models.demand import forecast_demand
-from shoplake.operators.distributions import numeric_columns
+from shoplake.operators.frames import numeric_columns
 from shoplake.plans.tables import open_tables
 from shoplake.vocabulary import CARRIERS, WAREHOUSES
 
@@ -25,29 +26,39 @@ log = logging.getLogger(__name__)
 TEST_FROM = date(2024, 7, 1)
 
 
-def churn_model(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def churn_model(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, save_to: str | None = None
+) -> DataFrame:
     """Every customer's probability of churn. Sign-ups of every fifth day of the month test it."""
     customers = open_tables(spark, source, as_of).read("customer_features")
     inputs = [*map(damped, numeric_columns(customers)), "total_orders = 0"]
-    table = derive(customers, split=_split("is_churned", "dayofmonth(signup_date) % 5 = 0"))
-    return _scored(table, ["customer_id"], "is_churned", inputs, "churn_probability")
+    table = _with_split(customers, "is_churned", "dayofmonth(signup_date) % 5 = 0")
+    result = classify(table, "is_churned", inputs, "churn_probability")
+    _report("Churn", result, save_to)
+    return result.rows.select("customer_id", "split", "is_churned", "churn_probability")
 
 
 def order_anomaly_model(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, test_from: date = TEST_FROM
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_AS_OF,
+    test_from: date = TEST_FROM,
+    save_to: str | None = None,
 ) -> DataFrame:
     """How suspect every order and payment is, from 0 to 1."""
     orders = open_tables(spark, source, as_of).read("order_risk_features")
     inputs = [*map(damped, numeric_columns(orders)), "is_weekend", "is_failed"]
-    table = derive(orders, split=_split("is_anomaly", f"order_date >= {literal(test_from)}"))
-    return _scored(table, ["order_id", "payment_id"], "is_anomaly", inputs, "anomaly_score")
+    table = _with_split(orders, "is_anomaly", F.col("order_date") >= test_from)
+    result = classify(table, "is_anomaly", inputs, "anomaly_score")
+    _report("Order anomaly", result, save_to)
+    return result.rows.select("order_id", "payment_id", "split", "is_anomaly", "anomaly_score")
 
 
 def delivery_delay_model(
-    spark: SparkSession, source: str, test_from: date = TEST_FROM
+    spark: SparkSession, source: str, test_from: date = TEST_FROM, save_to: str | None = None
 ) -> DataFrame:
     """Every shipment's probability of delay. delay_days is no input: it gives the answer away."""
-    features, shipments = open_tables(spark, source).many("delivery_features", "shipments_enriched")
+    features, shipments = open_tables(spark, source).many("delivery_features", "shipment_facts")
     inputs = [
         *map(damped, numeric_columns(features.drop("is_delayed", "delay_days"))),
         *indicators("carrier_encoded", range(len(CARRIERS))),
@@ -56,17 +67,19 @@ def delivery_delay_model(
         *indicators("ship_dow", range(1, 8)),
     ]
     dated = features.join(shipments.select("shipment_id", "shipped_at"), "shipment_id")
-    table = derive(dated, split=_split("is_delayed", f"shipped_at >= {literal(test_from)}"))
-    return _scored(table, ["shipment_id"], "is_delayed", inputs, "delay_probability")
+    table = _with_split(dated, "is_delayed", F.to_date("shipped_at") >= test_from)
+    result = classify(table, "is_delayed", inputs, "delay_probability")
+    _report("Delivery delay", result, save_to)
+    return result.rows.select("shipment_id", "split", "is_delayed", "delay_probability")
 
 
 def demand_forecast_model(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every product's forecast for the last 30 days, made without them, next to what was sold."""
-    inputs = open_tables(spark, source, as_of).many("products_clean", "orders_clean")
+    inputs = open_tables(spark, source, as_of).many("products_clean", "order_baskets")
     forecast = forecast_demand(*inputs, as_of)
-    log.info("predicted_orders: mean absolute error %s", forecast.mean_absolute_error)
+    log.info("Demand model: mean absolute error %s", forecast.mean_absolute_error)
     return forecast.rows
 
 
@@ -77,13 +90,15 @@ def customer_rfm_clusters(
     return cluster_buyers(rfm_measures(open_tables(spark, source, as_of).read("customer_ltv")))
 
 
-def _split(label: str, held_out: str) -> str:
-    return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END"
+def _with_split(table: DataFrame, label: str, held_out: Formula) -> DataFrame:
+    split = F.when(F.isnull(label), "unlabelled").when(as_column(held_out), "test")
+    return derive(table, split=split.otherwise("train"))
 
 
-def _scored(
-    table: DataFrame, key: Sequence[str], label: str, inputs: Sequence[str], score: str
-) -> DataFrame:
-    result = classify(table, label, inputs, score)
-    log.info("%s: area under the ROC curve on test rows %s", score, result.test_auc)
-    return result.rows.select(*key, "split", label, score)
+def _report(name: str, result: Classification, save_to: str | None) -> None:
+    if result.model is None:
+        log.warning("%s model: the training rows lack a class, so nothing was learned", name)
+        return
+    log.info("%s model: area under the ROC curve on test rows %s", name, result.test_auc)
+    if save_to:
+        result.model.save(save_to)

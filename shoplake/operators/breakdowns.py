@@ -3,21 +3,24 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import literal, summarize
+from shoplake.functions.expressions import Formula, as_column, summarize
 
 
-def break_down(df: DataFrame, dimensions: Mapping[str, str], **measures: str) -> DataFrame:
+def break_down(df: DataFrame, dimensions: Mapping[str, Formula], **measures: Formula) -> DataFrame:
     """One row of measures per dimension and member, from a single pass over the rows.
 
-    ``dimensions`` maps each name to the SQL for a row's member. A row whose member is null is left
-    out of that dimension only.
+    ``dimensions`` maps each name to the formula for a row's member. A row whose member is null is
+    left out of that dimension only.
     """
-    pairs = ", ".join(f"{literal(name)}, string({member})" for name, member in dimensions.items())
-    members = df.selectExpr("*", f"stack({len(dimensions)}, {pairs}) AS (dimension, member)")
+    cells = []
+    for name, member in dimensions.items():
+        cells += [F.lit(name), as_column(member).cast("string")]
+    members = df.select("*", F.stack(F.lit(len(dimensions)), *cells).alias("dimension", "member"))
     return summarize(members.where("member IS NOT NULL"), "dimension", "member", **measures)
 
 
-def totals(*columns: str) -> dict[str, str]:
+def totals(*columns: str) -> dict[str, Formula]:
     """Measures that sum each column under its own name, giving 0 where there are no values."""
-    return {column: f"coalesce(sum({column}), 0)" for column in columns}
+    return {column: F.coalesce(F.sum(column), F.lit(0)) for column in columns}

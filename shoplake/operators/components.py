@@ -1,20 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import summarize
+from shoplake.functions.expressions import named, summarize
 from shoplake.operators.joins import join_skewed
 from shoplake.sources.scratch import materialize
 
+# With Spark's default size of Arrow batches, a task holds at most a million edges at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges ``a``-``b``: rows of node and component.
 
     The label is one of the component's nodes. Edges from a node to itself are ignored.
 
-    In each pass every node merges into the neighbour, or itself, that draws the lowest lot. That
+    In each pass all nodes draw lots, and every node merges into the lowest one near it. That
     removes a constant share of the nodes whatever the graph's shape, so a chain of n nodes takes
-    about log n passes, each on fewer edges than the one before.
+    at most about log n passes, each on fewer edges than the one before.
     """
     edges = materialize(_simple(edges))
     merges = [_draw_leaders(edges, seed=0)]
@@ -32,13 +41,34 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lots = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in "ab")
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(lots)}) AS offer")
-    return summarize(offers, "node", leader="min(offer).node")
-
-
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         edges = join_skewed(edges, leaders.toDF(end, f"{end}_leader"), end, "inner")
     return _simple(edges.selectExpr("a_leader AS a", "b_leader AS b"))
+
+
+def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Store each node's leader: the lowest lot that it reaches within any one chunk of edges.
+
+    That is at least the lowest of its neighbours, and much more once the graph has become small,
+    which saves the many last passes that a few long chains would need.
+    """
+
+    def offer_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            ends, lots = (pairs.flatten() for pairs in pa.concat_batches(chunk).columns)
+            # Number the nodes by rising lot, so that the least number in a tree is its lowest lot.
+            by_lot = np.argsort(lots.to_numpy())
+            nodes = ends.take(by_lot).dictionary_encode()
+            a, b = nodes.indices.to_numpy()[np.argsort(by_lot)].reshape(-1, 2).T
+            root = np.arange(len(nodes.dictionary))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes.dictionary, "offer": nodes.dictionary.take(root)})
+
+    lots = {name: F.xxhash64(F.lit(seed), name) for name in ("a", "b", "offer")}
+    drawn = edges.select(*named(ends=F.array("a", "b"), lots=F.array(lots["a"], lots["b"])))
+    offers = drawn.mapInArrow(offer_lowest, edges.toDF("node", "offer").schema)
+    return materialize(summarize(offers, "node", leader=F.min_by("offer", lots["offer"])))

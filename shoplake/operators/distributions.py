@@ -1,101 +1,98 @@
 """Exact percentiles and histograms of many numeric series at once.
 
-Everything works on value counts: rows of ``series`` (a number chosen by the caller), ``value``
-and ``n``. Counting first collapses frequent values before any shuffle, and no task ever holds all
-values of a series, as Spark's own exact ``percentile`` does.
+Everything works on rows of ``series``, ``value`` and ``n``, the number of times that the value
+occurs. The series are a caller's list of columns, never values from the data, so a table with one
+row per series is small enough to broadcast.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, identifier, literals, summarize
+from shoplake.functions.expressions import Formula, as_column, derive, summarize
 from shoplake.operators.ordering import number_rows, slice_by_range
-from shoplake.sources.scratch import materialize
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [name for name, data_type in df.dtypes if data_type in ("int", "bigint", "double")]
+def as_series(
+    df: DataFrame, values: Sequence[Formula], first: int = 0, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per non-null value of each row, the series being numbered from ``first``."""
+    cells = F.array(*map(as_column, values)).cast("array<double>")
+    numbered = df.select(*keep, F.posexplode(cells).alias("series", "value"))
+    return derive(numbered.where("value IS NOT NULL"), series=F.col("series") + first, n="1L")
 
 
-def as_series(df: DataFrame, columns: Sequence[str], first: int = 0) -> DataFrame:
-    """One row of series and value per cell, the columns being numbered from ``first``."""
-    cells = (f"{no}, double({identifier(name)})" for no, name in enumerate(columns, first))
-    return df.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (series, value)")
+def per_series(choices: Sequence[str | int]) -> Column:
+    """The choice at a row's series number."""
+    return F.get(F.lit(list(choices)), "series")
 
 
-def per_series(choices: Sequence[str | int]) -> str:
-    """SQL that picks the choice at a row's series number."""
-    return f"array({literals(choices)})[series]"
+def count_values(values: DataFrame) -> DataFrame:
+    """Store one row per series and value, sliced in their order, as ``percentiles`` needs them."""
+    return slice_by_range(summarize(values, "series", "value", n="sum(n)"), "series", "value")
 
 
-def count_values(values: DataFrame, ordered: bool = False) -> DataFrame:
-    """Store how often each non-null value occurs. Percentiles need ``ordered`` counts."""
-    counts = summarize(values.where("value IS NOT NULL"), *values.columns, n="count(*)")
-    return slice_by_range(counts, "series", "value") if ordered else materialize(counts)
-
-
-def percentiles(ordered_counts: DataFrame, percents: Sequence[int]) -> DataFrame:
+def percentiles(counts: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per series: n_values, min_value, max_value and a column such as ``p25`` for each percent.
 
     A percentile is interpolated at position p * (n - 1) of the sorted values. The position is
-    found in whole numbers, so one that falls on a value gives exactly that value.
+    found in whole numbers, so one that falls on a value gives exactly that value. Unlike Spark's
+    own exact ``percentile``, no task ever holds all values of a series.
     """
-    running = number_rows(ordered_counts, "up_to", ["series"], ["value"], weight="n")
+    running = number_rows(counts, "up_to", ["series"], ["value"], weight="n")
     results = {}
     for percent in percents:
-        hundredths = f"({percent} * (n_values - 1))"
+        hundredths = f"({percent:d} * (n_values - 1))"
         low = f"min(value) FILTER (WHERE up_to > {hundredths} DIV 100)"
         high = f"min(value) FILTER (WHERE up_to > ({hundredths} + 99) DIV 100)"
         results[f"p{percent}"] = f"{low} + ({high} - {low}) * ({hundredths} % 100 / 100)"
     return summarize(
-        _with_extent(running, ordered_counts),
-        *("series", "n_values", "min_value", "max_value"),
-        **results,
+        _with_extent(running, counts), "series", "n_values", "min_value", "max_value", **results
     )
 
 
-def histogram(counts: DataFrame, bins: int | str, split_by: Sequence[str] = ()) -> DataFrame:
+def histogram(values: DataFrame, bins: int | Column, split_by: Sequence[str] = ()) -> DataFrame:
     """Count each series in bins of equal width between its extremes; empty bins give no row.
 
-    Bins are numbered from 1 and include their lower edge, the last one also the maximum. ``bins``
-    is a number or SQL for one. The groups of ``split_by`` share the bins of their series.
+    Bins are numbered from 1 and include their lower edge, the last one also the maximum. The groups
+    of ``split_by`` share the bins of their series. The values are read twice and never shuffled.
     """
     # Multiplying before dividing keeps whole numbers on an edge from slipping into the bin below.
-    step = f"floor(try_divide((value - min_value) * {bins}, max_value - min_value))"
-    binned = derive(
-        _with_extent(counts, counts), bin_no=f"int(least(coalesce({step}, 0) + 1, {bins}))"
-    )
+    bins_below = "floor(try_divide((value - min_value) * bins, max_value - min_value))"
+    measured = derive(_with_extent(values, values), bins=F.lit(bins))
+    binned = derive(measured, bin_no=f"int(least(greatest({bins_below}, 0) + 1, bins))")
     filled = summarize(
-        binned, "series", *split_by, "bin_no", "min_value", "max_value", n_rows="sum(n)"
+        binned, "series", *split_by, "bins", "bin_no", "min_value", "max_value", n_rows="sum(n)"
     )
-    return with_bin_edges(filled, bins)
+    return with_bin_edges(filled)
 
 
-def dense_histogram(counts: DataFrame, bins: int) -> DataFrame:
+def dense_histogram(values: DataFrame, bins: int) -> DataFrame:
     """Per series: its extremes and ``bin_counts``, the array of all its bins, empty ones too."""
     filled = summarize(
-        histogram(counts, bins),
-        *("series", "min_value", "max_value"),
+        histogram(values, bins),
+        "series",
+        "bins",
+        "min_value",
+        "max_value",
         filled="map_from_entries(collect_list(struct(bin_no, n_rows)))",
     )
-    every_bin = f"transform(sequence(1, {bins}), no -> coalesce(try_element_at(filled, no), 0))"
+    every_bin = "transform(sequence(1, bins), no -> coalesce(try_element_at(filled, no), 0))"
     return derive(filled, bin_counts=every_bin).drop("filled")
 
 
-def with_bin_edges(df: DataFrame, bins: int | str) -> DataFrame:
-    """Add bin_low and bin_high to rows that have bin_no, min_value and max_value."""
+def with_bin_edges(df: DataFrame) -> DataFrame:
+    """Add bin_low and bin_high to rows that have bins, bin_no, min_value and max_value."""
     return derive(
         df,
-        bin_low=f"min_value + (max_value - min_value) * (bin_no - 1) / {bins}",
-        bin_high=f"min_value + (max_value - min_value) * bin_no / {bins}",
+        bin_low="min_value + (max_value - min_value) * (bin_no - 1) / bins",
+        bin_high="min_value + (max_value - min_value) * bin_no / bins",
     )
 
 
-def _with_extent(rows: DataFrame, counts: DataFrame) -> DataFrame:
+def _with_extent(rows: DataFrame, values: DataFrame) -> DataFrame:
     extent = summarize(
-        counts, "series", n_values="sum(n)", min_value="min(value)", max_value="max(value)"
+        values, "series", n_values="sum(n)", min_value="min(value)", max_value="max(value)"
     )
-    # One row per series, and series are columns that the caller listed, not values in the data.
     return rows.join(F.broadcast(extent), "series")

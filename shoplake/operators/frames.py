@@ -1,11 +1,12 @@
-"""Assembling DataFrames."""
+"""Assembling and inspecting DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from shoplake.functions.expressions import Scalar, literals
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,10 +14,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[Scalar]], schema: str) -> DataFrame:
-    """A few known rows as a DataFrame that, unlike ``createDataFrame``, needs no Python worker."""
-    structs = ", ".join(f"struct({literals(row)})" for row in rows)
-    return spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """A few known rows as a DataFrame.
+
+    Sent as Arrow, they need no Python worker to be read, and the optimizer knows how few they are.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the int, bigint and double columns."""
+    return [name for name, data_type in df.dtypes if data_type in ("int", "bigint", "double")]
 
 
 def without_bookkeeping(df: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from shoplake.functions.expressions import derive
+from pyspark.sql import functions as F
 
 
 def join_skewed(
@@ -26,12 +25,11 @@ def join_skewed(
     columns in their order, then the other right columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    helpers = {"_key_hash": f"xxhash64({', '.join(keys)})"}
+    columns = left.columns + [name for name in right.columns if name not in keys]
+    helpers = {"_key_hash": F.xxhash64(*keys)}
     if nulls_match:
-        helpers["_key"] = f"struct({', '.join(keys)})"
-        joined = derive(left, **helpers).join(
-            derive(right, **helpers).drop(*keys), list(helpers), how
-        )
+        helpers["_key"] = F.struct(*keys)
+        other, shared = right.withColumns(helpers).drop(*keys), list(helpers)
     else:
-        joined = derive(left, **helpers).join(derive(right, **helpers), [*helpers, *keys], how)
-    return joined.select(*left.columns, *(name for name in right.columns if name not in keys))
+        other, shared = right.withColumns(helpers), [*helpers, *keys]
+    return left.withColumns(helpers).join(other, shared, how).select(*columns)

@@ -5,15 +5,16 @@ order. Windows then run within one slice of a group, and what a slice must know
 before it comes from a summary with one row per group and slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, summarize
+from shoplake.functions.expressions import Formula, as_column, derive, summarize
 from shoplake.sources.scratch import materialize
 
 SLICE = "_slice"
-_PART = [SLICE, "_group"]
+_PART = ["_group", SLICE]
 
 _BANDS_PER_E_FOLD = 32
 
@@ -24,67 +25,65 @@ def slice_by_range(df: DataFrame, *order: str) -> DataFrame:
     The cuts come from a sample, so the result is stored: all its readers, and any retried task,
     see the same slices.
     """
-    return materialize(derive(df.repartitionByRange(*order), **{SLICE: "spark_partition_id()"}))
+    return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_rows(
-    sliced: DataFrame,
-    name: str,
-    group: Sequence[str],
-    order: Sequence[str],
-    weight: str = "1",
-    descending: bool = False,
-    previous: Mapping[str, str] | None = None,
+    sliced: DataFrame, name: str, group: Sequence[str], order: Sequence[str], weight: Formula = "1"
 ) -> DataFrame:
     """Add each row's position in its group, from 1, or the running total of ``weight``.
 
     ``order`` must tell all rows of a group apart, and the slices must follow it within each group.
-    ``previous`` maps new column names to columns whose value in the row before is wanted.
     """
-    direction = "DESC" if descending else "ASC"
-    sort = ", ".join(f"{column} {direction}" for column in order)
-    within = f"PARTITION BY {', '.join(_PART)} ORDER BY {sort}"
-    columns = {name: f"_before + sum({weight}) OVER ({within} ROWS UNBOUNDED PRECEDING)"}
-    last_row = None
-    if previous:
-        carried = f"struct({', '.join(previous.values())})"
-        pick = "min_by" if descending else "max_by"
-        last_row = f"{pick}({carried}, struct({', '.join(order)}))"
-        columns["_previous"] = f"coalesce(lag({carried}) OVER ({within}), _last_before)"
-    numbered = derive(_with_earlier_slices(sliced, group, direction, weight, last_row), **columns)
-    if previous:
-        numbered = derive(numbered, **{new: f"_previous.{old}" for new, old in previous.items()})
-    return numbered.select(*sliced.columns, name, *(previous or ()))
-
-
-def rank_descending(df: DataFrame, name: str, group: Sequence[str], value: str) -> DataFrame:
+    so_far = _within_slice(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.col("_before") + F.sum(as_column(weight)).over(so_far)
+    return _with_earlier_slices(sliced, group, weight).select(*sliced.columns, position.alias(name))
+
+
+def link_rows(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``previous`` row as a struct.
+
+    ``order`` must tell all rows of a group apart. The struct leaves out the group's columns.
+    """
+    row = F.struct(*order, *(name for name in df.columns if name not in (*group, *order)))
+    within = _within_slice(*order)
+    linked = derive(
+        _with_earlier_slices(slice_by_range(df, *group, *order), group, carried=row),
+        position=F.col("_before") + F.row_number().over(within),
+        previous=F.coalesce(F.lag(row).over(within), "_carried"),
+    )
+    return linked.select(*df.columns, "position", "previous")
+
+
+def rank_descending(df: DataFrame, name: str, group: Sequence[str], value: Formula) -> DataFrame:
     """Add 1 plus the number of rows in the group with a greater value. Null is least.
 
-    The slices are narrow bands of the value's logarithm, so nothing is sampled or stored.
+    The slices are narrow bands of the value's logarithm, so they take no sample and no shuffle.
     """
     band = f"floor(sign(_value) * log1p(abs(_value)) * {_BANDS_PER_E_FOLD})"
-    sliced = derive(derive(df, _value=value), **{SLICE: f"struct({band} AS band)"})
-    within = f"PARTITION BY {', '.join(_PART)} ORDER BY _value DESC"
-    ranked = derive(
-        _with_earlier_slices(sliced, group, "DESC"),
-        **{name: f"int(_before + rank() OVER ({within}))"},
-    )
-    return ranked.select(*df.columns, name)
+    falling = F.expr(f"struct(_value IS NULL AS is_last, -{band} AS band)")
+    sliced = derive(materialize(df), _value=value).withColumn(SLICE, falling)
+    rank = F.col("_before") + F.rank().over(_within_slice(F.desc("_value")))
+    return _with_earlier_slices(sliced, group).select(*df.columns, rank.cast("int").alias(name))
+
+
+def _within_slice(*order: str | Column) -> WindowSpec:
+    return Window.partitionBy(*_PART).orderBy(*order)
 
 
 def _with_earlier_slices(
-    sliced: DataFrame,
-    group: Sequence[str],
-    direction: str,
-    weight: str = "1",
-    last_row: str | None = None,
+    sliced: DataFrame, group: Sequence[str], weight: Formula = "1", carried: Formula = "0"
 ) -> DataFrame:
-    """Add the weight of the group's earlier slices and, if asked for, the last row of them."""
-    rows = derive(sliced, _group=f"struct({', '.join(group)})" if group else "0")
-    across = f"(PARTITION BY _group ORDER BY {SLICE} {direction})"
-    carry = derive(
-        summarize(rows, *_PART, _size=f"sum({weight})", _last=last_row or "max(0)"),
-        _before=f"sum(_size) OVER {across} - _size",
-        _last_before=f"lag(_last) OVER {across}",
-    )
-    return rows.join(carry.where("_before > 0"), _PART, "left").fillna({"_before": 0})
+    """Tell each row about its group's earlier slices.
+
+    ``_before`` is their total weight, and ``_carried`` the greatest ``carried`` in the last one.
+    """
+    rows = derive(sliced, _group=F.struct(*group) if group else "0")
+    parts = summarize(rows, *_PART, _size=F.sum(as_column(weight)), _last=F.max(as_column(carried)))
+    across = Window.partitionBy("_group").orderBy(SLICE)
+    continued = derive(
+        parts,
+        _before=F.sum("_size").over(across) - F.col("_size"),
+        _carried=F.lag("_last").over(across),
+    ).where("_before > 0")
+    return rows.join(continued, _PART, "left").fillna({"_before": 0})

@@ -3,34 +3,40 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, identifier, literals, named, summarize
+from shoplake.functions.expressions import derive, named, summarize
 from shoplake.operators.distributions import (
     as_series,
     count_values,
     dense_histogram,
-    numeric_columns,
     per_series,
     percentiles,
 )
-from shoplake.operators.frames import union_all
+from shoplake.operators.frames import literal_table, numeric_columns, union_all
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Type, null count and null share of every column, from one pass over each table."""
-    profiles = union_all(_count_nulls(name, df) for name, df in tables.items())
-    return derive(profiles, null_pct="round(try_divide(100 * null_count, row_count), 1)")
-
-
-def _count_nulls(table: str, df: DataFrame) -> DataFrame:
-    filled = {f"filled_{no}": f"count({identifier(name)})" for no, name in enumerate(df.columns)}
-    rows = (
-        f"{literals((table, *column))}, n, n - {count}" for column, count in zip(df.dtypes, filled)
-    )
-    return summarize(df, n="count(*)", **filled).selectExpr(
-        f"stack({len(filled)}, {', '.join(rows)}) "
-        "AS (table_name, column_name, data_type, row_count, null_count)"
+    counted = union_all(
+        summarize(
+            df,
+            table_name=F.lit(table),
+            row_count="count(*)",
+            filled=F.array(*map(F.count, df.columns)),
+        )
+        for table, df in tables.items()
+    ).select("table_name", "row_count", F.posexplode("filled").alias("column_no", "filled"))
+    columns = literal_table(
+        counted.sparkSession,
+        [(name, no, *field) for name, df in tables.items() for no, field in enumerate(df.dtypes)],
+        "table_name string, column_no int, column_name string, data_type string",
     )
+    return derive(
+        columns.join(counted, ["table_name", "column_no"]),
+        null_count="row_count - filled",
+        null_pct="round(try_divide(100 * (row_count - filled), row_count), 1)",
+    ).drop("column_no", "filled")
 
 
 def numeric_profile(tables: Mapping[str, DataFrame], bins: int) -> DataFrame:
@@ -38,15 +44,17 @@ def numeric_profile(tables: Mapping[str, DataFrame], bins: int) -> DataFrame:
     table_names, column_names, values = [], [], []
     for table, df in tables.items():
         columns = numeric_columns(df)
-        values.append(as_series(df, columns, first=len(column_names)))
+        values.append(as_series(df, [df[name] for name in columns], first=len(column_names)))
         table_names += [table] * len(columns)
         column_names += columns
 
-    counts = count_values(union_all(values), ordered=True)
+    counts = count_values(union_all(values))
     histograms = dense_histogram(counts, bins).select("series", "bin_counts")
-    return percentiles(counts, [25, 50, 75]).join(histograms, "series").select(
+    profiles = percentiles(counts, [25, 50, 75]).join(histograms, "series")
+    return profiles.select(
         *named(table_name=per_series(table_names), column_name=per_series(column_names)),
-        *("n_values", "min_value"),
+        "n_values",
+        "min_value",
         *named(q1="p25", median="p50", q3="p75"),
         "max_value",
         *named(bin_counts="array_join(CAST(bin_counts AS array<string>), ',')"),
@@ -60,16 +68,17 @@ def approximate_quartiles(df: DataFrame, rank_error: float = 0.0005) -> DataFram
     """
     columns = numeric_columns(df)
     sketched = summarize(
-        as_series(df, columns).where("value IS NOT NULL"),
+        as_series(df, [df[name] for name in columns]),
         "series",
         n_values="count(*)",
         min_value="min(value)",
-        quartiles=f"percentile_approx(value, array(0.25, 0.5, 0.75), {round(1 / rank_error)})",
+        quartiles=F.percentile_approx("value", [0.25, 0.5, 0.75], round(1 / rank_error)),
         max_value="max(value)",
     )
     return sketched.select(
         *named(column_name=per_series(columns)),
-        *("n_values", "min_value"),
+        "n_values",
+        "min_value",
         *named(q1="quartiles[0]", median="quartiles[1]", q3="quartiles[2]"),
         "max_value",
     )

@@ -1,22 +1,29 @@
 """Choosing the current version of each record."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import summarize
 from shoplake.functions.parsing import parse
 
 VERSION = "_version"
 
 
-def latest_versions(raw: DataFrame, key: str) -> DataFrame:
+def latest_versions(raw: DataFrame, key: str, needed: Collection[str] = ()) -> DataFrame:
     """One raw row per key, with a ``_version`` column by which any two versions compare.
 
     The latest ``updated_at`` wins, read as a time; an unreadable one is oldest. Ties go to the
     greatest row, column by column as text, so the winner never depends on the order of arrival.
     Taking it as a maximum lets every input task reduce its rows to one per key before the shuffle.
+
+    A column only breaks ties between rows that agree in all columns before it. So if just some
+    columns are ``needed``, those after the last of them are neither read nor shuffled.
     """
-    fields = ", ".join(column for column in raw.columns if column != key)
-    version = f"struct({parse('updated_at', 'timestamp')} AS updated, struct({fields}) AS fields)"
-    versions = raw.selectExpr(key, f"{version} AS {VERSION}")
-    latest = summarize(versions, key, **{VERSION: f"max({VERSION})"})
-    return latest.select(key, f"{VERSION}.fields.*", VERSION)
+    fields = [name for name in raw.columns if name != key]
+    while needed and fields and fields[-1] not in needed:
+        fields.pop()
+    version = F.struct(parse("updated_at", "timestamp").alias("_updated"), *fields)
+    versions = raw.select(key, version.alias(VERSION))
+    latest = versions.groupBy(key).agg(F.max(VERSION).alias(VERSION))
+    return latest.select(key, f"{VERSION}.*", VERSION).drop("_updated")

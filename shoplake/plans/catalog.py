@@ -5,17 +5,19 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, literal, summarize
+from shoplake.functions.expressions import derive, named, summarize
 from shoplake.operators.frames import literal_table, union_all
+from shoplake.plans.live import LIVE_TABLES, live_folder, open_live
 from shoplake.plans.parallel import map_concurrently
 from shoplake.sources import files
-from shoplake.sources.lake import DATA_TABLES, LAYER_OF, Lake
+from shoplake.sources.lake import DATA_TABLES, LAYER_OF, Lake, MissingTableError
 
 log = logging.getLogger(__name__)
 
-_READ_ERRORS = (PySparkException, Py4JJavaError)
+_READ_ERRORS = (PySparkException, Py4JJavaError, MissingTableError)
 
 
 class FaultyStatementError(ValueError):
@@ -23,6 +25,7 @@ class FaultyStatementError(ValueError):
 
 
 def view_name(table: str) -> str:
+    """The name by which SQL statements know a table."""
     return f"{LAYER_OF[table]}__{table}"
 
 
@@ -41,12 +44,24 @@ def register_views(lake: Lake, tables: Sequence[str] = tuple(LAYER_OF)) -> list[
         return False
 
     registered = map_concurrently(lake.spark, register, tables)
-    return [table for table, has_view in zip(tables, registered) if has_view]
+    return [table for table, has_view in zip(tables, registered, strict=True) if has_view]
+
+
+def register_live_views(lake: Lake) -> None:
+    """Expose the present state of each live table as the view ``live__<name>``."""
+    for name in LIVE_TABLES:
+        lake.spark.catalog.dropTempView(view := f"live__{name}")
+        try:
+            if files.exists(lake.spark, live_folder(lake, name)):
+                open_live(lake, name).read().createTempView(view)
+        except _READ_ERRORS as error:
+            log.warning("%s is unreadable: %s", view, error)
 
 
 def run_sql(lake: Lake, statement: str) -> DataFrame:
     """The result of a Spark SQL statement over the lake's views."""
     register_views(lake)
+    register_live_views(lake)
     try:
         return lake.spark.sql(statement)
     except PySparkException as error:
@@ -63,13 +78,14 @@ def list_tables(lake: Lake) -> DataFrame:
     registered = register_views(lake, DATA_TABLES)
 
     def describe(table: str) -> tuple:
+        known = (LAYER_OF[table], table)
         if table in registered:
             view = lake.spark.table(view_name(table))
             try:
-                return LAYER_OF[table], table, True, view_name(table), view.count(), len(view.columns)
+                return *known, True, view_name(table), view.count(), len(view.columns)
             except _READ_ERRORS as error:
                 log.warning("%s is unreadable: %s", table, error)
-        return LAYER_OF[table], table, False, None, None, None
+        return *known, False, None, None, None
 
     return literal_table(
         lake.spark,
@@ -91,31 +107,30 @@ def storage_inventory(lake: Lake) -> DataFrame:
         [(LAYER_OF[table], table, table in present, None, None) for table in DATA_TABLES],
         "layer string, table_name string, present boolean, length bigint, modified timestamp",
     )
-    listing = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.parquet", recursiveFileLookup=True
-    )
-    data_files = [
-        listing.load(lake.path(table)).selectExpr(
-            f"{literal(LAYER_OF[table])} AS layer",
-            f"{literal(table)} AS table_name",
-            "length",
-            "modificationTime AS modified",
-        )
-        for table in present
-    ]
     tables = summarize(
-        union_all([known, *data_files]),
-        *("layer", "table_name"),
+        union_all([known, *(_data_files(lake, table) for table in present)]),
+        "layer",
+        "table_name",
         status="if(bool_or(present), 'OK', 'MISSING')",
         file_count="count(length)",
         size_mb="round(coalesce(sum(length), 0) / (1024 * 1024), 2)",
         last_modified="max(modified)",
     )
-    layer = "OVER (PARTITION BY layer)"
+    layer = Window.partitionBy("layer")
+    layer_tables = F.count("*").over(layer)
+    layer_ok = F.count_if(F.col("status") == "OK").over(layer)
     return derive(
         tables,
-        layer_tables=f"count(*) {layer}",
-        layer_ok=f"count_if(status = 'OK') {layer}",
-        layer_ok_pct=f"round(100 * count_if(status = 'OK') {layer} / count(*) {layer})",
-        layer_size_mb=f"round(sum(size_mb) {layer}, 2)",
+        layer_tables=layer_tables,
+        layer_ok=layer_ok,
+        layer_ok_pct=F.round(100 * layer_ok / layer_tables),
+        layer_size_mb=F.round(F.sum("size_mb").over(layer), 2),
+    )
+
+
+def _data_files(lake: Lake, table: str) -> DataFrame:
+    listing = lake.spark.read.load(
+        lake.path(table), "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True
     )
+    owner = named(layer=F.lit(LAYER_OF[table]), table_name=F.lit(table))
+    return listing.select(*owner, "length", F.col("modificationTime").alias("modified"))

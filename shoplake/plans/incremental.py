@@ -5,15 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.functions.categories import is_in
 from shoplake.gold.tables import daily_revenue
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.operators.joins import join_skewed
 from shoplake.operators.versions import VERSION, latest_versions
 from shoplake.plans.parallel import map_concurrently
-from shoplake.silver import tables as silver
-from shoplake.sources import schemas
-from shoplake.sources.live_table import LiveTable, days_of, on_days
-from shoplake.sources.schemas import Feed
+from shoplake.silver.tables import refine, with_customer
+from shoplake.sources.live_table import Day, LiveTable, days_of
+from shoplake.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, Feed
 from shoplake.sources.scratch import materialize
 
 
@@ -29,15 +29,16 @@ class CurrentRecords:
         spark: SparkSession,
         path: str,
         feed: Feed,
-        refine: Callable[[DataFrame], DataFrame],
+        to_silver: Callable[[DataFrame], DataFrame],
         date_column: str | None = None,
     ):
         self.feed = feed
-        self.refine = refine
+        self.to_silver = to_silver
         no_versions = latest_versions(literal_table(spark, [], feed.text_schema()), feed.key)
-        self.table = LiveTable(spark, path, refine(no_versions).schema, [feed.key], date_column)
+        self.table = LiveTable(spark, path, to_silver(no_versions).schema, [feed.key], date_column)
 
     def read(self) -> DataFrame:
+        """The current silver rows."""
         return self.table.read().drop(VERSION)
 
     def merge(self, increment: DataFrame) -> None:
@@ -47,27 +48,28 @@ class CurrentRecords:
     def changes(self, increment: DataFrame) -> DataFrame:
         """The silver rows of the increment that are new or later than the stored version."""
         key = self.feed.key
-        offered = latest_versions(increment.select(*self.feed.columns), key)
+        offered = latest_versions(increment.select(self.feed.columns), key)
         # The semi-join lets Spark broadcast a small increment's ids instead of shuffling the table.
         rivals = self.table.read().join(increment.select(key).distinct(), key, "left_semi")
         compared = offered.join(rivals.selectExpr(key, f"{VERSION} AS _stored"), key, "left")
-        return self.refine(compared.where(f"_stored IS NULL OR {VERSION} > _stored").drop("_stored"))
+        winners = compared.where(f"_stored IS NULL OR {VERSION} > _stored")
+        return self.to_silver(winners.drop("_stored"))
 
 
 def current_customers(spark: SparkSession, path: str, as_of: date) -> CurrentRecords:
     """The silver customers at a path."""
-    return CurrentRecords(
-        spark, path, schemas.CUSTOMERS, lambda raw: silver.refine_customers(raw, as_of)
-    )
+    return CurrentRecords(spark, path, CUSTOMERS, lambda raw: refine(raw, CUSTOMERS, as_of))
 
 
-def current_orders(path: str, customers: DataFrame, as_of: date) -> CurrentRecords:
+def current_orders(
+    path: str, customers: DataFrame, as_of: date, date_column: str | None = None
+) -> CurrentRecords:
     """The silver orders at a path, enriched from a fixed table of silver customers."""
 
-    def refine(raw: DataFrame) -> DataFrame:
-        return silver.with_customer(silver.refine_orders(raw, as_of), customers)
+    def to_silver(raw: DataFrame) -> DataFrame:
+        return with_customer(refine(raw, ORDERS, as_of), customers)
 
-    return CurrentRecords(customers.sparkSession, path, schemas.ORDERS, refine, "order_date")
+    return CurrentRecords(customers.sparkSession, path, ORDERS, to_silver, date_column)
 
 
 class DailyRevenue:
@@ -75,9 +77,9 @@ class DailyRevenue:
 
     def __init__(self, folder: str, customers: DataFrame, as_of: date):
         spark = self.spark = customers.sparkSession
-        self.orders = current_orders(f"{folder}/orders", customers, as_of)
+        self.orders = current_orders(f"{folder}/orders", customers, as_of, "order_date")
         self.payments = CurrentRecords(
-            spark, f"{folder}/payments", schemas.PAYMENTS, silver.refine_payments
+            spark, f"{folder}/payments", PAYMENTS, lambda raw: refine(raw, PAYMENTS)
         )
         payments = self.payments.read()
         # Every order that any version of a payment has named, as a correction can move a payment.
@@ -86,37 +88,51 @@ class DailyRevenue:
         self.revenue = LiveTable(spark, f"{folder}/daily_revenue", schema, ["order_date"])
 
     def read(self) -> DataFrame:
+        """The current gold rows."""
         return self.revenue.read()
 
-    def refresh(self, raw_orders: DataFrame, raw_payments: DataFrame) -> list[str | None]:
-        """Apply a first load or an increment; recompute and return the order dates it touches.
+    def is_built(self) -> bool:
+        """Whether a first build has been stored."""
+        return self.revenue.last_commit() >= 0
+
+    def build(self, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
+        """Store a first load of orders and payments, and the revenue of all their dates."""
+        if self.is_built():
+            raise ValueError(f"{self.revenue.path} is built already; refresh it instead")
+        self._commit_inputs(*self._changes(raw_orders, raw_payments))
+        self.revenue.commit(daily_revenue(self.orders.read(), self.payments.read()))
+
+    def refresh(self, raw_orders: DataFrame, raw_payments: DataFrame) -> list[Day]:
+        """Apply an increment: recompute only the order dates that it touches, and return them.
 
         Revenue is committed before its inputs. If the job stops in between, running it again still
         finds the dates that the changed orders had before.
         """
         new_orders, new_payments, links = map_concurrently(
-            self.spark,
-            materialize,
-            [
-                self.orders.changes(raw_orders),
-                self.payments.changes(raw_payments),
-                _links(raw_payments),
-            ],
+            self.spark, materialize, self._changes(raw_orders, raw_payments)
         )
         days = self._touched_days(raw_orders, new_orders, links)
         orders = _updated(self.orders.table.read(days), new_orders, "order_id")
         payments = _updated(self.payments.table.read(), new_payments, "payment_id")
-        touched = literal_table(self.spark, [(day,) for day in days], "order_date date")
+        touched = literal_table(self.spark, [(day,) for day in days], "day string")
         self.revenue.commit(
-            daily_revenue(orders.where(on_days("order_date", days)), payments), removed=touched
+            daily_revenue(orders.where(is_in("order_date", days)), payments),
+            removed=touched.selectExpr("date(day) AS order_date"),
         )
-        inputs = {self.orders.table: new_orders, self.payments.table: new_payments, self.links: links}
-        map_concurrently(self.spark, lambda table: table.commit(inputs[table]), inputs)
+        self._commit_inputs(new_orders, new_payments, links)
         return days
 
+    def _changes(self, raw_orders: DataFrame, raw_payments: DataFrame) -> list[DataFrame]:
+        payments = self.payments.changes(raw_payments)
+        return [self.orders.changes(raw_orders), payments, _links(raw_payments)]
+
+    def _commit_inputs(self, orders: DataFrame, payments: DataFrame, links: DataFrame) -> None:
+        rows = {self.orders.table: orders, self.payments.table: payments, self.links: links}
+        map_concurrently(self.spark, lambda table: table.commit(rows[table]), rows)
+
     def _touched_days(
         self, raw_orders: DataFrame, new_orders: DataFrame, links: DataFrame
-    ) -> list[str | None]:
+    ) -> list[Day]:
         payment_ids = links.select("payment_id").distinct()
         earlier_links = join_skewed(self.links.read(), payment_ids, "payment_id", "left_semi")
         named = union_all(rows.select("order_id") for rows in (raw_orders, links, earlier_links))

@@ -1,28 +1,28 @@
 """Self-contained jobs on a folder of raw feeds.
 
-Each stores what it needs in a lake, by default a new one in scratch space, does its work there and
-returns an account of it. ``runner.Run`` and ``catalog`` do the same on a lake that already exists.
+Each stores what it needs in the lake at ``root``, by default a new one in scratch space, does its
+work there and returns an account of it. ``runner.Run`` and ``catalog`` do the same on a lake that
+already holds the inputs.
 """
 
 import logging
-import re
 from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.audit.queries import audit_run_steps
 from shoplake.bronze.ingest import Batch
 from shoplake.bronze.quarantine import ingest_lines
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import literal
 from shoplake.plans import catalog, receipts
+from shoplake.plans.lineage import inputs_of
 from shoplake.plans.parallel import map_concurrently
 from shoplake.plans.runner import Run, with_stamps
 from shoplake.plans.tables import DerivedTables
 from shoplake.quality.gate import QualityGateError
-from shoplake.quality.suites import GATE_RULES
 from shoplake.sources.lake import LAYER_OF, LAYER_TABLES, QUALITY_REPORT, Lake
 from shoplake.sources.schemas import FEEDS, INVENTORY, ORDERS
 from shoplake.sources.scratch import scratch_folder
@@ -62,11 +62,10 @@ def lake_with(
     root: str | None = None,
 ) -> Lake:
     """A lake that holds just these tables, each computed straight from the feeds."""
-    lake = Lake(spark, root or scratch_folder(spark, "lake"))
-    derived, batch = DerivedTables(spark, feed_folder, as_of), Batch()
+    lake, batch = Lake(spark, root or scratch_folder(spark, "lake")), Batch()
 
     def store(table: str) -> None:
-        rows = derived.read(table)
+        rows = DerivedTables(spark, feed_folder, as_of).read(table)
         stamped = batch.stamp(rows, table) if table in FEEDS else rows
         lake.write(table, with_stamps(stamped, LAYER_OF[table], as_of))
 
@@ -109,7 +108,7 @@ def bronze_partition_read(
 ) -> DataFrame:
     """Ingest the stock feed and read one warehouse back, scanning only that warehouse's folder."""
     stock = bronze_ingest_feed(spark, feed_folder, INVENTORY.name, root)
-    return stock.where(f"warehouse_id = {literal(warehouse)}").select(*INVENTORY.columns)
+    return stock.where(F.col("warehouse_id") == warehouse).select(INVENTORY.columns)
 
 
 def bronze_quarantine_bad_lines(
@@ -124,19 +123,20 @@ def silver_layer_run(
     spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
     """Build the silver tables from stored bronze and account for the rows."""
-    lake = lake_with(spark, feed_folder, LAYER_TABLES["bronze"], as_of, root)
+    tables = LAYER_TABLES["silver"]
+    lake = lake_with(spark, feed_folder, inputs_of(tables), as_of, root)
     Run(lake, as_of).execute(["silver"])
-    return receipts.silver_receipt(lake, LAYER_TABLES["silver"])
+    return receipts.silver_receipt(lake, tables)
 
 
 def gold_layer_run(
     spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
     """Build the gold tables from stored silver and report a control total for each."""
-    inputs = [table for table in LAYER_TABLES["silver"] if table != "clickstream_sessions"]
-    lake = lake_with(spark, feed_folder, inputs, as_of, root)
+    tables = LAYER_TABLES["gold"]
+    lake = lake_with(spark, feed_folder, inputs_of(tables), as_of, root)
     Run(lake, as_of, serving=ServingDatabase.from_environment()).execute(["gold"])
-    return receipts.gold_receipt(lake, LAYER_TABLES["gold"])
+    return receipts.gold_receipt(lake, tables)
 
 
 def gold_publish_serving(
@@ -150,11 +150,11 @@ def gold_publish_serving(
 
     If neither the caller nor the environment names a database, an embedded one stands in.
     """
-    gold = LAYER_TABLES["gold"]
-    lake = lake_with(spark, feed_folder, gold, as_of, root)
+    tables = LAYER_TABLES["gold"]
+    lake = lake_with(spark, feed_folder, tables, as_of, root)
     database = database or ServingDatabase.from_environment()
     with nullcontext(database) if database else embedded_database(spark) as target:
-        published = {table: target.publish(lake.read(table), table) for table in gold}
+        published = {table: target.publish(lake.read(table), table) for table in tables}
         return receipts.serving_receipt(lake, target, published)
 
 
@@ -162,16 +162,17 @@ def features_layer_run(
     spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
     """Build the feature tables from stored silver and report their labels."""
-    lake = lake_with(spark, feed_folder, LAYER_TABLES["silver"], as_of, root)
+    tables = LAYER_TABLES["features"]
+    lake = lake_with(spark, feed_folder, inputs_of(tables), as_of, root)
     Run(lake, as_of).execute(["features"])
-    return receipts.features_receipt(lake, LAYER_TABLES["features"], as_of)
+    return receipts.features_receipt(lake, tables, as_of)
 
 
 def quality_gate_run(
     spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
     """Run the quality gate on stored silver and return the stored report, passed or not."""
-    lake = lake_with(spark, feed_folder, list(GATE_RULES), as_of, root)
+    lake = lake_with(spark, feed_folder, inputs_of([QUALITY_REPORT]), as_of, root)
     try:
         Run(lake, as_of).execute(["quality"])
     except QualityGateError as error:
@@ -179,25 +180,6 @@ def quality_gate_run(
     return lake.read(QUALITY_REPORT)
 
 
-def catalog_row_counts(spark: SparkSession, feed_folder: str) -> DataFrame:
-    """List all known tables of a lake in which only bronze and silver have been built."""
-    lake = lake_with(spark, feed_folder, LAYER_TABLES["bronze"])
-    Run(lake, DEFAULT_AS_OF).execute(["silver"])
-    return catalog.list_tables(lake)
-
-
-def storage_inventory(
-    spark: SparkSession,
-    feed_folder: str,
-    silver_tables: Sequence[str] = ("customers_clean", "products_clean"),
-) -> DataFrame:
-    """Take stock of the files of a lake that holds bronze and some silver tables."""
-    lake = lake_with(spark, feed_folder, LAYER_TABLES["bronze"])
-    for table in silver_tables:
-        Run(lake, DEFAULT_AS_OF).execute(["silver"], table)
-    return catalog.storage_inventory(lake)
-
-
 def catalog_adhoc_sql(
     spark: SparkSession,
     feed_folder: str,
@@ -205,8 +187,7 @@ def catalog_adhoc_sql(
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Answer any statement over the lake's views, storing first the tables that it mentions."""
-    words = set(re.findall(r"\w+", statement.lower()))
-    mentioned = [table for table in LAYER_OF if catalog.view_name(table) in words]
+    mentioned = [table for table in LAYER_OF if catalog.view_name(table) in statement.lower()]
     return catalog.run_sql(lake_with(spark, feed_folder, mentioned, as_of), statement)
 
 

@@ -1,25 +1,26 @@
 """What a layer run left in the lake, measured on the stored tables: one row per table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplake.functions.expressions import derive, literal, summarize
+from shoplake.functions.expressions import derive, summarize
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.sources.lake import LAYER_TABLES, Lake
 from shoplake.sources.schemas import FEEDS
 from shoplake.sources.serving import ServingDatabase
 
-FEED_OF = dict(zip(LAYER_TABLES["silver"], LAYER_TABLES["bronze"]))
+FEED_OF = dict(zip(LAYER_TABLES["silver"], LAYER_TABLES["bronze"], strict=True))
 
-# Per gold table: the column whose sum is its control total, and one to split database reads by.
-GOLD_COLUMNS = {
-    "daily_revenue": ("gross_revenue", "order_date"),
-    "customer_ltv": ("total_spend", "signup_date"),
-    "product_performance": ("attributed_revenue", "category_revenue_rank"),
-    "inventory_health": ("total_inventory_value", "total_qty_available"),
-    "fulfillment_kpis": ("total_shipping_cost", "week"),
+# The column whose sum is each gold table's control total.
+CONTROL_COLUMN_OF = {
+    "daily_revenue": "gross_revenue",
+    "customer_ltv": "total_spend",
+    "product_performance": "attributed_revenue",
+    "inventory_health": "total_inventory_value",
+    "fulfillment_kpis": "total_shipping_cost",
 }
 
 LABEL_OF = {
@@ -39,11 +40,11 @@ def bronze_receipt(lake: Lake, tables: Sequence[str]) -> DataFrame:
         folders = [feed.partition_column] if feed.partition_column else []
         return summarize(
             summarize(rows, *folders, n="count(*)", filled=filled),
-            table_name=literal(table),
+            table_name=F.lit(table),
             row_count="coalesce(sum(n), 0)",
-            column_count=str(len(rows.columns)),
+            column_count=F.lit(len(rows.columns)),
             null_cells=f"coalesce(sum(n * {len(feed.columns)} - filled), 0)",
-            partition_column=f"string({literal(feed.partition_column)})",
+            partition_column=F.lit(feed.partition_column).cast("string"),
             partition_count="count(*)" if folders else "0L",
         )
 
@@ -54,17 +55,17 @@ def silver_receipt(lake: Lake, tables: Sequence[str]) -> DataFrame:
     """The rows that went into and came out of silver tables."""
 
     def measure(table: str) -> DataFrame:
-        rows_in = lake.count(FEED_OF[table])
         return summarize(
             lake.read(table),
-            table_name=literal(table),
-            rows_in=f"{rows_in}L",
+            table_name=F.lit(table),
+            rows_in=F.lit(lake.count(FEED_OF[table])).cast("bigint"),
             rows_out="count(*)",
-            rows_dropped=f"{rows_in}L - count(*)",
             null_created_at="count_if(created_at IS NULL)",
         )
 
-    return union_all(map(measure, tables))
+    return union_all(map(measure, tables)).selectExpr(
+        "table_name", "rows_in", "rows_out", "rows_in - rows_out AS rows_dropped", "null_created_at"
+    )
 
 
 def gold_receipt(lake: Lake, tables: Sequence[str]) -> DataFrame:
@@ -72,34 +73,35 @@ def gold_receipt(lake: Lake, tables: Sequence[str]) -> DataFrame:
     return union_all(_control_total(lake.read(table), table) for table in tables)
 
 
-def serving_receipt(lake: Lake, database: ServingDatabase, published: dict[str, bool]) -> DataFrame:
+def serving_receipt(
+    lake: Lake, database: ServingDatabase, published: Mapping[str, bool]
+) -> DataFrame:
     """Rows and control totals of the gold tables as they are read back from the database."""
     results = []
     for table, is_published in published.items():
         figures = (None, None)
         if is_published:
-            served = database.read(lake.spark, table, split_by=GOLD_COLUMNS[table][1])
-            figures = _control_total(served, table).first()[1:]
+            figures = _control_total(database.read(lake.spark, table), table).first()[1:]
         results.append((table, is_published, *figures))
     schema = "table_name string, published boolean, row_count bigint, control_total double"
     return literal_table(lake.spark, results, schema)
 
 
-def _control_total(rows: DataFrame, table: str) -> DataFrame:
-    total = f"sum({GOLD_COLUMNS[table][0]})"
-    return summarize(rows, table_name=literal(table), row_count="count(*)", control_total=total)
-
-
 def features_receipt(lake: Lake, tables: Sequence[str], as_of: date) -> DataFrame:
     """Rows and label totals of feature tables."""
     counts = union_all(
         summarize(
             lake.read(table),
-            table_name=literal(table),
+            table_name=F.lit(table),
             row_count="count(*)",
-            label_column=literal(LABEL_OF[table]),
+            label_column=F.lit(LABEL_OF[table]),
             label_sum=f"coalesce(sum(bigint({LABEL_OF[table]})), 0)",
         )
         for table in tables
     )
-    return derive(counts, snapshot_date=literal(as_of))
+    return derive(counts, snapshot_date=F.lit(as_of))
+
+
+def _control_total(rows: DataFrame, table: str) -> DataFrame:
+    total = F.sum(CONTROL_COLUMN_OF[table])
+    return summarize(rows, table_name=F.lit(table), row_count="count(*)", control_total=total)

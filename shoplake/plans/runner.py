@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.audit.queries import audit_run_steps
 from shoplake.audit.trail import AuditTrail
 from shoplake.bronze.ingest import Batch
-from shoplake.functions.expressions import derive, literal
+from shoplake.functions.expressions import derive
 from shoplake.plans.tables import StoredTables
 from shoplake.quality.gate import enforce_gate
 from shoplake.sources.feeds import read_feed
@@ -23,11 +23,11 @@ log = logging.getLogger(__name__)
 
 def with_stamps(rows: DataFrame, layer: str, as_of: date) -> DataFrame:
     """Add the columns by which a layer's stored tables tell when they were made."""
-    now = "current_timestamp()"
+    now = F.current_timestamp()
     stamps = {
         "silver": {"_silver_processed_at": now},
         "gold": {"_gold_updated_at": now},
-        "features": {"_feature_snapshot_date": literal(as_of), "_feature_created_at": now},
+        "features": {"_feature_snapshot_date": F.lit(as_of), "_feature_created_at": now},
     }
     return derive(rows, **stamps.get(layer, {}))
 
@@ -84,7 +84,7 @@ class Run:
         if layer == "gold" and self.serving:
             self.serving.publish(self.lake.read(table), table)
         if table == QUALITY_REPORT:
-            self._judge_report()
+            self._enforce_report()
 
     def _record_row_count(self, table: str) -> None:
         stored = {"layer": LAYER_OF[table], "table_name": table, "path": self.lake.path(table)}
@@ -94,7 +94,7 @@ class Run:
             log.warning("Could not count the rows of %s: %s", table, error)
             self.audit.record("table_stats_error", **stored, message=str(error))
 
-    def _judge_report(self) -> None:
+    def _enforce_report(self) -> None:
         results = self.lake.read(QUALITY_REPORT).drop("checked_at").collect()
         for result in results:
             self.audit.record("quality_result", **result.asDict())

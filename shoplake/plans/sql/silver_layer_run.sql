@@ -11,7 +11,8 @@ FROM (
     FROM silver_payments UNION ALL
     SELECT 'inventory_clean', (SELECT count(*) FROM raw_inventory), count(*), count(created_at)
     FROM silver_inventory UNION ALL
-    SELECT 'clickstream_sessions', (SELECT count(*) FROM raw_clickstream), count(*), count(created_at)
+    SELECT 'clickstream_sessions', (SELECT count(*) FROM raw_clickstream), count(*),
+        count(created_at)
     FROM silver_clickstream UNION ALL
     SELECT 'shipments_enriched', (SELECT count(*) FROM raw_shipments), count(*), count(created_at)
     FROM silver_shipments

@@ -1,54 +1,50 @@
-"""How each table is made from others, and one way to read tables whether stored or not."""
+"""One way to read tables by name, whether they are stored, served or still to be computed."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.features import customers, deliveries, orders, products
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.gold import tables as gold
 from shoplake.operators.frames import without_bookkeeping
-from shoplake.quality.suites import quality_report
-from shoplake.silver import tables as silver
+from shoplake.plans.lineage import RECIPES, stored_table, wider_forms
+from shoplake.session import use_utc
 from shoplake.sources.feeds import read_feed
-from shoplake.sources.lake import Lake, is_lake
+from shoplake.sources.lake import LAYER_TABLES, Lake, MissingTableError, is_lake
 from shoplake.sources.schemas import FEEDS, LINEAGE_COLUMNS
+from shoplake.sources.serving import ServingDatabase
 
-# Narrower forms of three tables: the same rows without the columns that cost a join or a ranking.
-# They are never stored; a lake answers with the full table.
-PART_OF = {
-    "orders_clean": "orders_enriched",
-    "product_sales": "product_performance",
-    "buyer_features": "customer_features",
-}
 
-
-class Tables:
-    """The tables of all layers by name, as of one date."""
+class Tables(ABC):
+    """The tables of all layers, and their parts, as of one date."""
 
     def __init__(self, as_of: date):
         self.as_of = as_of
         self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._load(name)
-        return self._frames[name]
+        """A table, or at least the columns of a part.
+
+        A wider form that was read before answers for a part, so that the two share their shuffles.
+        """
+        for form in wider_forms(name):
+            if form in self._frames:
+                return self._frames[form]
+        return self._frames.setdefault(name, self._load(name))
 
     def many(self, *names: str) -> list[DataFrame]:
+        """Several tables, in the order of their names."""
         return [self.read(name) for name in names]
 
-    def events(self, columns: Sequence[str]) -> DataFrame:
-        """The silver shop events with only event_id and these columns."""
-        return self.read("clickstream_sessions").select("event_id", *columns)
-
     def build(self, name: str) -> DataFrame:
-        """The plan that makes a table afresh from its inputs."""
-        return RECIPES[name](self)
+        """Make a table afresh from its inputs."""
+        recipe = RECIPES[name]
+        options = {"as_of": self.as_of} if recipe.dated else {}
+        return recipe.build(*self.many(*recipe.inputs), **options)
 
+    @abstractmethod
     def _load(self, name: str) -> DataFrame:
-        raise NotImplementedError
+        """A table or part that has not been read yet."""
 
 
 class StoredTables(Tables):
@@ -59,8 +55,8 @@ class StoredTables(Tables):
         self.lake = lake
 
     def _load(self, name: str) -> DataFrame:
-        if name in PART_OF:
-            return self.read(PART_OF[name])
+        if name != stored_table(name):
+            return self.read(stored_table(name))
         if name in FEEDS:
             return self.lake.read(name).select(*FEEDS[name].columns, *LINEAGE_COLUMNS)
         return without_bookkeeping(self.lake.read(name))
@@ -74,63 +70,31 @@ class DerivedTables(Tables):
         self.spark = spark
         self.feed_folder = feed_folder
 
-    def events(self, columns: Sequence[str]) -> DataFrame:
-        return silver.distinct_events(self.read("clickstream"), columns)
-
     def _load(self, name: str) -> DataFrame:
         if name in FEEDS:
             return read_feed(self.spark, self.feed_folder, FEEDS[name])
         return self.build(name)
 
 
+class ServedTables(Tables):
+    """The gold tables as the serving database holds them."""
+
+    def __init__(self, spark: SparkSession, database: ServingDatabase, as_of: date):
+        super().__init__(as_of)
+        self.spark = use_utc(spark)
+        self.database = database
+
+    def _load(self, name: str) -> DataFrame:
+        table = stored_table(name)
+        if table not in LAYER_TABLES["gold"]:
+            raise MissingTableError(f"The serving database has only gold tables, not '{table}'")
+        return without_bookkeeping(self.database.read(self.spark, table))
+
+
 def open_tables(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> Tables:
-    """The tables of a folder that is either a built lake or a delivery of raw feeds."""
+    """The tables of a built lake, of a folder of raw feeds, or of a serving database's URL."""
+    if source.startswith("jdbc:"):
+        return ServedTables(spark, ServingDatabase.from_environment(source), as_of)
     if is_lake(spark, source):
         return StoredTables(Lake(spark, source), as_of)
     return DerivedTables(spark, source, as_of)
-
-
-def _current(tables: Tables, feed: str) -> DataFrame:
-    return silver.current(tables.read(feed), FEEDS[feed])
-
-
-_BUYERS = ("customers_clean", "orders_clean", "payments_validated")
-
-RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
-    "customers_clean": lambda t: silver.refine_customers(_current(t, "customers"), t.as_of),
-    "products_clean": lambda t: silver.refine_products(_current(t, "products")),
-    "orders_clean": lambda t: silver.refine_orders(_current(t, "orders"), t.as_of),
-    "orders_enriched": lambda t: silver.with_customer(
-        t.build("orders_clean"), t.read("customers_clean")
-    ),
-    "payments_validated": lambda t: silver.refine_payments(_current(t, "payments")),
-    "inventory_clean": lambda t: silver.refine_inventory(_current(t, "inventory"), t.as_of),
-    "clickstream_sessions": lambda t: silver.distinct_events(t.read("clickstream")),
-    "shipments_enriched": lambda t: silver.refine_shipments(_current(t, "shipments")),
-    "daily_revenue": lambda t: gold.daily_revenue(*t.many("orders_enriched", "payments_validated")),
-    "customer_ltv": lambda t: gold.customer_ltv(*t.many(*_BUYERS), t.as_of),
-    "product_sales": lambda t: gold.product_sales(*t.many("orders_clean", "products_clean")),
-    "product_performance": lambda t: gold.product_performance(
-        *t.many("orders_clean", "products_clean")
-    ),
-    "inventory_health": lambda t: gold.inventory_health(
-        *t.many("inventory_clean", "products_clean")
-    ),
-    "fulfillment_kpis": lambda t: gold.fulfillment_kpis(
-        *t.many("shipments_enriched", "orders_clean")
-    ),
-    "buyer_features": lambda t: customers.buyer_features(*t.many(*_BUYERS), t.as_of),
-    "customer_features": lambda t: customers.customer_features(
-        *t.many(*_BUYERS), t.events(customers.BROWSING_COLUMNS), t.as_of
-    ),
-    "product_features": lambda t: products.product_features(
-        *t.many("products_clean", "orders_clean", "inventory_clean"), t.as_of
-    ),
-    "order_risk_features": lambda t: orders.order_risk_features(
-        *t.many("orders_clean", "payments_validated", "buyer_features")
-    ),
-    "delivery_features": lambda t: deliveries.delivery_features(
-        *t.many("shipments_enriched", "orders_clean")
-    ),
-    "quality_report": lambda t: quality_report(t.read),
-}

@@ -5,47 +5,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.categories import is_in
-from shoplake.functions.expressions import derive, literal, summarize
+from shoplake.functions.expressions import derive, summarize
 from shoplake.operators.breakdowns import break_down
-from shoplake.operators.frames import literal_table, union_all
-from shoplake.plans.tables import Tables, open_tables
+from shoplake.operators.frames import literal_table
+from shoplake.plans.lineage import checked_part
+from shoplake.plans.tables import open_tables
 from shoplake.quality import suites
+from shoplake.quality.evaluation import Suite, evaluate
 from shoplake.quality.reconciliation import reconcile_payments
 
 
 def quality_bronze_checks(spark: SparkSession, source: str) -> DataFrame:
     """Row count, null, duplicate and code list rules on the feeds, before cleaning hides faults."""
-    return suites.check_tables(open_tables(spark, source).read, suites.FEED_RULES).select(
+    return _results(spark, source, suites.FEED_RULES).select(
         "table_name", "rule_name", "column_name", "status", "metric", "threshold", "bad_rows"
     )
 
 
 def quality_range_checks(spark: SparkSession, source: str) -> DataFrame:
     """How many values of each numeric silver column lie outside its expected range."""
-    results = suites.check_tables(_silver_reader(open_tables(spark, source)), suites.RANGE_RULES)
     ranges = literal_table(
         spark,
         suites.EXPECTED_RANGES,
         "table_name string, column_name string, min_value double, max_value double",
     )
+    results = _results(spark, source, suites.RANGE_RULES)
     return results.join(ranges, ["table_name", "column_name"]).select(
         *ranges.columns, "total_rows", "bad_rows", "metric", "threshold", "status"
     )
 
 
 def quality_referential_checks(spark: SparkSession, source: str) -> DataFrame:
-    """How many references between the silver tables, basket entries included, point nowhere."""
-    return suites.check_references(_silver_reader(open_tables(spark, source))).selectExpr(
-        *("table_name", "column_name", "parent_table"),
-        *("total_rows AS checked_values", "bad_rows AS orphan_values", "distinct_orphans"),
-        *("metric", "threshold", "status"),
+    """How many ids in the silver tables, basket entries included, point nowhere."""
+    return _results(spark, source, suites.REFERENTIAL_RULES).selectExpr(
+        "table_name",
+        "column_name",
+        "parent_table",
+        "total_rows AS checked_values",
+        "bad_rows AS orphan_values",
+        "distinct_orphans",
+        "metric",
+        "threshold",
+        "status",
     )
 
 
 def quality_status_summary(spark: SparkSession, source: str) -> DataFrame:
     """Passed, warned and failed silver rules: overall, by table and by kind of rule."""
     counts = break_down(
-        _silver_results(open_tables(spark, source)),
+        _results(spark, source, suites.SILVER_RULES),
         {"all": "'all'", "table": "table_name", "rule": "rule_name"},
         total_rules="count(*)",
         passed="count_if(status = 'PASS')",
@@ -65,20 +73,19 @@ def quality_findings(
     statuses: Sequence[str] = ("WARN", "FAIL"),
     table: str | None = None,
 ) -> DataFrame:
-    """The silver rules that need attention, optionally those of one table."""
-    results = _silver_results(open_tables(spark, source)).where(is_in("status", statuses))
-    if table:
-        results = results.where(f"table_name = {literal(table)}")
-    return results.select(
-        "table_name", "rule_name", "column_name", "status", "metric", "threshold", "message"
-    )
+    """The silver rules that need attention. Naming a table checks only that one."""
+    suite = {table: suites.SILVER_RULES[table]} if table else suites.SILVER_RULES
+    findings = _results(spark, source, suite).where(is_in("status", statuses))
+    return findings.select(*suites.REPORT_COLUMNS)
 
 
 def quality_report_summary(spark: SparkSession, source: str) -> DataFrame:
     """The gate's report by table, kind of rule and status."""
     return summarize(
         open_tables(spark, source).read("quality_report"),
-        *("table_name", "rule_name", "status"),
+        "table_name",
+        "rule_name",
+        "status",
         n_checks="count(*)",
         avg_metric="round(avg(metric), 4)",
         last_checked="max(checked_at)",
@@ -87,21 +94,9 @@ def quality_report_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def order_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Orders that are unpaid, paid twice or paid a wrong amount, and payments without an order."""
-    tables = open_tables(spark, source)
-    return reconcile_payments(*tables.many("orders_clean", "payments_validated"))
-
-
-def _silver_results(tables: Tables) -> DataFrame:
-    read = _silver_reader(tables)
-    return union_all(
-        [
-            suites.check_tables(read, suites.SILVER_RULES),
-            suites.check_references(read),
-        ]
-    )
+    return reconcile_payments(*open_tables(spark, source).many("order_totals", "payment_outcomes"))
 
 
-def _silver_reader(tables: Tables) -> suites.TableReader:
-    """Read silver tables, the wide clickstream with only the columns that rules look at."""
-    events = tables.events(["customer_id", "product_id", "session_duration_s"])
-    return lambda name: events if name == "clickstream_sessions" else tables.read(name)
+def _results(spark: SparkSession, source: str, suite: Suite) -> DataFrame:
+    tables = open_tables(spark, source)
+    return evaluate(lambda table: tables.read(checked_part(table)), suite)

@@ -1,152 +1,81 @@
-"""Declarative data quality rules and their evaluation.
+"""The kinds of data quality rules. ``quality.evaluation`` applies them to tables."""
 
-All rules of a table that look at single rows share one scan without a shuffle; each uniqueness
-rule adds one aggregation of just its key. Results have the columns table_name, rule_name,
-column_name, status, metric, threshold, message, total_rows and bad_rows.
-"""
-
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal, NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
 
-from shoplake.functions.categories import is_in
-from shoplake.functions.expressions import identifier, literal, summarize
-from shoplake.functions.parsing import basket_entries
-from shoplake.operators.frames import union_all
+class ParentKey(NamedTuple):
+    """The table, and the column in it, to which another column refers."""
 
-log = logging.getLogger(__name__)
+    table: str
+    column: str
 
 
 @dataclass(frozen=True)
 class Rule:
     """A limit on the percentage of bad rows, or with no columns a minimum number of rows.
 
-    ``passes_if`` compares the unrounded measure with the threshold; ``bad_row`` is the SQL that
-    marks a row, for rules that can judge one by itself; ``fault`` describes such rows.
+    A row is bad if ``is_bad`` says so of its value or if its value is missing from ``parent``. With
+    neither, it is bad if it repeats the columns of another row. ``fault`` describes bad rows.
     """
 
     name: str
     columns: tuple[str, ...]
+    passes_if: Literal["<", "<=", ">="]
     threshold: float
-    passes_if: str
     fault: str = ""
-    bad_row: str | None = None
-    severity: str = "FAIL"
-    decimals: int = 4
+    severity: Literal["WARN", "FAIL"] = "FAIL"
+    is_bad: Callable[[Column], Column] | None = None
+    parent: ParentKey | None = None
+    is_basket: bool = False
 
 
 def min_rows(rows: int = 100) -> Rule:
     """The table has at least this many rows."""
-    return Rule("row_count_check", (), rows, ">=")
+    return Rule("row_count_check", (), ">=", rows)
 
 
 def not_null(column: str, max_pct: float = 5) -> Rule:
     """At most this percentage of the column is null."""
-    is_null = f"{identifier(column)} IS NULL"
-    return Rule("null_check", (column,), max_pct, "<=", "are null", is_null, decimals=2)
+    return Rule("null_check", (column,), "<=", max_pct, "are null", is_bad=F.isnull)
 
 
 def unique(*columns: str, max_pct: float = 1) -> Rule:
     """At most this percentage of rows repeats the key of another. Null is a key like any other."""
-    return Rule("duplicate_check", columns, max_pct, "<=", "repeat a key")
+    return Rule("duplicate_check", columns, "<=", max_pct, "repeat a key")
 
 
 def one_of(column: str, values: Sequence[str], below_pct: float = 1) -> Rule:
     """Less than this percentage of rows holds an unlisted value. Nulls are not judged."""
-    unlisted = f"NOT {is_in(identifier(column), values)}"
-    return Rule("enum_check", (column,), below_pct, "<", "are not listed", unlisted)
+
+    def is_unlisted(value: Column) -> Column:
+        return ~value.isin(list(values))
+
+    return Rule("enum_check", (column,), "<", below_pct, "are not listed", is_bad=is_unlisted)
 
 
 def in_range(column: str, low: float, high: float, below_pct: float = 1) -> Rule:
     """Less than this percentage of rows lies outside the range. Breaking it only warns."""
-    outside = f"{identifier(column)} NOT BETWEEN {literal(low)} AND {literal(high)}"
+
+    def is_outside(value: Column) -> Column:
+        return ~value.between(low, high)
+
     fault = f"lie outside {low} to {high}"
-    return Rule("range_check", (column,), below_pct, "<", fault, outside, severity="WARN")
+    return Rule("range_check", (column,), "<", below_pct, fault, "WARN", is_outside)
 
 
-@dataclass(frozen=True)
-class Reference:
-    """A column whose values must be ids of a parent table; a basket holds several, joined."""
+def refers_to(
+    column: str, parent: ParentKey, is_basket: bool = False, below_pct: float = 1
+) -> Rule:
+    """Less than this percentage of non-null values is no id of the parent.
 
-    table: str
-    column: str
-    parent: str
-    parent_key: str
-    is_basket: bool = False
-    below_pct: float = 1
-
-
-def check_table(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
-    """One result per rule. Rules on columns that the table lacks are skipped with a warning."""
-    usable = [rule for rule in rules if set(rule.columns) <= set(df.columns)]
-    for rule in rules:
-        if rule not in usable:
-            log.warning("%s has no column %s; %s skipped", table, rule.columns, rule.name)
-
-    key_rules = [rule for rule in usable if rule.columns and not rule.bad_row]
-    row_rules = [rule for rule in usable if rule not in key_rules]
-    bad_counts = {
-        f"bad_{no}": f"count_if({rule.bad_row})" if rule.bad_row else "bigint(NULL)"
-        for no, rule in enumerate(row_rules)
-    }
-    counted = summarize(df, total_rows="count(*)", **bad_counts)
-    results = [_verdicts(counted, table, dict(zip(bad_counts, row_rules)))]
-    for rule in key_rules:
-        per_key = summarize(df, *rule.columns, _rows="count(*)")
-        total = "coalesce(sum(_rows), 0)"
-        counted = summarize(per_key, total_rows=total, repeats=f"{total} - count(*)")
-        results.append(_verdicts(counted, table, {"repeats": rule}))
-    return union_all(results)
-
-
-def check_reference(child: DataFrame, parent: DataFrame, reference: Reference) -> DataFrame:
-    """The result for one reference, with parent_table and distinct_orphans added.
-
-    total_rows counts the non-null references and bad_rows the orphans. References are counted per
-    value first, so the join sees each value once.
+    A basket column holds several ids, joined by '|', and each of them counts.
     """
-    column = identifier(reference.column)
-    values = child.selectExpr(f"{basket_entries(column) if reference.is_basket else column} AS id")
-    uses = summarize(values.where("id IS NOT NULL"), "id", uses="count(*)")
-    ids = parent.select(reference.parent_key).distinct().toDF("id").selectExpr("id", "1 AS found")
-    counted = summarize(
-        uses.join(ids, "id", "left"),
-        total_rows="coalesce(sum(uses), 0)",
-        orphans="coalesce(sum(uses) FILTER (WHERE found IS NULL), 0)",
-        distinct_orphans="count_if(found IS NULL)",
-    )
-    fault = f"are missing from {reference.parent}"
-    rule = Rule("referential_check", (reference.column,), reference.below_pct, "<", fault)
-    extras = (f"{literal(reference.parent)} AS parent_table", "distinct_orphans")
-    return _verdicts(counted, reference.table, {"orphans": rule}, *extras)
-
-
-_RESULT = """struct<table_name string, rule_name string, column_name string, status string,
-    metric double, threshold double, message string, total_rows bigint, bad_rows bigint>"""
-
-
-def _verdicts(counted: DataFrame, table: str, rules: Mapping[str, Rule], *extras: str) -> DataFrame:
-    """Turn one row of counts into one row per rule; ``rules`` is keyed by its column of counts."""
-    results = ", ".join(_verdict(table, rule, bad_rows) for bad_rows, rule in rules.items())
-    return counted.selectExpr(f"inline(CAST(array({results}) AS array<{_RESULT}>))", *extras)
-
-
-def _verdict(table: str, rule: Rule, bad_rows: str) -> str:
-    column = ",".join(rule.columns) or "*"
-    if rule.columns:
-        measure = f"coalesce(try_divide(100 * {bad_rows}, total_rows), 0)"
-        ending = literal(f" values of {column} {rule.fault}")
-        message = f"concat({bad_rows}, ' of ', total_rows, {ending})"
-    else:
-        measure = "double(total_rows)"
-        message = f"concat(total_rows, ' rows; at least {rule.threshold} expected')"
-    threshold = literal(float(rule.threshold))
-    fields = (
-        *map(literal, (table, rule.name, column)),
-        f"if({measure} {rule.passes_if} {threshold}, 'PASS', {literal(rule.severity)})",
-        f"round({measure}, {rule.decimals})",
-        *(threshold, message, "total_rows", bad_rows),
+    fault = f"are missing from {parent.table}"
+    return Rule(
+        "referential_check", (column,), "<", below_pct, fault, parent=parent, is_basket=is_basket
     )
-    return f"CAST(struct({', '.join(fields)}) AS {_RESULT})"

@@ -4,7 +4,8 @@ WITH code_lists(table_name, column_name, listed) AS (VALUES
     ('payments', 'payment_status', ['success', 'failed', 'refunded', 'pending']),
     ('clickstream', 'event_type', ['page_view', 'product_view', 'add_to_cart', 'remove_from_cart',
                                    'checkout_start', 'purchase', 'search', 'wishlist_add']),
-    ('shipments', 'status', ['processing', 'shipped', 'in_transit', 'delivered', 'delayed', 'lost'])),
+    ('shipments', 'status',
+     ['processing', 'shipped', 'in_transit', 'delivered', 'delayed', 'lost'])),
 counts AS (
     SELECT table_name, column_name, position, listed, count(*) AS n,
         count(*) - count(value) AS nulls, count(*) - count(DISTINCT value) AS repeats,

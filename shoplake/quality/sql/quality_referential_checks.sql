@@ -14,9 +14,11 @@ WITH uses(table_name, column_name, parent_table, value) AS (
     UNION ALL
     SELECT 'inventory_clean', 'product_id', 'products_clean', product_id FROM silver_inventory
     UNION ALL
-    SELECT 'clickstream_sessions', 'product_id', 'products_clean', product_id FROM silver_clickstream
+    SELECT 'clickstream_sessions', 'product_id', 'products_clean', product_id
+    FROM silver_clickstream
     UNION ALL
-    SELECT 'orders_enriched', 'product_ids', 'products_clean', unnest(string_split(product_ids, '|'))
+    SELECT 'orders_enriched', 'product_ids', 'products_clean',
+        unnest(string_split(product_ids, '|'))
     FROM silver_orders),
 ids(parent, id) AS (
     SELECT 'customers_clean', customer_id FROM silver_customers UNION ALL

@@ -1,33 +1,45 @@
-"""The standard rule suites. Each takes a function that reads a lake table by name."""
+"""The standard rule suites: the rules of each table, by table name."""
 
-from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake import vocabulary
-from shoplake.functions.expressions import literal
-from shoplake.operators.frames import union_all
+from shoplake.quality.evaluation import Suite, evaluate
 from shoplake.quality.rules import (
-    Reference,
+    ParentKey,
     Rule,
-    check_reference,
-    check_table,
     in_range,
     min_rows,
     not_null,
     one_of,
+    refers_to,
     unique,
 )
 from shoplake.sources.schemas import FEEDS
 
-TableReader = Callable[[str], DataFrame]
+REPORT_COLUMNS = (
+    "table_name",
+    "rule_name",
+    "column_name",
+    "status",
+    "metric",
+    "threshold",
+    "message",
+)
 
 
 def _basics(key: str, *required: str) -> list[Rule]:
     return [min_rows(), unique(key), *map(not_null, (key, *required))]
 
 
+def _together(*suites: Suite) -> Suite:
+    tables = dict.fromkeys(table for suite in suites for table in suite)
+    return {table: [rule for suite in suites for rule in suite.get(table, ())] for table in tables}
+
+
+# The rules that fail a run.
 GATE_RULES = {
     "customers_clean": [
         *_basics("customer_id", "email", "signup_date"),
@@ -41,16 +53,16 @@ GATE_RULES = {
     "shipments_enriched": _basics("shipment_id", "order_id", "carrier"),
 }
 
-_FEED_CODE_LISTS = {
-    "customers": [one_of("segment", vocabulary.SEGMENTS)],
-    "orders": [one_of("status", vocabulary.ORDER_STATUSES)],
-    "payments": [one_of("payment_status", vocabulary.PAYMENT_STATUSES)],
-    "clickstream": [one_of("event_type", vocabulary.EVENT_TYPES)],
-    "shipments": [one_of("status", vocabulary.SHIPMENT_STATUSES)],
-}
-FEED_RULES = {
-    name: _basics(*feed.columns) + _FEED_CODE_LISTS.get(name, []) for name, feed in FEEDS.items()
-}
+FEED_RULES = _together(
+    {name: _basics(*feed.columns) for name, feed in FEEDS.items()},
+    {
+        "customers": [one_of("segment", vocabulary.SEGMENTS)],
+        "orders": [one_of("status", vocabulary.ORDER_STATUSES)],
+        "payments": [one_of("payment_status", vocabulary.PAYMENT_STATUSES)],
+        "clickstream": [one_of("event_type", vocabulary.EVENT_TYPES)],
+        "shipments": [one_of("status", vocabulary.SHIPMENT_STATUSES)],
+    },
+)
 
 # Table, column, and the least and greatest value expected in it.
 EXPECTED_RANGES = (
@@ -64,42 +76,26 @@ EXPECTED_RANGES = (
     ("shipments_enriched", "weight_kg", 0.1, 30),
     ("shipments_enriched", "shipping_cost", 3.99, 49.99),
 )
-RANGE_RULES = {
-    table: [in_range(*bounds) for owner, *bounds in EXPECTED_RANGES if owner == table]
-    for table, *_ in EXPECTED_RANGES
+RANGE_RULES = _together(*({table: [in_range(*bounds)]} for table, *bounds in EXPECTED_RANGES))
+
+_PRODUCTS = ParentKey("products_clean", "product_id")
+_KNOWN_CUSTOMER = refers_to("customer_id", ParentKey("customers_clean", "customer_id"))
+_KNOWN_ORDER = refers_to("order_id", ParentKey("orders_enriched", "order_id"))
+_KNOWN_PRODUCT = refers_to("product_id", _PRODUCTS)
+
+REFERENTIAL_RULES = {
+    "orders_enriched": [_KNOWN_CUSTOMER, refers_to("product_ids", _PRODUCTS, is_basket=True)],
+    "payments_validated": [_KNOWN_CUSTOMER, _KNOWN_ORDER],
+    "shipments_enriched": [_KNOWN_CUSTOMER, _KNOWN_ORDER],
+    "inventory_clean": [_KNOWN_PRODUCT],
+    "clickstream_sessions": [_KNOWN_CUSTOMER, _KNOWN_PRODUCT],
 }
-SILVER_RULES = {
-    table: GATE_RULES.get(table, []) + RANGE_RULES.get(table, [])
-    for table in GATE_RULES | RANGE_RULES
-}
-
-REFERENCES = (
-    Reference("orders_enriched", "customer_id", "customers_clean", "customer_id"),
-    Reference("payments_validated", "customer_id", "customers_clean", "customer_id"),
-    Reference("shipments_enriched", "customer_id", "customers_clean", "customer_id"),
-    Reference("clickstream_sessions", "customer_id", "customers_clean", "customer_id"),
-    Reference("payments_validated", "order_id", "orders_enriched", "order_id"),
-    Reference("shipments_enriched", "order_id", "orders_enriched", "order_id"),
-    Reference("inventory_clean", "product_id", "products_clean", "product_id"),
-    Reference("clickstream_sessions", "product_id", "products_clean", "product_id"),
-    Reference("orders_enriched", "product_ids", "products_clean", "product_id", is_basket=True),
-)
-
-
-def check_tables(read: TableReader, suite: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """The results of every rule of a suite, whatever their verdicts."""
-    return union_all(check_table(read(table), table, rules) for table, rules in suite.items())
-
 
-def check_references(read: TableReader, references: Sequence[Reference] = REFERENCES) -> DataFrame:
-    """The results of the referential integrity rules."""
-    return union_all(check_reference(read(r.table), read(r.parent), r) for r in references)
+SILVER_RULES = _together(GATE_RULES, RANGE_RULES, REFERENTIAL_RULES)
 
 
-def quality_report(read: TableReader) -> DataFrame:
-    """The report on the rules that gate a run, stamped with the time of checking."""
-    now = datetime.now(UTC).isoformat(timespec="microseconds")
-    return check_tables(read, GATE_RULES).selectExpr(
-        *("table_name", "rule_name", "column_name", "status", "metric", "threshold", "message"),
-        f"{literal(now)} AS checked_at",
-    )
+def quality_report(*gated_tables: DataFrame) -> DataFrame:
+    """The report on the tables of ``GATE_RULES``, given in that order, stamped with the time."""
+    tables = dict(zip(GATE_RULES, gated_tables, strict=True))
+    now = F.lit(datetime.now(UTC).isoformat(timespec="microseconds"))
+    return evaluate(tables.__getitem__, GATE_RULES).select(*REPORT_COLUMNS, now.alias("checked_at"))

@@ -1,6 +1,9 @@
-"""Every query by name. Each takes a session and a lake, or a folder of raw feeds and logs."""
+"""Every query by name: the public functions of these modules that take ``(spark, source)``."""
 
 import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from shoplake.audit import queries as audit
 from shoplake.clickstream import queries as clickstream
@@ -11,17 +14,14 @@ from shoplake.quality import queries as quality
 from shoplake.reports import customers, explorer, operations, products, revenue
 from shoplake.silver import queries as silver
 
-_MODULES = (
-    *(silver, gold, features, quality),
-    *(revenue, customers, products, operations, explorer),
-    *(clickstream, models, audit),
-)
+_LAYERS = (silver, gold, features, quality)
+_REPORTS = (revenue, customers, products, operations, explorer)
 
-QUERIES = {
+QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
+    for module in (*_LAYERS, *_REPORTS, clickstream, models, audit)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
     and not name.startswith("_")
+    and "source" in inspect.signature(function).parameters
 }

@@ -1,24 +1,18 @@
-"""Customer reports. ``source`` is a lake or a folder of raw feeds."""
+"""Customer reports. ``source`` is anything that ``plans.tables.open_tables`` takes."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.categories import either, ordinal
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import derive, literal, named, rounded
+from shoplake.functions.expressions import Formula, derive, named, rounded
 from shoplake.operators.breakdowns import break_down
-from shoplake.operators.distributions import (
-    as_series,
-    count_values,
-    dense_histogram,
-    with_bin_edges,
-)
+from shoplake.operators.distributions import as_series, dense_histogram, with_bin_edges
 from shoplake.plans.tables import open_tables
 from shoplake.vocabulary import LTV_TIERS
 
-CHURN_LABEL = either("is_churned", "Churned", "Active")
 _WORTH_KEEPING = "ltv_tier IN ('top', 'high') AND NOT is_churned"
 
 
@@ -28,9 +22,19 @@ def top_customers_by_ltv(
     """The buyers with the highest lifetime spend."""
     buyers = open_tables(spark, source, as_of).read("customer_ltv").where("total_orders > 0")
     top = _biggest_spenders(buyers, limit).select(
-        *("customer_id", "full_name", "email", "segment", "state", "total_orders", "total_spend"),
-        *("avg_order_value", "ltv_tier", "days_since_last_order", "orders_per_month"),
-        *("is_churned", "customer_tenure_days"),
+        "customer_id",
+        "full_name",
+        "email",
+        "segment",
+        "state",
+        "total_orders",
+        "total_spend",
+        "avg_order_value",
+        "ltv_tier",
+        "days_since_last_order",
+        "orders_per_month",
+        "is_churned",
+        "customer_tenure_days",
     )
     return rounded(top, total_spend=2, avg_order_value=2, orders_per_month=3)
 
@@ -40,8 +44,15 @@ def churn_risk_cohort(spark: SparkSession, source: str, as_of: date = DEFAULT_AS
     customers = open_tables(spark, source, as_of).read("customer_ltv")
     cohort = customers.where(f"{_WORTH_KEEPING} AND days_since_last_order BETWEEN 60 AND 180")
     return rounded(cohort, total_spend=2).select(
-        *("customer_id", "full_name", "email", "segment", "total_spend", "ltv_tier"),
-        *("days_since_last_order", "total_orders", "is_churned"),
+        "customer_id",
+        "full_name",
+        "email",
+        "segment",
+        "total_spend",
+        "ltv_tier",
+        "days_since_last_order",
+        "total_orders",
+        "is_churned",
     )
 
 
@@ -52,8 +63,13 @@ def churn_risk_top20(
     customers = open_tables(spark, source, as_of).read("customer_ltv")
     silent = customers.where(f"{_WORTH_KEEPING} AND (days_since_last_order <= 60) IS NOT TRUE")
     return _biggest_spenders(silent, limit).select(
-        *("customer_id", "full_name", "segment", "total_spend", "total_orders"),
-        *("days_since_last_order", "ltv_tier"),
+        "customer_id",
+        "full_name",
+        "segment",
+        "total_spend",
+        "total_orders",
+        "days_since_last_order",
+        "ltv_tier",
     )
 
 
@@ -70,9 +86,10 @@ def customer_mix(spark: SparkSession, source: str) -> DataFrame:
 def customer_spend_histogram(spark: SparkSession, source: str, bins: int = 50) -> DataFrame:
     """Buyers by lifetime spend, in bins of equal width, empty bins included."""
     buyers = open_tables(spark, source).read("customer_ltv").where("total_orders > 0")
-    spend = dense_histogram(count_values(as_series(buyers, ["total_spend"])), bins)
-    rows = derive(spend.selectExpr("*", "posexplode(bin_counts) AS (no, customers)"), bin_no="no + 1")
-    return with_bin_edges(rows, bins).select("bin_no", "bin_low", "bin_high", "customers")
+    spend = dense_histogram(as_series(buyers, ["total_spend"]), bins)
+    counts = spend.select("*", F.posexplode("bin_counts").alias("position", "customers"))
+    numbered = derive(counts, bin_no="position + 1")
+    return with_bin_edges(numbered).select("bin_no", "bin_low", "bin_high", "customers")
 
 
 def customer_scatter_sample(
@@ -81,11 +98,11 @@ def customer_scatter_sample(
     """A repeatable sample of points for two charts: spend against recency and against clicks."""
     tables = open_tables(spark, source, as_of)
 
-    def points(chart: str, customers: DataFrame, x: str, series: str) -> DataFrame:
+    def points(chart: str, customers: DataFrame, x: str, series: Formula) -> DataFrame:
         columns = named(
-            chart=literal(chart),
+            chart=F.lit(chart),
             customer_id="customer_id",
-            x=f"double({x})",
+            x=F.col(x).cast("double"),
             y="total_spend",
             series=series,
         )
@@ -93,9 +110,14 @@ def customer_scatter_sample(
 
     buyers = tables.read("customer_ltv").where("days_since_last_order IS NOT NULL")
     recency = points("recency_spend", buyers, "days_since_last_order", "ltv_tier")
-    clicks = points("clicks_spend", tables.read("customer_features"), "clicks_30d", CHURN_LABEL)
+    clicks = points("clicks_spend", tables.read("customer_features"), "clicks_30d", churn_label())
     return recency.union(clicks)
 
 
+def churn_label() -> Column:
+    """How charts name the two classes of is_churned."""
+    return either("is_churned", "Churned", "Active")
+
+
 def _biggest_spenders(customers: DataFrame, limit: int) -> DataFrame:
     return customers.orderBy(F.desc("total_spend"), "customer_id").limit(limit)

@@ -1,21 +1,34 @@
 """Profiles and distributions for exploring tables. ``source`` is a lake or a folder of feeds."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.functions.categories import either
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import named
+from shoplake.functions.expressions import derive, named, summarize
 from shoplake.operators import profiles
-from shoplake.operators.breakdowns import break_down
-from shoplake.operators.distributions import as_series, count_values, histogram, per_series
+from shoplake.operators.distributions import as_series, histogram, per_series
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.plans.tables import Tables, open_tables
-from shoplake.reports.customers import CHURN_LABEL
+from shoplake.reports.customers import churn_label
 from shoplake.sources.lake import LAYER_TABLES
 
-_BIN_COLUMNS = ("bin_no", "bin_low", "bin_high", "n_rows")
+# For each feature table, its measures: the name, the column measured and the one to group it by.
+_LABEL_MEASURES = {
+    "buyer_features": [
+        ("churn", "is_churned", None),
+        ("churn_by_segment", "is_churned", "segment"),
+    ],
+    "order_risk_features": [("anomaly", "is_anomaly", None)],
+    "product_features": [("demand_by_category", "orders_30d", "category")],
+    "delivery_features": [
+        ("delay", "is_delayed", None),
+        ("on_time_by_carrier", "carrier_ontime_rate", "carrier_encoded"),
+    ],
+}
 
 
 def profile_nulls(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -50,72 +63,63 @@ def feature_label_overview(
 ) -> DataFrame:
     """Label balance, with churn by segment, demand by category and punctuality by carrier code."""
     tables = open_tables(spark, source, as_of)
-
-    def measure(table: str, value: str, **members: str) -> DataFrame:
-        return break_down(
-            tables.read(table),
-            members,
-            n_rows="count(*)",
-            value_sum=f"sum(double({value}))",
-            value_mean=f"avg(double({value}))",
-        )
-
-    everything = "'all'"
-    measured = union_all(
-        [
-            measure("customer_features", "is_churned", churn=everything, churn_by_segment="segment"),
-            measure("order_risk_features", "is_anomaly", anomaly=everything),
-            measure("product_features", "orders_30d", demand_by_category="category"),
-            measure("delivery_features", "is_delayed", delay=everything),
-            measure("delivery_features", "carrier_ontime_rate", on_time_by_carrier="carrier_encoded"),
-        ]
-    ).withColumnRenamed("dimension", "measure")
-    always_listed = literal_table(
-        spark,
-        [("churn", "all"), ("anomaly", "all"), ("delay", "all")],
-        "measure string, member string",
+    readings, ungrouped = [], []
+    for table, measures in _LABEL_MEASURES.items():
+        cells = []
+        for measure, value, by in measures:
+            member = F.col(by).cast("string") if by else F.lit("all")
+            fields = named(measure=F.lit(measure), member=member, value=f"double({value})", n="1")
+            cells.append(F.struct(*fields))
+        readings.append(tables.read(table).select(F.inline(F.array(*cells))))
+        ungrouped += [(measure, "all") for measure, _, by in measures if by is None]
+
+    # These rows count for nothing, but list a label even if its table is empty.
+    always_listed = literal_table(spark, ungrouped, "measure string, member string")
+    return summarize(
+        union_all([*readings, always_listed]).where("member IS NOT NULL"),
+        "measure",
+        "member",
+        n_rows="count(n)",
+        value_sum="coalesce(sum(value), 0)",
+        value_mean="avg(value)",
     )
-    listed = measured.join(always_listed, always_listed.columns, "full")
-    return listed.fillna(0, ["n_rows", "value_sum"])
 
 
 def feature_histograms_by_label(spark: SparkSession, source: str) -> DataFrame:
     """Spend of churned and active customers, and amounts of anomalous and normal orders."""
     customers, orders = open_tables(spark, source).many("buyer_features", "order_risk_features")
-    order_label = either("is_anomaly", "Anomaly", "Normal")
-    values = union_all(
-        [
-            customers.select(*named(series="0", value="total_spend", label=CHURN_LABEL)),
-            orders.select(*named(series="1", value="total_amount", label=order_label)),
-        ]
-    )
-    bins = histogram(count_values(values), per_series([40, 60]), split_by=["label"])
-    return bins.where("label IS NOT NULL").select(
-        *named(feature=per_series(["total_spend", "total_amount"])), "label", *_BIN_COLUMNS
-    )
+    customers = derive(customers, label=churn_label())
+    orders = derive(orders, label=either("is_anomaly", "Anomaly", "Normal"))
+    values = [
+        as_series(customers, ["total_spend"], keep=["label"]),
+        as_series(orders, ["total_amount"], first=1, keep=["label"]),
+    ]
+    bins = {"total_spend": 40, "total_amount": 60}
+    return _histograms(union_all(values), bins, "label").where("label IS NOT NULL")
 
 
 def feature_histograms_clipped(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Days of supply, payment lag, amount z-score and length of delay, with long tails clipped."""
-    tables = open_tables(spark, source, as_of)
-    supply = tables.read("product_features").selectExpr("least(days_of_supply, 200) AS supply")
-    risk = tables.read("order_risk_features").selectExpr(
-        "greatest(0, least(payment_lag_minutes, 500)) AS lag", "amount_z_score"
-    )
-    delayed = tables.read("delivery_features").where("delay_days > 0")
-    values = union_all(
-        [
-            as_series(supply, ["supply"]),
-            as_series(risk, ["lag", "amount_z_score"], first=1),
-            as_series(delayed.selectExpr("least(delay_days, 30) AS delay"), ["delay"], first=3),
-        ]
+    risk, products, shipments = open_tables(spark, source, as_of).many(
+        "order_risk_features", "product_features", "shipment_facts"
     )
+    lag = "greatest(0, least(payment_lag_minutes, 500))"
+    values = [
+        as_series(products, ["least(days_of_supply, 200)"]),
+        as_series(risk, [lag, "amount_z_score"], first=1),
+        as_series(shipments.where("delay_days > 0"), ["least(delay_days, 30)"], first=3),
+    ]
     bins = {"days_of_supply": 40, "payment_lag_minutes": 50, "amount_z_score": 60, "delay_days": 30}
-    return histogram(count_values(values), per_series(list(bins.values()))).select(
-        *named(feature=per_series(list(bins))), *_BIN_COLUMNS
-    )
+    return _histograms(union_all(values), bins)
+
+
+def _histograms(values: DataFrame, bins: Mapping[str, int], *split_by: str) -> DataFrame:
+    """``bins`` names the series in their order, each with its number of bins."""
+    counts = histogram(values, per_series(list(bins.values())), split_by)
+    feature = per_series(list(bins)).alias("feature")
+    return counts.select(feature, *split_by, "bin_no", "bin_low", "bin_high", "n_rows")
 
 
 def _layer(tables: Tables, layer: str) -> dict[str, DataFrame]:

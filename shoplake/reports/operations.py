@@ -1,4 +1,4 @@
-"""Stock and shipping reports. ``source`` is a lake or a folder of raw feeds."""
+"""Stock and shipping reports. ``source`` is anything that ``plans.tables.open_tables`` takes."""
 
 from datetime import date
 
@@ -32,7 +32,7 @@ def stockout_alerts(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_O
 
 
 def stock_alerts_top30(spark: SparkSession, source: str, limit: int = 30) -> DataFrame:
-    """The most urgent stock alerts, for active and other products, and how many there are in all."""
+    """The most urgent stock alerts, inactive products included, and the number of all alerts."""
     alerts = open_tables(spark, source).read("inventory_health").where(_IS_ALERT)
     # Out of stock means that nothing is available, so those alerts come first in this order.
     urgent = alerts.orderBy("total_qty_available", F.asc_nulls_last("product_id")).limit(limit)
@@ -70,10 +70,11 @@ def carrier_scorecard(spark: SparkSession, source: str, as_of: date = DEFAULT_AS
 
 def fulfillment_breakdowns(spark: SparkSession, source: str) -> DataFrame:
     """Shipments, punctuality and transit time by carrier and by week, over all time."""
+    on_time = "coalesce(sum(on_time_shipments), 0)"
     return break_down(
         open_tables(spark, source).read("fulfillment_kpis"),
         {"carrier": "carrier", "week": "week"},
         **totals("total_shipments", "on_time_shipments", "delayed_shipments"),
-        on_time_rate_pct="round(100 * coalesce(sum(on_time_shipments), 0) / sum(total_shipments), 1)",
+        on_time_rate_pct=f"round(100 * {on_time} / sum(total_shipments), 1)",
         avg_transit_days="avg(avg_transit_days)",
     )

@@ -1,12 +1,12 @@
-"""Product reports. ``source`` is a lake or a folder of raw feeds."""
+"""Product reports. ``source`` is anything that ``plans.tables.open_tables`` takes."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import derive, rounded, summarize
+from shoplake.functions.expressions import rounded, summarize
 from shoplake.gold.tables import COMPARABLE_REVENUE
 from shoplake.operators.breakdowns import totals
 from shoplake.plans.tables import open_tables
@@ -17,13 +17,22 @@ def top_products_this_month(
 ) -> DataFrame:
     """The products with the most attributed revenue in the month of the as-of date."""
     sales = open_tables(spark, source, as_of).read("product_sales")
-    top = _best_selling(sales.where(f"year_month = '{as_of:%Y-%m}'"), limit)
+    top = _best_selling(sales.where(F.col("year_month") == f"{as_of:%Y-%m}"), limit)
     # Whatever outsells one of these products is among them, so their ranks need no other rows.
-    rank = f"rank() OVER (PARTITION BY category ORDER BY {COMPARABLE_REVENUE} DESC)"
-    ranked = derive(top, category_revenue_rank=rank).select(
-        *("product_id", "product_name", "category", "brand", "times_ordered", "unique_buyers"),
-        *("attributed_revenue", "estimated_units_sold", "estimated_gross_profit"),
-        *("margin_bucket", "price_tier", "category_revenue_rank"),
+    in_category = Window.partitionBy("category").orderBy(F.expr(COMPARABLE_REVENUE).desc())
+    ranked = top.select(
+        "product_id",
+        "product_name",
+        "category",
+        "brand",
+        "times_ordered",
+        "unique_buyers",
+        "attributed_revenue",
+        "estimated_units_sold",
+        "estimated_gross_profit",
+        "margin_bucket",
+        "price_tier",
+        F.rank().over(in_category).alias("category_revenue_rank"),
     )
     return rounded(_best_selling(ranked, limit), attributed_revenue=2, estimated_gross_profit=2)
 
@@ -33,7 +42,9 @@ def top_products_all_time(spark: SparkSession, source: str, limit: int = 10) ->
     sales = open_tables(spark, source).read("product_sales")
     per_product = summarize(
         sales.where("product_name IS NOT NULL AND category IS NOT NULL"),
-        *("product_id", "product_name", "category"),
+        "product_id",
+        "product_name",
+        "category",
         **totals("attributed_revenue"),
     )
     return _best_selling(per_product, limit)
@@ -41,7 +52,8 @@ def top_products_all_time(spark: SparkSession, source: str, limit: int = 10) ->
 
 def product_revenue_breakdowns(spark: SparkSession, source: str) -> DataFrame:
     """Attributed revenue by category, by margin bucket, and by category and month."""
-    members = open_tables(spark, source).read("product_sales").selectExpr(
+    sales = open_tables(spark, source).read("product_sales")
+    members = sales.selectExpr(
         "attributed_revenue",
         """stack(3,
                  'category', category, NULL,
@@ -51,7 +63,9 @@ def product_revenue_breakdowns(spark: SparkSession, source: str) -> DataFrame:
     )
     return summarize(
         members.where("member IS NOT NULL"),
-        *("dimension", "member", "year_month"),
+        "dimension",
+        "member",
+        "year_month",
         **totals("attributed_revenue"),
     )
 
@@ -62,8 +76,14 @@ def top_velocity_products(
     """The fastest sellers of the last 30 days, with their trend and days of supply."""
     products = open_tables(spark, source, as_of).read("product_features")
     columns = products.select(
-        *("product_id", "product_name", "category", "orders_7d", "orders_30d", "orders_90d"),
-        *("velocity_trend_30_90", "days_of_supply"),
+        "product_id",
+        "product_name",
+        "category",
+        "orders_7d",
+        "orders_30d",
+        "orders_90d",
+        "velocity_trend_30_90",
+        "days_of_supply",
     )
     return columns.orderBy(F.desc("orders_30d"), "product_id").limit(limit)
 

@@ -1,11 +1,12 @@
-"""Revenue reports. ``source`` is a lake or a folder of raw feeds.
+"""Revenue reports. ``source`` is anything that ``plans.tables.open_tables`` takes.
 
 Means of order values and discount rates are plain means of the gold rows, not weighted by orders.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shoplake.functions.categories import either
 from shoplake.functions.dates import DEFAULT_AS_OF, in_last_days, year_month
@@ -76,11 +77,12 @@ def revenue_month_over_month(spark: SparkSession, source: str) -> DataFrame:
     )
 
     # The window has no partitions because it sees only one row per calendar month.
-    def previous(column: str) -> str:
-        return f"lag({column}) OVER (ORDER BY year_month)"
+    def previous(column: str) -> Column:
+        return F.lag(column).over(Window.orderBy("year_month"))
 
-    def growth(column: str) -> str:
-        return f"round(try_divide(100 * ({column} - {previous(column)}), {previous(column)}), 2)"
+    def growth(column: str) -> Column:
+        before = previous(column)
+        return F.round(F.try_divide(100 * (F.col(column) - before), before), 2)
 
     return derive(
         months,

@@ -6,7 +6,8 @@ FROM (
     SELECT 'delay', 'all', is_delayed FROM features_delivery UNION ALL
     SELECT 'churn_by_segment', segment, is_churned::double FROM features_customer UNION ALL
     SELECT 'demand_by_category', category, orders_30d FROM features_product UNION ALL
-    SELECT 'on_time_by_carrier', carrier_encoded::varchar, carrier_ontime_rate FROM features_delivery
+    SELECT 'on_time_by_carrier', carrier_encoded::varchar, carrier_ontime_rate
+    FROM features_delivery
 ) AS t(measure, member, value)
 WHERE member IS NOT NULL
 GROUP BY ALL

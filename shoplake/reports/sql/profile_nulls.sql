@@ -11,7 +11,8 @@ FROM (
         {type: typeof(COLUMNS(*)), is_null: COLUMNS(*) IS NULL} AS "\0" FROM gold_customer_ltv
     UNION ALL BY NAME
     SELECT 'product_performance' AS table_name,
-        {type: typeof(COLUMNS(*)), is_null: COLUMNS(*) IS NULL} AS "\0" FROM gold_product_performance
+        {type: typeof(COLUMNS(*)), is_null: COLUMNS(*) IS NULL} AS "\0"
+        FROM gold_product_performance
     UNION ALL BY NAME
     SELECT 'inventory_health' AS table_name,
         {type: typeof(COLUMNS(*)), is_null: COLUMNS(*) IS NULL} AS "\0" FROM gold_inventory_health

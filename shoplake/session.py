@@ -1,22 +1,29 @@
 """Spark session settings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Unlike the default INT96, this type has min/max statistics that scans can skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to its session, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
-def get_session(app_name: str = "shoplake", settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(
+    app_name: str = "shoplake", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Master, memory and parallelism are left to spark-submit."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        # Unlike the default INT96, this type has min/max statistics that scans can skip by.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Recording the Python call site of every column costs more than planning the query.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return use_utc(builder.getOrCreate())
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC, the zone of the feeds and of every date and hour derived from them."""
+    """Pin the session to UTC, the zone of the feeds and of every date and hour taken from them."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

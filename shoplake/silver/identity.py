@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from shoplake.functions.expressions import derive, summarize
 from shoplake.operators.components import connected_components
 from shoplake.operators.joins import join_skewed
-from shoplake.sources.scratch import materialize
 
 
 def identity_groups(customers: DataFrame, customer_ltv: DataFrame) -> DataFrame:
@@ -13,15 +12,9 @@ def identity_groups(customers: DataFrame, customer_ltv: DataFrame) -> DataFrame:
 
     person_id is the person's smallest customer_id; accounts and person_spend are their totals.
     """
-    contacts = customers.selectExpr(
-        "customer_id", "email", "regexp_replace(phone, '[^0-9]', '') AS phone"
-    )
-    spend = customer_ltv.select("customer_id", "total_spend")
-    accounts = materialize(contacts.join(spend, "customer_id", "left"))
-
-    linked = connected_components(_links(accounts)).toDF("customer_id", "component")
+    linked = connected_components(_links(customers)).toDF("customer_id", "component")
     members = derive(
-        accounts.join(materialize(linked), "customer_id", "left"),
+        customer_ltv.select("customer_id", "total_spend").join(linked, "customer_id", "left"),
         component="coalesce(component, customer_id)",
     )
     people = summarize(
@@ -31,16 +24,15 @@ def identity_groups(customers: DataFrame, customer_ltv: DataFrame) -> DataFrame:
         accounts="count(*)",
         person_spend="sum(total_spend)",
     )
-    return join_skewed(members.select("customer_id", "component"), people, "component").drop(
-        "component"
-    )
+    return join_skewed(members, people, "component").drop("total_spend", "component")
 
 
-def _links(accounts: DataFrame) -> DataFrame:
+def _links(customers: DataFrame) -> DataFrame:
     """Link every account to the first holder of each of its contacts, not to all the others."""
-    held = accounts.selectExpr(
-        "customer_id AS a", "posexplode(array(email, phone)) AS (kind, contact)"
+    held = customers.selectExpr(
+        "customer_id AS a",
+        "posexplode(array(email, regexp_replace(phone, '[^0-9]', ''))) AS (kind, contact)",
     ).where("contact != ''")
-    first_holders = summarize(held, "kind", "contact", b="min(a)", holders="count(*)")
+    first_holders = summarize(held, "contact", "kind", b="min(a)", holders="count(*)")
     shared = first_holders.where("holders > 1")
-    return join_skewed(held, shared, ["kind", "contact"], "inner").select("a", "b")
+    return join_skewed(held, shared, ["contact", "kind"], "inner").select("a", "b")

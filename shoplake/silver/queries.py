@@ -46,4 +46,4 @@ def silver_shipments(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each account with the person behind it, found through shared emails and phone numbers."""
-    return identity_groups(*open_tables(spark, source).many("customers_clean", "customer_ltv"))
+    return identity_groups(*open_tables(spark, source).many("customer_contacts", "customer_ltv"))

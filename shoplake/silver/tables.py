@@ -1,18 +1,18 @@
 """From raw feed rows to silver rows.
 
-The ``refine_*`` functions work row by row, so batch builds, merges and streams share them. Columns
-beyond the feed's own, such as lineage, pass through.
+``refine`` works row by row, so batch builds, merges and streams share it. Columns beyond the feed's
+own, such as lineage, pass through.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shoplake import vocabulary
 from shoplake.functions.categories import band, known_or
-from shoplake.functions.dates import days_since, on_weekend
-from shoplake.functions.expressions import derive
+from shoplake.functions.dates import DEFAULT_AS_OF, days_since, on_weekend
+from shoplake.functions.expressions import Formula, derive
 from shoplake.functions.parsing import parse
 from shoplake.operators.joins import join_skewed
 from shoplake.operators.versions import VERSION, latest_versions
@@ -26,52 +26,31 @@ PRICE_FLOORS = {"premium": 500, "mid": 100}
 _MAX_INT = 2**31 - 1
 
 
-def current(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The latest version of each record of a feed, still as text."""
-    return latest_versions(raw, feed.key).drop(VERSION)
+def clean(
+    raw: DataFrame, feed: Feed, as_of: date = DEFAULT_AS_OF, columns: Sequence[str] = ()
+) -> DataFrame:
+    """One refined row per record of a feed, optionally with only its id and the given columns.
 
-
-def typed(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Give every column its declared type; unreadable values become null."""
-    return derive(raw, **{name: parse(name, kind) for name, kind in feed.typed_columns.items()})
-
-
-def refine_customers(raw: DataFrame, as_of: date) -> DataFrame:
-    """Normalise codes and email, and add the display name and tenure."""
-    return derive(
-        typed(raw, schemas.CUSTOMERS),
-        email="lower(trim(email))",
-        segment=known_or("lower(segment)", vocabulary.SEGMENTS, vocabulary.UNKNOWN),
-        gender=known_or("gender", vocabulary.GENDERS, None),
-        preferred_channel=known_or("lower(preferred_channel)", vocabulary.CONTACT_CHANNELS, "none"),
-        full_name="initcap(concat_ws(' ', first_name, last_name))",
-        customer_tenure_days=days_since("signup_date", as_of),
-    )
-
-
-def refine_products(raw: DataFrame) -> DataFrame:
-    """Tidy category and brand, and class each product by margin and price."""
-    return derive(
-        typed(raw, schemas.PRODUCTS),
-        category="initcap(trim(category))",
-        brand="initcap(trim(brand))",
-        margin_bucket=band("margin_pct", MARGIN_FLOORS, "low"),
-        price_tier=band("unit_price", PRICE_FLOORS, "value"),
-    )
+    Naming columns keeps others out of the scan and the shuffle. Where a feed has versions, the
+    feed columns behind an added column must be named with it.
+    """
+    if feed.has_versions:
+        return refine(latest_versions(raw, feed.key, columns).drop(VERSION), feed, as_of, columns)
+    # Rows with one id are copies, and so are equal in any choice of columns.
+    return refine(raw, feed, as_of, columns).distinct()
 
 
-def refine_orders(raw: DataFrame, as_of: date) -> DataFrame:
-    """Validate status and total, and add calendar fields."""
-    return derive(
-        typed(raw, schemas.ORDERS),
-        status=known_or("lower(status)", vocabulary.ORDER_STATUSES, vocabulary.UNKNOWN),
-        total_amount="if(total_amount > 0, total_amount, NULL)",
-        order_hour="hour(order_timestamp)",
-        order_dow="dayofweek(order_date)",
-        order_month="month(order_date)",
-        is_weekend=on_weekend("order_date"),
-        days_since_order=days_since("order_date", as_of),
-    )
+def refine(
+    raw: DataFrame, feed: Feed, as_of: date = DEFAULT_AS_OF, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Type the rows of a feed, normalise them and add silver's columns. Bad values become null."""
+    types = {name: kind for name, kind in feed.typed_columns.items() if name in raw.columns}
+    typed = raw.withColumns({name: parse(name, kind) for name, kind in types.items()})
+    formulas = _FORMULAS[feed](as_of)
+    if not columns:
+        return derive(typed, **formulas)
+    wanted = {name: formula for name, formula in formulas.items() if name in columns}
+    return derive(typed, **wanted).select(feed.key, *columns)
 
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -82,58 +61,89 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return join_skewed(orders, attributes, "customer_id")
 
 
-def refine_payments(raw: DataFrame) -> DataFrame:
-    """Flag failures and refunds, and add the minutes from creation to payment."""
-    return derive(
-        typed(raw, schemas.PAYMENTS),
-        is_failed="payment_status = 'failed'",
-        is_refunded="payment_status = 'refunded'",
-        payment_lag_minutes="(unix_seconds(paid_at) - unix_seconds(created_at)) / 60",
-    )
-
-
-def refine_inventory(raw: DataFrame, as_of: date) -> DataFrame:
-    """Add the unreserved quantity, never below zero, and what it means for reordering."""
-    unreserved = "greatest(bigint(quantity_on_hand) - quantity_reserved, 0)"
-    stock = derive(
-        typed(raw, schemas.INVENTORY), quantity_available=f"int(least({unreserved}, {_MAX_INT}))"
-    )
-    return derive(
-        stock,
-        stock_status="""CASE WHEN quantity_available = 0 THEN 'out_of_stock'
-                             WHEN quantity_available <= reorder_point THEN 'low_stock'
-                             ELSE 'in_stock' END""",
-        needs_reorder="quantity_available <= reorder_point",
-        days_since_restock=days_since("last_restocked", as_of),
-    )
-
-
-def refine_events(raw: DataFrame) -> DataFrame:
-    """Add each shop event's date, hour, purchase and cart flags and device category."""
-    return derive(
-        typed(raw, schemas.CLICKSTREAM),
-        event_date="date(event_timestamp)",
-        event_hour="hour(event_timestamp)",
-        is_purchase="event_type = 'purchase'",
-        is_add_to_cart="event_type = 'add_to_cart'",
-        device_category="if(device_type IN ('mobile', 'tablet'), 'mobile', 'desktop')",
-    )
-
-
-def distinct_events(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One refined row per event, optionally with only event_id and the given columns.
-
-    Events never change, so rows with one id are equal in any choice of columns. Narrowing them
-    first keeps the other columns out of the scan and the shuffle, and lets filters run before it.
-    """
-    events = refine_events(raw)
-    return (events.select("event_id", *columns) if columns else events).distinct()
-
-
-def refine_shipments(raw: DataFrame) -> DataFrame:
-    """Add the days in transit and whether the parcel came by its estimate."""
-    return derive(
-        typed(raw, schemas.SHIPMENTS),
-        transit_days="datediff(actual_delivery, date(shipped_at))",
-        on_time="actual_delivery <= estimated_delivery",
-    )
+def enriched_orders(raw_orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """The silver order table: clean orders with the attributes of their customers."""
+    return with_customer(clean(raw_orders, schemas.ORDERS, as_of), customers)
+
+
+def _customers(as_of: date) -> dict[str, Formula]:
+    return {
+        "email": "lower(trim(email))",
+        "segment": known_or("lower(segment)", vocabulary.SEGMENTS, vocabulary.UNKNOWN),
+        "gender": known_or("gender", vocabulary.GENDERS, None),
+        "preferred_channel": known_or(
+            "lower(preferred_channel)", vocabulary.CONTACT_CHANNELS, "none"
+        ),
+        "full_name": "initcap(concat_ws(' ', first_name, last_name))",
+        "customer_tenure_days": days_since("signup_date", as_of),
+    }
+
+
+def _products(_as_of: date) -> dict[str, Formula]:
+    return {
+        "category": "initcap(trim(category))",
+        "brand": "initcap(trim(brand))",
+        "margin_bucket": band("margin_pct", MARGIN_FLOORS, "low"),
+        "price_tier": band("unit_price", PRICE_FLOORS, "value"),
+    }
+
+
+def _orders(as_of: date) -> dict[str, Formula]:
+    return {
+        "status": known_or("lower(status)", vocabulary.ORDER_STATUSES, vocabulary.UNKNOWN),
+        "total_amount": "if(total_amount > 0, total_amount, NULL)",
+        "order_hour": "hour(order_timestamp)",
+        "order_dow": "dayofweek(order_date)",
+        "order_month": "month(order_date)",
+        "is_weekend": on_weekend("order_date"),
+        "days_since_order": days_since("order_date", as_of),
+    }
+
+
+def _payments(_as_of: date) -> dict[str, Formula]:
+    return {
+        "is_failed": "payment_status = 'failed'",
+        "is_refunded": "payment_status = 'refunded'",
+        "payment_lag_minutes": "(unix_seconds(paid_at) - unix_seconds(created_at)) / 60",
+    }
+
+
+def _inventory(as_of: date) -> dict[str, Formula]:
+    available = f"int(least(greatest(bigint(quantity_on_hand) - quantity_reserved, 0), {_MAX_INT}))"
+    return {
+        "quantity_available": available,
+        "stock_status": f"""CASE WHEN {available} = 0 THEN 'out_of_stock'
+                                 WHEN {available} <= reorder_point THEN 'low_stock'
+                                 ELSE 'in_stock' END""",
+        "needs_reorder": f"{available} <= reorder_point",
+        "days_since_restock": days_since("last_restocked", as_of),
+    }
+
+
+def _clickstream(_as_of: date) -> dict[str, Formula]:
+    return {
+        "event_date": "date(event_timestamp)",
+        "event_hour": "hour(event_timestamp)",
+        "is_purchase": "event_type = 'purchase'",
+        "is_add_to_cart": "event_type = 'add_to_cart'",
+        "device_category": "if(device_type IN ('mobile', 'tablet'), 'mobile', 'desktop')",
+    }
+
+
+def _shipments(_as_of: date) -> dict[str, Formula]:
+    return {
+        "transit_days": "datediff(actual_delivery, date(shipped_at))",
+        "on_time": "actual_delivery <= estimated_delivery",
+    }
+
+
+# The columns that silver normalises or adds, as formulas over a feed's typed columns.
+_FORMULAS: dict[Feed, Callable[[date], dict[str, Formula]]] = {
+    schemas.CUSTOMERS: _customers,
+    schemas.PRODUCTS: _products,
+    schemas.ORDERS: _orders,
+    schemas.PAYMENTS: _payments,
+    schemas.INVENTORY: _inventory,
+    schemas.CLICKSTREAM: _clickstream,
+    schemas.SHIPMENTS: _shipments,
+}

@@ -4,6 +4,7 @@ Either name may be one file or a folder of files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.session import use_utc
 from shoplake.sources import files
@@ -41,21 +42,22 @@ def read_csv(
     Files up to ``whole_file_bytes`` gain nothing from splitting. Larger ones are split, unless a
     line with an unclosed quote shows that this would tear a record apart.
     """
-    sizes = spark.read.format("binaryFile").load(path)
-    all_small = (
-        files.total_bytes(spark, path) <= whole_file_bytes
-        or sizes.where(f"length > {whole_file_bytes}").isEmpty()
-    )
-    whole_files = all_small or _has_unclosed_quote(spark, path)
+    split = _has_file_over(spark, path, whole_file_bytes) and not _has_unclosed_quote(spark, path)
     reader = spark.read.schema(feed.text_schema()).options(**CSV_DIALECT)
-    return reader.csv(path, header=True, multiLine=whole_files)
+    return reader.csv(path, header=True, multiLine=not split)
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Export rows to a new folder of headered CSV files that ``read_csv`` reads back."""
+    df.write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, header=True)
+
+
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    if files.total_bytes(spark, path) <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
 
 
 def _has_unclosed_quote(spark: SparkSession, path: str) -> bool:
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
     return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export rows to a new folder of headered CSV files that ``read_csv`` reads back."""
-    df.write.options(**CSV_DIALECT, maxRecordsPerFile=500_000).csv(path, header=True)

@@ -1,9 +1,9 @@
 """The lake: one Parquet folder per table, at ``<root>/<layer>/<table>``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.functions.expressions import derive, literal
 from shoplake.session import use_utc
 from shoplake.sources import files
 from shoplake.sources.schemas import AUDIT_COLUMNS, FEEDS
@@ -41,9 +41,12 @@ LAYERS = tuple(LAYER_TABLES)
 LAYER_OF = {table: layer for layer, tables in LAYER_TABLES.items() for table in tables}
 DATA_TABLES = tuple(table for table in LAYER_OF if table != QUALITY_REPORT)
 
+# Each file of these tables is in date order, so that a look-back skips most of its pages.
+_SORTED_BY = {"orders_enriched": "order_date", "clickstream_sessions": "event_date"}
+
 # Folder names cannot tell empty text, or the name of the null folder, from null. Such values are
 # stored behind one more tilde than they have and lose it again when they are read.
-_AMBIGUOUS_FOLDER_VALUE = literal(r"^~*(__HIVE_DEFAULT_PARTITION__)?\z")
+_AMBIGUOUS_FOLDER_VALUE = r"^~*(__HIVE_DEFAULT_PARTITION__)?\z"
 
 
 class MissingTableError(FileNotFoundError):
@@ -58,6 +61,7 @@ class Lake:
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
+        """The folder of a table. The quality report lies with the gold tables."""
         if table not in LAYER_OF:
             raise ValueError(f"Unknown table '{table}'; known tables: {', '.join(LAYER_OF)}")
         folder = "gold" if table == QUALITY_REPORT else LAYER_OF[table]
@@ -81,8 +85,8 @@ class Lake:
         schema = StructType.fromDDL(ddl)
         rows = self.spark.read.schema(schema).parquet(path)
         if column := feed.partition_column:
-            rows = _replace_ambiguous(rows, column, f"substr({column}, 2)")
-        return rows.select(*schema.names)
+            rows = _replace_ambiguous(rows, column, F.substr(column, F.lit(2))).select(schema.names)
+        return rows
 
     def count(self, table: str) -> int:
         """The rows of a stored table, which Parquet answers from its footers."""
@@ -96,8 +100,10 @@ class Lake:
         """
         column = FEEDS[table].partition_column if table in FEEDS else None
         if column:
-            rows = _replace_ambiguous(rows, column, f"concat('~', {column})")
-        writer = rows.write.mode("overwrite").options(**files.MARK_SUCCESS)
+            rows = _replace_ambiguous(rows, column, F.concat(F.lit("~"), column))
+        if table in _SORTED_BY:
+            rows = rows.sortWithinPartitions(_SORTED_BY[table])
+        writer = rows.write.mode("overwrite").options(**files.REPLACE_AND_MARK)
         writer.parquet(self.path(table), partitionBy=column)
 
     def _complete_path(self, table: str) -> str:
@@ -106,11 +112,12 @@ class Lake:
         return self.path(table)
 
 
-def _replace_ambiguous(rows: DataFrame, column: str, replacement: str) -> DataFrame:
-    ambiguous = f"{column} RLIKE {_AMBIGUOUS_FOLDER_VALUE}"
-    return derive(rows, **{column: f"if({ambiguous}, {replacement}, {column})"})
-
-
 def is_lake(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds any layer of a lake."""
     return any(files.exists(spark, f"{folder}/{layer}") for layer in LAYERS)
+
+
+def _replace_ambiguous(rows: DataFrame, column: str, replacement: Column) -> DataFrame:
+    value = rows[column]
+    replaced = F.when(value.rlike(_AMBIGUOUS_FOLDER_VALUE), replacement).otherwise(value)
+    return rows.withColumn(column, replaced)

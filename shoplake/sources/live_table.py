@@ -6,19 +6,23 @@ its success marker there. Nothing is ever modified or deleted. There must be one
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.functions.categories import is_in
 from shoplake.functions.dates import year_month
-from shoplake.functions.expressions import derive, literal, summarize
+from shoplake.functions.expressions import derive, summarize
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.session import use_utc
 from shoplake.sources import files
 
+# A date as yyyy-MM-dd, or None for undated rows. Text can hold years that Python's dates cannot.
+Day = str | None
+
 _MAX_FOLDERS = 12
 
 
@@ -47,43 +51,49 @@ class LiveTable:
     ):
         self.spark = use_utc(spark)
         self.path = path
-        self.schema = schema
+        self.columns = schema.names
         self.key = list(key)
         self.date_column = date_column
+        bookkeeping = StructType.fromDDL("_removed boolean, _commit bigint, _month string")
+        self._file_schema = StructType([*schema, *bookkeeping]).toNullable()
 
     def last_commit(self) -> int:
         """The number of the latest commit; they count from 0, so -1 means none."""
         return max((folder.last for folder in self._complete_folders()), default=-1)
 
-    def read(self, days: Sequence[str | None] | None = None) -> DataFrame:
-        """The current rows, or those on the given days (yyyy-MM-dd, or None for undated rows).
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The current rows, or those on the given days.
 
         The result keeps showing this state of the table while later commits are made.
         """
         rows = self._deciding_rows(self._live_folders()).where("NOT _removed")
         if days is not None:
-            months = {day and day[:7] for day in days}
-            rows = rows.where(is_in("_month", list(months))).where(on_days(self.date_column, days))
-        return rows.select(*self.schema.names)
+            months = {day and day.rpartition("-")[0] for day in days}
+            rows = rows.where(is_in("_month", months) & is_in(self.date_column, days))
+        return rows.select(self.columns)
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one commit added to a table without a key."""
-        holding = [folder for folder in self._live_folders() if folder.first <= number <= folder.last]
-        return self._scan(holding).where(f"_commit = {number}").select(*self.schema.names)
+        holding = [f for f in self._live_folders() if f.first <= number <= f.last]
+        return self._scan(holding).where(F.col("_commit") == number).select(self.columns)
 
     def commit(
         self, rows: DataFrame, removed: DataFrame | None = None, number: int | None = None
     ) -> None:
-        """Store rows in place of those with the same keys, and drop the ``removed`` keys' others."""
+        """Drop the stored rows with the keys of ``removed`` or of ``rows``, and add ``rows``."""
         next_number = self.last_commit() + 1
         number = next_number if number is None else number
         if number < next_number:
             raise ValueError(f"{self.path} is already past commit {number}")
-        changes = [derive(rows.select(*self.schema.names), _removed="FALSE")]
+        changes = [derive(rows.select(self.columns), _removed="FALSE")]
         if removed is not None:
-            changes.append(derive(removed.select(*self.key), _removed="TRUE"))
-        month = year_month(self.date_column) if self.date_column else "string(NULL)"
-        self._write(derive(union_all(changes), _commit=f"{number}L", _month=month), number, number)
+            changes.append(derive(removed.select(self.key), _removed="TRUE"))
+        stamped = derive(
+            union_all(changes),
+            _commit=F.lit(number).cast("bigint"),
+            _month=year_month(self.date_column) if self.date_column else "string(NULL)",
+        )
+        self._write(stamped, number, number)
         self._fold_small_folders()
 
     def superseded_folders(self) -> list[str]:
@@ -104,11 +114,9 @@ class LiveTable:
         return live
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        fields = [f"{field.name} {field.dataType.simpleString()}" for field in self.schema]
-        schema = ", ".join([*fields, "_removed boolean, _commit bigint, _month string"])
         if not folders:
-            return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return literal_table(self.spark, [], self._file_schema)
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
         return reader.parquet(*(folder.path for folder in folders)).drop("commits")
 
     def _deciding_rows(self, folders: Sequence[_Folder]) -> DataFrame:
@@ -120,14 +128,14 @@ class LiveTable:
         rows = self._scan(folders)
         if not self.key or len(folders) < 2:
             return rows
-        key = f"struct({', '.join(self.key)})"
-        latest = summarize(derive(self._scan(folders[1:]), _key=key), "_key", _latest="max(_commit)")
-        compared = derive(rows, _key=key).join(latest, "_key", "left")
-        return compared.where("_commit = coalesce(_latest, _commit)").select(*rows.columns)
+        key = F.struct(*self.key).alias("_key")
+        latest = summarize(self._scan(folders[1:]), key, _latest="max(_commit)")
+        compared = rows.select("*", key).join(latest, "_key", "left")
+        return compared.where("_commit = coalesce(_latest, _commit)").drop("_key", "_latest")
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         # Overwriting only ever meets what an unfinished attempt at the same commit left behind.
-        writer = rows.write.mode("overwrite").options(**files.MARK_SUCCESS)
+        writer = rows.write.mode("overwrite").options(**files.REPLACE_AND_MARK)
         months = "_month" if self.date_column else None
         writer.parquet(f"{self.path}/commits={first}_{last}", partitionBy=months)
 
@@ -148,16 +156,7 @@ class LiveTable:
         self._write(rows, folded[0].first, folded[-1].last)
 
 
-def days_of(df: DataFrame, date_column: str) -> list[str | None]:
-    """The distinct values of a date column as text. The calendar keeps this list short."""
-    days = df.select(date_column).distinct().selectExpr(f"string({date_column})")
+def days_of(df: DataFrame, date_column: str) -> list[Day]:
+    """The distinct values of a date column. The calendar keeps this list short."""
+    days = df.select(date_column).distinct().select(F.col(date_column).cast("string"))
     return [day for (day,) in days.collect()]
-
-
-def on_days(date_column: str, days: Sequence[str | None]) -> str:
-    """SQL for whether a date is one of ``days_of``."""
-    dated = ", ".join(f"date({literal(day)})" for day in days if day is not None)
-    tests = [f"{date_column} IN ({dated})" if dated else "FALSE"]
-    if None in days:
-        tests.append(f"{date_column} IS NULL")
-    return f"({' OR '.join(tests)})"

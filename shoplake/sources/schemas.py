@@ -16,14 +16,22 @@ class Feed:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in file order."""
         return [field.partition(":")[0] for field in self.layout.split()]
 
     @property
     def key(self) -> str:
+        """The column with the record's id."""
         return self.columns[0]
 
+    @property
+    def has_versions(self) -> bool:
+        """Whether records change over time. If not, rows with one id are copies."""
+        return "updated_at" in self.columns
+
     @property
     def typed_columns(self) -> dict[str, str]:
+        """The type of each column that is not plain text."""
         return dict(field.split(":") for field in self.layout.split() if ":" in field)
 
     def text_schema(self, *extra_columns: str) -> str:

@@ -7,13 +7,23 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 log = logging.getLogger(__name__)
 
 ENVIRONMENT_PREFIX = "SHOPLAKE_JDBC_"
 
+# The column in whose ranges each gold table is read back over several connections.
+SPLIT_COLUMNS = {
+    "daily_revenue": "order_date",
+    "customer_ltv": "signup_date",
+    "product_performance": "category_revenue_rank",
+    "inventory_health": "total_qty_available",
+    "fulfillment_kpis": "week",
+}
+
 _LOAD_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
 
@@ -56,8 +66,9 @@ class ServingDatabase:
             return False
         return True
 
-    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """Read a table over several connections, in ranges of a numeric or date column."""
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """Read a table in ranges of a numeric or date column; gold tables have a default one."""
+        split_by = split_by or SPLIT_COLUMNS[table]
         column = f'"{split_by}"'
         bounds = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
         low, high = bounds.selectExpr("string(lo)", "string(hi)").first()
@@ -71,7 +82,7 @@ class ServingDatabase:
         """The result of a statement that the database itself evaluates."""
         return self._reader(spark).option("query", statement).load()
 
-    def _reader(self, spark: SparkSession):
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
 
     def _load(self, rows: DataFrame, table: str) -> None:
@@ -123,14 +134,14 @@ def embedded_database(spark: SparkSession) -> Iterator[ServingDatabase]:
                 raise
 
 
-def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
+def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     settings = spark._jvm.java.util.Properties()
     for name, value in properties.items():
         settings.setProperty(name, value)
     return spark._jvm.java.sql.DriverManager.getConnection(url, settings)
 
 
-def _can_run(statement, sql: str) -> bool:
+def _can_run(statement: JavaObject, sql: str) -> bool:
     try:
         statement.executeQuery(sql).close()
     except Py4JJavaError:

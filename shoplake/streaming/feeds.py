@@ -9,6 +9,9 @@ from shoplake.session import use_utc
 from shoplake.sources.feeds import CSV_DIALECT
 from shoplake.sources.schemas import Feed
 
+# By default Spark ignores a new file that was last modified a week before the newest one it knows.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamTarget(Protocol):
     """Tables under one folder that a feed keeps current."""
@@ -36,9 +39,10 @@ def follow(
     With an interval such as '1 minute' the stream keeps looking for files; without one it ends
     when it has caught up. The checkpoint lies in the target's folder, as the two belong together.
     """
-    options = {**CSV_DIALECT, "header": "true", "multiLine": "true"} if file_format == "csv" else {}
     reader = use_utc(spark).readStream.format(file_format).schema(target.feed.text_schema())
-    arrivals = reader.options(maxFilesPerTrigger=files_per_batch, **options).load(inbox)
+    if file_format == "csv":
+        reader = reader.options(**CSV_DIALECT, header=True, multiLine=True)
+    arrivals = reader.load(inbox, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = arrivals.writeStream.foreachBatch(target.apply).trigger(**trigger)
     return writer.start(checkpointLocation=f"{target.folder}/checkpoint")

@@ -5,16 +5,17 @@ long after the first it arrives. So their memory is the stored tables, not the s
 looks up only what it could affect and writes only the rows that it changes.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.clickstream.activity import hourly_counts
-from shoplake.clickstream.sessions import GAP, event_spans, merge_spans, sessionize
+from shoplake.clickstream import activity, sessions
 from shoplake.functions.expressions import summarize
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.plans.incremental import current_orders
-from shoplake.silver.tables import distinct_events, refine_events
+from shoplake.silver.tables import refine
 from shoplake.sources.live_table import LiveTable, days_of
 from shoplake.sources.schemas import CLICKSTREAM, ORDERS
 
@@ -29,96 +30,116 @@ class SilverOrders:
         self.orders = current_orders(f"{folder}/orders", customers, as_of)
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        self.orders.merge(raw)
+        """Store the versions that are later than the stored ones."""
+        if not _has_batch(self.orders.table, batch_id):
+            self.orders.table.commit(self.orders.changes(raw), number=batch_id)
 
     def read(self) -> DataFrame:
+        """The current version of each order."""
         return self.orders.read()
 
 
 class SilverEvents:
-    """The silver clickstream table, with each event exactly once."""
+    """The silver clickstream table, or only some of its columns, with each event exactly once."""
 
     feed = CLICKSTREAM
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = ()):
         self.folder = folder
-        self.no_events = refine_events(literal_table(spark, [], self.feed.text_schema()))
-        self.events = LiveTable(
-            spark, f"{folder}/events", self.no_events.schema, date_column="event_date"
-        )
+        self.columns = [*columns, "event_date"] if columns else []
+        schema = self._refine(literal_table(spark, [], self.feed.text_schema())).schema
+        self.table = LiveTable(spark, f"{folder}/events", schema, date_column="event_date")
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        if _has_batch(self.events, batch_id):
+        """Store the events that are not stored yet."""
+        if _has_batch(self.table, batch_id):
             return
-        # A copy has the date of its original, so only the batch's own days are searched.
-        seen = self.events.read(days_of(refine_events(raw), "event_date"))
-        unseen = distinct_events(raw).join(seen.select("event_id"), "event_id", "left_anti")
-        self.events.commit(unseen, number=batch_id)
+        events = self._refine(raw)
+        unseen = events.distinct()
+        if batch_id > 0:
+            # A copy has the date of its original, so only the batch's own days are searched.
+            seen = self.table.read(days_of(events, "event_date"))
+            # Spark would move an anti-join before the distinct, where all copies meet in one task.
+            looked_up = unseen.join(seen.selectExpr("event_id", "TRUE AS seen"), "event_id", "left")
+            unseen = looked_up.where("seen IS NULL")
+        self.table.commit(unseen, number=batch_id)
 
     def read(self) -> DataFrame:
-        return self.events.read()
+        """All events so far."""
+        return self.table.read()
+
+    def _refine(self, raw: DataFrame) -> DataFrame:
+        return refine(raw, self.feed, columns=self.columns)
 
 
-class HourlyEvents(SilverEvents):
-    """Counts of timely and late events per hour and type, next to the silver events."""
+class HourlyEvents:
+    """Counts of timely and late events per hour and type."""
+
+    feed = CLICKSTREAM
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = hourly_counts(self.no_events).schema
-        self.counts = LiveTable(spark, f"{folder}/hourly_counts", schema, ["window_start"])
+        self.folder = folder
+        self.events = SilverEvents(spark, folder, activity.ARRIVAL_COLUMNS)
+        schema = activity.hourly_counts(self.events.read()).schema
+        self.table = LiveTable(spark, f"{folder}/hourly_counts", schema, ["window_start"])
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        super().apply(raw, batch_id)
-        if _has_batch(self.counts, batch_id):
+        """Add the batch's new events to the counts of their hours."""
+        self.events.apply(raw, batch_id)
+        if _has_batch(self.table, batch_id):
             return
-        added = hourly_counts(self.events.read_commit(batch_id))
+        added = activity.hourly_counts(self.events.table.read_commit(batch_id))
         hours = added.select("window_start").distinct()
-        earlier = self.counts.read().join(hours, "window_start", "left_semi")
         updated = summarize(
-            union_all([earlier, added]),
-            *("window_start", "window_end", "event_type"),
+            union_all([self.read().join(hours, "window_start", "left_semi"), added]),
+            "window_start",
+            "window_end",
+            "event_type",
             events="sum(events)",
             late_events="sum(late_events)",
         )
-        self.counts.commit(updated, number=batch_id)
+        self.table.commit(updated, number=batch_id)
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        """The counts so far, the current hour included."""
+        return self.table.read()
 
 
-class CustomerSessions(SilverEvents):
-    """Customers' 30-minute sessions, next to the silver events.
+class CustomerSessions:
+    """Customers' 30-minute sessions."""
 
-    New events are united with the stored sessions near them; earlier events are not read again.
-    """
+    feed = CLICKSTREAM
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = sessionize(self.no_events).schema
+        self.folder = folder
+        self.events = SilverEvents(spark, folder, sessions.EVENT_COLUMNS)
+        schema = sessions.sessionize(self.events.read()).schema
         key = ["customer_id", "session_start"]
-        self.sessions = LiveTable(spark, f"{folder}/sessions", schema, key)
+        self.table = LiveTable(spark, f"{folder}/sessions", schema, key)
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        super().apply(raw, batch_id)
-        if _has_batch(self.sessions, batch_id):
+        """Unite the batch's new events with the stored sessions near them."""
+        self.events.apply(raw, batch_id)
+        if _has_batch(self.table, batch_id):
             return
-        events = self.events.read_commit(batch_id)
-        reach = summarize(
-            events,
-            "customer_id",
-            reach_start=f"min(event_timestamp) - {GAP}",
-            reach_end=f"max(event_timestamp) + {GAP}",
-        )
-        nearby = (
-            self.sessions.read()
-            .join(reach, "customer_id")
-            .where("session_end >= reach_start AND session_start <= reach_end")
-        )
-        merged = merge_spans(union_all([event_spans(events), nearby]))
-        self.sessions.commit(merged, removed=nearby, number=batch_id)
+        events = self.events.table.read_commit(batch_id)
+        nearby = self._sessions_near(events)
+        merged = sessions.merge_spans(union_all([sessions.event_spans(events), nearby]))
+        self.table.commit(merged, removed=nearby, number=batch_id)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        """The sessions so far, open ones included."""
+        return self.table.read()
+
+    def _sessions_near(self, events: DataFrame) -> DataFrame:
+        start = f"min(event_timestamp) - {sessions.GAP}"
+        end = f"max(event_timestamp) + {sessions.GAP}"
+        # This bound reaches the scan, which keeps all older sessions out of the join.
+        recent = self.read().where(F.col("session_end") >= events.selectExpr(start).scalar())
+        reach = summarize(events, "customer_id", reach_start=start, reach_end=end)
+        return recent.join(reach, "customer_id").where(
+            "session_end >= reach_start AND session_start <= reach_end"
+        )
 
 
 def _has_batch(table: LiveTable, batch_id: int) -> bool:

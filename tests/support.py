@@ -1,8 +1,10 @@
 """Building small inputs, and comparing Spark results with their SQL definitions."""
 
+import io
 import math
 import re
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -55,17 +57,24 @@ def by_key(df: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, the one that was really run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: str, statement: str, nudge: float = 0) -> list[dict]:
     """Run DuckDB SQL over a folder's tables, scaling what it rounds by 1 + ``nudge`` first."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        database.execute(f"CREATE MACRO nudged(x, digits) AS round(x * {1 + nudge}::double, digits)")
+        database.execute(f"CREATE MACRO nudged(x, n) AS round(x * {1 + nudge}::double, n)")
         for path in Path(folder).glob("*.parquet"):
             if path.stem in statement:
                 database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.execute(re.sub(r"\bround\(", "nudged(", statement))
         names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 
 
 def expected(folder: str, query: str) -> list[dict]:
@@ -91,7 +100,8 @@ def assert_same_rows(actual: DataFrame, wanted: DataFrame) -> None:
 
 def _assert_between(actual: list[dict], one: list[dict], other: list[dict]) -> None:
     assert len(actual) == len(one)
-    for row, first, second in zip(*(sorted(rows, key=_order) for rows in (actual, one, other))):
+    in_order = (sorted(rows, key=_order) for rows in (actual, one, other))
+    for row, first, second in zip(*in_order, strict=True):
         assert set(row) == set(first)
         for name, value in row.items():
             assert _lies_between(value, first[name], second[name]), (name, row, first)

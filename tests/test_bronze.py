@@ -14,7 +14,8 @@ from shoplake.sources.lines import read_numbered_lines
 from shoplake.sources.schemas import AUDIT_COLUMNS, FEEDS, ORDERS
 from tests.support import assert_as_defined, assert_matches_sql, by_key, raw_frame, records
 
-TRICKY = (" padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "#1", "жук 🙂", "NULL", " ", "x" * 9000)
+LONG = "x" * 9000
+TRICKY = (" padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "#1", "жук 🙂", "NULL", " ", LONG)
 BROKEN_OVER_LINES = ("two\nlines", "dos\r\nline", "\n")
 
 
@@ -23,6 +24,12 @@ def _orders(spark, promo_codes):
     return raw_frame(spark, ORDERS, *rows)
 
 
+def _numbered(spark, texts):
+    lines = [(no, "feed.csv", no + 2, text) for no, text in enumerate(texts)]
+    schema = "line_id bigint, file_name string, line_no int, line_text string"
+    return spark.createDataFrame(lines, schema)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
 @pytest.mark.parametrize("values", [TRICKY, TRICKY + BROKEN_OVER_LINES], ids=["plain", "breaks"])
 def test_csv_values_survive_exactly(spark, tmp_path, values, whole_file_bytes):
@@ -36,7 +43,8 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "4096"})
     path = tmp_path / "orders.csv"
     with path.open("w", newline="") as file:
-        csv.writer(file).writerows([ORDERS.columns, *([no, 'a,"b"'] + [""] * 15 for no in range(2000))])
+        rows = ([no, 'a,"b"'] + [""] * 15 for no in range(2000))
+        csv.writer(file).writerows([ORDERS.columns, *rows])
     read = read_csv(spark, str(path), ORDERS, whole_file_bytes=4096)
     assert read.selectExpr("spark_partition_id()").distinct().count() > 8
     assert read.where("""customer_id = 'a,"b"'""").select("order_id").distinct().count() == 2000
@@ -76,7 +84,8 @@ def test_one_warehouse_is_read_without_the_others(spark, awkward_shop, tmp_path,
     assert other_files
     for file in other_files:
         file.write_bytes(b"made-up damage")
-    assert_matches_sql(stock, awkward_shop, f"FROM raw_inventory WHERE warehouse_id = '{warehouse}'")
+    wanted = f"FROM raw_inventory WHERE warehouse_id = '{warehouse}'"
+    assert_matches_sql(stock, awkward_shop, wanted)
 
 
 def test_exported_lines_are_sorted_as_defined(spark, shop):
@@ -86,29 +95,35 @@ def test_exported_lines_are_sorted_as_defined(spark, shop):
 
 def test_lines_split_as_the_standard_csv_reader_splits_them(spark):
     chance = random.Random(5)
-    fields = ("", " ", "a", "#", "\\", "\t", '""', '""""', '" , "', '"a""b"', '"a,""b"""', '"\\"', "ж")
-    lines = [",".join(chance.choices(fields, k=chance.choice((16, 17, 17, 18)))) for _ in range(3000)]
+    quoted = ('""', '""""', '" , "', '"a""b"', '"a,""b"""', '"\\"')
+    fields, widths = ("", " ", "a", "#", "\\", "\t", *quoted, "ж"), (16, 17, 17, 18)
+    lines = [",".join(chance.choices(fields, k=chance.choice(widths))) for _ in range(3000)]
     lines += [line[: -chance.randrange(1, 6)] for line in lines]
-    numbered = spark.createDataFrame(
-        [(no, "feed.csv", no + 2, line) for no, line in enumerate(lines)],
-        "line_id bigint, file_name string, line_no int, line_text string",
-    )
-    checked = by_key(check_lines(numbered, ORDERS), "line_id")
+    checked = by_key(check_lines(_numbered(spark, lines), ORDERS), "line_id")
     for no, line in enumerate(lines):
         values = [value or None for value in next(csv.reader([line]))]
         if len(values) == len(ORDERS.columns):
-            assert [checked[no][name] for name in (*ORDERS.columns, "_corrupt_record")] == [*values, None], line
+            assert [checked[no][name] for name in ORDERS.columns] == values, line
+            assert checked[no]["_corrupt_record"] is None
         else:
             assert checked[no]["_corrupt_record"] == line
 
 
+def test_huge_lines_stop_nothing(spark):
+    commas = "," * 100_000
+    texts = [commas, f'"{commas}"' + "," * 16, "," * 16 + '"' + '""' * 50_000]
+    checked = by_key(check_lines(_numbered(spark, texts), ORDERS), "line_id")
+    assert [checked[no]["_corrupt_record"] for no in range(3)] == [commas, None, None]
+    assert (checked[1]["order_id"], checked[2]["updated_at"]) == (commas, '"' * 50_000)
+
+
 def test_bad_lines_are_quarantined_with_their_place_in_the_file(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2048"})
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for name in ("a.csv", "b.csv"):
-        lines = ["header", *(f"{name}:{no}" + "," * (3 if no % 100 == 0 else 16) for no in range(2, 501))]
-        (inbox / name).write_text("\n".join([*lines, "", "  "]))
+        lines = (f"{name}:{no}" + "," * (3 if no % 100 == 0 else 16) for no in range(2, 501))
+        (inbox / name).write_text("\n".join(["header", *lines, "", "  "]))
     lake = Lake(spark, str(tmp_path / "lake"))
     outcomes = ingest_lines(lake, read_numbered_lines(spark, str(inbox)), ORDERS)
 

@@ -2,17 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoplake.plans import catalog, jobs
-from shoplake.sources.lake import DATA_TABLES, Lake
+from shoplake.sources.lake import DATA_TABLES, LAYER_TABLES, Lake
 from tests.support import assert_as_defined, by_key
 
 
 @pytest.mark.parametrize(
     ("job", "definition"),
     [
-        (jobs.catalog_row_counts, "catalog_row_counts"),
         (jobs.catalog_sql_carrier_on_time, "catalog_sql_carrier_on_time"),
         (jobs.catalog_adhoc_sql, "segment_overview"),
     ],
@@ -37,6 +37,15 @@ def test_a_preview_has_ten_rows(lake):
     assert catalog.preview(lake, "orders").count() == 10
 
 
+def test_every_stored_table_is_listed_with_its_shape(lake):
+    for table, row in by_key(catalog.list_tables(lake), "table_name").items():
+        footers = [pq.read_metadata(file) for file in Path(lake.path(table)).rglob("*.parquet")]
+        folder_columns = table in ("customers", "products", "inventory")
+        assert row["available"] and row["view_name"] == f"{row['layer']}__{table}"
+        assert row["row_count"] == sum(footer.num_rows for footer in footers)
+        assert row["column_count"] == footers[0].num_columns + folder_columns
+
+
 def test_unreadable_tables_are_listed_as_unavailable(spark, awkward_shop, tmp_path):
     tables = ["orders", "payments", "products_clean"]
     lake = jobs.lake_with(spark, awkward_shop, tables, root=str(tmp_path))
@@ -57,11 +66,10 @@ def test_the_inventory_matches_the_files(lake):
 
 
 def test_the_inventory_of_a_half_built_lake(spark, awkward_shop):
-    tables = by_key(jobs.storage_inventory(spark, awkward_shop), "table_name")
-    missing = tables["orders_enriched"]
-    assert [missing[name] for name in ("status", "file_count", "size_mb", "last_modified")] == [
-        "MISSING", 0, 0, None
-    ]
-    assert {row["layer"]: row["layer_ok_pct"] for row in tables.values()} == {
-        "bronze": 100, "silver": 29, "gold": 0, "features": 0
-    }
+    built = [*LAYER_TABLES["bronze"], "customers_clean", "products_clean"]
+    inventory = catalog.storage_inventory(jobs.lake_with(spark, awkward_shop, built))
+    tables = by_key(inventory, "table_name")
+    missing = {"status": "MISSING", "file_count": 0, "size_mb": 0, "last_modified": None}
+    assert missing.items() <= tables["orders_enriched"].items()
+    shares = {row["layer"]: row["layer_ok_pct"] for row in tables.values()}
+    assert shares == {"bronze": 100, "silver": 29, "gold": 0, "features": 0}

@@ -1,8 +1,12 @@
 """The command line. All feed rows are made up."""
 
+import re
+
 import pytest
 
 from shoplake.cli import main
+from shoplake.functions.dates import DEFAULT_AS_OF
+from shoplake.plans.jobs import lake_with
 from shoplake.sources.schemas import CLICKSTREAM, ORDERS
 from tests.support import assert_as_defined
 
@@ -30,8 +34,15 @@ def test_reading_commands(shoplake, lake):
 
 def test_a_query_takes_an_as_of_date_and_an_output_folder(spark, shoplake, shop, tmp_path):
     output = tmp_path / "result"
-    shoplake("query", "revenue_last_30_days", "--lake", shop, "--as-of", "2024-07-31", "--output", output)
-    assert str(spark.read.parquet(str(output)).selectExpr("min(order_date)").first()[0]) == "2024-07-01"
+    options = ("--lake", shop, "--as-of", "2024-07-31", "--output", output)
+    shoplake("query", "revenue_last_30_days", *options)
+    (first_day,) = spark.read.parquet(str(output)).selectExpr("min(order_date)").first()
+    assert str(first_day) == "2024-07-01"
+
+
+def test_a_result_can_be_sorted(shoplake, lake):
+    options = ("--lake", lake.root, "--sort", "tier_order", "--descending", "--rows", 1)
+    assert " top|" in shoplake("query", "customer_mix", *options)
 
 
 def test_failures_give_exit_code_1(spark, lake, tmp_path, caplog):
@@ -41,7 +52,8 @@ def test_failures_give_exit_code_1(spark, lake, tmp_path, caplog):
 
 
 def test_live_tables_build_on_the_stored_customers(spark, shoplake, awkward_shop, tmp_path):
-    where = ("--lake", tmp_path / "lake", "--input", awkward_shop)
+    lake = ("--lake", tmp_path / "lake")
+    where = (*lake, "--input", awkward_shop, "--as-of", DEFAULT_AS_OF)
     for table in ("customers", "customers_clean"):
         assert "success" in shoplake("run", "--table", table, *where)
     results = {"merge-customers": "silver_customers", "refresh-revenue": "gold_daily_revenue"}
@@ -49,6 +61,17 @@ def test_live_tables_build_on_the_stored_customers(spark, shoplake, awkward_shop
         shoplake(command, *where, "--output", tmp_path / command)
         assert_as_defined(spark.read.parquet(str(tmp_path / command)), awkward_shop, definition)
 
+    shoplake("sql", "FROM live__daily_revenue", *lake, "--output", tmp_path / "view")
+    viewed = spark.read.parquet(str(tmp_path / "view"))
+    assert_as_defined(viewed, awkward_shop, "gold_daily_revenue")
+
+
+def test_a_backfill_covers_the_last_twelve_month_ends(spark, shoplake, shop, tmp_path):
+    lake_with(spark, shop, ["orders_enriched", "payments_validated"], root=str(tmp_path))
+    shown = shoplake("backfill", "--lake", tmp_path, "--as-of", "2024-03-15")
+    dates = re.findall(r"\d{4}-\d\d-\d\d", shown)
+    assert (len(dates), dates[0], dates[-1]) == (12, "2023-03-31", "2024-02-29")
+
 
 def test_csv_files_are_streamed(shoplake, tmp_path):
     inbox = tmp_path / "inbox"

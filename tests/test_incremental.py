@@ -2,7 +2,6 @@
 
 import random
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -11,7 +10,7 @@ from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.operators.frames import literal_table
 from shoplake.plans.incremental import DailyRevenue, current_customers
 from shoplake.plans.tables import open_tables
-from shoplake.silver.tables import refine_customers
+from shoplake.silver.tables import refine
 from shoplake.sources.live_table import LiveTable
 from shoplake.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from tests.awkward import awkward_feeds
@@ -49,7 +48,8 @@ def test_customer_increments_merge_in_any_order_and_repeatedly(spark, awkward_sh
 def test_a_merge_that_breaks_leaves_the_table_usable(spark, tmp_path):
     customers = current_customers(spark, str(tmp_path), DEFAULT_AS_OF)
     customers.merge(raw_frame(spark, CUSTOMERS, {"customer_id": "a", "city": "Old"}))
-    update = raw_frame(spark, CUSTOMERS, {"customer_id": "a", "city": "New", "updated_at": "2024-01-01"})
+    moved = {"customer_id": "a", "city": "New", "updated_at": "2024-01-01"}
+    update = raw_frame(spark, CUSTOMERS, moved)
     breaking = customers.changes(update).where("assert_true(city = '', 'made-up fault') IS NULL")
     with pytest.raises(Exception, match="made-up fault"):
         customers.table.commit(breaking)
@@ -76,11 +76,14 @@ def test_a_refresh_touches_only_the_dates_that_an_increment_concerns(spark, tmp_
         paid = {"payment_status": "success", "updated_at": updated_at}
         return {"payment_id": name, "order_id": order_id, **paid}
 
-    no_customers = refine_customers(raw_frame(spark, CUSTOMERS), DEFAULT_AS_OF)
+    no_customers = refine(raw_frame(spark, CUSTOMERS), CUSTOMERS)
     revenue = DailyRevenue(str(tmp_path), no_customers, DEFAULT_AS_OF)
     first_orders = [order("kept", 1), order("redated", 2), order("loses", 3), order("gains", None)]
     first_payments = [payment(name, name) for name in ("kept", "redated", "loses")]
-    revenue.refresh(raw_frame(spark, ORDERS, *first_orders), raw_frame(spark, PAYMENTS, *first_payments))
+    first = (raw_frame(spark, ORDERS, *first_orders), raw_frame(spark, PAYMENTS, *first_payments))
+    revenue.build(*first)
+    with pytest.raises(ValueError, match="built already"):
+        revenue.build(*first)
 
     days = revenue.refresh(
         raw_frame(spark, ORDERS, order("redated", 4, "2024-12-01")),

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from shoplake.clickstream.activity import active_customers
 from shoplake.clickstream.queries import approx_active_customers
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.functions.expressions import derive
 from shoplake.models import queries as models
-from shoplake.models.classifier import classify
+from shoplake.models.classifier import classify, with_score
 from shoplake.models.clusters import AXES, cluster_buyers
 from shoplake.models.demand import forecast_demand
 from shoplake.operators.frames import literal_table
@@ -37,10 +38,21 @@ def test_classifiers_rank_held_out_rows(spark, lake, model, table, least_auc):
     assert _auc(test[label], test[score]) >= least_auc
 
 
+def test_a_saved_model_scores_the_feature_table_alike(spark, lake, tmp_path):
+    folder = str(tmp_path / "model")
+    scored = models.churn_model(spark, lake.root, save_to=folder).drop("split")
+    features = lake.read("customer_features")
+    again = with_score(features, PipelineModel.load(folder), "churn_probability")
+    assert_same_rows(again.select(scored.columns), scored)
+
+
 @pytest.fixture
 def examples(spark):
     return spark.range(400).selectExpr(
-        "id", "id % 50 AS x", "id % 50 + id % 17 > 35 AS label", "if(id < 300, 'train', 'test') AS split"
+        "id",
+        "id % 50 AS x",
+        "id % 50 + id % 17 > 35 AS label",
+        "if(id < 300, 'train', 'test') AS split",
     )
 
 
@@ -79,7 +91,8 @@ def test_the_demand_forecast_beats_the_mean_and_never_sees_its_window(lake):
 def test_buyer_clusters_are_settled_and_tight(spark, lake):
     rows = models.customer_rfm_clusters(spark, lake.root).toPandas()
     points, own = rows[list(AXES)].to_numpy(), rows["cluster_no"].to_numpy() - 1
-    assert points.mean(axis=0) == pytest.approx(0, abs=1e-9) and points.std(axis=0) == pytest.approx(1)
+    assert points.mean(axis=0) == pytest.approx(0, abs=1e-9)
+    assert points.std(axis=0) == pytest.approx(1)
 
     means = np.array([points[own == cluster].mean(axis=0) for cluster in range(5)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)

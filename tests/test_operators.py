@@ -9,7 +9,13 @@ from shoplake.operators.components import connected_components
 from shoplake.operators.distributions import as_series, count_values, dense_histogram, percentiles
 from shoplake.operators.frames import literal_table
 from shoplake.operators.joins import join_skewed
-from shoplake.operators.ordering import SLICE, number_rows, rank_descending, slice_by_range
+from shoplake.operators.ordering import (
+    SLICE,
+    link_rows,
+    number_rows,
+    rank_descending,
+    slice_by_range,
+)
 from shoplake.operators.profiles import approximate_quartiles
 from tests.support import assert_same_rows, by_key, records
 
@@ -29,16 +35,22 @@ def rows(spark, settings):
 def test_numbering_and_previous_rows_equal_a_window(rows):
     sliced = slice_by_range(rows, "team", "day", "id")
     assert sliced.where("team = 0").select(SLICE).distinct().count() >= 4
-    numbered = number_rows(sliced, "no", ["team"], ["day", "id"], previous={"before": "amount"})
+    linked = link_rows(rows, ["team"], ["day", "id"])
     window = "OVER (PARTITION BY team ORDER BY day, id)"
-    wanted = rows.selectExpr("*", f"bigint(row_number() {window}) AS no", f"lag(amount) {window} AS before")
-    assert_same_rows(numbered.drop(SLICE), wanted)
+    wanted = rows.selectExpr(
+        "*",
+        f"bigint(row_number() {window}) AS position",
+        f"lag(struct(day, id, amount)) {window} AS previous",
+    )
+    flat = [*rows.columns, "position", "to_json(previous) AS previous"]
+    assert_same_rows(linked.selectExpr(*flat), wanted.selectExpr(*flat))
 
 
-def test_numbering_all_rows_backwards(rows):
+@pytest.mark.parametrize(("group", "partition"), [([], ""), (["team"], "PARTITION BY team")])
+def test_numbering_within_slices_of_the_whole_order(rows, group, partition):
     order = ["day", "id"]
-    numbered = number_rows(slice_by_range(rows, *order), "no", [], order, descending=True)
-    wanted = rows.selectExpr("*", "bigint(row_number() OVER (ORDER BY day DESC, id DESC)) AS no")
+    numbered = number_rows(slice_by_range(rows, *order), "no", group, order)
+    wanted = rows.selectExpr("*", f"bigint(row_number() OVER ({partition} ORDER BY day, id)) AS no")
     assert_same_rows(numbered.drop(SLICE), wanted)
 
 
@@ -49,7 +61,7 @@ def test_ranks_equal_a_window(rows):
 
 def test_percentiles_and_histograms_equal_numpy(rows):
     columns, percents = ["id", "day", "amount"], [0, 20, 25, 50, 99, 100]
-    counts = count_values(as_series(rows, columns), ordered=True)
+    counts = count_values(as_series(rows, columns))
     found = by_key(percentiles(counts, percents), "series")
     histograms = by_key(dense_histogram(counts, 8), "series")
     for series, column in enumerate(columns):
@@ -61,12 +73,13 @@ def test_percentiles_and_histograms_equal_numpy(rows):
 
 
 def test_equal_values_all_fall_in_the_first_bin(spark):
-    counts = count_values(as_series(spark.range(5).selectExpr("3 AS x"), ["x"]))
-    assert dense_histogram(counts, 3).first().bin_counts == [5, 0, 0]
+    values = as_series(spark.range(5).selectExpr("3 AS x"), ["x"])
+    assert dense_histogram(values, 3).first().bin_counts == [5, 0, 0]
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark):
-    table = spark.range(0, 200_000, 1, 7).selectExpr("exp(hash(id) / 4e8) AS long_tail", "id % 3 AS few")
+    ids = spark.range(0, 200_000, 1, 7)
+    table = ids.selectExpr("exp(hash(id) / 4e8) AS long_tail", "id % 3 AS few")
     columns = table.toPandas()
     for name, row in by_key(approximate_quartiles(table), "column_name").items():
         values, slack = columns[name].to_numpy(), 0.001 * len(columns) + 1
@@ -81,10 +94,12 @@ def test_a_null_key_matches_only_on_request(spark, nulls_match, label):
     left = literal_table(spark, [(1, "a"), (2, None), (3, "x")], "id int, code string")
     right = literal_table(spark, [("a", "first"), (None, "none")], "code string, label string")
     joined = join_skewed(left, right, "code", nulls_match=nulls_match).orderBy("id")
-    assert list(map(tuple, joined.collect())) == [(1, "a", "first"), (2, None, label), (3, "x", None)]
+    assert joined.collect() == [(1, "a", "first"), (2, None, label), (3, "x", None)]
 
 
-def test_components_of_chains_stars_and_random_edges(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_of_chains_stars_and_random_edges(spark, settings, in_one_task):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
     chance = random.Random(3)
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1200)]

@@ -5,9 +5,19 @@ import logging
 import pytest
 
 from shoplake.definitions import with_definitions
+from shoplake.operators.frames import literal_table
 from shoplake.plans import jobs
 from shoplake.quality import queries as quality
-from shoplake.quality.rules import check_table, in_range, min_rows, not_null, one_of, unique
+from shoplake.quality.evaluation import check_table, evaluate
+from shoplake.quality.rules import (
+    ParentKey,
+    in_range,
+    min_rows,
+    not_null,
+    one_of,
+    refers_to,
+    unique,
+)
 from tests.support import assert_as_defined, assert_matches_sql, by_key, records
 
 
@@ -48,6 +58,19 @@ def test_a_rule_on_an_absent_column_is_skipped(spark, caplog):
     assert "gone" in caplog.text
 
 
+def test_rules_with_one_parent_are_counted_apart(spark):
+    carts = [("a", "a|x|x|"), ("y", None), (None, "b")]
+    tables = {
+        "carts": literal_table(spark, carts, "gift string, basket string"),
+        "goods": literal_table(spark, [("a",), ("a",), ("b",), (None,)], "id string"),
+    }
+    goods = ParentKey("goods", "id")
+    suite = {"carts": [refers_to("gift", goods), refers_to("basket", goods, is_basket=True)]}
+    results = evaluate(tables.get, suite).orderBy("column_name")
+    counts = results.select("column_name", "total_rows", "bad_rows", "distinct_orphans", "metric")
+    assert counts.collect() == [("basket", 5, 3, 2, 60), ("gift", 2, 1, 1, 50)]
+
+
 def test_a_failed_gate_still_stores_its_whole_report(spark, awkward_shop, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "shoplake"):
         report = jobs.quality_gate_run(spark, awkward_shop, root=str(tmp_path))
@@ -63,3 +86,9 @@ def test_a_failed_gate_still_stores_its_whole_report(spark, awkward_shop, tmp_pa
 def test_findings_are_the_rules_that_did_not_pass(spark, lake, shop):
     wanted = with_definitions("FROM silver_rule_verdicts WHERE status <> 'PASS'")
     assert_matches_sql(quality.quality_findings(spark, lake.root).drop("message"), shop, wanted)
+
+
+def test_findings_can_be_asked_for_one_table(spark, lake, shop):
+    wanted = "FROM silver_rule_verdicts WHERE status = 'PASS' AND table_name = 'orders_enriched'"
+    passed = quality.quality_findings(spark, lake.root, ["PASS"], "orders_enriched")
+    assert_matches_sql(passed.drop("message"), shop, with_definitions(wanted))

@@ -9,8 +9,7 @@ import pytest
 from shoplake.audit import queries as audit
 from shoplake.audit.trail import AuditTrail, read_events
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.operators.distributions import numeric_columns
-from shoplake.operators.frames import without_bookkeeping
+from shoplake.operators.frames import numeric_columns, without_bookkeeping
 from shoplake.plans import jobs, receipts
 from shoplake.plans.runner import Run, layers_to_resume
 from shoplake.quality.gate import QualityGateError

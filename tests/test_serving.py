@@ -5,6 +5,8 @@ import pytest
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.plans import jobs
 from shoplake.plans.runner import Run
+from shoplake.queries import QUERIES
+from shoplake.sources.lake import MissingTableError
 from shoplake.sources.serving import ServingDatabase, embedded_database
 from tests.support import assert_as_defined, assert_same_rows, records
 
@@ -16,6 +18,15 @@ def test_gold_tables_are_published_whole(spark, awkward_shop):
     assert_as_defined(served, awkward_shop, "gold_publish_serving")
 
 
+def test_reports_can_read_the_served_tables(spark, awkward_shop):
+    with embedded_database(spark) as database:
+        jobs.gold_publish_serving(spark, awkward_shop, database=database)
+        for name in ("executive_kpis", "revenue_last_30_days", "product_revenue_breakdowns"):
+            assert_as_defined(QUERIES[name](spark, database.url), awkward_shop, name)
+        with pytest.raises(MissingTableError, match="only gold tables"):
+            QUERIES["silver_orders"](spark, database.url)
+
+
 def test_rows_come_back_unchanged_and_publishing_again_replaces_them(spark):
     rows = spark.range(0, 40, 1, 4).selectExpr(
         "nullif(id, 3) AS id",

@@ -37,11 +37,11 @@ READINGS = {
 @pytest.mark.parametrize("data_type", READINGS)
 def test_text_is_read_leniently(spark, data_type):
     texts = literal_table(spark, [(text,) for text in READINGS[data_type]], "text string")
-    read = records(texts.selectExpr("text", f"{parse('text', data_type)} AS value"))
+    read = records(texts.select("text", parse("text", data_type).alias("value")))
     assert {row["text"]: row["value"] for row in read} == READINGS[data_type]
 
 
-def test_literals_survive_the_sql_parser(spark):
+def test_a_literal_table_keeps_its_values(spark):
     row = ("it's \\ ${spark.app.name}\nж", 0.1, 2**40, True, date(2024, 1, 31), None)
     table = literal_table(spark, [row], "a string, b double, c bigint, d boolean, e date, f int")
     assert tuple(table.first()) == row
@@ -67,7 +67,7 @@ def test_the_latest_version_wins_by_time_then_by_text(spark):
         version("tie", "Zed", "2024-01-01T00:00:00Z"),
         version("tie", None, "2024-01-01"),
     )
-    winners = by_key(silver.current(raw, CUSTOMERS), "customer_id")
+    winners = by_key(silver.clean(raw, CUSTOMERS), "customer_id")
     assert [row["first_name"] for row in winners.values()] == ["wins"] * 3
 
 
@@ -85,7 +85,7 @@ def test_an_order_keeps_only_a_positive_total_and_a_known_status(spark):
         {"order_id": "b", "status": "shipped ", "total_amount": "0"},
     )
     columns = ("status", "total_amount", "order_dow", "is_weekend", "days_since_order")
-    orders = silver.refine_orders(raw, DEFAULT_AS_OF).orderBy("order_id").select(*columns)
+    orders = silver.refine(raw, ORDERS, DEFAULT_AS_OF).orderBy("order_id").select(*columns)
     assert list(map(tuple, orders.collect())) == [
         ("shipped", 0.01, 7, True, -4),
         ("unknown", None, None, None, None),
@@ -94,7 +94,7 @@ def test_an_order_keeps_only_a_positive_total_and_a_known_status(spark):
 
 def test_payment_lag_counts_whole_seconds(spark):
     times = {"created_at": "2024-01-01T10:00:00.900", "paid_at": "2024-01-01T10:01:30.100"}
-    payment = silver.refine_payments(raw_frame(spark, PAYMENTS, {"payment_id": "p", **times}))
+    payment = silver.refine(raw_frame(spark, PAYMENTS, {"payment_id": "p", **times}), PAYMENTS)
     assert payment.first().payment_lag_minutes == 1.5
 
 
@@ -109,7 +109,7 @@ def test_extreme_stock_figures_do_not_overflow(spark):
         stock("deficit", "-2147483648", "1"),
         stock("unknown", None, "1"),
     )
-    rows = by_key(silver.refine_inventory(raw, DEFAULT_AS_OF), "inventory_id")
+    rows = by_key(silver.refine(raw, INVENTORY, DEFAULT_AS_OF), "inventory_id")
     assert {name: row["stock_status"] for name, row in rows.items()} == {
         "huge": "in_stock",
         "deficit": "out_of_stock",

@@ -1,5 +1,6 @@
 """Streams give the batch results, however the rows arrive and wherever a stream stops."""
 
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -58,8 +59,19 @@ def test_a_stream_survives_a_crash_and_equals_the_batch(spark, awkward_shop, tmp
 
 
 def _events(spark, *times):
-    rows = ({"event_id": t, "customer_id": "c", "event_timestamp": f"2024-01-01T{t}"} for t in times)
-    return raw_frame(spark, CLICKSTREAM, *rows)
+    rows = ({"event_id": time, "event_timestamp": f"2024-01-01T{time}"} for time in times)
+    return raw_frame(spark, CLICKSTREAM, *({"customer_id": "c", **row} for row in rows))
+
+
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, tmp_path):
+    target, inbox = SilverEvents(spark, str(tmp_path / "target")), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, modified in {"new": datetime(2025, 1, 1), "old": datetime(2020, 1, 1)}.items():
+        file = inbox / f"{name}.parquet"
+        pq.write_table(feed_table(CLICKSTREAM, [{"event_id": name}]), file)
+        os.utime(file, (modified.timestamp(),) * 2)
+        follow(spark, str(inbox), target).awaitTermination()
+    assert {row.event_id for row in target.read().collect()} == {"new", "old"}
 
 
 def test_a_late_event_bridges_two_sessions(spark, tmp_path):

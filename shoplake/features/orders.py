@@ -37,8 +37,10 @@ def order_risk_features(
     An order without payments appears once. Null numbers become 0.
     """
     profiles = customer_features.select("customer_id", "segment_encoded", "customer_tenure_days")
-    customers = customer_baseline(orders).join(profiles, "customer_id", "full")
-    rows = join_skewed(_with_payments(orders, payments), customers, "customer_id")
+    # The join with payments implies this filter. Stated for both uses, they share one shuffle.
+    identified = orders.where("order_id IS NOT NULL")
+    customers = customer_baseline(identified).join(profiles, "customer_id", "full")
+    rows = join_skewed(_with_payments(identified, payments), customers, "customer_id")
     z_score = "(total_amount - cust_avg_order) / cust_stddev_order"
     return rows.select(
         "order_id",

@@ -16,9 +16,10 @@ from shoplake.vocabulary import SOLD_STATUSES
 # The lowest lifetime spend, in dollars, of each value tier; any smaller spend is 'low'.
 LTV_FLOORS = {"top": 5000, "high": 1000, "medium": 200}
 
-# Sums of doubles differ in their last bits with the order of addition. Ranking on a rounded copy
-# makes equal revenues tie in every run.
-COMPARABLE_REVENUE = "round(attributed_revenue, 9)"
+# Sums of doubles differ in their last bits with the order of addition. Looking at nine decimals
+# only makes equal revenues tie, and whole quotients stay whole, in every run.
+COMPARABLE_REVENUE = "rint(attributed_revenue * 1e9)"
+_WHOLE_UNITS = "try_cast(attributed_revenue / unit_price + 5e-10 AS bigint)"
 
 ORDERS_PER_MONTH = "if(customer_tenure_days > 0, total_orders / (customer_tenure_days / 30), NULL)"
 
@@ -137,10 +138,9 @@ def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
         "price_tier",
         "is_active",
     )
-    units = "try_cast(round(attributed_revenue / unit_price, 9) AS bigint)"
     sales = derive(
         monthly.join(catalogue, "product_id", "left"),
-        estimated_units_sold=f"if(unit_price > 0, {units}, 0)",
+        estimated_units_sold=f"if(unit_price > 0, {_WHOLE_UNITS}, 0)",
     )
     return derive(
         sales,

@@ -1,10 +1,12 @@
 """Every query that plain SQL can state returns exactly what that SQL returns."""
 
+import re
+
 import pytest
 
 from shoplake.definitions import DEFINED
 from shoplake.queries import QUERIES
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, plan_of
 
 STATED = [name for name in QUERIES if name in DEFINED]
 ON_LOGS = [name for name in STATED if QUERIES[name].__module__ == "shoplake.audit.queries"]
@@ -18,7 +20,9 @@ def test_query_on_a_stored_lake(spark, lake, shop, name):
 
 @pytest.mark.parametrize("name", ON_TABLES)
 def test_query_straight_from_awkward_feeds(spark, awkward_shop, name):
-    assert_as_defined(QUERIES[name](spark, awkward_shop), awkward_shop, name)
+    result = QUERIES[name](spark, awkward_shop)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_as_defined(result, awkward_shop, name)
 
 
 @pytest.mark.parametrize("name", ON_LOGS)

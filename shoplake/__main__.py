@@ -1,5 +1,8 @@
+"""Entry point for ``python -m shoplake`` and for spark-submit."""
+
 import sys
 
 from shoplake.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

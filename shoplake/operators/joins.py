@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.expressions import pick
+
 
 def join_skewed(
     left: DataFrame,
@@ -32,4 +34,13 @@ def join_skewed(
         other, shared = right.withColumns(helpers).drop(*keys), list(helpers)
     else:
         other, shared = right.withColumns(helpers), [*helpers, *keys]
-    return left.withColumns(helpers).join(other, shared, how).select(*columns)
+    return pick(left.withColumns(helpers).join(other, shared, how), *columns)
+
+
+def matching(table: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in an increment.
+
+    A left join from the increment would always shuffle the table. Here Spark broadcasts the keys of
+    a small increment, and the table is only scanned.
+    """
+    return table.join(increment.select(key).distinct(), key, "left_semi")

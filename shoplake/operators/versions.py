@@ -3,8 +3,8 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shoplake.functions.expressions import summarize
 from shoplake.functions.parsing import parse
 
 VERSION = "_version"
@@ -23,7 +23,7 @@ def latest_versions(raw: DataFrame, key: str, needed: Collection[str] = ()) -> D
     fields = [name for name in raw.columns if name != key]
     while needed and fields and fields[-1] not in needed:
         fields.pop()
-    version = F.struct(parse("updated_at", "timestamp").alias("_updated"), *fields)
-    versions = raw.select(key, version.alias(VERSION))
-    latest = versions.groupBy(key).agg(F.max(VERSION).alias(VERSION))
+    timed = raw.withColumn("_updated", parse("updated_at", "timestamp"))
+    versions = timed.selectExpr(key, f"struct({', '.join(['_updated', *fields])}) AS {VERSION}")
+    latest = summarize(versions, key, **{VERSION: f"max({VERSION})"})
     return latest.select(key, f"{VERSION}.*", VERSION).drop("_updated")

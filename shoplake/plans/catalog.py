@@ -29,6 +29,11 @@ def view_name(table: str) -> str:
     return f"{LAYER_OF[table]}__{table}"
 
 
+def mentioned_tables(statement: str) -> list[str]:
+    """The tables whose view names occur in a statement."""
+    return [table for table in LAYER_OF if view_name(table) in statement.lower()]
+
+
 def register_views(lake: Lake, tables: Sequence[str] = tuple(LAYER_OF)) -> list[str]:
     """Expose the stored tables as views, and return the names of the tables that got one."""
 
@@ -47,9 +52,9 @@ def register_views(lake: Lake, tables: Sequence[str] = tuple(LAYER_OF)) -> list[
     return [table for table, has_view in zip(tables, registered, strict=True) if has_view]
 
 
-def register_live_views(lake: Lake) -> None:
+def register_live_views(lake: Lake, names: Sequence[str] = LIVE_TABLES) -> None:
     """Expose the present state of each live table as the view ``live__<name>``."""
-    for name in LIVE_TABLES:
+    for name in names:
         lake.spark.catalog.dropTempView(view := f"live__{name}")
         try:
             if files.exists(lake.spark, live_folder(lake, name)):
@@ -59,9 +64,17 @@ def register_live_views(lake: Lake) -> None:
 
 
 def run_sql(lake: Lake, statement: str) -> DataFrame:
-    """The result of a Spark SQL statement over the lake's views."""
-    register_views(lake)
-    register_live_views(lake)
+    """The result of a Spark SQL statement over the lake's views.
+
+    Opening a table lists all its files, so only those that the statement mentions are opened. One
+    that mentions none, such as SHOW VIEWS, gets them all.
+    """
+    tables = mentioned_tables(statement)
+    live = [name for name in LIVE_TABLES if f"live__{name}" in statement.lower()]
+    if not tables and not live:
+        tables, live = list(LAYER_OF), list(LIVE_TABLES)
+    register_views(lake, tables)
+    register_live_views(lake, live)
     try:
         return lake.spark.sql(statement)
     except PySparkException as error:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.functions.categories import is_in
 from shoplake.gold.tables import daily_revenue
 from shoplake.operators.frames import literal_table, union_all
-from shoplake.operators.joins import join_skewed
+from shoplake.operators.joins import join_skewed, matching
 from shoplake.operators.versions import VERSION, latest_versions
 from shoplake.plans.parallel import map_concurrently
 from shoplake.silver.tables import refine, with_customer
@@ -49,8 +49,7 @@ class CurrentRecords:
         """The silver rows of the increment that are new or later than the stored version."""
         key = self.feed.key
         offered = latest_versions(increment.select(self.feed.columns), key)
-        # The semi-join lets Spark broadcast a small increment's ids instead of shuffling the table.
-        rivals = self.table.read().join(increment.select(key).distinct(), key, "left_semi")
+        rivals = matching(self.table.read(), increment, key)
         compared = offered.join(rivals.selectExpr(key, f"{VERSION} AS _stored"), key, "left")
         winners = compared.where(f"_stored IS NULL OR {VERSION} > _stored")
         return self.to_silver(winners.drop("_stored"))
@@ -136,7 +135,7 @@ class DailyRevenue:
         payment_ids = links.select("payment_id").distinct()
         earlier_links = join_skewed(self.links.read(), payment_ids, "payment_id", "left_semi")
         named = union_all(rows.select("order_id") for rows in (raw_orders, links, earlier_links))
-        before = self.orders.read().join(named.distinct(), "order_id", "left_semi")
+        before = matching(self.orders.read(), named, "order_id")
         dates = union_all(rows.select("order_date") for rows in (before, new_orders))
         return days_of(dates, "order_date")
 

@@ -20,7 +20,7 @@ from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.plans import catalog, receipts
 from shoplake.plans.lineage import inputs_of
 from shoplake.plans.parallel import map_concurrently
-from shoplake.plans.runner import Run, with_stamps
+from shoplake.plans.runner import Run, tables_to_build, with_stamps
 from shoplake.plans.tables import DerivedTables
 from shoplake.quality.gate import QualityGateError
 from shoplake.sources.lake import LAYER_OF, LAYER_TABLES, QUALITY_REPORT, Lake
@@ -120,22 +120,30 @@ def bronze_quarantine_bad_lines(
 
 
 def silver_layer_run(
-    spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    root: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Build the silver tables from stored bronze and account for the rows."""
-    tables = LAYER_TABLES["silver"]
+    """Build all silver tables, or one, from stored bronze and account for the rows."""
+    tables = tables_to_build(["silver"], table)
     lake = lake_with(spark, feed_folder, inputs_of(tables), as_of, root)
-    Run(lake, as_of).execute(["silver"])
+    Run(lake, as_of).execute(["silver"], table)
     return receipts.silver_receipt(lake, tables)
 
 
 def gold_layer_run(
-    spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    root: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Build the gold tables from stored silver and report a control total for each."""
-    tables = LAYER_TABLES["gold"]
+    """Build all gold tables, or one, from stored silver and report a control total for each."""
+    tables = tables_to_build(["gold"], table)
     lake = lake_with(spark, feed_folder, inputs_of(tables), as_of, root)
-    Run(lake, as_of, serving=ServingDatabase.from_environment()).execute(["gold"])
+    Run(lake, as_of, serving=ServingDatabase.from_environment()).execute(["gold"], table)
     return receipts.gold_receipt(lake, tables)
 
 
@@ -159,12 +167,16 @@ def gold_publish_serving(
 
 
 def features_layer_run(
-    spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    root: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Build the feature tables from stored silver and report their labels."""
-    tables = LAYER_TABLES["features"]
+    """Build all feature tables, or one, from stored silver and report their labels."""
+    tables = tables_to_build(["features"], table)
     lake = lake_with(spark, feed_folder, inputs_of(tables), as_of, root)
-    Run(lake, as_of).execute(["features"])
+    Run(lake, as_of).execute(["features"], table)
     return receipts.features_receipt(lake, tables, as_of)
 
 
@@ -187,8 +199,8 @@ def catalog_adhoc_sql(
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Answer any statement over the lake's views, storing first the tables that it mentions."""
-    mentioned = [table for table in LAYER_OF if catalog.view_name(table) in statement.lower()]
-    return catalog.run_sql(lake_with(spark, feed_folder, mentioned, as_of), statement)
+    lake = lake_with(spark, feed_folder, catalog.mentioned_tables(statement), as_of)
+    return catalog.run_sql(lake, statement)
 
 
 def catalog_sql_carrier_on_time(spark: SparkSession, feed_folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """What a layer run left in the lake, measured on the stored tables: one row per table."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from shoplake.sources.lake import LAYER_TABLES, Lake
 from shoplake.sources.schemas import FEEDS
 from shoplake.sources.serving import ServingDatabase
 
+log = logging.getLogger(__name__)
+
 FEED_OF = dict(zip(LAYER_TABLES["silver"], LAYER_TABLES["bronze"], strict=True))
 
 # The column whose sum is each gold table's control total.
@@ -77,14 +82,18 @@ def serving_receipt(
     lake: Lake, database: ServingDatabase, published: Mapping[str, bool]
 ) -> DataFrame:
     """Rows and control totals of the gold tables as they are read back from the database."""
-    results = []
-    for table, is_published in published.items():
-        figures = (None, None)
-        if is_published:
-            figures = _control_total(database.read(lake.spark, table), table).first()[1:]
-        results.append((table, is_published, *figures))
+
+    def read_back(table: str) -> tuple:
+        try:
+            if published[table]:
+                served = _control_total(database.read(lake.spark, table), table).first()
+                return table, True, served.row_count, served.control_total
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("Could not read %s back: %s", table, database.describe(error))
+        return table, published[table], None, None
+
     schema = "table_name string, published boolean, row_count bigint, control_total double"
-    return literal_table(lake.spark, results, schema)
+    return literal_table(lake.spark, map(read_back, published), schema)
 
 
 def features_receipt(lake: Lake, tables: Sequence[str], as_of: date) -> DataFrame:

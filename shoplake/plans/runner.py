@@ -21,6 +21,16 @@ from shoplake.sources.serving import ServingDatabase
 log = logging.getLogger(__name__)
 
 
+def tables_to_build(layers: Sequence[str], table: str | None = None) -> list[str]:
+    """All tables of the layers in dependency order, or just the one that is named."""
+    if unknown := set(layers) - set(LAYERS):
+        raise ValueError(f"Unknown layers {sorted(unknown)}; known layers: {LAYERS}")
+    tables = [name for name in LAYER_OF if LAYER_OF[name] in layers and table in (None, name)]
+    if not tables:
+        raise ValueError(f"No table '{table}' in the layers {list(layers)}")
+    return tables
+
+
 def with_stamps(rows: DataFrame, layer: str, as_of: date) -> DataFrame:
     """Add the columns by which a layer's stored tables tell when they were made."""
     now = F.current_timestamp()
@@ -57,11 +67,7 @@ class Run:
 
     def execute(self, layers: Sequence[str] = LAYERS, table: str | None = None) -> None:
         """Build all tables of the layers in dependency order, or only one of these tables."""
-        if unknown := set(layers) - set(LAYERS):
-            raise ValueError(f"Unknown layers {sorted(unknown)}; known layers: {LAYERS}")
-        steps = [name for name in LAYER_OF if LAYER_OF[name] in layers and table in (None, name)]
-        if not steps:
-            raise ValueError(f"No table '{table}' in the layers {list(layers)}")
+        steps = tables_to_build(layers, table)
         if steps[0] in FEEDS and not self.feed_folder:
             raise ValueError("The bronze layer needs a folder of feeds")
 

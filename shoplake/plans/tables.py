@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.dates import DEFAULT_AS_OF
+from shoplake.functions.expressions import pick
 from shoplake.operators.frames import without_bookkeeping
 from shoplake.plans.lineage import RECIPES, stored_table, wider_forms
 from shoplake.session import use_utc
@@ -58,7 +59,7 @@ class StoredTables(Tables):
         if name != stored_table(name):
             return self.read(stored_table(name))
         if name in FEEDS:
-            return self.lake.read(name).select(*FEEDS[name].columns, *LINEAGE_COLUMNS)
+            return pick(self.lake.read(name), *FEEDS[name].columns, *LINEAGE_COLUMNS)
         return without_bookkeeping(self.lake.read(name))
 
 

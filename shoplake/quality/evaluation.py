@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 TableReader = Callable[[str], DataFrame]
 Suite = Mapping[str, Sequence[Rule]]
 
+_COUNTS = "check_no int, bad_rows bigint, total_rows bigint, distinct_orphans bigint"
+
 
 class _Check(NamedTuple):
     no: int
@@ -48,7 +50,8 @@ def evaluate(read: TableReader, suite: Suite) -> DataFrame:
             counts.append(_count_repeats(read(check.table), check))
     counts += [_count_bad_rows(read(table), group) for table, group in by_table.items()]
     counts += [_count_orphans(read, parent, group) for parent, group in by_parent.items()]
-    return _with_verdicts(union_all(counts), checks)
+    all_columns = literal_table(counts[0].sparkSession, [], _COUNTS)
+    return _with_verdicts(union_all([*counts, all_columns]), checks)
 
 
 def check_table(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
@@ -70,28 +73,23 @@ def _applicable(read: TableReader, suite: Suite) -> list[_Check]:
     return checks
 
 
-def _counts(
-    check: _Check, total: str, bad: str | Column, distinct_orphans: str = "bigint(NULL)"
-) -> Column:
-    figures = named(total_rows=total, bad_rows=bad, distinct_orphans=distinct_orphans)
-    return F.struct(F.expr(f"{check.no} AS check_no"), *figures)
-
-
-def _one_row_each(rows: DataFrame, counts: Sequence[Column]) -> DataFrame:
-    return summarize(rows, counts=F.array(*counts)).select(F.inline("counts"))
-
-
 def _count_bad_rows(df: DataFrame, checks: Sequence[_Check]) -> DataFrame:
-    def bad_rows(rule: Rule) -> str | Column:
-        return F.count_if(rule.is_bad(df[rule.columns[0]])) if rule.is_bad else "bigint(NULL)"
-
-    return _one_row_each(df, [_counts(check, "count(*)", bad_rows(check.rule)) for check in checks])
+    pairs = []
+    for no, _, rule in checks:
+        bad_rows = F.count_if(rule.is_bad(df[rule.columns[0]])) if rule.is_bad else F.lit(None)
+        pairs += [F.lit(no), bad_rows]
+    by_check = F.create_map(pairs).cast("map<int, bigint>")
+    counted = summarize(df, total_rows="count(*)", by_check=by_check)
+    return counted.select(F.explode("by_check").alias("check_no", "bad_rows"), "total_rows")
 
 
 def _count_repeats(df: DataFrame, check: _Check) -> DataFrame:
-    per_key = summarize(df, *check.rule.columns, _rows="count(*)")
-    total = "coalesce(sum(_rows), 0)"
-    return _one_row_each(per_key, [_counts(check, total, f"{total} - count(*)")])
+    return summarize(
+        summarize(df, *check.rule.columns, _rows="count(*)"),
+        check_no=F.lit(check.no),
+        bad_rows="coalesce(sum(_rows - 1), 0)",
+        total_rows="coalesce(sum(_rows), 0)",
+    )
 
 
 def _count_orphans(read: TableReader, parent: ParentKey, checks: Sequence[_Check]) -> DataFrame:
@@ -100,22 +98,23 @@ def _count_orphans(read: TableReader, parent: ParentKey, checks: Sequence[_Check
         ids = basket_entries(column) if check.rule.is_basket else column
         return read(check.table).select(*named(id=ids, check_no=F.lit(check.no)))
 
+    def counts(check: _Check) -> Column:
+        figures = named(
+            check_no=F.lit(check.no),
+            bad_rows=f"coalesce(sum(uses_{check.no}) FILTER (WHERE found IS NULL), 0)",
+            total_rows=f"coalesce(sum(uses_{check.no}), 0)",
+            distinct_orphans=f"count_if(found IS NULL AND uses_{check.no} > 0)",
+        )
+        return F.struct(*figures)
+
     uses = summarize(
         union_all(map(ids_used, checks)).where("id IS NOT NULL"),
         "id",
         **{f"uses_{check.no}": f"count_if(check_no = {check.no})" for check in checks},
     )
     known = read(parent.table).select(parent.column).distinct().toDF("id")
-    counts = [
-        _counts(
-            check,
-            total=f"coalesce(sum(uses_{check.no}), 0)",
-            bad=f"coalesce(sum(uses_{check.no}) FILTER (WHERE found IS NULL), 0)",
-            distinct_orphans=f"count_if(found IS NULL AND uses_{check.no} > 0)",
-        )
-        for check in checks
-    ]
-    return _one_row_each(uses.join(derive(known, found="TRUE"), "id", "left"), counts)
+    looked_up = uses.join(derive(known, found="TRUE"), "id", "left")
+    return summarize(looked_up, counts=F.array(*map(counts, checks))).select(F.inline("counts"))
 
 
 def _with_verdicts(counts: DataFrame, checks: Sequence[_Check]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shoplake import vocabulary
 from shoplake.functions.categories import band, known_or
 from shoplake.functions.dates import DEFAULT_AS_OF, days_since, on_weekend
-from shoplake.functions.expressions import Formula, derive
+from shoplake.functions.expressions import Formula, derive, pick
 from shoplake.functions.parsing import parse
 from shoplake.operators.joins import join_skewed
 from shoplake.operators.versions import VERSION, latest_versions
@@ -50,7 +50,7 @@ def refine(
     if not columns:
         return derive(typed, **formulas)
     wanted = {name: formula for name, formula in formulas.items() if name in columns}
-    return derive(typed, **wanted).select(feed.key, *columns)
+    return pick(derive(typed, **wanted), feed.key, *columns)
 
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shoplake.functions.categories import is_in
 from shoplake.functions.dates import year_month
-from shoplake.functions.expressions import derive, summarize
+from shoplake.functions.expressions import derive, pick, summarize
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.session import use_utc
 from shoplake.sources import files
@@ -70,12 +70,12 @@ class LiveTable:
         if days is not None:
             months = {day and day.rpartition("-")[0] for day in days}
             rows = rows.where(is_in("_month", months) & is_in(self.date_column, days))
-        return rows.select(self.columns)
+        return pick(rows, *self.columns)
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one commit added to a table without a key."""
         holding = [f for f in self._live_folders() if f.first <= number <= f.last]
-        return self._scan(holding).where(F.col("_commit") == number).select(self.columns)
+        return pick(self._scan(holding).where(F.col("_commit") == number), *self.columns)
 
     def commit(
         self, rows: DataFrame, removed: DataFrame | None = None, number: int | None = None
@@ -85,7 +85,7 @@ class LiveTable:
         number = next_number if number is None else number
         if number < next_number:
             raise ValueError(f"{self.path} is already past commit {number}")
-        changes = [derive(rows.select(self.columns), _removed="FALSE")]
+        changes = [derive(pick(rows, *self.columns), _removed="FALSE")]
         if removed is not None:
             changes.append(derive(removed.select(self.key), _removed="TRUE"))
         stamped = derive(

@@ -61,17 +61,20 @@ class ServingDatabase:
             self._load(rows, staging)
             self._rename_over(rows.sparkSession, staging, table)
         except Exception as error:
-            reason = " ".join(str(error).replace(self.url, "<url>").splitlines()[:2])
-            log.warning("Could not publish %s: %s", table, reason)
+            log.warning("Could not publish %s: %s", table, self.describe(error))
             return False
         return True
 
+    def describe(self, error: Exception) -> str:
+        """The gist of an error for a log, without the address, which may hold a password."""
+        return " ".join(str(error).replace(self.url, "<url>").splitlines()[:2])
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table in ranges of a numeric or date column; gold tables have a default one."""
         split_by = split_by or SPLIT_COLUMNS[table]
         column = f'"{split_by}"'
         bounds = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-        low, high = bounds.selectExpr("string(lo)", "string(hi)").first()
+        low, high = bounds.select(bounds[0].cast("string"), bounds[1].cast("string")).first()
         reader = self._reader(spark).option("dbtable", table)
         if low is not None:
             ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.max_connections}

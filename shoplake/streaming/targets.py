@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.clickstream import activity, sessions
 from shoplake.functions.expressions import summarize
 from shoplake.operators.frames import literal_table, union_all
+from shoplake.operators.joins import matching
 from shoplake.plans.incremental import current_orders
 from shoplake.silver.tables import refine
 from shoplake.sources.live_table import LiveTable, days_of
@@ -58,7 +59,7 @@ class SilverEvents:
         unseen = events.distinct()
         if batch_id > 0:
             # A copy has the date of its original, so only the batch's own days are searched.
-            seen = self.table.read(days_of(events, "event_date"))
+            seen = matching(self.table.read(days_of(events, "event_date")), raw, "event_id")
             # Spark would move an anti-join before the distinct, where all copies meet in one task.
             looked_up = unseen.join(seen.selectExpr("event_id", "TRUE AS seen"), "event_id", "left")
             unseen = looked_up.where("seen IS NULL")
@@ -89,9 +90,8 @@ class HourlyEvents:
         if _has_batch(self.table, batch_id):
             return
         added = activity.hourly_counts(self.events.table.read_commit(batch_id))
-        hours = added.select("window_start").distinct()
         updated = summarize(
-            union_all([self.read().join(hours, "window_start", "left_semi"), added]),
+            union_all([matching(self.read(), added, "window_start"), added]),
             "window_start",
             "window_end",
             "event_type",

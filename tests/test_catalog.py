@@ -33,6 +33,11 @@ def test_views_of_one_lake_do_not_answer_for_another(spark, lake, tmp_path):
         catalog.run_sql(Lake(spark, str(tmp_path)), "FROM gold__customer_ltv")
 
 
+def test_a_statement_without_tables_sees_all_views(lake):
+    views = {row.viewName for row in catalog.run_sql(lake, "SHOW VIEWS").collect()}
+    assert views >= set(map(catalog.view_name, DATA_TABLES))
+
+
 def test_a_preview_has_ten_rows(lake):
     assert catalog.preview(lake, "orders").count() == 10
 

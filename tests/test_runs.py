@@ -56,6 +56,13 @@ def test_layer_jobs_account_for_what_they_stored(spark, awkward_shop, name):
     assert_as_defined(getattr(jobs, name)(spark, awkward_shop), awkward_shop, name)
 
 
+def test_a_job_for_one_table_stores_only_what_that_needs(spark, awkward_shop, tmp_path):
+    receipt = jobs.gold_layer_run(spark, awkward_shop, root=str(tmp_path), table="inventory_health")
+    assert list(by_key(receipt, "table_name")) == ["inventory_health"]
+    stored = [table for table in LAYER_OF if Lake(spark, str(tmp_path)).has(table)]
+    assert stored == ["products_clean", "inventory_clean", "inventory_health"]
+
+
 def test_empty_feeds_give_empty_tables_and_a_failed_gate(spark, empty_shop, tmp_path):
     steps = by_key(jobs.medallion_full_run(spark, empty_shop, root=str(tmp_path)), "table_name")
     gate = steps.pop("quality_report")

@@ -4,6 +4,7 @@ import pytest
 
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.plans import jobs
+from shoplake.plans.receipts import serving_receipt
 from shoplake.plans.runner import Run
 from shoplake.queries import QUERIES
 from shoplake.sources.lake import MissingTableError
@@ -58,6 +59,12 @@ def test_an_unreachable_database_only_warns(spark, awkward_shop, caplog):
     assert caplog.text.count("Could not publish") == 5
 
 
+def test_a_database_that_goes_away_after_publishing_only_warns(lake, caplog):
+    receipt = serving_receipt(lake, UNREACHABLE, {"daily_revenue": True})
+    assert receipt.collect() == [("daily_revenue", True, None, None)]
+    assert "Could not read daily_revenue back" in caplog.text
+
+
 def test_a_gold_step_publishes_when_it_can(spark, awkward_shop):
     lake = jobs.lake_with(spark, awkward_shop, ["inventory_clean", "products_clean"])
     Run(lake, DEFAULT_AS_OF, serving=UNREACHABLE).execute(table="inventory_health")

@@ -40,16 +40,16 @@ class AuditTrail:
         self._last_id = 0
         self._unsaved: dict[str, list[dict]] = {_EVENTS: [], _STEP_LOG: []}
 
-    def record(self, event_type: str, **fields) -> None:
+    def record(self, event_type: str, **fields: str | float | None) -> None:
         """Note an event. It is saved when the next step starts, or when the run ends."""
         event = {"id": self._next_id(), "run_id": self.run_id, "event_type": event_type}
         self._unsaved[_EVENTS].append({**event, "ts": _now(), **fields})
 
     @contextmanager
-    def run(self, name: str) -> Iterator[None]:
+    def run(self, name: str, message: str | None = None) -> Iterator[None]:
         """Record the start and the end of the run, which has failed if its body raises."""
         started, status = time.monotonic(), "failed"
-        self.record("pipeline_start", run_name=name)
+        self.record("pipeline_start", run_name=name, message=message)
         try:
             yield
             status = "success"

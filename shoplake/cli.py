@@ -64,6 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     query = command(commands.query, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="OPTION=VALUE", help="such as limit=100"
+    )
 
     for serving in (run, query, command(commands.publish)):
         serving.add_argument("--jdbc-url", help="serving database for the gold tables")
@@ -72,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.tables)
     command(commands.preview, rows=10).add_argument("table", choices=LAYER_OF, metavar="TABLE")
     command(commands.storage)
+    command(commands.superseded)
     command(commands.history, rows=20)
     command(commands.backfill).add_argument("--date", type=date.fromisoformat, action="append")
 

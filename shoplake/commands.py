@@ -3,6 +3,7 @@
 import inspect
 import logging
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from shoplake.bronze import quarantine
 from shoplake.features import backfill as snapshots
 from shoplake.functions.dates import month_ends
 from shoplake.plans import catalog
-from shoplake.plans.live import open_live
-from shoplake.plans.runner import Run, layers_to_resume
+from shoplake.plans.live import all_superseded_folders, open_live
+from shoplake.plans.runner import Run, as_of_latest_run, layers_to_resume
 from shoplake.queries import QUERIES
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import LAYER_TABLES, LAYERS, Lake
@@ -24,6 +25,9 @@ from shoplake.streaming.feeds import follow
 
 log = logging.getLogger(__name__)
 
+# How to read a query's option from text, by the type of its default. Other options stay text.
+_OPTION_READERS = {int: int, date: date.fromisoformat, tuple: lambda text: text.split(",")}
+
 
 def run(lake: Lake, args: Namespace) -> DataFrame | None:
     """Build all layers, one layer or one table, or resume the last run where it stopped."""
@@ -31,7 +35,8 @@ def run(lake: Lake, args: Namespace) -> DataFrame | None:
     if not layers:
         log.info("There is no stopped run to resume.")
         return None
-    job = Run(lake, args.as_of, args.input, ServingDatabase.from_environment(args.jdbc_url))
+    as_of = (as_of_latest_run(lake) if args.resume else None) or args.as_of
+    job = Run(lake, as_of, args.input, ServingDatabase.from_environment(args.jdbc_url))
     job.execute(layers, args.table)
     return audit_run_summary(lake.spark, lake.root).where(F.col("run_id") == job.run_id)
 
@@ -39,7 +44,14 @@ def run(lake: Lake, args: Namespace) -> DataFrame | None:
 def query(lake: Lake, args: Namespace) -> DataFrame:
     """Run a report, check or model by name, on a lake, raw feeds or the serving database."""
     function = QUERIES[args.name]
-    options = {"as_of": args.as_of} if "as_of" in inspect.signature(function).parameters else {}
+    _, _, *parameters = inspect.signature(function).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    options = {"as_of": args.as_of} if "as_of" in defaults else {}
+    for option in args.set:
+        name, _, text = option.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{args.name} has no option '{name}'; it has {list(defaults)}")
+        options[name] = _OPTION_READERS.get(type(defaults[name]), str)(text)
     return function(lake.spark, args.jdbc_url or lake.root, **options)
 
 
@@ -118,6 +130,12 @@ def refresh_revenue(lake: Lake, args: Namespace) -> DataFrame:
     return revenue.read()
 
 
+def superseded(lake: Lake, _args: Namespace) -> None:
+    """Print the folders of live tables that a retention job may delete, one on each line."""
+    for folder in all_superseded_folders(lake):
+        print(folder)
+
+
 def stream(lake: Lake, args: Namespace) -> DataFrame:
     """Keep a live table current from the files that arrive in a folder."""
     target = open_live(lake, args.target, args.as_of)

@@ -4,7 +4,9 @@ from datetime import date
 
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.plans.incremental import CurrentRecords, DailyRevenue, current_customers
+from shoplake.sources import files
 from shoplake.sources.lake import Lake
+from shoplake.sources.live_table import superseded_folders
 from shoplake.streaming import targets
 from shoplake.streaming.feeds import StreamTarget
 
@@ -28,9 +30,15 @@ def open_live(
     """A live table by name. Orders take their customers from the lake's silver table."""
     folder = live_folder(lake, name)
     if name == "customers":
-        return current_customers(lake.spark, folder, as_of)
+        return current_customers(lake.spark, f"{folder}/customers", as_of)
     if name == "daily_revenue":
         return DailyRevenue(folder, lake.read("customers_clean"), as_of)
     if name == "orders":
         return targets.SilverOrders(folder, lake.read("customers_clean"), as_of)
     return _EVENT_STREAMS[name](lake.spark, folder)
+
+
+def all_superseded_folders(lake: Lake) -> list[str]:
+    """The folders that no live table reads any more."""
+    tables = files.glob(lake.spark, f"{live_folder(lake, '*')}/*")
+    return [folder for table in tables for folder in superseded_folders(lake.spark, table)]

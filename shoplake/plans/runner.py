@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.audit.queries import audit_run_steps
-from shoplake.audit.trail import AuditTrail
+from shoplake.audit.trail import AuditTrail, read_events
 from shoplake.bronze.ingest import Batch
 from shoplake.functions.expressions import derive
 from shoplake.plans.tables import StoredTables
@@ -20,6 +20,9 @@ from shoplake.sources.serving import ServingDatabase
 
 log = logging.getLogger(__name__)
 
+# The message of a run's start event is this, followed by the date.
+_AS_OF = "as of "
+
 
 def tables_to_build(layers: Sequence[str], table: str | None = None) -> list[str]:
     """All tables of the layers in dependency order, or just the one that is named."""
@@ -72,7 +75,8 @@ class Run:
             raise ValueError("The bronze layer needs a folder of feeds")
 
         touched = dict.fromkeys(LAYER_OF[name] for name in steps)
-        with self.audit.run("full" if len(steps) == len(LAYER_OF) else "+".join(touched)):
+        scope = "full" if len(steps) == len(LAYER_OF) else "+".join(touched)
+        with self.audit.run(scope, f"{_AS_OF}{self.as_of}"):
             for name in steps:
                 with self.audit.step(LAYER_OF[name], name):
                     self._step(name)
@@ -116,3 +120,12 @@ def layers_to_resume(lake: Lake) -> tuple[str, ...]:
     if last is None or last.status == "success":
         return ()
     return LAYERS[LAYERS.index(last.layer) :]
+
+
+def as_of_latest_run(lake: Lake) -> date | None:
+    """The as-of date of the lake's latest run, which a run that resumes it must share."""
+    starts = read_events(lake.spark, lake.root).where("event_type = 'pipeline_start'")
+    latest = starts.orderBy(F.desc("ts")).first()
+    if latest is None or latest.message is None:
+        return None
+    return date.fromisoformat(latest.message.removeprefix(_AS_OF))

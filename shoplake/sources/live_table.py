@@ -59,7 +59,7 @@ class LiveTable:
 
     def last_commit(self) -> int:
         """The number of the latest commit; they count from 0, so -1 means none."""
-        return max((folder.last for folder in self._complete_folders()), default=-1)
+        return max((folder.last for folder in self._live_folders()), default=-1)
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The current rows, or those on the given days.
@@ -96,22 +96,8 @@ class LiveTable:
         self._write(stamped, number, number)
         self._fold_small_folders()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders whose rows have been folded into another, which a retention job may delete."""
-        live = self._live_folders()
-        return [folder.path for folder in self._complete_folders() if folder not in live]
-
-    def _complete_folders(self) -> list[_Folder]:
-        markers = files.glob(self.spark, f"{self.path}/commits=*/{files.SUCCESS_MARKER}")
-        matches = (re.match(r"(.*/commits=(\d+)_(\d+))/", marker) for marker in markers)
-        return [_Folder(int(match[2]), int(match[3]), match[1]) for match in matches]
-
     def _live_folders(self) -> list[_Folder]:
-        live: list[_Folder] = []
-        for folder in sorted(self._complete_folders(), key=lambda f: (f.first, -f.last)):
-            if not live or folder.first > live[-1].last:
-                live.append(folder)
-        return live
+        return _outermost(_complete_folders(self.spark, self.path))
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
@@ -156,6 +142,28 @@ class LiveTable:
         self._write(rows, folded[0].first, folded[-1].last)
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's folders that have been folded into another, which a retention job may delete."""
+    folders = _complete_folders(spark, path)
+    live = _outermost(folders)
+    return [folder.path for folder in folders if folder not in live]
+
+
+def _complete_folders(spark: SparkSession, path: str) -> list[_Folder]:
+    markers = files.glob(spark, f"{path}/commits=*/{files.SUCCESS_MARKER}")
+    matches = (re.match(r"(.*/commits=(\d+)_(\d+))/", marker) for marker in markers)
+    return [_Folder(int(match[2]), int(match[3]), match[1]) for match in matches if match]
+
+
+def _outermost(folders: Sequence[_Folder]) -> list[_Folder]:
+    """The folders whose commits no other folder holds, oldest first."""
+    kept: list[_Folder] = []
+    for folder in sorted(folders, key=lambda f: (f.first, -f.last)):
+        if not kept or folder.first > kept[-1].last:
+            kept.append(folder)
+    return kept
+
+
 def days_of(df: DataFrame, date_column: str) -> list[Day]:
     """The distinct values of a date column. The calendar keeps this list short."""
     days = df.select(date_column).distinct().select(F.col(date_column).cast("string"))

@@ -5,7 +5,7 @@ for many ties, and a third of all references go to one customer, order or produc
 """
 
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from shoplake import vocabulary
 from shoplake.sources.schemas import FEEDS, Feed
@@ -40,6 +40,26 @@ _CODES = {
     "device_type": ("desktop", "mobile", "tablet"),
 }
 
+_AUDIT_EVENT_TYPES = (
+    "pipeline_start",
+    "pipeline_end",
+    "step_start",
+    "step_complete",
+    "step_failed",
+    "STEP_FAILED",
+    "table_stats",
+    "table_stats_error",
+    "quality_result",
+)
+_AUDIT_FIELDS = {
+    "layer": ("gold", ""),
+    "table_name": ("orders", "daily_revenue"),
+    "status": ("success", "failed", "FAIL", "fail"),
+    "duration_s": (0.0, 1.25, 30.001),
+    "row_count": (0, 7, 10**12),
+    "error_message": ("two\nlines", "жук"),
+}
+
 
 def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
     """Raw rows of all seven feeds, with repeats and competing versions, in no order."""
@@ -47,6 +67,21 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
     return {name: _rows(feed, chance) for name, feed in FEEDS.items()}
 
 
+def awkward_audit_events(seed: int = 7) -> list[dict]:
+    """Audit events with equal times and missing fields, a third of them from one run."""
+    chance = random.Random(seed)
+    return [
+        {
+            "id": number,
+            "run_id": chance.choice(("busy", *(f"run-{chance.randrange(25)}",) * 2)),
+            "event_type": chance.choice(_AUDIT_EVENT_TYPES),
+            "ts": datetime(2024, 1, 1, chance.randrange(6), tzinfo=UTC),
+            **{name: chance.choice((None, *values)) for name, values in _AUDIT_FIELDS.items()},
+        }
+        for number in chance.sample(range(5000), 400)
+    ]
+
+
 def _rows(feed: Feed, chance: random.Random) -> list[dict]:
     rows = []
     for number in range(RECORDS[feed.name]):

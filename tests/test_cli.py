@@ -1,12 +1,16 @@
 """The command line. All feed rows are made up."""
 
 import re
+import shutil
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from shoplake.cli import main
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.plans.jobs import lake_with
+from shoplake.sources.lake import Lake
 from shoplake.sources.schemas import CLICKSTREAM, ORDERS
 from tests.support import assert_as_defined
 
@@ -45,6 +49,21 @@ def test_a_result_can_be_sorted(shoplake, lake):
     assert " top|" in shoplake("query", "customer_mix", *options)
 
 
+def test_a_query_takes_its_own_options(spark, shoplake, lake):
+    query = ["query", "top_customers_by_ltv", "--lake", lake.root, "--set"]
+    assert shoplake(*query, "limit=3").count("CUST_") == 3
+    assert main([*query, "bins=3"], spark) == 1
+
+
+def test_a_resumed_run_keeps_the_date_of_the_stopped_one(spark, shoplake, lake, tmp_path):
+    first = ["run", "--layer", "features", "--as-of", "2024-06-30", "--lake", str(tmp_path)]
+    assert main(first, spark) == 1
+    shutil.copytree(Path(lake.root, "silver"), tmp_path / "silver")
+    shoplake("run", "--resume", "--table", "product_features", "--lake", tmp_path)
+    stored = Lake(spark, str(tmp_path)).read("product_features").first()
+    assert stored["_feature_snapshot_date"] == date(2024, 6, 30)
+
+
 def test_failures_give_exit_code_1(spark, lake, tmp_path, caplog):
     assert main(["sql", "SELEC 1", "--lake", lake.root], spark) == 1
     assert main(["run", "--layer", "gold", "--lake", str(tmp_path)], spark) == 1

@@ -2,10 +2,15 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from shoplake.audit.trail import EVENT_SCHEMA
 from shoplake.definitions import DEFINED
+from shoplake.operators.frames import literal_table
 from shoplake.queries import QUERIES
+from tests.awkward import awkward_audit_events
 from tests.support import assert_as_defined, plan_of
 
 STATED = [name for name in QUERIES if name in DEFINED]
@@ -28,3 +33,11 @@ def test_query_straight_from_awkward_feeds(spark, awkward_shop, name):
 @pytest.mark.parametrize("name", ON_LOGS)
 def test_query_on_exported_logs(spark, shop, name):
     assert_as_defined(QUERIES[name](spark, shop), shop, name)
+
+
+@pytest.mark.parametrize("name", [name for name in ON_LOGS if name.startswith("audit_")])
+def test_query_on_awkward_audit_events(spark, tmp_path, name):
+    schema = literal_table(spark, [], EVENT_SCHEMA).toArrow().schema
+    events = pa.Table.from_pylist(awkward_audit_events(), schema)
+    pq.write_table(events, tmp_path / "audit_events.parquet")
+    assert_as_defined(QUERIES[name](spark, str(tmp_path)), str(tmp_path), name)

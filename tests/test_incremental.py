@@ -1,7 +1,9 @@
 """Tables that are updated in steps end up as if they had been built at once."""
 
 import random
+import shutil
 from datetime import date
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,8 +11,10 @@ from shoplake.features.backfill import backfill
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.operators.frames import literal_table
 from shoplake.plans.incremental import DailyRevenue, current_customers
+from shoplake.plans.live import all_superseded_folders, live_folder
 from shoplake.plans.tables import open_tables
 from shoplake.silver.tables import refine
+from shoplake.sources.lake import Lake
 from shoplake.sources.live_table import LiveTable
 from shoplake.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from tests.awkward import awkward_feeds
@@ -20,7 +24,9 @@ SCHEMA = "id int, day date, version int"
 
 
 def test_a_live_table_follows_upserts_and_removals_through_folding(spark, tmp_path):
-    table = LiveTable(spark, str(tmp_path), literal_table(spark, [], SCHEMA).schema, ["id"], "day")
+    lake = Lake(spark, str(tmp_path))
+    path, schema = f"{live_folder(lake, 'things')}/things", literal_table(spark, [], SCHEMA).schema
+    table = LiveTable(spark, path, schema, ["id"], "day")
     chance, model = random.Random(11), {}
     ids, days = [None, *range(12)], [None, date(2024, 1, 31), date(2024, 2, 1)]
     for version in range(16):
@@ -33,7 +39,11 @@ def test_a_live_table_follows_upserts_and_removals_through_folding(spark, tmp_pa
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(model.values(), key=repr)
     on_two_days = {key for key, day, _ in model.values() if day != days[1]}
     assert {row.id for row in table.read([None, "2024-02-01"]).collect()} == on_two_days
-    assert table.superseded_folders()
+    old_folders = all_superseded_folders(lake)
+    assert old_folders
+    for folder in old_folders:
+        shutil.rmtree(urlparse(folder).path)
+    assert table.read().count() == len(model) and table.last_commit() == 15
 
 
 def test_customer_increments_merge_in_any_order_and_repeatedly(spark, awkward_shop, tmp_path):

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 
 from shoplake.clickstream.activity import active_customers
 from shoplake.clickstream.queries import approx_active_customers
+from shoplake.definitions import with_definitions
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.functions.expressions import derive
 from shoplake.models import queries as models
@@ -13,7 +14,8 @@ from shoplake.models.classifier import classify, with_score
 from shoplake.models.clusters import AXES, cluster_buyers
 from shoplake.models.demand import forecast_demand
 from shoplake.operators.frames import literal_table
-from tests.support import assert_same_rows, by_key, expected
+from shoplake.reports.explorer import approx_feature_quartiles
+from tests.support import assert_matches_sql, assert_same_rows, by_key, expected
 
 
 def _auc(labels, scores) -> float:
@@ -38,6 +40,23 @@ def test_classifiers_rank_held_out_rows(spark, lake, model, table, least_auc):
     assert _auc(test[label], test[score]) >= least_auc
 
 
+@pytest.mark.parametrize(
+    ("model", "features"),
+    [
+        (models.churn_model, "features_customer"),
+        (models.order_anomaly_model, "features_order_risk"),
+        (models.delivery_delay_model, "features_delivery"),
+        (models.demand_forecast_model, "features_product"),
+    ],
+)
+def test_every_awkward_row_gets_a_finite_score(spark, awkward_shop, model, features):
+    scored = model(spark, awkward_shop)
+    *copied, score = scored.drop("split", "previous_orders").columns
+    wanted = with_definitions(f"SELECT {', '.join(copied)} FROM {features}")
+    assert_matches_sql(scored.select(copied), awkward_shop, wanted)
+    assert all(0 <= row[score] < np.inf for row in scored.collect())
+
+
 def test_a_saved_model_scores_the_feature_table_alike(spark, lake, tmp_path):
     folder = str(tmp_path / "model")
     scored = models.churn_model(spark, lake.root, save_to=folder).drop("split")
@@ -112,6 +131,18 @@ def test_few_distinct_buyers_give_as_many_clusters_as_possible(spark, kinds):
     assert (rows.groupby("m_z")["cluster_no"].nunique() == 1).all() and (rows["r_z"] == 0).all()
 
 
+def test_approximate_quartiles_of_awkward_features(spark, awkward_shop):
+    rows = expected(awkward_shop, "features_order_risk")
+    found = by_key(approx_feature_quartiles(spark, awkward_shop), "column_name")
+    assert set(found) == {name for name, value in rows[0].items() if type(value) in (int, float)}
+    for name, quartiles in found.items():
+        values, slack = np.array([row[name] for row in rows]), 0.001 * len(rows) + 1
+        assert quartiles["n_values"] == len(rows)
+        for share, column in {0.25: "q1", 0.5: "median", 0.75: "q3"}.items():
+            assert (values < quartiles[column] - 1e-9).sum() <= share * len(rows) + slack
+            assert (values <= quartiles[column] + 1e-9).sum() >= share * len(rows) - slack
+
+
 def test_active_customers_are_exact_while_they_are_few(spark, awkward_shop):
     exact = {row["event_date"]: row for row in expected(awkward_shop, "exact_active_customers")}
     assert by_key(approx_active_customers(spark, awkward_shop), "event_date") == exact

@@ -26,7 +26,7 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Split numbered lines into the feed's columns, skipping headers and blank lines.
 
     A line with too few or too many fields has its whole text in ``_corrupt_record``. Only the
-    shape of a line is judged here; unreadable values are silver's concern.
+    shape of a line is checked here; unreadable values are silver's concern.
     """
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD}
     line = F.col("line_text")

@@ -67,7 +67,7 @@ def publish(lake: Lake, args: Namespace) -> None:
 
 def sql(lake: Lake, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement over the views <layer>__<table> and live__<table>."""
-    return catalog.run_sql(lake, args.statement)
+    return catalog.run_sql(lake, args.statement, args.as_of)
 
 
 def tables(lake: Lake, _args: Namespace) -> DataFrame:

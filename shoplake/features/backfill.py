@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.features.customers import LOOKBACK_DAYS
@@ -47,15 +47,21 @@ def backfill(orders: DataFrame, payments: DataFrame, dates: Sequence[date], path
     """Replace the stored snapshots of these dates, leave the others, and return the whole table."""
     spark = orders.sparkSession
     snapshots = lookback_snapshots(orders, payments, dates)
-    folders = {day: f"{path}/snapshot_date={day}" for day in dates}
-    stored_before = {day for day, folder in folders.items() if files.exists(spark, folder)}
+    folders = [f"{path}/snapshot_date={day}" for day in dates]
+    old_files = {folder: _any_file_in(spark, folder) for folder in folders}
 
     writer = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy="snapshot_date")
 
     # A dynamic overwrite leaves a stored snapshot alone if it now has no rows at all.
-    if stored_before:
-        filled = {day for (day,) in snapshots.select("snapshot_date").distinct().collect()}
-        for day in stored_before - filled:
-            snapshots.drop("snapshot_date").limit(0).write.parquet(folders[day], mode="overwrite")
+    for folder, old_file in old_files.items():
+        if old_file and files.exists(spark, old_file):
+            snapshots.drop("snapshot_date").limit(0).write.parquet(folder, mode="overwrite")
     return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+
+
+def _any_file_in(spark: SparkSession, folder: str) -> str | None:
+    if not files.exists(spark, folder):
+        return None
+    listed = spark.read.format("binaryFile").load(folder).select("path").first()
+    return listed.path if listed else None

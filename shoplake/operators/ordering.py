@@ -17,6 +17,7 @@ SLICE = "_slice"
 _PART = ["_group", SLICE]
 
 _BANDS_PER_E_FOLD = 32
+_LAST_BAND = 2**63 - 1
 
 
 def slice_by_range(df: DataFrame, *order: str) -> DataFrame:
@@ -60,9 +61,9 @@ def rank_descending(df: DataFrame, name: str, group: Sequence[str], value: Formu
 
     The slices are narrow bands of the value's logarithm, so they take no sample and no shuffle.
     """
-    band = f"floor(sign(_value) * log1p(abs(_value)) * {_BANDS_PER_E_FOLD})"
-    falling = F.expr(f"struct(_value IS NULL AS is_last, -{band} AS band)")
-    sliced = derive(materialize(df), _value=value).withColumn(SLICE, falling)
+    band = f"floor(-sign(_value) * log1p(abs(_value)) * {_BANDS_PER_E_FOLD})"
+    valued = derive(materialize(df), _value=value)
+    sliced = valued.withColumn(SLICE, F.coalesce(F.expr(band), F.lit(_LAST_BAND)))
     rank = F.col("_before") + F.rank().over(_within_slice(F.desc("_value")))
     return _with_earlier_slices(sliced, group).select(*df.columns, rank.cast("int").alias(name))
 

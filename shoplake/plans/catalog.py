@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.functions.expressions import derive, named, summarize
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.plans.live import LIVE_TABLES, live_folder, open_live
@@ -52,18 +54,18 @@ def register_views(lake: Lake, tables: Sequence[str] = tuple(LAYER_OF)) -> list[
     return [table for table, has_view in zip(tables, registered, strict=True) if has_view]
 
 
-def register_live_views(lake: Lake, names: Sequence[str] = LIVE_TABLES) -> None:
+def register_live_views(lake: Lake, as_of: date, names: Sequence[str] = LIVE_TABLES) -> None:
     """Expose the present state of each live table as the view ``live__<name>``."""
     for name in names:
         lake.spark.catalog.dropTempView(view := f"live__{name}")
         try:
             if files.exists(lake.spark, live_folder(lake, name)):
-                open_live(lake, name).read().createTempView(view)
+                open_live(lake, name, as_of).read().createTempView(view)
         except _READ_ERRORS as error:
             log.warning("%s is unreadable: %s", view, error)
 
 
-def run_sql(lake: Lake, statement: str) -> DataFrame:
+def run_sql(lake: Lake, statement: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The result of a Spark SQL statement over the lake's views.
 
     Opening a table lists all its files, so only those that the statement mentions are opened. One
@@ -74,7 +76,7 @@ def run_sql(lake: Lake, statement: str) -> DataFrame:
     if not tables and not live:
         tables, live = list(LAYER_OF), list(LIVE_TABLES)
     register_views(lake, tables)
-    register_live_views(lake, live)
+    register_live_views(lake, as_of, live)
     try:
         return lake.spark.sql(statement)
     except PySparkException as error:

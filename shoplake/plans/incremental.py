@@ -1,17 +1,17 @@
 """Keeping silver tables and daily revenue current from increments of raw rows."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.categories import is_in
+from shoplake.functions.expressions import derive
 from shoplake.gold.tables import daily_revenue
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.operators.joins import join_skewed, matching
 from shoplake.operators.versions import VERSION, latest_versions
 from shoplake.plans.parallel import map_concurrently
-from shoplake.silver.tables import refine, with_customer
+from shoplake.silver.tables import ages, refine, with_customer
 from shoplake.sources.live_table import Day, LiveTable, days_of
 from shoplake.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, Feed
 from shoplake.sources.scratch import materialize
@@ -21,7 +21,7 @@ class CurrentRecords:
     """A silver table that takes versions of its records in any order, any number of times.
 
     Each stored row keeps the raw version that it was refined from, because ties between versions
-    are decided on their raw text.
+    are decided on their raw text. With ``customers``, rows also get their customer's attributes.
     """
 
     def __init__(
@@ -29,17 +29,20 @@ class CurrentRecords:
         spark: SparkSession,
         path: str,
         feed: Feed,
-        to_silver: Callable[[DataFrame], DataFrame],
+        as_of: date,
+        customers: DataFrame | None = None,
         date_column: str | None = None,
     ):
         self.feed = feed
-        self.to_silver = to_silver
+        self.as_of = as_of
+        self.customers = customers
         no_versions = latest_versions(literal_table(spark, [], feed.text_schema()), feed.key)
-        self.table = LiveTable(spark, path, to_silver(no_versions).schema, [feed.key], date_column)
+        schema = self._to_silver(no_versions).schema
+        self.table = LiveTable(spark, path, schema, [feed.key], date_column)
 
     def read(self) -> DataFrame:
-        """The current silver rows."""
-        return self.table.read().drop(VERSION)
+        """The current silver rows. Ages count to the as-of date, whenever a row was merged."""
+        return derive(self.table.read().drop(VERSION), **ages(self.feed, self.as_of))
 
     def merge(self, increment: DataFrame) -> None:
         """Insert new records and replace outdated ones, writing only those rows."""
@@ -52,23 +55,23 @@ class CurrentRecords:
         rivals = matching(self.table.read(), increment, key)
         compared = offered.join(rivals.selectExpr(key, f"{VERSION} AS _stored"), key, "left")
         winners = compared.where(f"_stored IS NULL OR {VERSION} > _stored")
-        return self.to_silver(winners.drop("_stored"))
+        return self._to_silver(winners.drop("_stored"))
+
+    def _to_silver(self, raw: DataFrame) -> DataFrame:
+        rows = refine(raw, self.feed, self.as_of)
+        return rows if self.customers is None else with_customer(rows, self.customers)
 
 
 def current_customers(spark: SparkSession, path: str, as_of: date) -> CurrentRecords:
     """The silver customers at a path."""
-    return CurrentRecords(spark, path, CUSTOMERS, lambda raw: refine(raw, CUSTOMERS, as_of))
+    return CurrentRecords(spark, path, CUSTOMERS, as_of)
 
 
 def current_orders(
     path: str, customers: DataFrame, as_of: date, date_column: str | None = None
 ) -> CurrentRecords:
     """The silver orders at a path, enriched from a fixed table of silver customers."""
-
-    def to_silver(raw: DataFrame) -> DataFrame:
-        return with_customer(refine(raw, ORDERS, as_of), customers)
-
-    return CurrentRecords(customers.sparkSession, path, ORDERS, to_silver, date_column)
+    return CurrentRecords(customers.sparkSession, path, ORDERS, as_of, customers, date_column)
 
 
 class DailyRevenue:
@@ -77,9 +80,7 @@ class DailyRevenue:
     def __init__(self, folder: str, customers: DataFrame, as_of: date):
         spark = self.spark = customers.sparkSession
         self.orders = current_orders(f"{folder}/orders", customers, as_of, "order_date")
-        self.payments = CurrentRecords(
-            spark, f"{folder}/payments", PAYMENTS, lambda raw: refine(raw, PAYMENTS)
-        )
+        self.payments = CurrentRecords(spark, f"{folder}/payments", PAYMENTS, as_of)
         payments = self.payments.read()
         # Every order that any version of a payment has named, as a correction can move a payment.
         self.links = LiveTable(spark, f"{folder}/payment_orders", _links(payments).schema)

@@ -66,7 +66,6 @@ class Run:
         self.audit = AuditTrail(lake.spark, lake.root)
         self.run_id = self.audit.run_id
         self._batch = Batch()
-        self._tables = StoredTables(lake, as_of)
 
     def execute(self, layers: Sequence[str] = LAYERS, table: str | None = None) -> None:
         """Build all tables of the layers in dependency order, or only one of these tables."""
@@ -76,18 +75,19 @@ class Run:
 
         touched = dict.fromkeys(LAYER_OF[name] for name in steps)
         scope = "full" if len(steps) == len(LAYER_OF) else "+".join(touched)
+        inputs = StoredTables(self.lake, self.as_of)
         with self.audit.run(scope, f"{_AS_OF}{self.as_of}"):
             for name in steps:
                 with self.audit.step(LAYER_OF[name], name):
-                    self._step(name)
+                    self._step(name, inputs)
 
-    def _step(self, table: str) -> None:
+    def _step(self, table: str, inputs: StoredTables) -> None:
         layer = LAYER_OF[table]
         if layer == "bronze":
             feed = read_feed(self.lake.spark, self.feed_folder, FEEDS[table])
             rows = self._batch.stamp(feed, table)
         else:
-            rows = with_stamps(self._tables.build(table), layer, self.as_of)
+            rows = with_stamps(inputs.build(table), layer, self.as_of)
         self.lake.write(table, rows)
         self._record_row_count(table)
 

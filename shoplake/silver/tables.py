@@ -23,6 +23,13 @@ from shoplake.sources.schemas import Feed
 MARGIN_FLOORS = {"high": 60, "medium": 35}
 PRICE_FLOORS = {"premium": 500, "mid": 100}
 
+# The columns that count the days from a record's date to the as-of date.
+_AGES = {
+    schemas.CUSTOMERS: {"customer_tenure_days": "signup_date"},
+    schemas.ORDERS: {"days_since_order": "order_date"},
+    schemas.INVENTORY: {"days_since_restock": "last_restocked"},
+}
+
 _MAX_INT = 2**31 - 1
 
 
@@ -46,13 +53,18 @@ def refine(
     """Type the rows of a feed, normalise them and add silver's columns. Bad values become null."""
     types = {name: kind for name, kind in feed.typed_columns.items() if name in raw.columns}
     typed = raw.withColumns({name: parse(name, kind) for name, kind in types.items()})
-    formulas = _FORMULAS[feed](as_of)
+    formulas = _FORMULAS[feed]() | ages(feed, as_of)
     if not columns:
         return derive(typed, **formulas)
     wanted = {name: formula for name, formula in formulas.items() if name in columns}
     return pick(derive(typed, **wanted), feed.key, *columns)
 
 
+def ages(feed: Feed, as_of: date) -> dict[str, Formula]:
+    """The formulas of the only silver columns that depend on the as-of date."""
+    return {name: days_since(day, as_of) for name, day in _AGES.get(feed, {}).items()}
+
+
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the segment and state of each order's silver customer; null for unknown customers."""
     attributes = customers.selectExpr(
@@ -66,7 +78,7 @@ def enriched_orders(raw_orders: DataFrame, customers: DataFrame, as_of: date) ->
     return with_customer(clean(raw_orders, schemas.ORDERS, as_of), customers)
 
 
-def _customers(as_of: date) -> dict[str, Formula]:
+def _customers() -> dict[str, Formula]:
     return {
         "email": "lower(trim(email))",
         "segment": known_or("lower(segment)", vocabulary.SEGMENTS, vocabulary.UNKNOWN),
@@ -75,11 +87,10 @@ def _customers(as_of: date) -> dict[str, Formula]:
             "lower(preferred_channel)", vocabulary.CONTACT_CHANNELS, "none"
         ),
         "full_name": "initcap(concat_ws(' ', first_name, last_name))",
-        "customer_tenure_days": days_since("signup_date", as_of),
     }
 
 
-def _products(_as_of: date) -> dict[str, Formula]:
+def _products() -> dict[str, Formula]:
     return {
         "category": "initcap(trim(category))",
         "brand": "initcap(trim(brand))",
@@ -88,7 +99,7 @@ def _products(_as_of: date) -> dict[str, Formula]:
     }
 
 
-def _orders(as_of: date) -> dict[str, Formula]:
+def _orders() -> dict[str, Formula]:
     return {
         "status": known_or("lower(status)", vocabulary.ORDER_STATUSES, vocabulary.UNKNOWN),
         "total_amount": "if(total_amount > 0, total_amount, NULL)",
@@ -96,11 +107,10 @@ def _orders(as_of: date) -> dict[str, Formula]:
         "order_dow": "dayofweek(order_date)",
         "order_month": "month(order_date)",
         "is_weekend": on_weekend("order_date"),
-        "days_since_order": days_since("order_date", as_of),
     }
 
 
-def _payments(_as_of: date) -> dict[str, Formula]:
+def _payments() -> dict[str, Formula]:
     return {
         "is_failed": "payment_status = 'failed'",
         "is_refunded": "payment_status = 'refunded'",
@@ -108,7 +118,7 @@ def _payments(_as_of: date) -> dict[str, Formula]:
     }
 
 
-def _inventory(as_of: date) -> dict[str, Formula]:
+def _inventory() -> dict[str, Formula]:
     available = f"int(least(greatest(bigint(quantity_on_hand) - quantity_reserved, 0), {_MAX_INT}))"
     return {
         "quantity_available": available,
@@ -116,11 +126,10 @@ def _inventory(as_of: date) -> dict[str, Formula]:
                                  WHEN {available} <= reorder_point THEN 'low_stock'
                                  ELSE 'in_stock' END""",
         "needs_reorder": f"{available} <= reorder_point",
-        "days_since_restock": days_since("last_restocked", as_of),
     }
 
 
-def _clickstream(_as_of: date) -> dict[str, Formula]:
+def _clickstream() -> dict[str, Formula]:
     return {
         "event_date": "date(event_timestamp)",
         "event_hour": "hour(event_timestamp)",
@@ -130,15 +139,15 @@ def _clickstream(_as_of: date) -> dict[str, Formula]:
     }
 
 
-def _shipments(_as_of: date) -> dict[str, Formula]:
+def _shipments() -> dict[str, Formula]:
     return {
         "transit_days": "datediff(actual_delivery, date(shipped_at))",
         "on_time": "actual_delivery <= estimated_delivery",
     }
 
 
-# The columns that silver normalises or adds, as formulas over a feed's typed columns.
-_FORMULAS: dict[Feed, Callable[[date], dict[str, Formula]]] = {
+# The other columns that silver normalises or adds, as formulas over a feed's typed columns.
+_FORMULAS: dict[Feed, Callable[[], dict[str, Formula]]] = {
     schemas.CUSTOMERS: _customers,
     schemas.PRODUCTS: _products,
     schemas.ORDERS: _orders,

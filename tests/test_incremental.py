@@ -55,6 +55,14 @@ def test_customer_increments_merge_in_any_order_and_repeatedly(spark, awkward_sh
     assert spark.read.parquet(str(tmp_path / "commits=3_3")).isEmpty()
 
 
+def test_tenures_count_to_the_readers_date_whenever_they_were_merged(spark, tmp_path):
+    for name, day in {"a": 2, "b": 5}.items():
+        account = raw_frame(spark, CUSTOMERS, {"customer_id": name, "signup_date": "2024-01-01"})
+        current_customers(spark, str(tmp_path), date(2024, 1, day)).merge(account)
+    customers = current_customers(spark, str(tmp_path), date(2024, 1, 11)).read()
+    assert [row.customer_tenure_days for row in customers.collect()] == [10, 10]
+
+
 def test_a_merge_that_breaks_leaves_the_table_usable(spark, tmp_path):
     customers = current_customers(spark, str(tmp_path), DEFAULT_AS_OF)
     customers.merge(raw_frame(spark, CUSTOMERS, {"customer_id": "a", "city": "Old"}))

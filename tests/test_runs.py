@@ -63,6 +63,16 @@ def test_a_job_for_one_table_stores_only_what_that_needs(spark, awkward_shop, tm
     assert stored == ["products_clean", "inventory_clean", "inventory_health"]
 
 
+def test_running_again_replaces_tables_and_adds_to_the_logs(spark, awkward_shop, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    run = Run(lake, DEFAULT_AS_OF, awkward_shop)
+    for table in ("products", "products_clean") * 2:
+        run.execute(table=table)
+    stored = without_bookkeeping(lake.read("products_clean"))
+    assert_as_defined(stored, awkward_shop, "silver_products")
+    assert audit.run_log_tail(spark, lake.root).count() == 4
+
+
 def test_empty_feeds_give_empty_tables_and_a_failed_gate(spark, empty_shop, tmp_path):
     steps = by_key(jobs.medallion_full_run(spark, empty_shop, root=str(tmp_path)), "table_name")
     gate = steps.pop("quality_report")

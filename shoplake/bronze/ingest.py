@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.expressions import derive
@@ -23,7 +23,13 @@ class Batch:
             rows,
             _source_table=F.lit(table),
             _source_file=file,
-            _batch_id=F.lit(self.batch_id),
-            _ingested_at=F.lit(self.started_at.isoformat(timespec="microseconds")),
+            **self.lineage(),
             _ingestion_date=F.lit(self.started_at.date().isoformat()),
         )
+
+    def lineage(self) -> dict[str, Column]:
+        """The two audit columns that silver carries on."""
+        return {
+            "_batch_id": F.lit(self.batch_id),
+            "_ingested_at": F.lit(self.started_at.isoformat(timespec="microseconds")),
+        }

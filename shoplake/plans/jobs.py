@@ -24,7 +24,7 @@ from shoplake.plans.runner import Run, tables_to_build, with_stamps
 from shoplake.plans.tables import DerivedTables
 from shoplake.quality.gate import QualityGateError
 from shoplake.sources.lake import LAYER_OF, LAYER_TABLES, QUALITY_REPORT, Lake
-from shoplake.sources.schemas import FEEDS, INVENTORY, ORDERS
+from shoplake.sources.schemas import INVENTORY, ORDERS
 from shoplake.sources.scratch import scratch_folder
 from shoplake.sources.serving import ServingDatabase, embedded_database
 
@@ -65,9 +65,12 @@ def lake_with(
     lake, batch = Lake(spark, root or scratch_folder(spark, "lake")), Batch()
 
     def store(table: str) -> None:
-        rows = DerivedTables(spark, feed_folder, as_of).read(table)
-        stamped = batch.stamp(rows, table) if table in FEEDS else rows
-        lake.write(table, with_stamps(stamped, LAYER_OF[table], as_of))
+        rows, layer = DerivedTables(spark, feed_folder, as_of).read(table), LAYER_OF[table]
+        if layer == "bronze":
+            rows = batch.stamp(rows, table)
+        elif layer == "silver":
+            rows = rows.withColumns(batch.lineage())
+        lake.write(table, with_stamps(rows, layer, as_of))
 
     map_concurrently(spark, store, tables)
     return lake
@@ -197,9 +200,10 @@ def catalog_adhoc_sql(
     feed_folder: str,
     statement: str = SEGMENT_OVERVIEW_SQL,
     as_of: date = DEFAULT_AS_OF,
+    root: str | None = None,
 ) -> DataFrame:
     """Answer any statement over the lake's views, storing first the tables that it mentions."""
-    lake = lake_with(spark, feed_folder, catalog.mentioned_tables(statement), as_of)
+    lake = lake_with(spark, feed_folder, catalog.mentioned_tables(statement), as_of, root)
     return catalog.run_sql(lake, statement)
 
 

@@ -88,7 +88,8 @@ def assert_as_defined(df: DataFrame, folder: str, query: str) -> None:
 
 def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
     """The rows equal the SQL's. Only a double right on a rounding boundary may go either way."""
-    down, up = (run_sql(folder, statement, nudge) for nudge in (-1e-12, 1e-12))
+    down = run_sql(folder, statement, -1e-12)
+    up = run_sql(folder, statement, 1e-12) if "round(" in statement else down
     _assert_between(records(df), down, up)
 
 

@@ -45,6 +45,13 @@ def test_stored_tables_carry_their_layers_stamps(lake):
             assert {name for name in lake.read(table).columns if name.startswith("_")} == wanted
 
 
+def test_tables_stored_straight_from_feeds_have_the_same_columns(spark, lake, awkward_shop):
+    tables = ["products", "products_clean", "inventory_health"]
+    direct = jobs.lake_with(spark, awkward_shop, tables)
+    for table in tables:
+        assert set(direct.read(table).dtypes) == set(lake.read(table).dtypes)
+
+
 def test_no_feature_is_null(lake):
     for table in LAYER_TABLES["features"]:
         rows = lake.read(table)

@@ -17,7 +17,7 @@ class Batch:
     batch_id: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
-    def stamp(self, rows: DataFrame, table: str, file: str = "_metadata.file_name") -> DataFrame:
+    def stamp(self, rows: DataFrame, table: str, file: str = "_metadata.file_path") -> DataFrame:
         """Add the five audit columns. ``file`` is the column with each row's source file."""
         return derive(
             rows,

@@ -5,9 +5,9 @@ then knows their true size: it broadcasts them if they are as small as usual, so
 not shuffled by their few carriers, and falls back to a skew join if they are not.
 """
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.categories import flag, ordinal
@@ -20,25 +20,37 @@ from shoplake.vocabulary import CARRIERS, WAREHOUSES
 # The channels with a code of their own; all others share the next code.
 CODED_CHANNELS = ("web", "mobile_app")
 
-# Each figure of a track record is the mean of one value of the shipments behind it.
-_CARRIER_MEANS = {
-    "carrier_ontime_rate": "int(on_time)",
-    "carrier_avg_transit": "transit_days",
-    "carrier_avg_delay": "delay_days",
-}
-_WAREHOUSE_MEANS = {"wh_delay_rate": "int(is_delayed)"}
-
 _DELIVERED = "status = 'delivered'"
 
 
+class _Party(NamedTuple):
+    """Who has a track record, the name of its count, and the value that each figure averages."""
+
+    column: str
+    deliveries: str
+    means: dict[str, str]
+
+
+_CARRIER = _Party(
+    "carrier",
+    "carrier_deliveries",
+    {
+        "carrier_ontime_rate": "int(on_time)",
+        "carrier_avg_transit": "transit_days",
+        "carrier_avg_delay": "delay_days",
+    },
+)
+_WAREHOUSE = _Party("origin_warehouse", "wh_deliveries", {"wh_delay_rate": "int(is_delayed)"})
+
+
 def carrier_records(shipments: DataFrame) -> DataFrame:
     """On-time rate, mean transit and mean delay of each carrier's delivered shipments."""
-    return _record(_totals(shipments, delivered=_DELIVERED).where("delivered"), "carrier")
+    return _record(_totals(shipments, delivered=_DELIVERED).where("delivered"), _CARRIER)
 
 
 def warehouse_records(shipments: DataFrame) -> DataFrame:
     """The share of delayed shipments, of any status, from each warehouse."""
-    return _record(_totals(shipments), "origin_warehouse")
+    return _record(_totals(shipments), _WAREHOUSE)
 
 
 def delivery_features(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -50,8 +62,8 @@ def delivery_features(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     totals = materialize(_totals(shipments, delivered=_DELIVERED))
     baskets = orders.select("order_id", "num_items", "total_amount", "channel")
     rows = join_skewed(shipments, baskets, "order_id")
-    rows = join_skewed(rows, _record(totals.where("delivered"), "carrier"), "carrier")
-    rows = join_skewed(rows, _record(totals, "origin_warehouse"), "origin_warehouse")
+    rows = join_skewed(rows, _record(totals.where("delivered"), _CARRIER), "carrier")
+    rows = join_skewed(rows, _record(totals, _WAREHOUSE), "origin_warehouse")
     return rows.select(
         "shipment_id",
         "order_id",
@@ -66,8 +78,8 @@ def delivery_features(shipments: DataFrame, orders: DataFrame) -> DataFrame:
             ship_month="month(shipped_at)",
             is_weekend_ship=flag(on_weekend("shipped_at")),
         ),
-        *_CARRIER_MEANS,
-        *_WAREHOUSE_MEANS,
+        *_CARRIER.means,
+        *_WAREHOUSE.means,
         *named(
             carrier_encoded=ordinal("carrier", CARRIERS),
             warehouse_encoded=ordinal("origin_warehouse", WAREHOUSES),
@@ -93,41 +105,32 @@ def known_track_records(shipments: DataFrame) -> DataFrame:
     daily = materialize(_totals(entries, ship_date="day", known="known"))
 
     rows = dated.select("shipment_id", "carrier", "origin_warehouse", "ship_date")
-    counts = {"carrier": "carrier_deliveries", "origin_warehouse": "wh_deliveries"}
-    for party, count in counts.items():
-        rows = join_skewed(rows, _record_by_day(daily, party, count), [party, "ship_date"])
-    return rows.fillna(0, list(counts.values()))
-
-
-def _means_of(party: str) -> Mapping[str, str]:
-    return _CARRIER_MEANS if party == "carrier" else _WAREHOUSE_MEANS
+    for party in (_CARRIER, _WAREHOUSE):
+        rows = join_skewed(rows, _record_by_day(daily, party), [party.column, "ship_date"])
+    return rows.fillna(0, [_CARRIER.deliveries, _WAREHOUSE.deliveries])
 
 
 def _totals(shipments: DataFrame, **by: str) -> DataFrame:
     """The sum and the count behind every mean, per carrier, warehouse and further keys."""
     measures = {"shipments": "count(*)"}
-    for name, value in (_CARRIER_MEANS | _WAREHOUSE_MEANS).items():
+    for name, value in (_CARRIER.means | _WAREHOUSE.means).items():
         measures |= {f"{name}_sum": f"sum({value})", f"{name}_n": f"count({value})"}
-    return summarize(shipments, "carrier", "origin_warehouse", *named(**by), **measures)
-
+    return summarize(shipments, _CARRIER.column, _WAREHOUSE.column, *named(**by), **measures)
 
-def _record(totals: DataFrame, party: str) -> DataFrame:
-    means = {name: f"try_divide(sum({name}_sum), sum({name}_n))" for name in _means_of(party)}
-    return summarize(totals.dropna(subset=party), party, **means)
 
+def _record(totals: DataFrame, party: _Party) -> DataFrame:
+    means = {name: f"try_divide(sum({name}_sum), sum({name}_n))" for name in party.means}
+    return summarize(totals.dropna(subset=party.column), party.column, **means)
 
-def _record_by_day(daily: DataFrame, party: str, count: str) -> DataFrame:
-    parts = ["shipments", *(f"{name}_{part}" for name in _means_of(party) for part in ("sum", "n"))]
-    news = summarize(
-        daily, party, "ship_date", **{part: f"sum({part}) FILTER (WHERE known)" for part in parts}
-    )
-    up_to_today = Window.partitionBy(party).orderBy("ship_date")
 
-    def so_far(part: str) -> Column:
-        return F.sum(part).over(up_to_today)
+def _record_by_day(daily: DataFrame, party: _Party) -> DataFrame:
+    parts = ["shipments", *(f"{name}_{part}" for name in party.means for part in ("sum", "n"))]
+    newly_known = {part: f"sum({part}) FILTER (WHERE known)" for part in parts}
+    up_to_today = Window.partitionBy(party.column).orderBy("ship_date")
+    so_far = {part: F.sum(part).over(up_to_today) for part in parts}
 
-    means = (
-        F.try_divide(so_far(f"{name}_sum"), so_far(f"{name}_n")).alias(name)
-        for name in _means_of(party)
-    )
-    return news.select(party, "ship_date", so_far("shipments").alias(count), *means)
+    record = {party.deliveries: so_far["shipments"]}
+    for name in party.means:
+        record[name] = F.try_divide(so_far[f"{name}_sum"], so_far[f"{name}_n"])
+    days = summarize(daily, party.column, "ship_date", **newly_known)
+    return days.select(party.column, "ship_date", *named(**record))

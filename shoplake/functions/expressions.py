@@ -39,5 +39,10 @@ def summarize(df: DataFrame, /, *by: str | Column, **measures: Formula) -> DataF
 
 
 def rounded(df: DataFrame, /, **decimals: int) -> DataFrame:
-    """Round each named column, half away from zero, to its number of decimals."""
-    return df.withColumns({name: F.round(name, digits) for name, digits in decimals.items()})
+    """Round each named column, half away from zero, to its number of decimals.
+
+    The noise of adding doubles is shed first, so that a half cent goes up in every run.
+    """
+    return df.withColumns(
+        {name: F.round(F.round(name, 9), digits) for name, digits in decimals.items()}
+    )

@@ -35,6 +35,7 @@ def _cleaned(feed: str, columns: Sequence[str] = (), part_of: str | None = None)
     return Recipe(partial(silver.clean, feed=FEEDS[feed], columns=columns), [feed], True, part_of)
 
 
+# The columns of the silver parts, besides the id. A reader that needs another one adds it here.
 _CONTACTS = ("email", "phone")
 _SEGMENTS = ("state", "signup_date", "segment", "customer_tenure_days")
 _BASKETS = ("order_date", "status", "channel", "product_ids")

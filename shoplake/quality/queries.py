@@ -74,6 +74,8 @@ def quality_findings(
     table: str | None = None,
 ) -> DataFrame:
     """The silver rules that need attention. Naming a table checks only that one."""
+    if table and table not in suites.SILVER_RULES:
+        raise ValueError(f"No rules for '{table}'; checked tables: {list(suites.SILVER_RULES)}")
     suite = {table: suites.SILVER_RULES[table]} if table else suites.SILVER_RULES
     findings = _results(spark, source, suite).where(is_in("status", statuses))
     return findings.select(*suites.REPORT_COLUMNS)

@@ -3,6 +3,8 @@
 import csv
 import random
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -62,7 +64,8 @@ def test_ingesting_one_feed_twice_replaces_it_and_touches_no_other(spark, tmp_pa
     (batch_id,) = {row["_batch_id"] for row in second}
     assert len(batch_id) == 8 and batch_id != first[0]["_batch_id"]
     for row in second:
-        assert (tmp_path / "orders.csv" / row["_source_file"]).is_file()
+        source = Path(urlparse(row["_source_file"]).path)
+        assert source.is_file() and source.parent == tmp_path / "orders.csv"
         assert str(datetime.fromisoformat(row["_ingested_at"]).date()) == row["_ingestion_date"]
 
 

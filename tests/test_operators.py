@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from shoplake.functions.expressions import rounded
 from shoplake.operators.components import connected_components
 from shoplake.operators.distributions import as_series, count_values, dense_histogram, percentiles
 from shoplake.operators.frames import literal_table
@@ -89,6 +90,12 @@ def test_approximate_quartiles_keep_their_rank_error(spark):
             assert (values <= estimate).sum() >= share * len(values) - slack
 
 
+def test_a_half_cent_goes_away_from_zero_despite_noise(spark):
+    means = [(7730.514999999999,), (-7730.514999999999,), (7730.5149,), (None,)]
+    found = rounded(literal_table(spark, means, "mean double"), mean=2)
+    assert [row.mean for row in found.collect()] == [7730.52, -7730.52, 7730.51, None]
+
+
 @pytest.mark.parametrize(("nulls_match", "label"), [(False, None), (True, "none")])
 def test_a_null_key_matches_only_on_request(spark, nulls_match, label):
     left = literal_table(spark, [(1, "a"), (2, None), (3, "x")], "id int, code string")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shoplake.clickstream.sessions import event_spans
+from shoplake.features.deliveries import known_track_records
 from shoplake.features.orders import lag_features
 from shoplake.functions.expressions import derive, summarize
 from shoplake.operators.joins import join_skewed
@@ -59,6 +60,24 @@ def test_one_large_group_is_ranked_by_many_tasks(orders):
     assert _share_of_the_busiest_task(ranked) < 0.1
 
 
+@pytest.mark.parametrize(("broadcast_limit", "is_shuffled"), [("1m", False), ("10", True)])
+def test_shipments_are_shuffled_by_carrier_only_if_the_records_are_too_large(
+    spark, settings, broadcast_limit, is_shuffled
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    shipments = spark.range(500_000).selectExpr(
+        "id AS shipment_id",
+        "string(id % 3) AS carrier",
+        "string(id % 2) AS origin_warehouse",
+        "'delivered' AS status",
+        "timestamp_seconds(id) AS shipped_at",
+        "DATE'1970-01-03' AS actual_delivery",
+        *(f"id % 5 = 0 AS {name}" for name in ("on_time", "is_delayed")),
+        *(f"id % 7 AS {name}" for name in ("transit_days", "delay_days")),
+    )
+    assert ("SortMergeJoin" in plan_of(known_track_records(shipments))) == is_shuffled
+
+
 def test_the_busiest_visitor_brings_48_rows_a_day_to_the_session_window(spark):
     events = spark.range(2 * 24 * 3600).selectExpr(
         "'store' AS customer_id",

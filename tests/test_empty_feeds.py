@@ -3,7 +3,7 @@
 import pytest
 
 from shoplake.queries import QUERIES
-from tests.support import records
+from tests.support import assert_as_defined, records
 
 FIXED_ROW_COUNTS = {
     "quality_bronze_checks": 122,
@@ -34,6 +34,11 @@ def test_row_count(spark, empty_shop, name):
     assert len(records(QUERIES[name](spark, empty_shop))) == FIXED_ROW_COUNTS.get(name, 0)
 
 
+@pytest.mark.parametrize("name", FIXED_ROW_COUNTS)
+def test_what_is_listed_anyway_is_as_defined(spark, empty_shop, name):
+    assert_as_defined(QUERIES[name](spark, empty_shop), empty_shop, name)
+
+
 def test_headline_sums_are_zero_and_means_are_null(spark, empty_shop):
     (figures,) = records(QUERIES["executive_kpis"](spark, empty_shop))
     means = {"avg_order_value", "churn_rate_pct", "on_time_rate_pct"}

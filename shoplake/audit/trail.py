@@ -90,7 +90,7 @@ class AuditTrail:
             path = f"{self.root}/{folder}/{self._next_id()}-{self.run_id}.json"
             text = "".join(json.dumps(record) + "\n" for record in records)
             try:
-                files.create_text_file(self.spark, path, text)
+                files.create_file(self.spark, path, text.encode())
             except Exception as error:
                 log.warning("Could not write %s; will try again: %s", path, error)
             else:

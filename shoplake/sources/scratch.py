@@ -1,31 +1,53 @@
 """Working space on shared storage, for intermediate results that must outlive any executor."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.sources import files
 
+# A local property, so that threads started for a step inherit it.
+_STEP_SPACE = "shoplake.scratch.step"
 
-def _shared_root(spark: SparkSession) -> str:
+
+def _shared_root(spark: SparkSession, fallback: str | None) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root := context.getLocalProperty(_STEP_SPACE) or configured or fallback:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoplake-"))
-    return context.getCheckpointDir()
+    if context.master.partition("[")[0] == "local":
+        return Path(SparkFiles.getRootDirectory()).parent.as_uri()
+    return spark.conf.get("spark.sql.warehouse.dir")
+
 
+def scratch_folder(spark: SparkSession, purpose: str, fallback: str | None = None) -> str:
+    """A new empty folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_root(spark)}/shoplake-{purpose}-{uuid.uuid4().hex}"
+    Without that setting it lies under ``fallback``, or else in the cluster's warehouse. A local
+    session uses Spark's own working folder instead.
+    """
+    path = f"{_shared_root(spark, fallback)}/shoplake-{purpose}-{uuid.uuid4().hex}"
     files.create_temporary_folder(spark, path)
     return path
 
 
+@contextmanager
+def step_space(spark: SparkSession, fallback: str | None = None) -> Iterator[None]:
+    """Gather the scratch tables of a block in one new folder, which goes when the block ends."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_STEP_SPACE), scratch_folder(spark, "work", fallback)
+    context.setLocalProperty(_STEP_SPACE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STEP_SPACE, outer)
+        files.release_temporary_folder(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and return a scan of it.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.expressions import derive
+from shoplake.sources.csv_records import SOURCE_FILE
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,7 @@ class Batch:
     batch_id: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
-    def stamp(self, rows: DataFrame, table: str, file: str = "_metadata.file_path") -> DataFrame:
+    def stamp(self, rows: DataFrame, table: str, file: str = SOURCE_FILE) -> DataFrame:
         """Add the five audit columns. ``file`` is the column with each row's source file."""
         return derive(
             rows,

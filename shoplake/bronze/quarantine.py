@@ -6,21 +6,13 @@ from pyspark.sql import functions as F
 from shoplake.bronze.ingest import Batch
 from shoplake.functions.expressions import derive, named
 from shoplake.operators.frames import union_all
-from shoplake.sources.feeds import CSV_DIALECT
+from shoplake.sources.csv_records import CSV_DIALECT, parsable
 from shoplake.sources.lake import Lake
 from shoplake.sources.schemas import Feed
 
 CORRUPT_RECORD = "_corrupt_record"
 _ORIGIN = ("line_id", "file_name", "line_no")
 
-# A line that was cut off inside a quoted field: whole fields, then one that is never closed.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
-
-# Spark's CSV parser fails, even in permissive mode, on a line with over 20,480 fields.
-_MAX_FIELDS = 20_000
-_QUOTED_FIELD = rf'(?<![^,]){_OPEN_FIELD}"?'
-
 
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Split numbered lines into the feed's columns, skipping headers and blank lines.
@@ -30,20 +22,12 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": CORRUPT_RECORD}
     line = F.col("line_text")
-    fields = F.from_csv(_parsable(line), feed.text_schema(CORRUPT_RECORD), options)
+    fields = F.from_csv(parsable(line), feed.text_schema(CORRUPT_RECORD), options)
     content = lines.where("line_no != 1 AND trim(line_text) != ''")
     parsed = content.select(*_ORIGIN, line, F.inline(F.array(fields)))
     return parsed.withColumn(CORRUPT_RECORD, F.when(F.isnotnull(CORRUPT_RECORD), line)).drop(line)
 
 
-def _parsable(line: Column) -> Column:
-    """The line with a cut-off quote closed, or a malformed stand-in if it is far too wide."""
-    separators = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(","))
-    far_too_wide = (F.octet_length(line) > _MAX_FIELDS) & (separators > _MAX_FIELDS)
-    is_cut_off = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
-    return F.when(far_too_wide, "-").when(is_cut_off, F.concat(line, F.lit('"'))).otherwise(line)
-
-
 def ingest_lines(lake: Lake, lines: DataFrame, feed: Feed) -> DataFrame:
     """Replace the feed's bronze table by the sound lines and its quarantine by the others.
 

@@ -8,56 +8,30 @@ from pyspark.sql import functions as F
 
 from shoplake.session import use_utc
 from shoplake.sources import files
+from shoplake.sources.csv_records import CSV_DIALECT, SOURCE_FILE, read_records
 from shoplake.sources.schemas import Feed
 
-# RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the value.
-CSV_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
 
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
-
-
-def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """All rows of one feed in the folder, as text, under the feed's declared schema."""
+def read_feed(spark: SparkSession, folder: str, feed: Feed, with_file: bool = False) -> DataFrame:
+    """All rows of one feed in the folder as text, if asked with their ``_source_file``."""
     use_utc(spark)
     csv_path, parquet_path = f"{folder}/{feed.name}.csv", f"{folder}/raw_{feed.name}.parquet"
     if files.exists(spark, csv_path):
-        return read_csv(spark, csv_path, feed)
+        return read_csv(spark, csv_path, feed, with_file)
     if files.exists(spark, parquet_path):
-        return spark.read.schema(feed.text_schema()).parquet(parquet_path)
+        rows = spark.read.schema(feed.text_schema()).parquet(parquet_path)
+        return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path")) if with_file else rows
     raise FileNotFoundError(f"Feed '{feed.name}' is missing: no {csv_path} and no {parquet_path}")
 
 
 def read_csv(
-    spark: SparkSession, path: str, feed: Feed, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, paths: str | list[str], feed: Feed, with_file: bool = False
 ) -> DataFrame:
-    """Read headered CSV. Values survive exactly, except that empty text becomes null.
-
-    Spark can either split a file among tasks or honour line breaks inside quotes, not both.
-    Files up to ``whole_file_bytes`` gain nothing from splitting. Larger ones are split, unless a
-    line with an unclosed quote shows that this would tear a record apart.
-    """
-    split = _has_file_over(spark, path, whole_file_bytes) and not _has_unclosed_quote(spark, path)
-    reader = spark.read.schema(feed.text_schema()).options(**CSV_DIALECT)
-    return reader.csv(path, header=True, multiLine=not split)
+    """Read headered CSV. Values survive exactly, except that empty text becomes null."""
+    rows = read_records(spark, paths, feed.text_schema())
+    return rows if with_file else rows.drop(SOURCE_FILE)
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Export rows to a new folder of headered CSV files that ``read_csv`` reads back."""
     df.write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, header=True)
-
-
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    if files.total_bytes(spark, path) <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
-
-
-def _has_unclosed_quote(spark: SparkSession, path: str) -> bool:
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()

@@ -1,9 +1,12 @@
 """Small metadata operations on whatever file system Spark is set up for."""
 
+from datetime import date
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_DATE_MARK = "_AS_OF_"
 
 # Writer options by which an overwrite replaces all partitions and leaves the marker, whatever the
 # cluster's defaults are.
@@ -46,6 +49,17 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def write_date_mark(spark: SparkSession, folder: str, day: date) -> None:
+    """Note the date that a folder's rows count ages from, in a file that readers ignore."""
+    create_file(spark, f"{folder}/{_DATE_MARK}{day}", b"")
+
+
+def read_date_mark(spark: SparkSession, folder: str) -> date | None:
+    """The date that ``write_date_mark`` noted, if any."""
+    marks = glob(spark, f"{folder}/{_DATE_MARK}*")
+    return date.fromisoformat(marks[0].rpartition(_DATE_MARK)[2]) if marks else None
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that lasts until the application ends. It is an error if it exists."""
     file_system, location = _locate(spark, path)

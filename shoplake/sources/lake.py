@@ -1,6 +1,8 @@
 """The lake: one Parquet folder per table, at ``<root>/<layer>/<table>``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,12 +43,18 @@ LAYERS = tuple(LAYER_TABLES)
 LAYER_OF = {table: layer for layer, tables in LAYER_TABLES.items() for table in tables}
 DATA_TABLES = tuple(table for table in LAYER_OF if table != QUALITY_REPORT)
 
-# Each file of these tables is in date order, so that a look-back skips most of its pages.
-_SORTED_BY = {"orders_enriched": "order_date", "clickstream_sessions": "event_date"}
+# Each file of these tables holds one stretch of dates, so that a look-back skips most files. The id
+# lets a busy day spread over several.
+_CLUSTERED_BY = {
+    "orders_enriched": ("order_date", "order_id"),
+    "clickstream_sessions": ("event_date", "event_id"),
+}
 
-# Folder names cannot tell empty text, or the name of the null folder, from null. Such values are
-# stored behind one more tilde than they have and lose it again when they are read.
-_AMBIGUOUS_FOLDER_VALUE = r"^~*(__HIVE_DEFAULT_PARTITION__)?\z"
+# Some values make no folder name: long ones, and those that would be read back as null. Their folder
+# is a tilde and a digest, and the files keep the true value in a column of their own.
+_MAX_FOLDER_VALUE_BYTES = 64
+_UNFIT_FOLDER_VALUE = r"^(?:__HIVE_DEFAULT_PARTITION__)?\z|^~|\x00"
+_TRUE_VALUE = "_folder_value"
 
 
 class MissingTableError(FileNotFoundError):
@@ -83,10 +91,23 @@ class Lake:
         # The declared schema keeps a partition value such as 007 from being read as a number.
         ddl = ", ".join(filter(None, [feed.text_schema(*AUDIT_COLUMNS), extra_schema]))
         schema = StructType.fromDDL(ddl)
-        rows = self.spark.read.schema(schema).parquet(path)
-        if column := feed.partition_column:
-            rows = _replace_ambiguous(rows, column, F.substr(column, F.lit(2))).select(schema.names)
-        return rows
+        if not (column := feed.partition_column):
+            return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(f"{ddl}, {_TRUE_VALUE} string").parquet(path)
+        if files.glob(self.spark, f"{path}/{column}=~*"):
+            # In two scans, so that a filter on the column still prunes the plain folders.
+            digested = F.col(column).startswith("~").eqNullSafe(True)
+            restored = rows.where(digested).withColumn(column, F.col(_TRUE_VALUE))
+            rows = rows.where(~digested).union(restored)
+        return rows.select(schema.names)
+
+    def as_of(self, table: str) -> date | None:
+        """The date from which a stored table's ages and look-backs count, if it is known."""
+        return files.read_date_mark(self.spark, self.path(table))
+
+    def mark_as_of(self, table: str, as_of: date) -> None:
+        """Note that date for a table that has just been written."""
+        files.write_date_mark(self.spark, self.path(table), as_of)
 
     def count(self, table: str) -> int:
         """The rows of a stored table, which Parquet answers from its footers."""
@@ -100,9 +121,13 @@ class Lake:
         """
         column = FEEDS[table].partition_column if table in FEEDS else None
         if column:
-            rows = _replace_ambiguous(rows, column, F.concat(F.lit("~"), column))
-        if table in _SORTED_BY:
-            rows = rows.sortWithinPartitions(_SORTED_BY[table])
+            value = F.col(column)
+            too_long = F.octet_length(value) > _MAX_FOLDER_VALUE_BYTES
+            unfit = F.when(too_long | value.rlike(_UNFIT_FOLDER_VALUE), value)
+            folder = F.coalesce(F.concat(F.lit("~"), F.md5(unfit)), value)
+            rows = rows.withColumns({_TRUE_VALUE: unfit, column: folder})
+        if order := _CLUSTERED_BY.get(table):
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.mode("overwrite").options(**files.REPLACE_AND_MARK)
         writer.parquet(self.path(table), partitionBy=column)
 
@@ -115,9 +140,3 @@ class Lake:
 def is_lake(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds any layer of a lake."""
     return any(files.exists(spark, f"{folder}/{layer}") for layer in LAYERS)
-
-
-def _replace_ambiguous(rows: DataFrame, column: str, replacement: Column) -> DataFrame:
-    value = rows[column]
-    replaced = F.when(value.rlike(_AMBIGUOUS_FOLDER_VALUE), replacement).otherwise(value)
-    return rows.withColumn(column, replaced)

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.expressions import derive, summarize
+from shoplake.operators.ordering import number_rows, slice_by_range
 from shoplake.sources.scratch import materialize
 
+_SPLIT = ["file_path", "split_start"]
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under a path: line_id, file_name, line_no and line_text.
+
+def read_numbered_lines(
+    spark: SparkSession, paths: str | list[str], separator: str | None = None
+) -> DataFrame:
+    """The lines of the files under some paths: line_id, file_path, file_name, line_no, line_text.
 
     line_no counts from 1 within a file; line_id counts on through all files in order of their
-    paths. Large files are read in parallel: only one count per file split is put in order.
+    paths. Large files are read in parallel: only one count per file split is put in order. Without
+    a ``separator``, LF, CRLF and CR all end a line.
     """
     lines = materialize(
-        spark.read.text(path).selectExpr(
+        spark.read.text(paths, lineSep=separator).selectExpr(
             "_metadata.file_path AS file_path",
             "_metadata.file_name AS file_name",
             "_metadata.file_block_start AS split_start",
@@ -21,13 +27,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             "value AS line_text",
         )
     )
+    sizes = summarize(lines, *_SPLIT, size="count(*)", last_serial="max(serial)")
     splits = derive(
-        summarize(lines, "file_path", "split_start", size="count(*)", last_serial="max(serial)"),
+        number_rows(slice_by_range(sizes, *_SPLIT), "last_line_id", [], _SPLIT, "size"),
         last_line_no="sum(size) OVER (PARTITION BY file_path ORDER BY split_start)",
-        last_line_id="sum(size) OVER (ORDER BY file_path, split_start)",
     )
-    return lines.join(splits, ["file_path", "split_start"]).selectExpr(
+    return lines.join(materialize(splits), _SPLIT).selectExpr(
         "last_line_id - (last_serial - serial) AS line_id",
+        "file_path",
         "file_name",
         "last_line_no - (last_serial - serial) AS line_no",
         "line_text",

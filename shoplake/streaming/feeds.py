@@ -1,17 +1,22 @@
 """Following a folder in which the files of a feed keep arriving."""
 
+import re
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.session import use_utc
-from shoplake.sources.feeds import CSV_DIALECT
+from shoplake.sources.feeds import read_csv
 from shoplake.sources.schemas import Feed
+from shoplake.sources.scratch import step_space
 
 # By default Spark ignores a new file that was last modified a week before the newest one it knows.
 _ANY_FILE_AGE = "36500d"
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 class StreamTarget(Protocol):
     """Tables under one folder that a feed keeps current."""
@@ -39,10 +44,20 @@ def follow(
     With an interval such as '1 minute' the stream keeps looking for files; without one it ends
     when it has caught up. The checkpoint lies in the target's folder, as the two belong together.
     """
-    reader = use_utc(spark).readStream.format(file_format).schema(target.feed.text_schema())
+
+    def apply_csv(listing: DataFrame, batch_id: int) -> None:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in listing.collect()]
+        with step_space(spark):
+            target.apply(read_csv(spark, paths, target.feed), batch_id)
+
+    pace = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    reader = use_utc(spark).readStream.options(**pace)
     if file_format == "csv":
-        reader = reader.options(**CSV_DIALECT, header=True, multiLine=True)
-    arrivals = reader.load(inbox, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        # The stream only lists the new files, so that they are read by the same rule as in a batch.
+        arrivals = reader.load(inbox, "binaryFile", _LISTING).select("path")
+        writer = arrivals.writeStream.foreachBatch(apply_csv)
+    else:
+        arrivals = reader.load(inbox, file_format, target.feed.text_schema())
+        writer = arrivals.writeStream.foreachBatch(target.apply)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = arrivals.writeStream.foreachBatch(target.apply).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{target.folder}/checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{target.folder}/checkpoint")

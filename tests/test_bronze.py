@@ -4,6 +4,7 @@ import csv
 import random
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -14,7 +15,15 @@ from shoplake.sources.feeds import read_csv, write_csv
 from shoplake.sources.lake import Lake
 from shoplake.sources.lines import read_numbered_lines
 from shoplake.sources.schemas import AUDIT_COLUMNS, FEEDS, ORDERS
-from tests.support import assert_as_defined, assert_matches_sql, by_key, raw_frame, records
+from shoplake.streaming.feeds import follow
+from tests.support import (
+    assert_as_defined,
+    assert_matches_sql,
+    by_key,
+    raw_frame,
+    records,
+    write_feeds,
+)
 
 LONG = "x" * 9000
 TRICKY = (" padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "#1", "жук 🙂", "NULL", " ", LONG)
@@ -32,24 +41,59 @@ def _numbered(spark, texts):
     return spark.createDataFrame(lines, schema)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
 @pytest.mark.parametrize("values", [TRICKY, TRICKY + BROKEN_OVER_LINES], ids=["plain", "breaks"])
-def test_csv_values_survive_exactly(spark, tmp_path, values, whole_file_bytes):
+def test_csv_values_survive_exactly(spark, tmp_path, values):
     path = str(tmp_path / "orders.csv")
     write_csv(_orders(spark, (*values, "")), path)
-    read = read_csv(spark, path, ORDERS, whole_file_bytes)
+    read = read_csv(spark, path, ORDERS)
     assert by_key(read, "order_id") == by_key(_orders(spark, (*values, None)), "order_id")
 
 
-def test_one_large_csv_file_is_read_by_many_tasks(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+@pytest.mark.parametrize("field", ["plain", '27" tv', '"two\nlines"'])
+def test_one_large_csv_file_is_read_by_many_tasks(spark, settings, tmp_path, field):
+    settings({"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.shuffle.partitions": "12"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     path = tmp_path / "orders.csv"
+    lines = (f'{no},"a,""b""",{field}' + "," * 14 for no in range(3000))
+    path.write_text("\n".join([",".join(ORDERS.columns), *lines]))
+    read = records(read_csv(spark, str(path), ORDERS).selectExpr("*", "spark_partition_id() AS task"))
+    assert len({row["task"] for row in read}) > 8
+    assert sorted(int(row["order_id"]) for row in read) == list(range(3000))
+    assert {(row["customer_id"], row["order_date"]) for row in read} == {('a,"b"', field.strip('"'))}
+
+
+def test_any_quoted_values_survive_being_split_over_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2048"})
+    chance, path = random.Random(3), tmp_path / "orders.csv"
+    bits = ("a", ",", '"', "\n", "\n", "\r\n", "\r", " ")
+    values = ("".join(chance.choices(bits, k=chance.randint(1, 4))) for _ in range(3000))
+    rows = [(str(no), next(values), next(values), next(values)) for no in range(1000)]
     with path.open("w", newline="") as file:
-        rows = ([no, 'a,"b"'] + [""] * 15 for no in range(2000))
         csv.writer(file).writerows([ORDERS.columns, *rows])
-    read = read_csv(spark, str(path), ORDERS, whole_file_bytes=4096)
-    assert read.selectExpr("spark_partition_id()").distinct().count() > 8
-    assert read.where("""customer_id = 'a,"b"'""").select("order_id").distinct().count() == 2000
+    assert sorted(row[:4] for row in read_csv(spark, str(path), ORDERS).collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize("cut_off", [False, True])
+def test_a_damaged_export_loses_no_row_in_a_batch_or_a_stream(spark, tmp_path, cut_off):
+    second = '2,"b' if cut_off else "2,b"
+    text = f'header\n1,a\r\n{second}\r\n   \n3,c\r4,"d,"\n\n5,27" tv\r\n6,7"\n'
+    wanted = [("1", "a"), ("2", "b"), ("3", "c"), ("4", "d,"), ("5", '27" tv'), ("6", '7"')]
+    inbox, streamed = tmp_path / "inbox", []
+    inbox.mkdir()
+    (inbox / "orders [1].csv").write_bytes(text.encode())
+    target = SimpleNamespace(
+        feed=ORDERS, folder=str(tmp_path), apply=lambda raw, _: streamed.extend(raw.collect())
+    )
+    follow(spark, str(inbox), target, "csv").awaitTermination()
+    for rows in (read_csv(spark, str(inbox), ORDERS).collect(), streamed):
+        assert sorted(row[:2] for row in rows) == wanted
+
+
+def test_a_value_too_long_for_a_folder_name_survives(spark, tmp_path):
+    categories = ("ж/" * 750, "ж/" * 751, "~", "short", None)
+    folder = write_feeds(tmp_path, products=[{"category": value} for value in categories])
+    stored = jobs.bronze_ingest_feed(spark, folder, "products").select(*FEEDS["products"].columns)
+    assert_matches_sql(stored, folder, "FROM raw_products")
 
 
 def test_ingesting_one_feed_twice_replaces_it_and_touches_no_other(spark, tmp_path):

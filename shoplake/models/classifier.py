@@ -1,5 +1,6 @@
 """Fitting a yes-or-no model on the training rows of a table and scoring all its rows."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from shoplake.functions.expressions import derive, summarize
 from shoplake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+_MAX_ITERATIONS = 50
+
 
 @dataclass(frozen=True)
 class Classification:
@@ -49,6 +54,8 @@ def classify(table: DataFrame, label: str, inputs: Sequence[str], score: str) ->
         return Classification(examples.select(*table.columns, F.lit(0.5).alias(score)))
 
     model = _estimator(inputs).fit(examples.where("split = 'train'"))
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("The model of %s had not converged after %d iterations", label, _MAX_ITERATIONS)
     scored = with_score(examples, model, score)
     test_auc = None
     if classes.get("test") == 2:
@@ -70,6 +77,8 @@ def _estimator(inputs: Sequence[str]) -> Pipeline:
         stages=[
             SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
             VectorAssembler(inputCols=list(terms), outputCol="features"),
-            LogisticRegression(labelCol="_label", regParam=0.003, maxIter=50, tol=1e-4),
+            LogisticRegression(
+                labelCol="_label", regParam=0.003, maxIter=_MAX_ITERATIONS, tol=1e-4
+            ),
         ]
     )

@@ -1,8 +1,10 @@
 """Natural tiers of buyers, by k-means on recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoplake.features.rfm import MEASURES
@@ -12,7 +14,9 @@ from shoplake.sources.scratch import materialize
 
 AXES = ("r_z", "f_z", "m_z")
 
-_MAX_STARTS = 10
+# A grouping has settled when at most this share of buyers is nearer to another cluster's mean.
+_MAX_STRAY_SHARE = 0.02
+_MAX_STEPS = 100
 
 # The deviation of equal values can come out as rounding noise instead of 0.
 _NOISE = 1e-9
@@ -21,7 +25,7 @@ _NOISE = 1e-9
 def cluster_buyers(measures: DataFrame, clusters: int = 5) -> DataFrame:
     """Group buyers into tiers, numbered from 1 by rising spend, with their distance to its mean.
 
-    There are fewer tiers only if there are fewer distinct buyers.
+    There are fewer tiers only if there are fewer distinct buyers. Tiers that do not settle raise.
     """
     points = _standardized(materialize(measures))
     distinct = materialize(summarize(points, *AXES, weight="double(count(*))"))
@@ -29,14 +33,14 @@ def cluster_buyers(measures: DataFrame, clusters: int = 5) -> DataFrame:
     if possible < 2:
         return derive(points, cluster_no="1", distance="0D")
 
-    model, means = _fit(_with_features(distinct), possible)
+    cluster, means = _fit(distinct, possible)
     by_spend = sorted(means, key=lambda mean: mean.m_z)
     tiers = literal_table(
         points.sparkSession,
         [(number, *mean) for number, mean in enumerate(by_spend, 1)],
         "cluster_no int, prediction int, r_mean double, f_mean double, m_mean double",
     )
-    members = model.transform(_with_features(points)).join(tiers, "prediction", "left")
+    members = derive(points, prediction=cluster).join(tiers, "prediction", "left")
     distance = "sqrt(pow(r_z - r_mean, 2) + pow(f_z - f_mean, 2) + pow(m_z - m_mean, 2))"
     return members.select(*points.columns, "cluster_no", *named(distance=distance))
 
@@ -52,21 +56,36 @@ def _standardized(measures: DataFrame) -> DataFrame:
     return measures.select("customer_id", *named(**scores))
 
 
-def _with_features(points: DataFrame) -> DataFrame:
-    return derive(points, features=array_to_vector(F.array(*AXES)))
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The squared distance ``gap`` to the nearest centre, and its number ``no``."""
+    offers = []
+    for no, centre in enumerate(centres):
+        gap = " + ".join(f"pow({axis} - {float(at)!r}D, 2)" for axis, at in zip(AXES, centre))
+        offers.append(f"named_struct('gap', {gap}, 'no', {no})")
+    return F.expr(f"array_min(array({', '.join(offers)}))")
 
 
-def _fit(weighted: DataFrame, clusters: int) -> tuple[KMeansModel, list[Row]]:
-    """A k-means model, and the mean of the points that it puts in each cluster.
+def _fit(weighted: DataFrame, clusters: int) -> tuple[Column, list[Row]]:
+    """A point's cluster as a column, and each cluster's number and mean.
 
-    The default start can yield too few clusters when a few points lie far from all others; later
-    attempts therefore start from points drawn at random.
+    Spark's k-means can stop early or leave a cluster empty. So Lloyd's steps go on until the
+    grouping has settled, and an empty cluster starts again at the point farthest from its centre.
     """
+    kmeans = KMeans(k=clusters, weightCol="weight", seed=0, maxIter=100, tol=0.01)
+    vectors = derive(weighted, features=array_to_vector(F.array(*AXES)))
+    centres = kmeans.fit(vectors).clusterCenters()
     mean_point = {axis: f"sum({axis} * weight) / sum(weight)" for axis in AXES}
-    for seed in range(_MAX_STARTS):
-        kmeans = KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=100, tol=0.01)
-        model = kmeans.setInitMode("random" if seed else "k-means||").fit(weighted)
-        means = summarize(model.transform(weighted), "prediction", **mean_point).collect()
-        if len(means) == clusters:
-            break
-    return model, means
+    for _ in range(_MAX_STEPS):
+        own = _nearest(centres)["no"]
+        means = sorted(summarize(weighted, own.alias("prediction"), **mean_point).collect())
+        centres = [mean[1:] for mean in means]
+        nearest = _nearest(centres)
+        strays, farthest = weighted.select(
+            F.sum(F.col("weight") * (nearest["no"] != own).cast("int")) / F.sum("weight"),
+            F.max(F.struct(nearest["gap"], *AXES)),
+        ).first()
+        if len(means) < clusters:
+            centres.append(farthest[1:])
+        elif strays <= _MAX_STRAY_SHARE:
+            return own, means
+    raise RuntimeError(f"{clusters} clusters did not settle within {_MAX_STEPS} steps")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import days_since, in_last_days
 from shoplake.functions.expressions import derive, named, summarize
 from shoplake.gold.tables import sold_items
+from shoplake.operators.joins import matching
 from shoplake.sources.scratch import materialize
 
 # A 30-day look-back includes both of its ends.
@@ -18,8 +19,6 @@ WINDOW_DAYS = 31
 
 # The inputs are the mean demand of these spans of earlier windows, 1 being the one just before.
 _INPUT_SPANS = ((1,), (2, 3), (4, 5, 6))
-_TRAINING_WINDOWS = (1, 2, 3)
-_HISTORY_WINDOWS = max(_TRAINING_WINDOWS) + max(_INPUT_SPANS[-1])
 
 
 @dataclass(frozen=True)
@@ -33,51 +32,71 @@ class Forecast:
 def forecast_demand(products: DataFrame, orders: DataFrame, as_of: date) -> Forecast:
     """Forecast the units of the window that opens 30 days before the as-of date.
 
-    A linear model learns how each of the last few windows followed from those before it. Sales in
-    the forecast window are used only to report the error. With nothing to learn from, it gives 0.
+    A linear model learns how every earlier window with sales followed from those before it. Sales
+    in the forecast window are used only to report the error. With nothing to learn from, it gives 0.
     """
-    demand = materialize(_demand_by_window(products, orders, as_of - timedelta(WINDOW_DAYS - 1)))
-    cases = derive(demand, features=array_to_vector(_inputs(0)))
-    model = _fit(demand)
-    predicted = model.transform(cases) if model else derive(cases, prediction="0D")
+    catalogue = materialize(products.select("product_id"))
+    sales = materialize(_sales_by_window(catalogue, orders, as_of - timedelta(WINDOW_DAYS - 1)))
+    windows = _with_history(derive(sales.select("window_no").distinct(), units="1L"), "held")
+    windows = materialize(windows.where("window_no = 0 OR held > 0 AND held_0 > 0"))
+    cases = _with_history(sales, "units", "product_id").join(windows, "window_no")
+    cases = materialize(cases.select("product_id", "window_no", "units", "units_0", _inputs()))
+
+    past = "window_no > 0"
+    model = _fit(cases.where(past), catalogue.count() * windows.where(past).count())
+    current = catalogue.join(cases.where("window_no = 0"), "product_id", "left").fillna(0)
+    current = derive(current, features=array_to_vector(F.coalesce("inputs", _no_inputs())))
+    predicted = model.transform(current) if model else derive(current, prediction="0D")
     rows = predicted.selectExpr(
         "product_id",
-        "units_0 AS orders_30d",
-        "units_1 AS previous_orders",
+        "units AS orders_30d",
+        "units_0 AS previous_orders",
         "greatest(prediction, 0D) AS predicted_orders",
     )
     error = summarize(rows, error="avg(abs(predicted_orders - orders_30d))").first().error
     return Forecast(rows, error)
 
 
-def _demand_by_window(products: DataFrame, orders: DataFrame, opening_day: date) -> DataFrame:
-    """Each product's units in the forecast window (units_0) and in every window before it."""
-    relevant = orders.where(in_last_days("order_date", _HISTORY_WINDOWS * WINDOW_DAYS, opening_day))
+def _sales_by_window(catalogue: DataFrame, orders: DataFrame, opening_day: date) -> DataFrame:
+    """The units of each product and window with sales; the forecast window is 0, the last one 1."""
     windows_back = F.ceil(days_since("order_date", opening_day) / WINDOW_DAYS)
-    placed = derive(relevant, window_no=F.greatest(windows_back, F.lit(0)))
-    units = {f"units_{no}": f"count_if(window_no = {no})" for no in range(_HISTORY_WINDOWS + 1)}
-    sales = summarize(sold_items(placed), "product_id", **units)
-    return products.select("product_id").join(sales, "product_id", "left").fillna(0)
+    dated = orders.where("order_date IS NOT NULL")
+    items = sold_items(derive(dated, window_no=F.greatest(windows_back, F.lit(0))))
+    sales = summarize(items, "product_id", "window_no", units="count(*)")
+    return matching(sales, catalogue, "product_id")
 
 
-def _inputs(window_no: int) -> Column:
-    def mean_units(span: tuple[int, ...]) -> Column:
-        return sum(F.col(f"units_{window_no + back}") for back in span) / len(span)
+def _with_history(sales: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Per window: its own units as ``name``, and those of each span before it as ``name_0`` on."""
+    reach = f"explode(sequence(0, least(window_no, {max(_INPUT_SPANS[-1])}))) AS back"
+    spans = {name: (0,), **{f"{name}_{no}": span for no, span in enumerate(_INPUT_SPANS)}}
+    sums = {
+        column: F.sum(F.when(F.col("back").isin(*span), F.col("units")).otherwise(0))
+        for column, span in spans.items()
+    }
+    later = derive(sales.selectExpr("*", reach), window_no="window_no - back")
+    return summarize(later, *keys, "window_no", **sums)
 
-    return F.array(*map(mean_units, _INPUT_SPANS))
 
+def _inputs() -> Column:
+    """The mean of each span over its windows with any sales; without one, that of a nearer span."""
+    means = [F.try_divide(f"units_{no}", f"held_{no}") for no in range(len(_INPUT_SPANS))]
+    filled = (F.coalesce(*means[no::-1], F.lit(0.0)) for no in range(len(means)))
+    return F.array(*filled).alias("inputs")
 
-def _fit(demand: DataFrame) -> LinearRegressionModel | None:
-    cases = [
-        F.struct(*named(label=f"double(units_{no})", inputs=_inputs(no)))
-        for no in _TRAINING_WINDOWS
-    ]
-    examples = demand.select(F.inline(F.array(*cases)))
-    if examples.where("label > 0").isEmpty():
+
+def _no_inputs() -> Column:
+    return F.lit([0.0] * len(_INPUT_SPANS))
+
+
+def _fit(cases: DataFrame, possible_cases: int) -> LinearRegressionModel | None:
+    if not possible_cases:
         return None
     # Counts vary more the larger they are. Weighting by the inverse of a product's level keeps one
     # best seller from deciding the fit for all others.
-    weighted = derive(
-        examples, features=array_to_vector(F.col("inputs")), weight="1 / (1 + array_max(inputs))"
-    )
-    return LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(weighted)
+    weighted = cases.selectExpr("double(units) AS label", "inputs", "1 / (1 + array_max(inputs))")
+    # The cases without any sales are all alike, so one heavy row stands for them.
+    unsold = F.lit(0.0), _no_inputs(), F.lit(float(possible_cases - cases.count()))
+    examples = weighted.union(cases.sparkSession.range(1).select(*unsold))
+    examples = derive(examples.toDF("label", "inputs", "weight"), features=array_to_vector("inputs"))
+    return LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(examples)

@@ -107,6 +107,25 @@ def test_the_demand_forecast_beats_the_mean_and_never_sees_its_window(lake):
     assert_same_rows(blind.rows.drop("orders_30d"), forecast.rows.drop("orders_30d"))
 
 
+def test_the_demand_forecast_learns_from_the_whole_history(lake):
+    products, orders = lake.read("products_clean"), lake.read("orders_enriched")
+    whole, recent = (
+        forecast_demand(products, rows, DEFAULT_AS_OF).mean_absolute_error
+        for rows in (orders, orders.where("order_date >= '2024-01-01'"))
+    )
+    assert whole != pytest.approx(recent, rel=1e-4)
+
+
+def test_clusters_that_do_not_settle_raise(spark, monkeypatch):
+    monkeypatch.setattr("shoplake.models.clusters._MAX_STRAY_SHARE", -1)
+    monkeypatch.setattr("shoplake.models.clusters._MAX_STEPS", 2)
+    buyers = spark.range(9).selectExpr(
+        "id AS customer_id", "id AS recency_days", "id AS frequency", "id AS monetary"
+    )
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_buyers(buyers)
+
+
 def test_buyer_clusters_are_settled_and_tight(spark, lake):
     rows = models.customer_rfm_clusters(spark, lake.root).toPandas()
     points, own = rows[list(AXES)].to_numpy(), rows["cluster_no"].to_numpy() - 1

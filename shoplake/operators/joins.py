@@ -37,10 +37,15 @@ def join_skewed(
     return pick(left.withColumns(helpers).join(other, shared, how), *columns)
 
 
-def matching(table: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+def matching(
+    table: DataFrame, increment: DataFrame, key: str, nulls_match: bool = False
+) -> DataFrame:
     """The rows of a large table whose key occurs in an increment.
 
     A left join from the increment would always shuffle the table. Here Spark broadcasts the keys of
-    a small increment, and the table is only scanned.
+    an increment that it knows to be small, such as a stored one, and the table is only scanned.
     """
-    return table.join(increment.select(key).distinct(), key, "left_semi")
+    keys = increment.select(key).distinct()
+    if nulls_match:
+        return join_skewed(table, keys, key, "left_semi", nulls_match=True)
+    return table.join(keys, key, "left_semi")

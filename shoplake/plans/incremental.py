@@ -1,5 +1,6 @@
 """Keeping silver tables and daily revenue current from increments of raw rows."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from shoplake.operators.versions import VERSION, latest_versions
 from shoplake.plans.parallel import map_concurrently
 from shoplake.silver.tables import ages, refine, with_customer
 from shoplake.sources.live_table import Day, LiveTable, days_of
-from shoplake.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, Feed
-from shoplake.sources.scratch import materialize
+from shoplake.sources.schemas import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS, Feed
+from shoplake.sources.scratch import materialize, step_space
 
 
 class CurrentRecords:
@@ -22,6 +23,7 @@ class CurrentRecords:
 
     Each stored row keeps the raw version that it was refined from, because ties between versions
     are decided on their raw text. With ``customers``, rows also get their customer's attributes.
+    Files are laid out by ``date_column``, or else in ``buckets`` by key; a large table needs more.
     """
 
     def __init__(
@@ -32,13 +34,15 @@ class CurrentRecords:
         as_of: date,
         customers: DataFrame | None = None,
         date_column: str | None = None,
+        buckets: int = 16,
     ):
         self.feed = feed
         self.as_of = as_of
         self.customers = customers
         no_versions = latest_versions(literal_table(spark, [], feed.text_schema()), feed.key)
-        schema = self._to_silver(no_versions).schema
-        self.table = LiveTable(spark, path, schema, [feed.key], date_column)
+        schema = self._to_silver(no_versions, no_versions).schema
+        layout = {"date_column": date_column} if date_column else {"buckets": buckets}
+        self.table = LiveTable(spark, path, schema, [feed.key], **layout)
 
     def read(self) -> DataFrame:
         """The current silver rows. Ages count to the as-of date, whenever a row was merged."""
@@ -46,20 +50,49 @@ class CurrentRecords:
 
     def merge(self, increment: DataFrame) -> None:
         """Insert new records and replace outdated ones, writing only those rows."""
-        self.table.commit(self.changes(increment))
+        with step_space(self.table.spark):
+            self.table.commit(self.changes(increment))
 
     def changes(self, increment: DataFrame) -> DataFrame:
         """The silver rows of the increment that are new or later than the stored version."""
         key = self.feed.key
-        offered = latest_versions(increment.select(self.feed.columns), key)
-        rivals = matching(self.table.read(), increment, key)
+        offered = materialize(latest_versions(increment.select(self.feed.columns), key))
+        rivals = self.table.look_up(offered)
         compared = offered.join(rivals.selectExpr(key, f"{VERSION} AS _stored"), key, "left")
         winners = compared.where(f"_stored IS NULL OR {VERSION} > _stored")
-        return self._to_silver(winners.drop("_stored"))
+        return self._to_silver(winners.drop("_stored"), offered)
 
-    def _to_silver(self, raw: DataFrame) -> DataFrame:
+    def _to_silver(self, raw: DataFrame, offered: DataFrame) -> DataFrame:
         rows = refine(raw, self.feed, self.as_of)
-        return rows if self.customers is None else with_customer(rows, self.customers)
+        if self.customers is None:
+            return rows
+        return with_customer(rows, matching(self.customers, offered, "customer_id"))
+
+
+class CurrentEvents:
+    """The silver clickstream, or only some of its columns, with each event exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = ()):
+        self.columns = [*columns, "event_date"] if columns else []
+        schema = self._refine(literal_table(spark, [], CLICKSTREAM.text_schema())).schema
+        self.table = LiveTable(spark, path, schema, date_column="event_date")
+
+    def read(self) -> DataFrame:
+        """All events so far."""
+        return self.table.read()
+
+    def changes(self, increment: DataFrame) -> DataFrame:
+        """The events of the increment that are not stored yet."""
+        events = self._refine(increment).distinct()
+        if self.table.last_commit() < 0:
+            return events
+        # A copy has the date of its original, so only the increment's own days are searched.
+        events = materialize(events)
+        seen = matching(self.table.on_days_of(events), events, "event_id")
+        return events.join(seen, "event_id", "left_anti")
+
+    def _refine(self, raw: DataFrame) -> DataFrame:
+        return refine(raw, CLICKSTREAM, columns=self.columns)
 
 
 def current_customers(spark: SparkSession, path: str, as_of: date) -> CurrentRecords:
@@ -85,7 +118,8 @@ class DailyRevenue:
         # Every order that any version of a payment has named, as a correction can move a payment.
         self.links = LiveTable(spark, f"{folder}/payment_orders", _links(payments).schema)
         schema = daily_revenue(self.orders.read(), payments).schema
-        self.revenue = LiveTable(spark, f"{folder}/daily_revenue", schema, ["order_date"])
+        path = f"{folder}/daily_revenue"
+        self.revenue = LiveTable(spark, path, schema, ["order_date"], "order_date")
 
     def read(self) -> DataFrame:
         """The current gold rows."""
@@ -99,27 +133,31 @@ class DailyRevenue:
         """Store a first load of orders and payments, and the revenue of all their dates."""
         if self.is_built():
             raise ValueError(f"{self.revenue.path} is built already; refresh it instead")
-        self._commit_inputs(*self._changes(raw_orders, raw_payments))
+        with step_space(self.spark):
+            self._commit_inputs(*self._changes(raw_orders, raw_payments))
         self.revenue.commit(daily_revenue(self.orders.read(), self.payments.read()))
 
     def refresh(self, raw_orders: DataFrame, raw_payments: DataFrame) -> list[Day]:
         """Apply an increment: recompute only the order dates that it touches, and return them.
 
         Revenue is committed before its inputs. If the job stops in between, running it again still
-        finds the dates that the changed orders had before.
+        finds the dates that the changed orders had before. Every small side is stored before it
+        meets a large table, so that Spark knows its size and shuffles none of the large ones.
         """
-        new_orders, new_payments, links = map_concurrently(
-            self.spark, materialize, self._changes(raw_orders, raw_payments)
-        )
-        days = self._touched_days(raw_orders, new_orders, links)
-        orders = _updated(self.orders.table.read(days), new_orders, "order_id")
-        payments = _updated(self.payments.table.read(), new_payments, "payment_id")
-        touched = literal_table(self.spark, [(day,) for day in days], "day string")
-        self.revenue.commit(
-            daily_revenue(orders.where(is_in("order_date", days)), payments),
-            removed=touched.selectExpr("date(day) AS order_date"),
-        )
-        self._commit_inputs(new_orders, new_payments, links)
+        with step_space(self.spark):
+            new_orders, new_payments, links = map_concurrently(
+                self.spark, materialize, self._changes(raw_orders, raw_payments)
+            )
+            days = self._touched_days(raw_orders, new_orders, links)
+            orders = updated(self.orders.table.read(days), new_orders, "order_id")
+            orders = materialize(orders.where(is_in("order_date", days)).drop(VERSION))
+            payments = updated(self.payments.table.read(), new_payments, "payment_id")
+            touched = literal_table(self.spark, [(day,) for day in days], "day string")
+            self.revenue.commit(
+                daily_revenue(orders, matching(payments, orders, "order_id")),
+                removed=touched.selectExpr("date(day) AS order_date"),
+            )
+            self._commit_inputs(new_orders, new_payments, links)
         return days
 
     def _changes(self, raw_orders: DataFrame, raw_payments: DataFrame) -> list[DataFrame]:
@@ -136,7 +174,7 @@ class DailyRevenue:
         payment_ids = links.select("payment_id").distinct()
         earlier_links = join_skewed(self.links.read(), payment_ids, "payment_id", "left_semi")
         named = union_all(rows.select("order_id") for rows in (raw_orders, links, earlier_links))
-        before = matching(self.orders.read(), named, "order_id")
+        before = matching(self.orders.read(), materialize(named.distinct()), "order_id")
         dates = union_all(rows.select("order_date") for rows in (before, new_orders))
         return days_of(dates, "order_date")
 
@@ -145,5 +183,6 @@ def _links(payments: DataFrame) -> DataFrame:
     return payments.select("payment_id", "order_id").distinct()
 
 
-def _updated(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def updated(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows as they will be once the changes are committed."""
     return union_all([stored.join(changes.select(key), key, "left_anti"), changes])

@@ -15,14 +15,16 @@ from pyspark.sql.types import StructType
 
 from shoplake.functions.categories import is_in
 from shoplake.functions.dates import year_month
-from shoplake.functions.expressions import derive, pick, summarize
+from shoplake.functions.expressions import Formula, derive, pick, summarize
 from shoplake.operators.frames import literal_table, union_all
+from shoplake.operators.joins import matching
 from shoplake.session import use_utc
 from shoplake.sources import files
 
 # A date as yyyy-MM-dd, or None for undated rows. Text can hold years that Python's dates cannot.
 Day = str | None
 
+_BOOKKEEPING = "_removed boolean, _commit bigint, _month string, _bucket int"
 _MAX_FOLDERS = 12
 
 
@@ -38,7 +40,9 @@ class LiveTable:
     """A table in which the latest commit that names a key decides all rows of that key.
 
     Without a key, commits only add rows. With ``date_column``, files are laid out by its month, so
-    that reading a few days skips the other months.
+    that reading a few days skips the other months. With ``buckets``, they are laid out by the key's
+    hash and sorted by key, so that looking up a few keys skips the other buckets. A table must
+    always be opened with the same layout.
     """
 
     def __init__(
@@ -48,13 +52,19 @@ class LiveTable:
         schema: StructType,
         key: Sequence[str] = (),
         date_column: str | None = None,
+        buckets: int | None = None,
     ):
         self.spark = use_utc(spark)
         self.path = path
         self.columns = schema.names
         self.key = list(key)
         self.date_column = date_column
-        bookkeeping = StructType.fromDDL("_removed boolean, _commit bigint, _month string")
+        self._layout = {}
+        if date_column:
+            self._layout["_month"] = year_month(date_column)
+        if buckets:
+            self._layout["_bucket"] = F.pmod(F.hash(*key), F.lit(buckets))
+        bookkeeping = StructType.fromDDL(_BOOKKEEPING)
         self._file_schema = StructType([*schema, *bookkeeping]).toNullable()
 
     def last_commit(self) -> int:
@@ -72,6 +82,22 @@ class LiveTable:
             rows = rows.where(is_in("_month", months) & is_in(self.date_column, days))
         return pick(rows, *self.columns)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``, for a table whose key is one column."""
+        relevant = F.lit(True)
+        if "_bucket" in self._layout:
+            touched = wanted.select(self._layout["_bucket"]).distinct().collect()
+            relevant = F.col("_bucket").isin([bucket for (bucket,) in touched])
+        rows = self._deciding_rows(self._live_folders(), relevant).where("NOT _removed")
+        return matching(pick(rows, *self.columns), wanted, *self.key)
+
+    def on_days_of(self, others: DataFrame) -> DataFrame:
+        """The current rows on the days that occur in another table. Other months are not read."""
+        months = [month for (month,) in others.select(self._layout["_month"]).distinct().collect()]
+        rows = self._deciding_rows(self._live_folders()).where("NOT _removed")
+        in_months = pick(rows.where(is_in("_month", months)), *self.columns)
+        return matching(in_months, others, self.date_column, nulls_match=True)
+
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one commit added to a table without a key."""
         holding = [f for f in self._live_folders() if f.first <= number <= f.last]
@@ -88,11 +114,7 @@ class LiveTable:
         changes = [derive(pick(rows, *self.columns), _removed="FALSE")]
         if removed is not None:
             changes.append(derive(removed.select(self.key), _removed="TRUE"))
-        stamped = derive(
-            union_all(changes),
-            _commit=F.lit(number).cast("bigint"),
-            _month=year_month(self.date_column) if self.date_column else "string(NULL)",
-        )
+        stamped = derive(union_all(changes), _commit=F.lit(number).cast("bigint"), **self._layout)
         self._write(stamped, number, number)
         self._fold_small_folders()
 
@@ -105,25 +127,27 @@ class LiveTable:
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
         return reader.parquet(*(folder.path for folder in folders)).drop("commits")
 
-    def _deciding_rows(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _deciding_rows(self, folders: Sequence[_Folder], relevant: Formula = "TRUE") -> DataFrame:
         """Drop the rows that a later commit overrules.
 
         The oldest folder holds most rows and overrules none, so only the keys of the others are
         aggregated. While those are few, Spark broadcasts them and the table is not shuffled.
+        ``relevant`` must take or leave all rows of a key together.
         """
-        rows = self._scan(folders)
+        rows = self._scan(folders).where(relevant)
         if not self.key or len(folders) < 2:
             return rows
         key = F.struct(*self.key).alias("_key")
-        latest = summarize(self._scan(folders[1:]), key, _latest="max(_commit)")
+        latest = summarize(self._scan(folders[1:]).where(relevant), key, _latest="max(_commit)")
         compared = rows.select("*", key).join(latest, "_key", "left")
         return compared.where("_commit = coalesce(_latest, _commit)").drop("_key", "_latest")
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        if layout := list(self._layout):
+            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *self.key)
         # Overwriting only ever meets what an unfinished attempt at the same commit left behind.
         writer = rows.write.mode("overwrite").options(**files.REPLACE_AND_MARK)
-        months = "_month" if self.date_column else None
-        writer.parquet(f"{self.path}/commits={first}_{last}", partitionBy=months)
+        writer.parquet(f"{self.path}/commits={first}_{last}", partitionBy=layout)
 
     def _fold_small_folders(self) -> None:
         """Keep the folders few by uniting the newest ones.
@@ -137,8 +161,7 @@ class LiveTable:
         sizes = [files.total_bytes(self.spark, folder.path) for folder in folders]
         outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
         folded = folders[next(outgrown, len(folders) - 2) :]
-        layout = ["_month"] if self.date_column else []
-        rows = self._deciding_rows(folded).hint("rebalance", *layout)
+        rows = self._deciding_rows(folded).hint("rebalance")
         self._write(rows, folded[0].first, folded[-1].last)
 
 

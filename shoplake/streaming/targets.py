@@ -8,17 +8,20 @@ looks up only what it could affect and writes only the rows that it changes.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.clickstream import activity, sessions
+from shoplake.functions.dates import year_month
 from shoplake.functions.expressions import summarize
-from shoplake.operators.frames import literal_table, union_all
+from shoplake.operators.frames import union_all
 from shoplake.operators.joins import matching
-from shoplake.plans.incremental import current_orders
-from shoplake.silver.tables import refine
-from shoplake.sources.live_table import LiveTable, days_of
+from shoplake.plans.incremental import CurrentEvents, CurrentRecords, current_orders
+from shoplake.sources.live_table import LiveTable
 from shoplake.sources.schemas import CLICKSTREAM, ORDERS
+from shoplake.sources.scratch import step_space
+
+_PUSHED_SPANS = 8
 
 
 class SilverOrders:
@@ -32,45 +35,25 @@ class SilverOrders:
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Store the versions that are later than the stored ones."""
-        if not _has_batch(self.orders.table, batch_id):
-            self.orders.table.commit(self.orders.changes(raw), number=batch_id)
+        _commit_batch(self.orders, raw, batch_id)
 
     def read(self) -> DataFrame:
         """The current version of each order."""
         return self.orders.read()
 
 
-class SilverEvents:
+class SilverEvents(CurrentEvents):
     """The silver clickstream table, or only some of its columns, with each event exactly once."""
 
     feed = CLICKSTREAM
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = ()):
+        super().__init__(spark, f"{folder}/events", columns)
         self.folder = folder
-        self.columns = [*columns, "event_date"] if columns else []
-        schema = self._refine(literal_table(spark, [], self.feed.text_schema())).schema
-        self.table = LiveTable(spark, f"{folder}/events", schema, date_column="event_date")
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Store the events that are not stored yet."""
-        if _has_batch(self.table, batch_id):
-            return
-        events = self._refine(raw)
-        unseen = events.distinct()
-        if batch_id > 0:
-            # A copy has the date of its original, so only the batch's own days are searched.
-            seen = matching(self.table.read(days_of(events, "event_date")), raw, "event_id")
-            # Spark would move an anti-join before the distinct, where all copies meet in one task.
-            looked_up = unseen.join(seen.selectExpr("event_id", "TRUE AS seen"), "event_id", "left")
-            unseen = looked_up.where("seen IS NULL")
-        self.table.commit(unseen, number=batch_id)
-
-    def read(self) -> DataFrame:
-        """All events so far."""
-        return self.table.read()
-
-    def _refine(self, raw: DataFrame) -> DataFrame:
-        return refine(raw, self.feed, columns=self.columns)
+        _commit_batch(self, raw, batch_id)
 
 
 class HourlyEvents:
@@ -115,7 +98,7 @@ class CustomerSessions:
         self.events = SilverEvents(spark, folder, sessions.EVENT_COLUMNS)
         schema = sessions.sessionize(self.events.read()).schema
         key = ["customer_id", "session_start"]
-        self.table = LiveTable(spark, f"{folder}/sessions", schema, key)
+        self.table = LiveTable(spark, f"{folder}/sessions", schema, key, "session_end")
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Unite the batch's new events with the stored sessions near them."""
@@ -134,14 +117,37 @@ class CustomerSessions:
     def _sessions_near(self, events: DataFrame) -> DataFrame:
         start = f"min(event_timestamp) - {sessions.GAP}"
         end = f"max(event_timestamp) + {sessions.GAP}"
-        # This bound reaches the scan, which keeps all older sessions out of the join.
-        recent = self.read().where(F.col("session_end") >= events.selectExpr(start).scalar())
         reach = summarize(events, "customer_id", reach_start=start, reach_end=end)
-        return recent.join(reach, "customer_id").where(
+        bounds = {"low": f"unix_micros({start})", "high": f"unix_micros({end})"}
+        months = summarize(events, year_month("event_timestamp"), **bounds).dropna()
+        # These bounds reach the scan, which skips the sessions between a late event and the rest.
+        stored = self.read().where(_overlaps_any(sorted(months.select(*bounds).collect())))
+        return stored.join(reach, "customer_id").where(
             "session_end >= reach_start AND session_start <= reach_end"
         )
 
 
+def _overlaps_any(spans: Sequence[Row]) -> Column:
+    """Whether a session may overlap one of some sorted spans. Many spans are united into a few."""
+    overlaps, step = F.lit(False), len(spans) // _PUSHED_SPANS + 1
+    for first in range(0, len(spans), step):
+        united = spans[first : first + step]
+        low, high = (F.timestamp_micros(F.lit(at)) for at in (united[0].low, united[-1].high))
+        overlaps |= (F.col("session_end") >= low) & (F.col("session_start") <= high)
+    return overlaps
+
+
+def _commit_batch(records: CurrentRecords | CurrentEvents, raw: DataFrame, batch_id: int) -> None:
+    """Store a batch's changes. A true replay has none, so one that has any is refused."""
+    with step_space(records.table.spark):
+        changes = records.changes(raw)
+        if not _has_batch(records.table, batch_id):
+            records.table.commit(changes, number=batch_id)
+        elif not changes.isEmpty():
+            path = records.table.path
+            raise ValueError(f"{path} holds another batch {batch_id}; its checkpoint was replaced")
+
+
 def _has_batch(table: LiveTable, batch_id: int) -> bool:
     """Commits carry their batch's number, and Spark only ever repeats its latest batch."""
     return table.last_commit() == batch_id

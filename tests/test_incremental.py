@@ -5,6 +5,7 @@ import shutil
 from datetime import date
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoplake.features.backfill import backfill
@@ -52,7 +53,21 @@ def test_customer_increments_merge_in_any_order_and_repeatedly(spark, awkward_sh
     for part in (2, 0, 1, 0):
         customers.merge(raw_frame(spark, CUSTOMERS, *rows[part::3]))
     assert_as_defined(customers.read(), awkward_shop, "silver_customers")
-    assert spark.read.parquet(str(tmp_path / "commits=3_3")).isEmpty()
+    assert customers.table.last_commit() == 3
+    assert not list(tmp_path.glob("commits=3_3/**/*.parquet"))
+
+
+def test_a_merge_of_one_key_opens_only_its_bucket(spark, tmp_path):
+    customers = current_customers(spark, str(tmp_path), DEFAULT_AS_OF)
+    customers.merge(raw_frame(spark, CUSTOMERS, *({"customer_id": str(no)} for no in range(100))))
+    stored = list(tmp_path.rglob("*.parquet"))
+    others = [file for file in stored if "7" not in pq.ParquetFile(file).read()[0].to_pylist()]
+    assert len(others) == len(stored) - 1 > 8
+    for file in others:
+        file.write_bytes(b"made-up damage")
+    moved = raw_frame(spark, CUSTOMERS, {"customer_id": "7", "city": "New"})
+    customers.merge(moved)
+    assert [row.city for row in customers.table.look_up(moved).collect()] == ["New"]
 
 
 def test_tenures_count_to_the_readers_date_whenever_they_were_merged(spark, tmp_path):

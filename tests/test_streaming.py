@@ -8,11 +8,12 @@ import pytest
 
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.plans.tables import open_tables
+from shoplake.silver.tables import refine
 from shoplake.sources.schemas import CLICKSTREAM
 from shoplake.streaming.feeds import follow
 from shoplake.streaming.targets import CustomerSessions, HourlyEvents, SilverEvents, SilverOrders
 from tests.awkward import awkward_feeds
-from tests.support import assert_as_defined, feed_table, raw_frame, records
+from tests.support import assert_as_defined, feed_table, plan_of, raw_frame, records
 
 EVENT_TARGETS = {
     "silver_clickstream": SilverEvents,
@@ -100,3 +101,23 @@ def test_a_checkpoint_that_lags_behind_the_table_is_refused(spark, tmp_path):
     events.apply(_events(spark, "10:00:00"), 1)
     with pytest.raises(ValueError, match="already past"):
         events.apply(_events(spark, "11:00:00"), 0)
+
+
+def test_another_first_batch_is_refused_instead_of_dropped(spark, tmp_path):
+    events = SilverEvents(spark, str(tmp_path))
+    for _ in range(2):
+        events.apply(_events(spark, "10:00:00"), 0)
+    with pytest.raises(ValueError, match="checkpoint was replaced"):
+        events.apply(_events(spark, "11:00:00"), 0)
+
+
+def test_a_late_event_does_not_widen_the_scan_to_the_months_between(spark, tmp_path):
+    def visits(*months: int):
+        rows = ({"event_id": str(no), "event_timestamp": f"2024-0{no}-15"} for no in months)
+        return raw_frame(spark, CLICKSTREAM, *({"customer_id": "c", **row} for row in rows))
+
+    sessions = CustomerSessions(spark, str(tmp_path))
+    sessions.apply(visits(*range(1, 10)), 0)
+    near = sessions._sessions_near(refine(visits(1, 9), CLICKSTREAM))
+    assert sorted(row.session_end.month for row in near.collect()) == [1, 9]
+    assert "Or(And(GreaterThanOrEqual(session_end" in plan_of(near)

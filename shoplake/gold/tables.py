@@ -21,6 +21,7 @@ LTV_FLOORS = {"top": 5000, "high": 1000, "medium": 200}
 COMPARABLE_REVENUE = "rint(attributed_revenue * 1e9)"
 _WHOLE_UNITS = "try_cast(attributed_revenue / unit_price + 5e-10 AS bigint)"
 
+SHIPPING_WEEK = "trunc(date(shipped_at), 'week')"
 ORDERS_PER_MONTH = "if(customer_tenure_days > 0, total_orders / (customer_tenure_days / 30), NULL)"
 
 
@@ -30,6 +31,11 @@ def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return join_skewed(orders, successes, "order_id", "inner")
 
 
+def lifetime_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The paid orders that count towards lifetime value, even if they were returned later."""
+    return paid_orders(orders.where(is_in("status", (*SOLD_STATUSES, "returned"))), payments)
+
+
 def sold_items(orders: DataFrame) -> DataFrame:
     """One row per basket entry of the orders that count as sold, with the order's columns."""
     sold = orders.where(is_in("status", SOLD_STATUSES))
@@ -70,13 +76,9 @@ def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def customer_ltv(
     customers: DataFrame, orders: DataFrame, payments: DataFrame, as_of: date
 ) -> DataFrame:
-    """Every customer with their lifetime orders, spend, value tier and recency.
-
-    Paid orders count even if they were returned later.
-    """
-    counted = orders.where(is_in("status", (*SOLD_STATUSES, "returned")))
+    """Every customer with their lifetime orders, spend, value tier and recency."""
     lifetime = summarize(
-        paid_orders(counted, payments),
+        lifetime_orders(orders, payments),
         "customer_id",
         total_orders="count(*)",
         total_spend="sum(total_amount)",
@@ -116,7 +118,11 @@ def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     Baskets carry no line prices, so every entry is credited with its whole order's total, and
     units are estimated from that revenue and the list price.
     """
-    monthly = summarize(
+    return _with_catalogue(_monthly_sales(orders), products)
+
+
+def _monthly_sales(orders: DataFrame) -> DataFrame:
+    return summarize(
         sold_items(derive(orders, year_month=year_month("order_date"))),
         "product_id",
         "year_month",
@@ -125,6 +131,9 @@ def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
         attributed_revenue="sum(total_amount)",
         avg_basket_value="avg(total_amount)",
     )
+
+
+def _with_catalogue(monthly: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = products.select(
         "product_id",
         "product_name",
@@ -151,12 +160,11 @@ def product_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
     """``product_sales`` with each product's revenue rank in its category and month."""
-    return rank_descending(
-        product_sales(orders, products),
-        "category_revenue_rank",
-        group=["category", "year_month"],
-        value=COMPARABLE_REVENUE,
-    )
+    categories, rank = products.select("product_id", "category"), "category_revenue_rank"
+    monthly = _monthly_sales(orders).join(categories, "product_id", "left")
+    ranked = rank_descending(monthly, rank, ["category", "year_month"], COMPARABLE_REVENUE)
+    sales = _with_catalogue(ranked.drop("category"), products)
+    return sales.selectExpr(f"* EXCEPT ({rank})", rank)
 
 
 def inventory_health(inventory: DataFrame, products: DataFrame) -> DataFrame:
@@ -188,7 +196,7 @@ def fulfillment_kpis(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
     Both rates are shares of all shipments, delivered or not.
     """
-    parcels = derive(shipments, week="trunc(date(shipped_at), 'week')")
+    parcels = derive(shipments, week=SHIPPING_WEEK)
     weekly = summarize(
         join_skewed(parcels, orders.select("order_id", "channel"), "order_id"),
         "week",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoplake.functions.expressions import Formula, as_column, derive, summarize
+from shoplake.operators.joins import join_skewed
 from shoplake.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -30,7 +31,11 @@ def slice_by_range(df: DataFrame, *order: str) -> DataFrame:
 
 
 def number_rows(
-    sliced: DataFrame, name: str, group: Sequence[str], order: Sequence[str], weight: Formula = "1"
+    sliced: DataFrame,
+    name: str,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    weight: Formula = "1",
 ) -> DataFrame:
     """Add each row's position in its group, from 1, or the running total of ``weight``.
 
@@ -59,13 +64,16 @@ def link_rows(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
 def rank_descending(df: DataFrame, name: str, group: Sequence[str], value: Formula) -> DataFrame:
     """Add 1 plus the number of rows in the group with a greater value. Null is least.
 
-    The slices are narrow bands of the value's logarithm, so they take no sample and no shuffle.
+    Ties are collapsed into counts before anything is sorted. The slices are narrow bands of the
+    value's logarithm, so they take no sample. The rows are stored, so pass only needed columns.
     """
     band = f"floor(-sign(_value) * log1p(abs(_value)) * {_BANDS_PER_E_FOLD})"
-    valued = derive(materialize(df), _value=value)
-    sliced = valued.withColumn(SLICE, F.coalesce(F.expr(band), F.lit(_LAST_BAND)))
-    rank = F.col("_before") + F.rank().over(_within_slice(F.desc("_value")))
-    return _with_earlier_slices(sliced, group).select(*df.columns, rank.cast("int").alias(name))
+    valued, key = derive(materialize(df), _value=value), [*group, "_value"]
+    counts = summarize(valued, *key, _ties="count(*)")
+    sliced = counts.withColumn(SLICE, F.coalesce(F.expr(band), F.lit(_LAST_BAND)))
+    totals = number_rows(sliced, "_down_to", group, [F.desc("_value")], "_ties")
+    ranks = totals.selectExpr(*key, f"int(_down_to - _ties + 1) AS {name}")
+    return join_skewed(valued, ranks, key, nulls_match=True).drop("_value")
 
 
 def _within_slice(*order: str | Column) -> WindowSpec:

@@ -6,10 +6,17 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from shoplake.functions.expressions import summarize
+from shoplake.operators.ordering import number_rows, slice_by_range
+from shoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +31,7 @@ SPLIT_COLUMNS = {
     "fulfillment_kpis": "week",
 }
 
+_FETCHED_ROWS = 10_000
 _LOAD_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
 
@@ -70,23 +78,34 @@ class ServingDatabase:
         return " ".join(str(error).replace(self.url, "<url>").splitlines()[:2])
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table in ranges of a numeric or date column; gold tables have a default one."""
-        split_by = split_by or SPLIT_COLUMNS[table]
-        column = f'"{split_by}"'
-        bounds = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-        low, high = bounds.select(bounds[0].cast("string"), bounds[1].cast("string")).first()
-        reader = self._reader(spark).option("dbtable", table)
-        if low is not None:
-            ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.max_connections}
-            reader = reader.options(partitionColumn=split_by, **ranges)
-        return reader.load()
+        """Read a table in ranges of a numeric or date column; gold tables have a default one.
+
+        The ranges are cut at quantiles, so that outliers leave them even.
+        """
+        column = f'"{split_by or SPLIT_COLUMNS[table]}"'
+        predicates = None
+        if cuts := self._quantiles(spark, table, column):
+            between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+            first, last = f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"
+            predicates = [first, *between, last]
+        properties = {"fetchsize": str(_FETCHED_ROWS), **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """The result of a statement that the database itself evaluates."""
-        return self._reader(spark).option("query", statement).load()
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
+        options = {"url": self.url, "fetchsize": _FETCHED_ROWS, **self.properties}
+        return spark.read.format("jdbc").options(query=statement, **options).load()
+
+    def _quantiles(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """The first value of each connection's range but the first, as SQL literals."""
+        grouped = f"SELECT {column}, COUNT(*) AS n FROM {table} GROUP BY {column}"
+        counts = slice_by_range(materialize(self.query(spark, grouped).toDF("value", "n")), "value")
+        running = number_rows(counts, "up_to", [], ["value"], "n")
+        share = F.expr("up_to - n / 2") / counts.selectExpr("sum(n)").scalar()
+        firsts = summarize(running, F.floor(share * self.max_connections), low="min(struct(value))")
+        cuts = firsts.orderBy("low").selectExpr("string(low.value)").collect()[1:]
+        is_number = isinstance(counts.schema["value"].dataType, NumericType)
+        return [cut if is_number else f"'{cut}'" for (cut,) in cuts]
 
     def _load(self, rows: DataFrame, table: str) -> None:
         """Load until the count is right: a task retried after its commit inserts its rows twice."""

@@ -3,7 +3,8 @@
 import io
 import math
 import re
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -64,6 +65,21 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def most_rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The largest number of rows that any stage of the action wrote to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, (stage for job in jobs for stage in job.stageIds))
+    return max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(folder: str, statement: str, nudge: float = 0) -> list[dict]:
     """Run DuckDB SQL over a folder's tables, scaling what it rounds by 1 + ``nudge`` first."""
     with duckdb.connect() as database:

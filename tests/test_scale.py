@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame
 from shoplake.clickstream.sessions import event_spans
 from shoplake.features.deliveries import known_track_records
 from shoplake.features.orders import lag_features
+from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.functions.expressions import derive, summarize
 from shoplake.operators.joins import join_skewed
 from shoplake.operators.ordering import rank_descending
+from shoplake.plans.incremental import DailyRevenue
+from shoplake.plans.parallel import map_concurrently
 from shoplake.queries import QUERIES
-from shoplake.sources.scratch import materialize, scratch_folder
-from tests.support import plan_of
+from shoplake.silver.tables import refine
+from shoplake.sources import files
+from shoplake.sources.lake import Lake
+from shoplake.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
+from shoplake.sources.scratch import materialize, scratch_folder, step_space
+from tests.support import most_rows_shuffled, plan_of
 
 ROWS = 60_000
 
@@ -109,7 +116,53 @@ def test_scratch_tables_go_to_the_clusters_shared_folder(spark):
     assert stored.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+def test_a_step_releases_its_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with step_space(spark):
+        (inside,) = map_concurrently(spark, materialize, [spark.range(3)])
+    assert not any(files.exists(spark, file) for file in inside.inputFiles())
+    assert outside.count() == 3
+
+
+@pytest.mark.parametrize("fallback", [None, "hdfs:/lake/scratch"])
+def test_a_cluster_without_a_checkpoint_folder_uses_no_local_one(monkeypatch, fallback):
+    monkeypatch.setattr(files, "create_temporary_folder", lambda *_: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/house"})
+    assert scratch_folder(cluster, "step", fallback).startswith(fallback or "hdfs:/house")
+
+
+def test_half_of_all_rows_tied_are_ranked_by_many_tasks(orders):
+    ranked = rank_descending(orders, "place", ["order_date"], "total_amount % 2 * total_amount")
+    assert _share_of_the_busiest_task(ranked) < 0.15
+
+
+def test_a_look_back_can_skip_most_silver_files(spark, lake, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copy = Lake(spark, str(tmp_path))
+    copy.write("orders_enriched", lake.read("orders_enriched"))
+    recent = copy.read("orders_enriched").where("order_date >= '2024-12-01'")
+    assert recent.select("_metadata.file_path").distinct().count() * 4 <= len(recent.inputFiles())
+
+
+def test_a_one_order_refresh_shuffles_no_stored_table(spark, settings, tmp_path):
+    def feed(kind, rows: int, **formulas: str) -> DataFrame:
+        columns = (f"string({formulas.get(name, 'NULL')}) AS {name}" for name in kind.columns)
+        return materialize(spark.range(0, rows, 1, 1).selectExpr(*columns))
+
+    def load(rows: int, updated_at: str) -> list[DataFrame]:
+        shared = {"order_id": key, "customer_id": key, "updated_at": updated_at}
+        day = "date_add(DATE'2024-01-01', int(id % 100))"
+        return [
+            feed(ORDERS, rows, **shared, order_date=day, status="'shipped'"),
+            feed(PAYMENTS, rows, **shared, payment_id=key, payment_status="'success'"),
+        ]
+
+    key = "md5(string(id))"
+    customers = refine(feed(CUSTOMERS, 20_000, customer_id=key), CUSTOMERS)
+    revenue = DailyRevenue(str(tmp_path), customers, DEFAULT_AS_OF)
+    revenue.build(*load(20_000, "NULL"))
+    increment = load(1, "'2024-12-01'")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    assert 0 < most_rows_shuffled(spark, lambda: revenue.refresh(*increment)) <= 200
+    assert revenue.read().groupBy().sum("total_orders").first()[0] == 20_000

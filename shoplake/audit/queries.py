@@ -53,13 +53,14 @@ def audit_run_timeline(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_run_steps(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
     """One row per step begun, of all runs or of one: outcome, seconds and rows stored."""
-    events = read_events(spark, source).where(
-        f"{_STEP_ENDED} OR event_type IN ('step_start', 'table_stats')"
-    )
-    if run_id:
-        events = events.where(F.col("run_id") == run_id)
+    events = read_events(spark, source)
+    return steps_of(events.where(F.col("run_id") == run_id) if run_id else events)
+
+
+def steps_of(events: DataFrame) -> DataFrame:
+    """The steps that some audit events tell of."""
     return summarize(
-        events,
+        events.where(f"{_STEP_ENDED} OR event_type IN ('step_start', 'table_stats')"),
         "run_id",
         "layer",
         "table_name",
@@ -107,10 +108,12 @@ def audit_row_counts(spark: SparkSession, source: str) -> DataFrame:
 def run_log_tail(spark: SparkSession, source: str, limit: int = 30) -> DataFrame:
     """The last records of the step log. Lines that are not one whole JSON object are skipped."""
     # from_json stops at the end of the first value. Reading the line as the first of two array
-    # elements makes it check that nothing follows.
-    elements = F.from_json(F.expr("concat('[', line_text, ',0]')"), "array<string>", _STRICT_JSON)
+    # elements makes it check that nothing follows. The second is one that no line can forge.
+    seal = F.md5("line_text")
+    sealed = F.concat(F.lit("["), "line_text", F.lit(',"'), seal, F.lit('"]'))
+    second = F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1)
     braced = F.col("line_text").rlike(r"(?s)^\s*\{.*\}\s*$")
-    records = read_step_log(spark, source).where(braced & (F.size(elements) == 2))
+    records = read_step_log(spark, source).where(braced & (second == seal))
     latest = records.orderBy(F.desc("line_id")).limit(limit)
     return derive(latest, record=F.from_json("line_text", _LOG_RECORD)).select(
         "line_id",

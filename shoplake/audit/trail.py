@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators.frames import literal_table
 from shoplake.session import use_utc
@@ -38,18 +39,25 @@ class AuditTrail:
         self.root = root
         self.run_id = secrets.token_hex(5)
         self._last_id = 0
+        self._recorded: list[dict] = []
         self._unsaved: dict[str, list[dict]] = {_EVENTS: [], _STEP_LOG: []}
 
     def record(self, event_type: str, **fields: str | float | None) -> None:
         """Note an event. It is saved when the next step starts, or when the run ends."""
         event = {"id": self._next_id(), "run_id": self.run_id, "event_type": event_type}
-        self._unsaved[_EVENTS].append({**event, "ts": _now(), **fields})
+        self._recorded.append({**event, "ts": _now(), **fields})
+        self._unsaved[_EVENTS].append(self._recorded[-1])
+
+    def events(self) -> DataFrame:
+        """This run's events from memory, whether or not they could be saved."""
+        lines = literal_table(self.spark, [(json.dumps(e),) for e in self._recorded], "line string")
+        return lines.select(F.from_json("line", EVENT_SCHEMA).alias("event")).select("event.*")
 
     @contextmanager
-    def run(self, name: str, message: str | None = None) -> Iterator[None]:
+    def run(self, name: str, **details: str | None) -> Iterator[None]:
         """Record the start and the end of the run, which has failed if its body raises."""
         started, status = time.monotonic(), "failed"
-        self.record("pipeline_start", run_name=name, message=message)
+        self.record("pipeline_start", run_name=name, **details)
         try:
             yield
             status = "success"

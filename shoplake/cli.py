@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake import commands
 from shoplake.plans.live import STREAMED_TABLES
 from shoplake.quality.gate import QualityGateError
+from shoplake.quality.rules import Limits
 from shoplake.queries import QUERIES
 from shoplake.session import get_session
 from shoplake.sources.lake import LAYER_OF, LAYERS, Lake
@@ -60,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     scope = run.add_mutually_exclusive_group()
     scope.add_argument("--layer", choices=LAYERS, action="append")
     scope.add_argument("--resume", action="store_true")
+    for limit, default in Limits()._asdict().items():
+        option = f"--{limit.replace('_', '-')}"
+        run.add_argument(option, type=float, default=default, help="limit of the quality gate")
 
     listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     query = command(commands.query, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
@@ -74,6 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.sql).add_argument("statement")
     command(commands.tables)
     command(commands.preview, rows=10).add_argument("table", choices=LAYER_OF, metavar="TABLE")
+    profile = command(commands.profile)
+    profile.add_argument("table", choices=LAYER_OF, metavar="TABLE")
+    profile.add_argument("--column", action="append", default=[])
+    profile.add_argument("--bins", type=int, default=40)
+    command(commands.customer_history, rows=10)
     command(commands.storage)
     command(commands.superseded)
     command(commands.history, rows=20)
@@ -86,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     for handler in (commands.merge_customers, commands.refresh_revenue):
         command(handler, rows=10).add_argument("--input", required=True, help="folder of feeds")
 
+    deliver = command(commands.deliver)
+    deliver.add_argument("name", help="applying the same name again doubles nothing")
+    deliver.add_argument("--input", required=True, help="folder of the delivery's feeds")
+
     stream = command(commands.stream, rows=10)
     stream.add_argument("target", choices=STREAMED_TABLES)
     stream.add_argument("--input", required=True, help="folder in which the feed's files arrive")

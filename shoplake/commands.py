@@ -12,9 +12,11 @@ from shoplake.audit.queries import audit_run_summary, run_log_tail
 from shoplake.bronze import quarantine
 from shoplake.features import backfill as snapshots
 from shoplake.functions.dates import month_ends
-from shoplake.plans import catalog
+from shoplake.plans import catalog, jobs
+from shoplake.plans.deliveries import DeliveredLake
 from shoplake.plans.live import all_superseded_folders, open_live
-from shoplake.plans.runner import Run, as_of_latest_run, layers_to_resume
+from shoplake.plans.runner import Run, unfinished_work
+from shoplake.quality.rules import Limits
 from shoplake.queries import QUERIES
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import LAYER_TABLES, LAYERS, Lake
@@ -31,12 +33,13 @@ _OPTION_READERS = {int: int, date: date.fromisoformat, tuple: lambda text: text.
 
 def run(lake: Lake, args: Namespace) -> DataFrame | None:
     """Build all layers, one layer or one table, or resume the last run where it stopped."""
-    layers = layers_to_resume(lake) if args.resume else args.layer or LAYERS
+    layers, as_of = unfinished_work(lake) if args.resume else (args.layer or LAYERS, None)
     if not layers:
         log.info("There is no stopped run to resume.")
         return None
-    as_of = (as_of_latest_run(lake) if args.resume else None) or args.as_of
-    job = Run(lake, as_of, args.input, ServingDatabase.from_environment(args.jdbc_url))
+    limits = Limits(args.min_rows, args.max_null_pct, args.max_duplicate_pct)
+    database = ServingDatabase.from_environment(args.jdbc_url)
+    job = Run(lake, as_of or args.as_of, args.input, database, limits)
     job.execute(layers, args.table)
     return audit_run_summary(lake.spark, lake.root).where(F.col("run_id") == job.run_id)
 
@@ -77,9 +80,23 @@ def tables(lake: Lake, _args: Namespace) -> DataFrame:
 
 def preview(lake: Lake, args: Namespace) -> DataFrame:
     """Show the first rows and the shape of a table."""
-    rows = catalog.preview(lake, args.table, args.rows)
-    log.info("%s: %d rows, %d columns", args.table, lake.count(args.table), len(rows.columns))
-    return rows
+    return catalog.preview(lake, args.table, args.rows)
+
+
+def profile(lake: Lake, args: Namespace) -> DataFrame:
+    """Show the nulls and the distribution of some or all columns of a table."""
+    return catalog.profile(lake, args.table, args.column, args.bins)
+
+
+def customer_history(lake: Lake, _args: Namespace) -> DataFrame:
+    """Store the periods in which each customer's segment, state and churn flag held."""
+    return jobs.customer_history_run(lake.spark, lake.root, lake.root)
+
+
+def deliver(lake: Lake, args: Namespace) -> DataFrame:
+    """Apply a named delivery of the seven feeds to the tables under <lake>/delivered."""
+    delivered = DeliveredLake(lake.spark, f"{lake.root}/delivered", args.as_of)
+    return delivered.apply(args.name, args.input)
 
 
 def storage(lake: Lake, _args: Namespace) -> DataFrame:

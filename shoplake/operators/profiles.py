@@ -61,6 +61,13 @@ def numeric_profile(tables: Mapping[str, DataFrame], bins: int) -> DataFrame:
     )
 
 
+def column_profile(table: str, df: DataFrame, bins: int) -> DataFrame:
+    """``null_profile`` of one table, with ``numeric_profile`` for the columns that have one."""
+    measured = df if numeric_columns(df) else literal_table(df.sparkSession, [], "nothing double")
+    numbers = numeric_profile({table: measured}, bins).drop("n_values")
+    return null_profile({table: df}).join(numbers, ["table_name", "column_name"], "left")
+
+
 def approximate_quartiles(df: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Exact extremes and sketched quartiles of every numeric column, in one pass.
 

@@ -10,7 +10,9 @@ from shoplake.functions.parsing import parse
 VERSION = "_version"
 
 
-def latest_versions(raw: DataFrame, key: str, needed: Collection[str] = ()) -> DataFrame:
+def latest_versions(
+    raw: DataFrame, key: str, needed: Collection[str] = (), per_moment: bool = False
+) -> DataFrame:
     """One raw row per key, with a ``_version`` column by which any two versions compare.
 
     The latest ``updated_at`` wins, read as a time; an unreadable one is oldest. Ties go to the
@@ -18,12 +20,14 @@ def latest_versions(raw: DataFrame, key: str, needed: Collection[str] = ()) -> D
     Taking it as a maximum lets every input task reduce its rows to one per key before the shuffle.
 
     A column only breaks ties between rows that agree in all columns before it. So if just some
-    columns are ``needed``, those after the last of them are neither read nor shuffled.
+    columns are ``needed``, those after the last of them are neither read nor shuffled. With
+    ``per_moment``, every ``updated_at`` of a key has a winner of its own.
     """
     fields = [name for name in raw.columns if name != key]
     while needed and fields and fields[-1] not in needed:
         fields.pop()
     timed = raw.withColumn("_updated", parse("updated_at", "timestamp"))
     versions = timed.selectExpr(key, f"struct({', '.join(['_updated', *fields])}) AS {VERSION}")
-    latest = summarize(versions, key, **{VERSION: f"max({VERSION})"})
+    groups = [key, f"{VERSION}._updated"] if per_moment else [key]
+    latest = summarize(versions, *groups, **{VERSION: f"max({VERSION})"})
     return latest.select(key, f"{VERSION}.*", VERSION).drop("_updated")

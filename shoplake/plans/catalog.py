@@ -1,6 +1,7 @@
 """The lake as SQL views named ``<layer>__<table>``, and what it holds on disk."""
 
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.functions.expressions import derive, named, summarize
 from shoplake.operators.frames import literal_table, union_all
+from shoplake.operators.profiles import column_profile
 from shoplake.plans.live import LIVE_TABLES, live_folder, open_live
 from shoplake.plans.parallel import map_concurrently
 from shoplake.sources import files
@@ -20,10 +22,12 @@ from shoplake.sources.lake import DATA_TABLES, LAYER_OF, Lake, MissingTableError
 log = logging.getLogger(__name__)
 
 _READ_ERRORS = (PySparkException, Py4JJavaError, MissingTableError)
+_INSPECTION = re.compile(r"\s*(?:SHOW|DESC|DESCRIBE)\s", re.IGNORECASE)
+_EXPLAIN = re.compile(r"^\s*EXPLAIN\s+(?:(?:EXTENDED|FORMATTED|COST|CODEGEN)\s)?", re.IGNORECASE)
 
 
 class FaultyStatementError(ValueError):
-    """A statement could not be parsed, or names something that the lake does not have."""
+    """A statement is no query, or names something that the lake does not have."""
 
 
 def view_name(table: str) -> str:
@@ -69,7 +73,8 @@ def run_sql(lake: Lake, statement: str, as_of: date = DEFAULT_AS_OF) -> DataFram
     """The result of a Spark SQL statement over the lake's views.
 
     Opening a table lists all its files, so only those that the statement mentions are opened. One
-    that mentions none, such as SHOW VIEWS, gets them all.
+    that mentions none, such as SHOW VIEWS, gets them all. Statements that would write or change
+    anything are refused before they run.
     """
     tables = mentioned_tables(statement)
     live = [name for name in LIVE_TABLES if f"live__{name}" in statement.lower()]
@@ -78,14 +83,38 @@ def run_sql(lake: Lake, statement: str, as_of: date = DEFAULT_AS_OF) -> DataFram
     register_views(lake, tables)
     register_live_views(lake, as_of, live)
     try:
+        if not _INSPECTION.match(statement):
+            # Spark's grammar admits only a query here, and does not run it.
+            lake.spark.sql(f"DESCRIBE QUERY {_EXPLAIN.sub('', statement)}")
         return lake.spark.sql(statement)
     except PySparkException as error:
-        raise FaultyStatementError(str(error)) from None
+        raise FaultyStatementError(f"Not a valid read-only query: {error}") from None
+
+
+def table_in(layer: str, table: str) -> str:
+    """The table's name, after checking that the layer has such a table."""
+    if LAYER_OF.get(table) != layer:
+        raise ValueError(f"There is no table '{table}' in the layer '{layer}'")
+    return table
 
 
 def preview(lake: Lake, table: str, rows: int = 10) -> DataFrame:
-    """The first rows of a stored table."""
-    return lake.read(table).limit(rows)
+    """Some rows of a stored table, each with the total_rows and total_columns of the whole."""
+    try:
+        stored, total = lake.read(table), F.lit(lake.count(table)).cast("bigint")
+    except (PySparkException, Py4JJavaError) as error:
+        raise OSError(f"The table '{table}' at {lake.path(table)} is unreadable") from error
+    return derive(stored.limit(rows), total_rows=total, total_columns=F.lit(len(stored.columns)))
+
+
+def profile(lake: Lake, table: str, columns: Sequence[str] = (), bins: int = 40) -> DataFrame:
+    """Nulls and distribution of some columns of a stored table, by default of all."""
+    stored = lake.read(table)
+    if unknown := [name for name in columns if name not in stored.columns]:
+        raise ValueError(f"'{table}' has no columns {unknown}; it has {stored.columns}")
+    if not 10 <= bins <= 100:
+        raise ValueError("A histogram has 10 to 100 bins")
+    return column_profile(table, stored.select(*dict.fromkeys(columns or stored.columns)), bins)
 
 
 def list_tables(lake: Lake) -> DataFrame:

@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.audit.queries import audit_run_steps
 from shoplake.bronze.ingest import Batch
 from shoplake.bronze.quarantine import ingest_lines
 from shoplake.functions.dates import DEFAULT_AS_OF
@@ -21,10 +20,15 @@ from shoplake.plans import catalog, receipts
 from shoplake.plans.lineage import inputs_of
 from shoplake.plans.parallel import map_concurrently
 from shoplake.plans.runner import Run, tables_to_build, with_stamps
-from shoplake.plans.tables import DerivedTables
-from shoplake.quality.gate import QualityGateError
+from shoplake.plans.tables import DerivedTables, open_tables
+from shoplake.quality.evaluation import Suite
+from shoplake.quality.gate import QualityGateError, gate_tables, stored_suite_report
+from shoplake.quality.rules import Limits
+from shoplake.quality.suites import EXAMPLE_LIMITS, EXAMPLE_RULES
+from shoplake.silver.history import customer_history
+from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import LAYER_OF, LAYER_TABLES, QUALITY_REPORT, Lake
-from shoplake.sources.schemas import INVENTORY, ORDERS
+from shoplake.sources.schemas import FEEDS, INVENTORY, ORDERS
 from shoplake.sources.scratch import scratch_folder
 from shoplake.sources.serving import ServingDatabase, embedded_database
 
@@ -53,6 +57,17 @@ JOIN features__customer_features AS features USING (customer_id)
 GROUP BY account.segment
 """
 
+# The order columns that are profiled unless a caller chooses others.
+PROFILED_ORDER_COLUMNS = (
+    "order_date",
+    "status",
+    "promo_code",
+    "is_anomaly",
+    "num_items",
+    "discount_amount",
+    "total_amount",
+)
+
 
 def lake_with(
     spark: SparkSession,
@@ -65,29 +80,34 @@ def lake_with(
     lake, batch = Lake(spark, root or scratch_folder(spark, "lake")), Batch()
 
     def store(table: str) -> None:
-        rows, layer = DerivedTables(spark, feed_folder, as_of).read(table), LAYER_OF[table]
-        if layer == "bronze":
-            rows = batch.stamp(rows, table)
-        elif layer == "silver":
+        if (layer := LAYER_OF[table]) == "bronze":
+            rows = batch.stamp(read_feed(spark, feed_folder, FEEDS[table], with_file=True), table)
+        else:
+            rows = DerivedTables(spark, feed_folder, as_of).read(table)
+        if layer == "silver":
             rows = rows.withColumns(batch.lineage())
         lake.write(table, with_stamps(rows, layer, as_of))
+        lake.mark_as_of(table, as_of)
 
     map_concurrently(spark, store, tables)
     return lake
 
 
 def medallion_full_run(
-    spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    root: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Run all layers and list the audited steps. A failed quality gate shows as a failed step."""
     lake = lake_with(spark, feed_folder, root=root)
-    run = Run(lake, as_of, feed_folder, ServingDatabase.from_environment())
+    run = Run(lake, as_of, feed_folder, ServingDatabase.from_environment(), limits)
     try:
         run.execute()
     except QualityGateError as error:
         log.error("Run %s failed. %s", run.run_id, error)
-    steps = audit_run_steps(spark, lake.root, run.run_id)
-    return steps.select("layer", "table_name", "row_count", "status", "run_id", "duration_s")
+    return run.steps().select("layer", "table_name", "row_count", "status", "run_id", "duration_s")
 
 
 def bronze_layer_run(spark: SparkSession, feed_folder: str, root: str | None = None) -> DataFrame:
@@ -184,17 +204,73 @@ def features_layer_run(
 
 
 def quality_gate_run(
-    spark: SparkSession, feed_folder: str, as_of: date = DEFAULT_AS_OF, root: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    root: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Run the quality gate on stored silver and return the stored report, passed or not."""
     lake = lake_with(spark, feed_folder, inputs_of([QUALITY_REPORT]), as_of, root)
     try:
-        Run(lake, as_of).execute(["quality"])
+        Run(lake, as_of, limits=limits).execute(["quality"])
     except QualityGateError as error:
         log.error("%s", error)
     return lake.read(QUALITY_REPORT)
 
 
+def quality_custom_suite_run(
+    spark: SparkSession,
+    feed_folder: str,
+    suite: Suite = EXAMPLE_RULES,
+    limits: Limits = EXAMPLE_LIMITS,
+    as_of: date = DEFAULT_AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Gate stored tables on a team's own rules and return the stored report, passed or not."""
+    lake = lake_with(spark, feed_folder, list(suite), as_of, root)
+    try:
+        gate_tables(lake, suite, limits)
+    except QualityGateError as error:
+        log.error("%s", error)
+    return stored_suite_report(lake)
+
+
+def customer_history_run(
+    spark: SparkSession, feed_folder: str, root: str | None = None
+) -> DataFrame:
+    """Replace the table of customers' periods of validity, from feeds or from a built lake."""
+    history = customer_history(*open_tables(spark, feed_folder).many("customers", "order_facts"))
+    path = f"{lake_with(spark, feed_folder, root=root).root}/silver/customer_history"
+    history.write.parquet(path, mode="overwrite")
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def table_preview(
+    spark: SparkSession,
+    feed_folder: str,
+    layer: str = "gold",
+    table: str = "customer_ltv",
+    rows: int = 10,
+) -> DataFrame:
+    """Store one table and show a few of its rows with its shape."""
+    lake = lake_with(spark, feed_folder, [catalog.table_in(layer, table)])
+    return catalog.preview(lake, table, rows)
+
+
+def profile_chosen_columns(
+    spark: SparkSession,
+    feed_folder: str,
+    layer: str = "silver",
+    table: str = "orders_enriched",
+    columns: Sequence[str] = PROFILED_ORDER_COLUMNS,
+    bins: int = 40,
+) -> DataFrame:
+    """Store one table and profile some of its columns, or all if none are given."""
+    lake = lake_with(spark, feed_folder, [catalog.table_in(layer, table)])
+    return catalog.profile(lake, table, columns, bins)
+
+
 def catalog_adhoc_sql(
     spark: SparkSession,
     feed_folder: str,
@@ -202,9 +278,10 @@ def catalog_adhoc_sql(
     as_of: date = DEFAULT_AS_OF,
     root: str | None = None,
 ) -> DataFrame:
-    """Answer any statement over the lake's views, storing first the tables that it mentions."""
-    lake = lake_with(spark, feed_folder, catalog.mentioned_tables(statement), as_of, root)
-    return catalog.run_sql(lake, statement)
+    """Answer any query over the lake's views, first storing the missing tables that it names."""
+    lake = lake_with(spark, feed_folder, root=root)
+    missing = [table for table in catalog.mentioned_tables(statement) if not lake.has(table)]
+    return catalog.run_sql(lake_with(spark, feed_folder, missing, as_of, lake.root), statement)
 
 
 def catalog_sql_carrier_on_time(spark: SparkSession, feed_folder: str) -> DataFrame:

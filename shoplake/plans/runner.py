@@ -3,19 +3,22 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.audit.queries import audit_run_steps
+from shoplake.audit.queries import steps_of
 from shoplake.audit.trail import AuditTrail, read_events
 from shoplake.bronze.ingest import Batch
-from shoplake.functions.expressions import derive
+from shoplake.functions.expressions import derive, summarize
 from shoplake.plans.tables import StoredTables
 from shoplake.quality.gate import enforce_gate
+from shoplake.quality.rules import Limits
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import LAYER_OF, LAYERS, QUALITY_REPORT, Lake
 from shoplake.sources.schemas import FEEDS
+from shoplake.sources.scratch import step_space
 from shoplake.sources.serving import ServingDatabase
 
 log = logging.getLogger(__name__)
@@ -58,11 +61,13 @@ class Run:
         as_of: date,
         feed_folder: str | None = None,
         serving: ServingDatabase | None = None,
+        limits: Limits = Limits(),
     ):
         self.lake = lake
         self.as_of = as_of
         self.feed_folder = feed_folder
         self.serving = serving
+        self.limits = limits
         self.audit = AuditTrail(lake.spark, lake.root)
         self.run_id = self.audit.run_id
         self._batch = Batch()
@@ -76,19 +81,27 @@ class Run:
         touched = dict.fromkeys(LAYER_OF[name] for name in steps)
         scope = "full" if len(steps) == len(LAYER_OF) else "+".join(touched)
         inputs = StoredTables(self.lake, self.as_of)
-        with self.audit.run(scope, f"{_AS_OF}{self.as_of}"):
+        scratch = f"{self.lake.root}/scratch"
+        with self.audit.run(scope, message=f"{_AS_OF}{self.as_of}", table_name=table):
             for name in steps:
-                with self.audit.step(LAYER_OF[name], name):
+                with self.audit.step(LAYER_OF[name], name), step_space(self.lake.spark, scratch):
                     self._step(name, inputs)
 
+    def steps(self) -> DataFrame:
+        """The steps that this run has begun, even if the audit trail could not be stored."""
+        return steps_of(self.audit.events())
+
     def _step(self, table: str, inputs: StoredTables) -> None:
         layer = LAYER_OF[table]
         if layer == "bronze":
-            feed = read_feed(self.lake.spark, self.feed_folder, FEEDS[table])
+            feed = read_feed(self.lake.spark, self.feed_folder, FEEDS[table], with_file=True)
             rows = self._batch.stamp(feed, table)
+        elif table == QUALITY_REPORT:
+            rows = inputs.build(table, limits=self.limits)
         else:
             rows = with_stamps(inputs.build(table), layer, self.as_of)
         self.lake.write(table, rows)
+        self.lake.mark_as_of(table, self.as_of)
         self._record_row_count(table)
 
         if layer == "gold" and self.serving:
@@ -111,21 +124,39 @@ class Run:
         enforce_gate(results)
 
 
-def layers_to_resume(lake: Lake) -> tuple[str, ...]:
-    """The layer in which the lake's latest run stopped, and all after it.
+class Resumption(NamedTuple):
+    """The layers that are left to run, and the as-of date of the run that stopped."""
+
+    layers: tuple[str, ...] = ()
+    as_of: date | None = None
+
+
+def unfinished_work(lake: Lake) -> Resumption:
+    """Where to go on: at the first table that a stopped run had planned and no run has built since.
 
-    Empty if nothing has run or if that run succeeded. A killed run leaves its last step unfinished.
+    That table's layer and all after it are left. A killed run counts as stopped in its last step.
     """
-    last = audit_run_steps(lake.spark, lake.root).orderBy(F.desc("started_at")).first()
-    if last is None or last.status == "success":
-        return ()
-    return LAYERS[LAYERS.index(last.layer) :]
-
-
-def as_of_latest_run(lake: Lake) -> date | None:
-    """The as-of date of the lake's latest run, which a run that resumes it must share."""
-    starts = read_events(lake.spark, lake.root).where("event_type = 'pipeline_start'")
-    latest = starts.orderBy(F.desc("ts")).first()
-    if latest is None or latest.message is None:
-        return None
-    return date.fromisoformat(latest.message.removeprefix(_AS_OF))
+    events, tables = read_events(lake.spark, lake.root), list(LAYER_OF)
+    steps = steps_of(events)
+    successes = summarize(steps.where("status = 'success'"), "table_name", at="max(started_at)")
+    built_at = dict(successes.collect())
+    plans = events.where("event_type = 'pipeline_start'").selectExpr(
+        "run_id", "run_name", "table_name IS NOT NULL AS alone", "message"
+    )
+    stops = summarize(
+        steps.where("status != 'success'").join(plans, "run_id"),
+        "table_name",
+        "run_name",
+        "alone",
+        at="max(started_at)",
+        message="max_by(message, started_at)",
+    )
+    owed, as_of = set(), None
+    for stop in stops.where(F.col("table_name").isin(tables)).orderBy("at").collect():
+        layers = LAYERS if stop.run_name == "full" else stop.run_name.split("+")
+        rest = [stop.table_name] if stop.alone else tables[tables.index(stop.table_name) :]
+        stale = {LAYER_OF[name] for name in rest if built_at.get(name, stop.at) <= stop.at}
+        if stale := stale.intersection(layers):
+            owed |= stale
+            as_of = date.fromisoformat(stop.message.removeprefix(_AS_OF)) if stop.message else None
+    return Resumption(LAYERS[min(map(LAYERS.index, owed)) :], as_of) if owed else Resumption()

@@ -1,20 +1,25 @@
 """One way to read tables by name, whether they are stored, served or still to be computed."""
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import pick
+from shoplake.functions.expressions import derive, pick
 from shoplake.operators.frames import without_bookkeeping
 from shoplake.plans.lineage import RECIPES, stored_table, wider_forms
+from shoplake.plans.receipts import FEED_OF
 from shoplake.session import use_utc
+from shoplake.silver.tables import ages
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import LAYER_TABLES, Lake, MissingTableError, is_lake
 from shoplake.sources.schemas import FEEDS, LINEAGE_COLUMNS
 from shoplake.sources.serving import ServingDatabase
 
+log = logging.getLogger(__name__)
+
 
 class Tables(ABC):
     """The tables of all layers, and their parts, as of one date."""
@@ -37,10 +42,10 @@ class Tables(ABC):
         """Several tables, in the order of their names."""
         return [self.read(name) for name in names]
 
-    def build(self, name: str) -> DataFrame:
-        """Make a table afresh from its inputs."""
+    def build(self, name: str, **options: object) -> DataFrame:
+        """Make a table afresh from its inputs, with any options that its recipe takes."""
         recipe = RECIPES[name]
-        options = {"as_of": self.as_of} if recipe.dated else {}
+        options |= {"as_of": self.as_of} if recipe.dated else {}
         return recipe.build(*self.many(*recipe.inputs), **options)
 
     @abstractmethod
@@ -49,7 +54,11 @@ class Tables(ABC):
 
 
 class StoredTables(Tables):
-    """Tables as a lake holds them. Only bronze keeps its lineage, for silver to carry on."""
+    """Tables as a lake holds them. Only bronze keeps its lineage, for silver to carry on.
+
+    If a table was stored as of another date, silver's ages are counted afresh. Later layers cannot
+    be corrected that way, so reading them warns.
+    """
 
     def __init__(self, lake: Lake, as_of: date):
         super().__init__(as_of)
@@ -60,7 +69,13 @@ class StoredTables(Tables):
             return self.read(stored_table(name))
         if name in FEEDS:
             return pick(self.lake.read(name), *FEEDS[name].columns, *LINEAGE_COLUMNS)
-        return without_bookkeeping(self.lake.read(name))
+        rows, stored_as_of = without_bookkeeping(self.lake.read(name)), self.lake.as_of(name)
+        if stored_as_of in (None, self.as_of):
+            return rows
+        if name in FEED_OF:
+            return derive(rows, **ages(FEEDS[FEED_OF[name]], self.as_of))
+        log.warning("%s was built as of %s, not %s", name, stored_as_of, self.as_of)
+        return rows
 
 
 class DerivedTables(Tables):

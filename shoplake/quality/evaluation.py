@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.expressions import derive, named, summarize
 from shoplake.functions.parsing import basket_entries
 from shoplake.operators.frames import literal_table, union_all
-from shoplake.quality.rules import ParentKey, Rule
+from shoplake.quality.rules import Limits, ParentKey, Rule
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,14 @@ class _Check(NamedTuple):
     rule: Rule
 
 
-def evaluate(read: TableReader, suite: Suite) -> DataFrame:
+def evaluate(read: TableReader, suite: Suite, limits: Limits = Limits()) -> DataFrame:
     """One result for each rule of each table, whatever its verdict.
 
     The columns are table_name, rule_name, column_name, status, metric, threshold, message,
     total_rows and bad_rows; parent_table and distinct_orphans are set for rules with a parent.
     Rules on columns that their table lacks are skipped with a warning.
     """
-    checks = _applicable(read, suite)
+    checks = _applicable(read, suite, limits)
     by_table, by_parent, counts = defaultdict(list), defaultdict(list), []
     for check in checks:
         if check.rule.parent:
@@ -59,13 +59,13 @@ def check_table(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
     return evaluate({table: df}.__getitem__, {table: rules})
 
 
-def _applicable(read: TableReader, suite: Suite) -> list[_Check]:
+def _applicable(read: TableReader, suite: Suite, limits: Limits) -> list[_Check]:
     checks = []
     for table, rules in suite.items():
         columns = set(read(table).columns)
         for rule in rules:
             if columns.issuperset(rule.columns):
-                checks.append(_Check(len(checks), table, rule))
+                checks.append(_Check(len(checks), table, rule.under(limits)))
             else:
                 log.warning("%s has no column %s; %s skipped", table, rule.columns, rule.name)
     if not checks:

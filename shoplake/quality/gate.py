@@ -4,7 +4,12 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+
+from shoplake.quality.evaluation import Suite
+from shoplake.quality.rules import Limits
+from shoplake.quality.suites import suite_report
+from shoplake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -26,3 +31,18 @@ def enforce_gate(report: Sequence[Row]) -> None:
     ]
     if failures:
         raise QualityGateError(f"Failed quality rules: {'; '.join(sorted(failures))}")
+
+
+def gate_tables(lake: Lake, suite: Suite, limits: Limits = Limits()) -> None:
+    """Hold stored tables of any layer to a suite: store its report, then raise if a rule failed."""
+    suite_report(lake.read, suite, limits).write.parquet(_report_path(lake), mode="overwrite")
+    enforce_gate(stored_suite_report(lake).collect())
+
+
+def stored_suite_report(lake: Lake) -> DataFrame:
+    """The report of the latest ``gate_tables`` on a lake."""
+    return lake.spark.read.parquet(_report_path(lake))
+
+
+def _report_path(lake: Lake) -> str:
+    return f"{lake.root}/gold/suite_report"

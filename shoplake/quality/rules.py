@@ -1,7 +1,7 @@
 """The kinds of data quality rules. ``quality.evaluation`` applies them to tables."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
@@ -15,6 +15,14 @@ class ParentKey(NamedTuple):
     column: str
 
 
+class Limits(NamedTuple):
+    """The thresholds of all row count, null and duplicate rules that have none of their own."""
+
+    min_rows: int = 100
+    max_null_pct: float = 5
+    max_duplicate_pct: float = 1
+
+
 @dataclass(frozen=True)
 class Rule:
     """A limit on the percentage of bad rows, or with no columns a minimum number of rows.
@@ -26,25 +34,32 @@ class Rule:
     name: str
     columns: tuple[str, ...]
     passes_if: Literal["<", "<=", ">="]
-    threshold: float
+    threshold: float | None
     fault: str = ""
     severity: Literal["WARN", "FAIL"] = "FAIL"
     is_bad: Callable[[Column], Column] | None = None
     parent: ParentKey | None = None
     is_basket: bool = False
 
+    def under(self, limits: Limits) -> "Rule":
+        """The rule with the general limit of its kind, unless it has its own."""
+        if self.threshold is not None:
+            return self
+        general = dict(zip(("row_count_check", "null_check", "duplicate_check"), limits))
+        return replace(self, threshold=general[self.name])
+
 
-def min_rows(rows: int = 100) -> Rule:
+def min_rows(rows: int | None = None) -> Rule:
     """The table has at least this many rows."""
     return Rule("row_count_check", (), ">=", rows)
 
 
-def not_null(column: str, max_pct: float = 5) -> Rule:
+def not_null(column: str, max_pct: float | None = None) -> Rule:
     """At most this percentage of the column is null."""
     return Rule("null_check", (column,), "<=", max_pct, "are null", is_bad=F.isnull)
 
 
-def unique(*columns: str, max_pct: float = 1) -> Rule:
+def unique(*columns: str, max_pct: float | None = None) -> Rule:
     """At most this percentage of rows repeats the key of another. Null is a key like any other."""
     return Rule("duplicate_check", columns, "<=", max_pct, "repeat a key")
 

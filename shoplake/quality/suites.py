@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake import vocabulary
-from shoplake.quality.evaluation import Suite, evaluate
+from shoplake.quality.evaluation import Suite, TableReader, evaluate
 from shoplake.quality.rules import (
+    Limits,
     ParentKey,
     Rule,
     in_range,
@@ -93,9 +94,25 @@ REFERENTIAL_RULES = {
 
 SILVER_RULES = _together(GATE_RULES, RANGE_RULES, REFERENTIAL_RULES)
 
+# An example of a team's own suite and limits, across layers and with keys of several columns.
+EXAMPLE_RULES = {
+    "payments_validated": [min_rows(), unique("order_id", "payment_status"), not_null("paid_at")],
+    "inventory_clean": [min_rows(), unique("product_id", "warehouse_id")],
+    "customer_ltv": [
+        *_basics("email", "gender", "phone"),
+        not_null("last_order_date", max_pct=50),
+    ],
+}
+EXAMPLE_LIMITS = Limits(min_rows=1000, max_null_pct=7, max_duplicate_pct=0.5)
 
-def quality_report(*gated_tables: DataFrame) -> DataFrame:
-    """The report on the tables of ``GATE_RULES``, given in that order, stamped with the time."""
-    tables = dict(zip(GATE_RULES, gated_tables, strict=True))
+
+def suite_report(read: TableReader, suite: Suite, limits: Limits = Limits()) -> DataFrame:
+    """The result of every rule of a suite, stamped with the time."""
     now = F.lit(datetime.now(UTC).isoformat(timespec="microseconds"))
-    return evaluate(tables.__getitem__, GATE_RULES).select(*REPORT_COLUMNS, now.alias("checked_at"))
+    return evaluate(read, suite, limits).select(*REPORT_COLUMNS, now.alias("checked_at"))
+
+
+def quality_report(*gated_tables: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The report on the tables of ``GATE_RULES``, given in that order."""
+    tables = dict(zip(GATE_RULES, gated_tables, strict=True))
+    return suite_report(tables.__getitem__, GATE_RULES, limits)

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.categories import either, ordinal
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import Formula, derive, named, rounded
+from shoplake.functions.expressions import Formula, derive, named, rounded, summarize
+from shoplake.gold.tables import lifetime_orders
 from shoplake.operators.breakdowns import break_down
 from shoplake.operators.distributions import as_series, dense_histogram, with_bin_edges
 from shoplake.plans.tables import open_tables
@@ -121,3 +122,47 @@ def churn_label() -> Column:
 
 def _biggest_spenders(customers: DataFrame, limit: int) -> DataFrame:
     return customers.orderBy(F.desc("total_spend"), "customer_id").limit(limit)
+
+
+def customer_cohort_retention(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Buyers by the month of their first order: who returns in each later month, and their spend."""
+    customers, orders, payments = open_tables(spark, source, as_of).many(
+        "customer_segments", "order_totals", "payment_outcomes"
+    )
+    # One row per customer and month, so that the calendar bounds both windows below.
+    monthly = summarize(
+        lifetime_orders(orders.where(F.col("order_date") <= as_of), payments),
+        "customer_id",
+        F.trunc("order_date", "month").alias("month"),
+        orders="count(*)",
+        spend="sum(total_amount)",
+    ).join(customers, "customer_id", "left_semi")
+    placed = derive(monthly, cohort_month="min(month) OVER (PARTITION BY customer_id)")
+    active = summarize(
+        derive(placed, months_since="int(months_between(month, cohort_month))"),
+        "cohort_month",
+        "months_since",
+        active_customers="count(*)",
+        orders="sum(orders)",
+        spend="coalesce(sum(spend), 0)",
+    )
+    in_order = Window.partitionBy("cohort_month").orderBy("months_since")
+    age = F.months_between(F.lit(as_of.replace(day=1)), "cohort_month").cast("int")
+    followed = derive(
+        active,
+        cohort_customers=F.first("active_customers").over(in_order),
+        spend_so_far=F.sum("spend").over(in_order),
+        quiet_until=F.coalesce(F.lead("months_since").over(in_order) - 1, age),
+    )
+    # Each active month also gives the rows of the quiet months after it.
+    months = followed.selectExpr("*", "explode(sequence(0, quiet_until - months_since)) AS quiet")
+    return months.selectExpr(
+        "cohort_month",
+        "months_since + quiet AS months_since",
+        "cohort_customers",
+        *(f"if(quiet = 0, {name}, 0) AS {name}" for name in ("active_customers", "orders", "spend")),
+        "if(quiet = 0, active_customers / cohort_customers, 0) AS retention_rate",
+        "spend_so_far / cohort_customers AS cumulative_spend_per_customer",
+    )

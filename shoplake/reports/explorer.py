@@ -15,6 +15,7 @@ from shoplake.operators.frames import literal_table, union_all
 from shoplake.plans.tables import Tables, open_tables
 from shoplake.reports.customers import churn_label
 from shoplake.sources.lake import LAYER_TABLES
+from shoplake.sources.scratch import materialize
 
 # For each feature table, its measures: the name, the column measured and the one to group it by.
 _LABEL_MEASURES = {
@@ -117,7 +118,7 @@ def feature_histograms_clipped(
 
 def _histograms(values: DataFrame, bins: Mapping[str, int], *split_by: str) -> DataFrame:
     """``bins`` names the series in their order, each with its number of bins."""
-    counts = histogram(values, per_series(list(bins.values())), split_by)
+    counts = histogram(materialize(values), per_series(list(bins.values())), split_by)
     feature = per_series(list(bins)).alias("feature")
     return counts.select(feature, *split_by, "bin_no", "bin_low", "bin_high", "n_rows")
 

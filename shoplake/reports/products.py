@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import DEFAULT_AS_OF
-from shoplake.functions.expressions import rounded, summarize
-from shoplake.gold.tables import COMPARABLE_REVENUE
+from shoplake.functions.expressions import derive, rounded, summarize
+from shoplake.gold.tables import COMPARABLE_REVENUE, sold_items
 from shoplake.operators.breakdowns import totals
+from shoplake.operators.joins import join_skewed
 from shoplake.plans.tables import open_tables
+from shoplake.sources.scratch import materialize
 
 
 def top_products_this_month(
@@ -90,3 +92,25 @@ def top_velocity_products(
 
 def _best_selling(products: DataFrame, limit: int) -> DataFrame:
     return products.orderBy(F.expr(COMPARABLE_REVENUE).desc(), "product_id").limit(limit)
+
+
+def product_basket_affinity(spark: SparkSession, source: str, min_baskets: int = 2) -> DataFrame:
+    """Pairs of products that share enough baskets, with their support, confidence and lift."""
+    orders, products = open_tables(spark, source).many("order_baskets", "products_clean")
+    entries = sold_items(orders).select("order_id", "product_id").distinct()
+    held = materialize(join_skewed(entries, products.select("product_id"), "product_id", "inner"))
+    baskets = held.selectExpr("count(DISTINCT order_id)").scalar()
+    # A product that is too rare by itself is in no frequent pair.
+    frequent = summarize(held, "product_id", n="count(*)").where(F.col("n") >= min_baskets)
+    counted = join_skewed(held, frequent, "product_id", "inner")
+    sides = (counted.toDF("order_id", f"product_{side}", f"orders_{side}") for side in "ab")
+    together = join_skewed(*sides, "order_id", "inner").where("product_a < product_b")
+    pairs = together.groupBy("product_a", "product_b", "orders_a", "orders_b").count()
+    shared = F.col("pair_orders")
+    return derive(
+        pairs.selectExpr("product_a", "product_b", "count AS pair_orders", "orders_a", "orders_b"),
+        support=shared / baskets,
+        confidence_a_to_b="pair_orders / orders_a",
+        confidence_b_to_a="pair_orders / orders_b",
+        lift=F.expr("pair_orders / orders_a / orders_b") * baskets,
+    ).where(shared >= min_baskets)

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from shoplake.plans import catalog, jobs
 from shoplake.sources.lake import DATA_TABLES, LAYER_TABLES, Lake
-from tests.support import assert_as_defined, by_key
+from tests.support import assert_as_defined, by_key, records
 
 
 @pytest.mark.parametrize(
@@ -15,6 +16,7 @@ from tests.support import assert_as_defined, by_key
     [
         (jobs.catalog_sql_carrier_on_time, "catalog_sql_carrier_on_time"),
         (jobs.catalog_adhoc_sql, "segment_overview"),
+        (jobs.customer_history_run, "customer_history"),
     ],
 )
 def test_catalog_jobs(spark, awkward_shop, job, definition):
@@ -39,16 +41,48 @@ def test_a_statement_without_tables_sees_all_views(lake):
 
 
 def test_a_preview_has_ten_rows(lake):
-    assert catalog.preview(lake, "orders").count() == 10
+    shown = catalog.preview(lake, "customer_ltv").collect()
+    assert [row[-2:] for row in shown] == [(lake.count("customer_ltv"), 23)] * 10
+
+
+def test_chosen_columns_are_profiled(lake):
+    chosen = ["status", "total_amount"]
+    found = by_key(catalog.profile(lake, "orders_enriched", chosen, bins=10), "column_name")
+    amounts = pq.read_table(lake.path("orders_enriched"))["total_amount"]
+    values, profile = amounts.drop_null().to_numpy(), list(found["total_amount"].values())
+    assert profile[2:5] == ["double", len(amounts), amounts.null_count]
+    assert profile[6:11] == pytest.approx(np.percentile(values, [0, 25, 50, 75, 100]))
+    assert profile[11] == ",".join(map(str, np.histogram(values, 10)[0]))
+    assert records(catalog.profile(lake, "orders_enriched", ["status"])) == [found["status"]]
+    with pytest.raises(ValueError, match="has no columns"):
+        catalog.profile(lake, "orders_enriched", ["nothing"])
+    with pytest.raises(ValueError, match="no table 'orders' in the layer 'gold'"):
+        catalog.table_in("gold", "orders")
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO gold__fulfillment_kpis SELECT * FROM gold__fulfillment_kpis",
+        "WITH t AS (FROM gold__fulfillment_kpis) INSERT INTO gold__fulfillment_kpis FROM t SELECT *",
+        "FROM gold__fulfillment_kpis INSERT INTO gold__fulfillment_kpis SELECT *",
+        "EXECUTE IMMEDIATE 'INSERT INTO gold__fulfillment_kpis TABLE gold__fulfillment_kpis'",
+        "DROP VIEW gold__fulfillment_kpis",
+    ],
+)
+def test_sql_cannot_write(lake, statement):
+    before = lake.count("fulfillment_kpis")
+    with pytest.raises(catalog.FaultyStatementError):
+        catalog.run_sql(lake, statement)
+    assert lake.count("fulfillment_kpis") == before
 
 
 def test_every_stored_table_is_listed_with_its_shape(lake):
     for table, row in by_key(catalog.list_tables(lake), "table_name").items():
         footers = [pq.read_metadata(file) for file in Path(lake.path(table)).rglob("*.parquet")]
-        folder_columns = table in ("customers", "products", "inventory")
         assert row["available"] and row["view_name"] == f"{row['layer']}__{table}"
         assert row["row_count"] == sum(footer.num_rows for footer in footers)
-        assert row["column_count"] == footers[0].num_columns + folder_columns
+        assert row["column_count"] == footers[0].num_columns
 
 
 def test_unreadable_tables_are_listed_as_unavailable(spark, awkward_shop, tmp_path):

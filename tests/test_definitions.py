@@ -9,6 +9,7 @@ import pytest
 from shoplake.audit.trail import EVENT_SCHEMA
 from shoplake.definitions import DEFINED
 from shoplake.operators.frames import literal_table
+from shoplake.plans.jobs import customer_history_run
 from shoplake.queries import QUERIES
 from tests.awkward import awkward_audit_events
 from tests.support import assert_as_defined, plan_of
@@ -41,3 +42,9 @@ def test_query_on_awkward_audit_events(spark, tmp_path, name):
     events = pa.Table.from_pylist(awkward_audit_events(), schema)
     pq.write_table(events, tmp_path / "audit_events.parquet")
     assert_as_defined(QUERIES[name](spark, str(tmp_path)), str(tmp_path), name)
+
+
+def test_customer_history_on_a_stored_lake(spark, lake, shop, tmp_path):
+    for _ in range(2):
+        history = customer_history_run(spark, lake.root, str(tmp_path))
+    assert_as_defined(history, shop, "customer_history")

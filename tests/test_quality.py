@@ -9,7 +9,9 @@ from shoplake.operators.frames import literal_table
 from shoplake.plans import jobs
 from shoplake.quality import queries as quality
 from shoplake.quality.evaluation import check_table, evaluate
+from shoplake.quality.gate import QualityGateError, gate_tables, stored_suite_report
 from shoplake.quality.rules import (
+    Limits,
     ParentKey,
     in_range,
     min_rows,
@@ -18,6 +20,8 @@ from shoplake.quality.rules import (
     refers_to,
     unique,
 )
+from shoplake.quality.suites import EXAMPLE_RULES
+from shoplake.sources.lake import Lake
 from tests.support import assert_as_defined, assert_matches_sql, by_key, records
 
 
@@ -92,3 +96,17 @@ def test_findings_can_be_asked_for_one_table(spark, lake, shop):
     wanted = "FROM silver_rule_verdicts WHERE status = 'PASS' AND table_name = 'orders_enriched'"
     passed = quality.quality_findings(spark, lake.root, ["PASS"], "orders_enriched")
     assert_matches_sql(passed.drop("message"), shop, with_definitions(wanted))
+
+
+def test_a_teams_own_suite_is_stored_and_then_enforced(spark, awkward_shop, tmp_path):
+    key = ("table_name", "rule_name", "column_name")
+    strict = by_key(jobs.quality_custom_suite_run(spark, awkward_shop, root=str(tmp_path)), *key)
+    assert sorted(row["threshold"] for row in strict.values()) == [0.5] * 3 + [7] * 3 + [50] + [1000] * 3
+    assert ("inventory_clean", "duplicate_check", "product_id,warehouse_id") in strict
+
+    lake = Lake(spark, str(tmp_path))
+    with pytest.raises(QualityGateError, match=r"row_count_check on customer_ltv\.\*"):
+        gate_tables(lake, EXAMPLE_RULES, Limits(10**6, 100, 100))
+    lenient = by_key(stored_suite_report(lake), *key)
+    assert all(row["metric"] == strict[rule]["metric"] for rule, row in lenient.items())
+    assert {row["status"] for row in lenient.values() if row["threshold"] == 100} == {"PASS"}

@@ -2,6 +2,7 @@
 
 import logging
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,10 @@ from shoplake.audit.trail import AuditTrail, read_events
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.operators.frames import numeric_columns, without_bookkeeping
 from shoplake.plans import jobs, receipts
-from shoplake.plans.runner import Run, layers_to_resume
+from shoplake.plans.runner import Run, unfinished_work
+from shoplake.plans.tables import open_tables
 from shoplake.quality.gate import QualityGateError
+from shoplake.quality.rules import Limits
 from shoplake.sources.lake import LAYER_OF, LAYER_TABLES, Lake, MissingTableError
 from tests.support import assert_as_defined, assert_same_rows, by_key, records
 
@@ -117,9 +120,9 @@ def test_a_broken_run_stops_and_resumes_at_its_layer(spark, lake, tmp_path):
     with pytest.raises(MissingTableError):
         broken.read("product_performance")
 
-    assert layers_to_resume(broken) == ("gold", "features", "quality")
-    Run(broken, DEFAULT_AS_OF).execute(layers_to_resume(broken))
-    assert layers_to_resume(broken) == ()
+    assert unfinished_work(broken).layers == ("gold", "features", "quality")
+    Run(broken, DEFAULT_AS_OF).execute(unfinished_work(broken).layers)
+    assert unfinished_work(broken).layers == ()
     assert _files(root, "silver") == silver_files
     outcomes = audit.audit_run_summary(spark, root).orderBy("first_ts").collect()
     assert [run.final_status for run in outcomes] == ["failed", "success"]
@@ -129,11 +132,36 @@ def test_a_broken_run_stops_and_resumes_at_its_layer(spark, lake, tmp_path):
 
 def test_a_killed_run_leaves_its_step_unfinished(spark, tmp_path):
     root = str(tmp_path)
-    assert layers_to_resume(Lake(spark, root)) == ()
+    assert unfinished_work(Lake(spark, root)).layers == ()
     trail = AuditTrail(spark, root)
     with trail.run("full"), trail.step("features", "product_features"):
         assert audit.audit_run_summary(spark, root).first().final_status == "unfinished"
-        assert layers_to_resume(Lake(spark, root)) == ("features", "quality")
+        assert unfinished_work(Lake(spark, root)).layers == ("features", "quality")
+
+
+def test_repairing_one_table_leaves_the_rest_of_a_stopped_run_to_resume(spark, empty_shop, tmp_path):
+    lake, stopped_as_of = Lake(spark, str(tmp_path)), date(2024, 6, 30)
+    with pytest.raises(FileNotFoundError):
+        Run(lake, stopped_as_of, str(tmp_path / "no feeds")).execute()
+    Run(lake, DEFAULT_AS_OF, empty_shop).execute(table="customers")
+    assert unfinished_work(lake) == (tuple(LAYER_TABLES), stopped_as_of)
+
+
+def test_another_date_is_honoured_in_silver_and_reported_in_gold(spark, lake, caplog):
+    def longest_tenure(as_of: date, table: str) -> int:
+        rows = open_tables(spark, lake.root, as_of).read(table)
+        return rows.selectExpr("max(customer_tenure_days)").first()[0]
+
+    stored, later = longest_tenure(DEFAULT_AS_OF, "customer_ltv"), date(2025, 12, 31)
+    assert longest_tenure(later, "customers_clean") == stored + 365 and not caplog.text
+    assert longest_tenure(later, "customer_ltv") == stored
+    assert "customer_ltv was built as of 2024-12-31, not 2025-12-31" in caplog.text
+
+
+def test_a_run_with_own_limits_and_no_audit_store_lists_all_steps(spark, empty_shop, tmp_path):
+    (tmp_path / "logs").write_text("a file where the folder should be")
+    steps = jobs.medallion_full_run(spark, empty_shop, root=str(tmp_path), limits=Limits(min_rows=0))
+    assert [step.status for step in steps.collect()] == ["success"] * 24
 
 
 def test_a_broken_audit_store_only_warns(spark, awkward_shop, tmp_path, caplog):
@@ -174,6 +202,7 @@ def test_the_step_log_skips_whatever_is_not_one_json_object(spark, tmp_path):
         '{"table": "glued"}{"table": "glued"}',
         '{"table": "listed"},{"table": "listed"}',
         '{"table": "closed"}] {}',
+        '{"layer":"e"},{"x":1}]}',
         "{'table': 'quoted'}",
         '[{"table": "array"}]',
         "7",

@@ -66,7 +66,9 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(
+    batches: Batches, keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by numeric keys so that no group spans two of them.
 
     Each comes with the bounds of its groups. The caller sees to it that groups are of bounded size.

@@ -75,5 +75,5 @@ def count_crowd_links(members: DataFrame, threshold: float, block_rows: int = 10
         return pa.table({"node": tile["node"], "linked": linked})
 
     ship_library(members.sparkSession)
-    counted = tiles.groupBy("component", "low", "high").applyInArrow(count, "node long, linked long")
-    return in_cores.union(counted)
+    by_tile = tiles.groupBy("component", "low", "high")
+    return in_cores.union(by_tile.applyInArrow(count, "node long, linked long"))

@@ -104,8 +104,9 @@ def _item_words(items: DataFrame, item_id: str, question: str, answer: str | Non
         words, bounds = word_hashes(texts.to_pylist())
         return [(words[start:end],) for start, end in pairwise(bounds)]
 
-    parts = items.select(item_id, question, answer or F.lit("")).toDF("item_id", "question", "answer")
-    parts = annotate(parts.distinct(), "question", split, "question array<bigint>")
+    parts = items.select(item_id, question, answer or F.lit(""))
+    parts = parts.toDF("item_id", "question", "answer").distinct()
+    parts = annotate(parts, "question", split, "question array<bigint>")
     if answer:
         parts = annotate(parts, "answer", split, "answer array<bigint>")
     else:

@@ -47,7 +47,7 @@ def group_embeddings(
 
     n_links counts the other rows linked directly, component_id is the smallest id that links lead
     to, and kept marks the rows that have it. No link is false. Recall is the mean share of its true
-    links found for each of ``audit_size`` sampled vectors, or 1 if they have none. While it is below
+    links found for each of ``audit_size`` sampled vectors, or 1 if they have none. Below
     ``min_recall`` the search goes on with twice the projections; after ``max_attempts`` it warns.
 
     Vectors that are null, empty, zero or hold null or non-finite values link with nothing, nor do
@@ -87,7 +87,7 @@ def group_embeddings(
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
-    """Store each distinct usable vector with a number, its copies, its unit vector and its sketch."""
+    """Store each distinct usable vector with a number, its copies, unit vector and sketch."""
     distinct = (
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "vector")
@@ -96,11 +96,12 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
     def normalize(batches: Batches) -> Batches:
         for batch in batches:
-            scaled = [(values := row.values.to_numpy()) / np.abs(values).max() for row in batch["vector"]]
+            vectors = (row.values.to_numpy() for row in batch["vector"])
+            scaled = (values / np.abs(values).max() for values in vectors)
             units = [values / np.linalg.norm(values) for values in scaled]
             sketches = [unit.astype(np.float16).tobytes() for unit in units]
-            kept = batch.drop_columns("vector")
-            yield kept.append_column("unit", pa.array(units)).append_column("sketch", pa.array(sketches))
+            kept = batch.drop_columns("vector").append_column("unit", pa.array(units))
+            yield kept.append_column("sketch", pa.array(sketches))
 
     schema = f"{distinct.drop('vector').schema.toDDL()}, unit array<double>, sketch binary"
     numbers = {"dimension": F.size("unit"), "node": F.monotonically_increasing_id()}
@@ -108,7 +109,7 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 
 def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
-    """Store each node's component, and as ``linked`` the copies of the other nodes it links with."""
+    """Store each node's component, and as ``linked`` the copies of the nodes it links with."""
     pairs = graph.edges.where("is_link").selectExpr("least(node, other)", "greatest(node, other)")
     pairs = pairs.toDF("a", "b").distinct()
     for end in "ab":
@@ -121,11 +122,12 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
     saturated = graph.edges.where("saturated AND is_last").join(components, "node")
     crowds = saturated.select("component", F.lit(True).alias("crowded")).distinct()
     components = materialize(join_skewed(components, crowds, "component"))
-    crowded = components.where("crowded").join(nodes, "node")
+    crowded = components.where("crowded").drop("crowded")
+    members = crowded.join(nodes.select("node", "copies", "unit"), "node")
 
     listed = links.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, linked)")
     listed = listed.groupBy("node").agg(F.sum("linked").alias("listed"))
-    counted = count_crowd_links(crowded.select("component", "node", "copies", "unit"), graph.threshold)
+    counted = count_crowd_links(members, graph.threshold)
     counted = counted.groupBy("node").agg(F.sum("linked").alias("counted"))
     for known in (components, listed, counted):
         nodes = nodes.join(known, "node", "left")
@@ -144,7 +146,8 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
 def _brute_force_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """Hold a sample of nodes against all nodes; ``expected`` is what ``linked`` should be."""
     sample = nodes.orderBy("digest").select("node", "dimension", "unit").limit(audit_size)
-    queries = nodes.sparkSession.sparkContext.broadcast(sample.toArrow().combine_chunks().to_batches())
+    context = nodes.sparkSession.sparkContext
+    queries = context.broadcast(sample.toArrow().combine_chunks().to_batches())
 
     def of_dimension(rows: pa.RecordBatch, dimension: int) -> tuple[pa.RecordBatch, np.ndarray]:
         rows = rows.filter(rows["dimension"].to_numpy() == dimension)

@@ -167,7 +167,8 @@ class _TreeBuilder:
         elif tag in _INLINE_SCOPE or tag in _UNRENDERED:
             if tag == "p" and not self._find(("p",), _SCOPE):
                 self.start("p")
-            self._close(HEADINGS if tag in HEADINGS else (tag,), _ITEM_SCOPE if tag == "li" else _SCOPE)
+            scope = _ITEM_SCOPE if tag == "li" else _SCOPE
+            self._close(HEADINGS if tag in HEADINGS else (tag,), scope)
         elif tag in _FORMATTING and not self._find((tag,), _INLINE_SCOPE):
             # Misnested formatting ends, and the blocks opened inside it go on.
             if depth := self._find((tag,), _SCOPE):
@@ -194,7 +195,8 @@ class _TreeBuilder:
         parent = self.open[-1]
         shut = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         display = style.get("display", "none" if shut else "block" if tag in BLOCKS else "inline")
-        hidden = tag in _UNRENDERED or display == "none" or not style.get("opacity", "1").strip("0.")
+        transparent = not style.get("opacity", "1").strip("0.")
+        hidden = tag in _UNRENDERED or display == "none" or transparent
         visibility = style.get("visibility", "visible" if parent.visible else "hidden")
         spacing = "pre" if parent.preformatted or tag in _PREFORMATTED else "normal"
         return Element(

@@ -43,7 +43,7 @@ _MAX_MACHINES = 2_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages of each family, the machines for the families, and those for each one's pairs."""
+    """The languages of each family, the machines for the families, and those for their pairs."""
 
     families: Sequence[Sequence[str]]
     family_weights: np.ndarray
@@ -127,7 +127,7 @@ def train_language_model(
 
 
 def gram_vector(text: str) -> Vector:
-    """A unit vector of the roots of hashed 1- to 4-gram counts; empty for a text without letters."""
+    """A unit vector of the roots of hashed 1- to 4-gram counts; empty without any letter."""
     if not any(map(str.isalpha, text)):
         return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.float32)
     codes, kinds = classify(f" {fold(text)} ")

@@ -1,7 +1,7 @@
 """A graph of nearest neighbours by NN-descent (Dong, Charikar and Li, WWW 2011).
 
 A neighbour of a neighbour is likely a neighbour. In each round, every node introduces its
-neighbours to one another, and each list keeps the best that it is offered. Random projections supply
+neighbours to one another, and each list keeps the best that it is offered. Random projections give
 the first lists. Vectors travel in half precision, so similarities here are off by up to ``ERROR``.
 """
 
@@ -21,6 +21,7 @@ from shoplake.sources.scratch import materialize
 ERROR = 0.002
 
 _OFFERS = "node long, other long, similarity float"
+_SIGNED = "order long, signature long, node long, sketch binary"
 _SIGNATURE_BITS = 62
 
 
@@ -30,8 +31,8 @@ class Descent:
 
     A list holds ``neighbours`` entries. If all are links it is saturated and doubles, up to
     ``max_neighbours``. Each of ``projections`` sorts the nodes by their sides of random hyperplanes
-    and compares ``window`` consecutive ones. Rounds end when no list has to grow and at most a share
-    ``settled`` of the links is new, or after ``max_rounds``.
+    and compares ``window`` consecutive ones. Rounds end when no list has to grow and at most a
+    share ``settled`` of the links is new, or after ``max_rounds``.
     """
 
     neighbours: int = 10
@@ -44,7 +45,7 @@ class Descent:
 
 
 class NeighbourGraph:
-    """Neighbour lists over ``nodes``, which have node, dimension and sketch (a float16 unit vector).
+    """Neighbour lists over ``nodes``, with node, dimension and sketch (a float16 unit vector).
 
     ``edges`` has node, other and similarity. ``bridges`` joins nodes a and b that certainly belong
     together, which keeps two crowds connected even if their lists have no room for each other.
@@ -61,7 +62,7 @@ class NeighbourGraph:
         """Offer neighbours from new random projections, then descend until the links settle."""
         offers = materialize(self._project(projections))
         bridges = offers.where("similarity IS NULL").selectExpr("node AS a", "other AS b")
-        self.bridges = bridges.union(self.bridges) if self.bridges else bridges
+        self.bridges = bridges if self.bridges is None else bridges.union(self.bridges)
         self._keep_best(offers.where("similarity IS NOT NULL"))
 
         for done in range(self.settings.max_rounds):
@@ -81,13 +82,15 @@ class NeighbourGraph:
     def _keep_best(self, offers: DataFrame) -> None:
         """Merge offers into the lists. Beyond its first entries, a list has room only for links."""
         entries = offers.withColumn("fresh", F.lit(True))
-        if self.edges:
+        if self.edges is not None:
             entries = entries.union(self.edges.select(*offers.columns, F.lit(False)))
-        own_list, is_link = Window.partitionBy("node"), F.col("similarity") >= self.threshold - ERROR
+        is_link = F.col("similarity") >= self.threshold - ERROR
+        own_list = Window.partitionBy("node")
+        best_first = own_list.orderBy(F.desc("similarity"), "other")
         self.edges = materialize(
             entries.groupBy("node", "other")
             .agg(F.max("similarity").alias("similarity"), F.min("fresh").alias("fresh"))
-            .withColumn("rank", F.row_number().over(own_list.orderBy(F.desc("similarity"), "other")))
+            .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= self.capacity)
             .where(is_link | (F.col("rank") <= self.settings.neighbours))
             .withColumns(
@@ -101,7 +104,7 @@ class NeighbourGraph:
         self.steps += 1
 
     def _project(self, projections: int) -> DataFrame:
-        """Offers from windows of nodes in the order of their signatures; bridges have no similarity."""
+        """Offers from windows of nodes in order of their signatures; bridges lack a similarity."""
         settings, step, certain = self.settings, self.steps, self.threshold + ERROR
 
         def sign(batches: Batches) -> Batches:
@@ -124,9 +127,10 @@ class NeighbourGraph:
                         window = batch[first : min(first + settings.window, end)]
                         yield from _window_offers(window, settings.neighbours, certain)
 
-        signed = map_batches(self.nodes, sign, "order long, signature long, node long, sketch binary")
+        signed = map_batches(self.nodes, sign, _SIGNED)
         order = ("order", "signature", "node")
-        return map_batches(signed.repartitionByRange(*order).sortWithinPartitions(*order), compare, _OFFERS)
+        in_order = signed.repartitionByRange(*order).sortWithinPartitions(*order)
+        return map_batches(in_order, compare, _OFFERS)
 
     def _introduce(self, saturated_may_grow: bool) -> DataFrame:
         """The local join: offers among a sample of each hub's neighbours and reverse neighbours."""
@@ -168,9 +172,8 @@ def _window_offers(window: pa.RecordBatch, neighbours: int, certain: float) -> B
 
     root = np.arange(len(node))
     unite(root, *np.nonzero(similarity >= certain))
-    joined = node[root] != node
-    unknown = pa.nulls(joined.sum(), pa.float32())
-    yield pa.record_batch({"node": node[joined], "other": node[root][joined], "similarity": unknown})
+    bridges = {"node": node, "other": node[root], "similarity": pa.nulls(len(node), pa.float32())}
+    yield pa.record_batch(bridges).filter(node[root] != node)
 
 
 def _meet(batches: Batches) -> Batches:

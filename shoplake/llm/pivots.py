@@ -1,6 +1,6 @@
 """Linking 64-bit fingerprints within a Hamming distance, by pivot distance tables.
 
-Each fingerprint gets a row of distances to a fixed set of reference fingerprints, the pivots. By the
+Each fingerprint gets a row of distances to fixed reference fingerprints, the pivots. By the
 triangle inequality, two fingerprints are at least as far apart as their rows differ in any one
 coordinate. Pairs whose greatest difference is too large are discarded, and the rest are verified.
 

@@ -30,7 +30,7 @@ _SCORE_RANGE, _SCORE_STEP = (-1.0, 2.0), 0.005
 
 @dataclass(frozen=True)
 class FourierMap:
-    """Features whose dot products approximate a Gaussian kernel, and a constant for the intercept."""
+    """Features whose dot products approximate a Gaussian kernel, and a constant intercept."""
 
     centre: np.ndarray
     frequencies: np.ndarray
@@ -88,8 +88,8 @@ def train_quality_model(
     """Fit to all rows that have ``statistics`` from ``with_statistics`` and a label of 0 or 1.
 
     ``kernel_width`` is in standard deviations of each statistic. Rows with any other label or none
-    are skipped. Repeated rows count each time, but in the same fold. Without labelled rows the model
-    gives 0.5, and with one class it gives that class.
+    are skipped. Repeated rows count each time, but in the same fold. Without labelled rows the
+    model gives 0.5, and with one class it gives that class.
     """
     rows = labelled.select(
         "statistics",

@@ -101,7 +101,8 @@ def _draw_lots(docs: DataFrame, id_column: str, text_column: str, seed: int) ->
         return rows
 
     marked = join_skewed(rows, shared, "lot")
-    order = {"content": F.xxhash64(F.col("row")[text_column]), "tie": F.monotonically_increasing_id()}
+    text = F.col("row")[text_column]
+    order = {"content": F.xxhash64(text), "tie": F.monotonically_increasing_id()}
     repeats = materialize(marked.where("count > 1").withColumns(order))
     numbered = number_rows(slice_by_range(repeats, "lot", *order), "copy", ["lot"], list(order))
     redrawn = numbered.select("row", F.xxhash64("lot", "copy").alias("lot"))

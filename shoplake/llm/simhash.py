@@ -27,8 +27,8 @@ _SHINGLES_AT_ONCE = 2**15
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The SimHash of UTF-8 text as a signed number: the bits set in over half its shingles' XXH64.
 
-    A-Z are lower-cased and ASCII white space separates words. A text with fewer words than a shingle
-    is one shingle, and a text without words gives zero.
+    A-Z are lower-cased and ASCII white space separates words. A text with fewer words than a
+    shingle is one shingle, and a text without words gives zero.
     """
     words = text.lower().split()
     columns = (islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))

@@ -1,4 +1,4 @@
-"""Expanded conversations against hand-written examples and their way back. All turns are made up."""
+"""Made-up conversations against hand-written examples, and the way back from them."""
 
 from hashlib import sha256
 from itertools import product

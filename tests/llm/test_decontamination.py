@@ -35,7 +35,8 @@ def test_the_index_retrieves_what_exhaustive_scoring_does(block_items, threshold
     index = BlockMaxIndex(terms, items, impacts[terms, items], block_items)
 
     query, term = np.tile(np.nonzero(asked), 2)
-    hits = [hit for part in index.search(query, index.term_numbers(term), threshold) for hit in zip(*part)]
+    parts = index.search(query, index.term_numbers(term), threshold)
+    hits = [hit for part in parts for hit in zip(*part)]
     scores = asked[:, :60] @ impacts
     assert sorted(hits) == [(*at, scores[at]) for at in zip(*np.nonzero(scores >= threshold))]
 
@@ -60,7 +61,8 @@ def test_leaks_are_found_anywhere_and_clean_documents_are_left_alone(spark):
     clean = [(6, " ".join(sorted(ITEMS[12].split()))), (7, " ".join(ITEMS[15].split()[:8]))]
     rows = [*((doc_id, text) for doc_id, (text, _) in planted.items()), *clean, *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
-    items = benchmark(spark, [*ITEMS.items(), (4, ITEMS[4]), (30, None), (31, "?!"), (None, "zz y")])
+    odd_items = [(4, ITEMS[4]), (30, None), (31, "?!"), (None, "zz y")]
+    items = benchmark(spark, [*ITEMS.items(), *odd_items])
 
     flagged = flag_leaks(docs, items)
     assert flagged.columns == docs.columns and "Exchange" not in plan_of(flagged)
@@ -72,7 +74,8 @@ def test_leaks_are_found_anywhere_and_clean_documents_are_left_alone(spark):
 
 def test_question_and_answer_are_verified_apart(spark):
     question, answer = prose(1, 30).split(), prose(2, 10)
-    items = literal_table(spark, [("a", " ".join(question), answer)], "id string, q string, a string")
+    item = ("a", " ".join(question), answer)
+    items = literal_table(spark, [item], "id string, q string, a string")
     most = " ".join(question[:21])
     texts = [f"{most} Answer: {answer}", " ".join(question), f"{most} {prose(3, 10)}", answer]
     flagged = flag_leaks(

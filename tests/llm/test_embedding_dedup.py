@@ -88,10 +88,12 @@ def test_odd_vectors_and_the_threshold(spark):
 
 def test_a_crowd_is_counted_exactly_in_small_tiles(spark):
     draws = np.random.default_rng(1)
-    crowd = units(4 * np.eye(16)[0] + draws.normal(size=(200, 16)) * draws.uniform(0, 0.5, (200, 1)))
+    noise = draws.normal(size=(200, 16)) * draws.uniform(0, 0.5, (200, 1))
+    crowd = units(4 * np.eye(16)[0] + noise)
     copies = draws.integers(1, 4, 200)
     rows = [(0, n, int(copies[n]), unit) for n, unit in enumerate(crowd.tolist())]
-    members = literal_table(spark, rows, "component long, node long, copies long, unit array<double>")
+    schema = "component long, node long, copies long, unit array<double>"
+    members = literal_table(spark, rows, schema)
     counted = count_crowd_links(members, 0.9, block_rows=30).groupBy("node").sum("linked")
     assert dict(counted.collect()) == dict(enumerate((crowd @ crowd.T >= 0.9) @ copies - copies))
 

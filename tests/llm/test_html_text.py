@@ -10,7 +10,10 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import plan_of
 
 PAGES = {
-    "spacing": ("<h1> A\n title</h1><p>one <b>bo</b>ld</p><div>x</div><div>y</div>", "A title\n\none bold\n\nx\ny"),
+    "spacing": (
+        "<h1> A\n title</h1><p>one <b>bo</b>ld</p><div>x</div><div>y</div>",
+        "A title\n\none bold\n\nx\ny",
+    ),
     "line breaks": ("a<br>b<br><br>c<br><div>d</div>", "a\nb\n\nc\nd"),
     "implied paragraph ends": ("<p>a<p>b<div>c</div>d</p>e", "a\n\nb\n\nc\nd\n\ne"),
     "implied body": ("<head><title>t</title><meta charset=x><p>shown", "shown"),
@@ -66,7 +69,9 @@ def test_tag_soup_loses_no_word(seed):
     assert sorted(word for word in render(html).split() if word[0] == "w") == sorted(words)
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td colspan=999999>", "<b>", "<td>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<ul><li>", "<table><td colspan=999999>", "<b>", "<td>"]
+)
 def test_deep_and_wide_pages_are_rendered_whole(opening):
     assert render(f"<table>{f'{opening} x ' * 5_000}&#{'9' * 5_000};").count("x") == 5_000
 

@@ -20,7 +20,8 @@ def examples() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark, examples):
-    return train_language_model(with_clashing_columns(labelled(spark, examples)), sample_per_language=50)
+    table = with_clashing_columns(labelled(spark, examples))
+    return train_language_model(table, sample_per_language=50)
 
 
 def test_pairs_are_trained_within_families_only(model):

@@ -25,7 +25,8 @@ def test_every_bin_is_the_fullest_that_holds_the_longest_piece(seed):
     left = sorted(draws.randint(1, draws.choice([12, 25, 40])) for _ in range(12))
     for content, bins in minimum_slack_bins(Counter(left), 40):
         for _ in range(bins):
-            fills = (left[-1] + sum(c) for n in range(len(left)) for c in combinations(left[:-1], n))
+            choices = (some for n in range(len(left)) for some in combinations(left[:-1], n))
+            fills = (left[-1] + sum(some) for some in choices)
             assert sum(content.elements()) == max(fill for fill in fills if fill <= 40)
             for length in content.elements():
                 left.remove(length)
@@ -50,8 +51,10 @@ def test_ids_are_those_of_the_whole_text(spark, name):
 
 
 def test_sequences_hold_every_token_once_without_gaps(spark):
-    rows = [*((n, prose(n, n)) for n in range(90)), (100, "a " * 255), (101, "a " * 256), *odd_rows()]
-    packing = pack_documents(with_clashing_columns(documents(spark, rows)), default_tokenizer(), 256)
+    at_the_limit = [(100, "a " * 255), (101, "a " * 256)]
+    rows = [*((n, prose(n, n)) for n in range(90)), *at_the_limit, *odd_rows()]
+    docs = with_clashing_columns(documents(spark, rows))
+    packing = pack_documents(docs, default_tokenizer(), 256)
 
     tokenizer, wanted = Tokenizer.from_file(default_tokenizer()), Counter()
     for doc_id, text in rows:

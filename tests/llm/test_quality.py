@@ -21,7 +21,8 @@ def sample(seeds: range) -> list[tuple[str, int]]:
 
 
 def described(spark, rows):
-    return with_statistics(with_clashing_columns(literal_table(spark, rows, "text string, quality int")))
+    table = literal_table(spark, rows, "text string, quality int")
+    return with_statistics(with_clashing_columns(table))
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def test_held_out_documents_are_told_apart(spark, model):
 def test_scores_are_calibrated_under_noisy_labels(spark):
     draws = np.random.default_rng(0)
     noisy = [(text, int(good and draws.random() < 0.7)) for text, good in sample(range(1500))]
-    scored = train_quality_model(described(spark, noisy)).score(described(spark, sample(range(2000, 2300))))
+    model = train_quality_model(described(spark, noisy))
+    scored = model.score(described(spark, sample(range(2000, 2300))))
     means = dict(scored.groupBy("quality").avg("score").collect())
     assert means[0] < 0.05 and means[1] == pytest.approx(0.7, abs=0.05)
 
@@ -69,11 +71,13 @@ def test_scores_are_calibrated_under_noisy_labels(spark):
 def test_sums_over_many_partitions_give_the_same_fit(spark, training, model, monkeypatch):
     monkeypatch.setattr(quality, "_ROWS_PER_TASK", 60)
     monkeypatch.setattr(quality, "_SUMS_PER_TASK", 2)
-    assert np.allclose(train_quality_model(described(spark, training)).weights, model.weights, atol=1e-6)
+    again = train_quality_model(described(spark, training))
+    assert np.allclose(again.weights, model.weights, atol=1e-6)
 
 
 def test_odd_rows_get_scores(spark, model):
-    scores = [row.score for row in model.score(with_statistics(documents(spark, odd_rows()))).collect()]
+    scored = model.score(with_statistics(documents(spark, odd_rows())))
+    scores = [row.score for row in scored.collect()]
     assert all(0 <= score <= 1 for score in scores)
     assert scores[0] == pytest.approx(scores[1]) and scores[4] == pytest.approx(scores[5])
     assert model.score(described(spark, [])).collect() == []

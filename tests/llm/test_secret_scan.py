@@ -43,14 +43,16 @@ def scanner(spark):
 def docs(spark):
     rows = [(n, text.replace("{}", value), path) for n, (text, value, path, _) in enumerate(CASES)]
     odd = [(*row, None) for row in odd_rows()]
-    return with_clashing_columns(literal_table(spark, rows + odd, "doc_id long, text string, source string"))
+    table = literal_table(spark, rows + odd, "doc_id long, text string, source string")
+    return with_clashing_columns(table)
 
 
 def test_the_forest_keeps_secrets_and_drops_look_alikes(scanner, docs):
     findings = scanner.scan(docs, path_column="source")
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(findings))
     assert [(row.doc_id, row.start, row.length, row.is_secret) for row in findings.collect()] == [
-        (n, text.index("{}"), len(value), is_secret) for n, (text, value, _, is_secret) in enumerate(CASES)
+        (n, text.index("{}"), len(value), is_secret)
+        for n, (text, value, _, is_secret) in enumerate(CASES)
     ]
 
 
@@ -64,12 +66,14 @@ def test_redaction_changes_nothing_but_secrets(scanner, docs):
 def test_a_long_repeated_text_is_scanned_to_its_end(spark, scanner):
     text = "".join(f"{'é ' * (n % 7)}password={n * 7919**4:018x}\n" for n in range(1, 700))
     starts = [found.end() for found in re.finditer("password=", text)]
-    assert [row.start for row in scanner.scan(documents(spark, [(1, text)] * 2)).collect()] == starts * 2
+    findings = scanner.scan(documents(spark, [(1, text)] * 2))
+    assert [row.start for row in findings.collect()] == starts * 2
     assert scanner.scan(documents(spark, [])).isEmpty()
 
 
 def test_a_teams_own_labels_decide(spark):
-    rows = [(f"{n * 7919**4:020x}", "key=", None, ("vault/.env", "tests/a")[n % 2], n % 2 == 0) for n in range(200)]
+    paths = ("vault/.env", "tests/a")
+    rows = [(f"{n * 7919**4:020x}", "key=", None, paths[n % 2], n % 2 == 0) for n in range(200)]
     own = train_secret_scanner(literal_table(spark, [*rows, (None,) * 5], FINDING), [], trees=5)
     texts = documents(spark, [(0, "key=00c0ffee51a7d94b3e8f"), (1, "key=00c0ffee51a7d94b3e8f")])
     texts = texts.withColumn("path", F.expr("if(doc_id = 0, 'app/.env', 'tests/b')"))

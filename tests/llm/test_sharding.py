@@ -33,7 +33,8 @@ def test_all_rows_are_written_once_into_equal_shards_without_gaps(spark, tmp_pat
     assert {(row["bucket"], row["lot"], row["odd.name"]) for row in stored} == {("mine",) * 3}
     for shard in range(5):
         own = [row for row in stored if row["shard"] == shard]
-        assert len(own) in (181, 182) and sorted(row["slot"] for row in own) == list(range(len(own)))
+        assert len(own) in (181, 182)
+        assert sorted(row["slot"] for row in own) == list(range(len(own)))
         assert 35 < sum(row["doc_id"] == 7777 for row in own) < 85
     for path in tmp_path.glob("out/shard=*/*.parquet"):
         slots = pq.ParquetFile(path).read()["slot"].to_pylist()

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given. Null ids, repeated rows and extra columns pass
-as the operators describe, and an empty table stays empty.
+Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+All but the last return the columns that they were given. Null ids, repeated rows and extra columns
+pass as the operators describe, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or more likely than not are in no learned language.
+    """Drop texts that are null, have no letters, or are probably in no learned language.
 
     The model learns from the documents' own ``lang``. If they name none, only the first two go.
     """

@@ -33,7 +33,7 @@ def forecast_demand(products: DataFrame, orders: DataFrame, as_of: date) -> Fore
     """Forecast the units of the window that opens 30 days before the as-of date.
 
     A linear model learns how every earlier window with sales followed from those before it. Sales
-    in the forecast window are used only to report the error. With nothing to learn from, it gives 0.
+    in the forecast window serve only to report the error. With nothing to learn from, it gives 0.
     """
     catalogue = materialize(products.select("product_id"))
     sales = materialize(_sales_by_window(catalogue, orders, as_of - timedelta(WINDOW_DAYS - 1)))
@@ -98,5 +98,6 @@ def _fit(cases: DataFrame, possible_cases: int) -> LinearRegressionModel | None:
     # The cases without any sales are all alike, so one heavy row stands for them.
     unsold = F.lit(0.0), _no_inputs(), F.lit(float(possible_cases - cases.count()))
     examples = weighted.union(cases.sparkSession.range(1).select(*unsold))
-    examples = derive(examples.toDF("label", "inputs", "weight"), features=array_to_vector("inputs"))
+    examples = examples.toDF("label", "inputs", "weight")
+    examples = derive(examples, features=array_to_vector("inputs"))
     return LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(examples)

@@ -127,7 +127,7 @@ def _biggest_spenders(customers: DataFrame, limit: int) -> DataFrame:
 def customer_cohort_retention(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Buyers by the month of their first order: who returns in each later month, and their spend."""
+    """Buyers by the month of their first order: who returns each month, and their spend."""
     customers, orders, payments = open_tables(spark, source, as_of).many(
         "customer_segments", "order_totals", "payment_outcomes"
     )
@@ -158,11 +158,12 @@ def customer_cohort_retention(
     )
     # Each active month also gives the rows of the quiet months after it.
     months = followed.selectExpr("*", "explode(sequence(0, quiet_until - months_since)) AS quiet")
+    activity = ("active_customers", "orders", "spend")
     return months.selectExpr(
         "cohort_month",
         "months_since + quiet AS months_since",
         "cohort_customers",
-        *(f"if(quiet = 0, {name}, 0) AS {name}" for name in ("active_customers", "orders", "spend")),
+        *(f"if(quiet = 0, {name}, 0) AS {name}" for name in activity),
         "if(quiet = 0, active_customers / cohort_customers, 0) AS retention_rate",
         "spend_so_far / cohort_customers AS cumulative_spend_per_customer",
     )

@@ -27,7 +27,8 @@ def customer_history(raw_customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
     # An opening has no orders, and so sorts before the purchases of the same moment.
     order, opens = ["moment", "orders"], "orders IS NULL"
-    timeline = slice_by_range(union_all([_openings(raw_customers), purchases]), "customer_id", *order)
+    happenings = union_all([_openings(raw_customers), purchases])
+    timeline = slice_by_range(happenings, "customer_id", *order)
     numbered = number_rows(timeline, "opened", ["customer_id"], order, f"int({opens})")
     # An opening also ends the period before it.
     periods = f"sequence(int(greatest(opened - int({opens}), 1)), int(greatest(opened, 1)))"

@@ -1,6 +1,6 @@
 """Reading CSV files by one rule that many tasks can apply to one file.
 
-A record ends at a line break (LF, CRLF or CR), unless a quoted field spans the break and is properly
+A record ends at a line break (LF, CRLF or CR), unless a quoted field spans it and is properly
 closed, by a quote that a comma or the end of a line follows. A line that was cut off inside a quote
 is a record of its own, so it cannot swallow the lines after it. Blank records are skipped, and the
 first other record of a file is its header.

@@ -50,7 +50,7 @@ _CLUSTERED_BY = {
     "clickstream_sessions": ("event_date", "event_id"),
 }
 
-# Some values make no folder name: long ones, and those that would be read back as null. Their folder
+# Some values make no folder name: long ones, and those that would read back as null. Their folder
 # is a tilde and a digest, and the files keep the true value in a column of their own.
 _MAX_FOLDER_VALUE_BYTES = 64
 _UNFIT_FOLDER_VALUE = r"^(?:__HIVE_DEFAULT_PARTITION__)?\z|^~|\x00"

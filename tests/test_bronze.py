@@ -56,10 +56,12 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, settings, tmp_path, fie
     path = tmp_path / "orders.csv"
     lines = (f'{no},"a,""b""",{field}' + "," * 14 for no in range(3000))
     path.write_text("\n".join([",".join(ORDERS.columns), *lines]))
-    read = records(read_csv(spark, str(path), ORDERS).selectExpr("*", "spark_partition_id() AS task"))
+    rows = read_csv(spark, str(path), ORDERS)
+    read = records(rows.selectExpr("*", "spark_partition_id() AS task"))
     assert len({row["task"] for row in read}) > 8
     assert sorted(int(row["order_id"]) for row in read) == list(range(3000))
-    assert {(row["customer_id"], row["order_date"]) for row in read} == {('a,"b"', field.strip('"'))}
+    values = {(row["customer_id"], row["order_date"]) for row in read}
+    assert values == {('a,"b"', field.strip('"'))}
 
 
 def test_any_quoted_values_survive_being_split_over_tasks(spark, settings, tmp_path):

@@ -64,7 +64,7 @@ def test_chosen_columns_are_profiled(lake):
     "statement",
     [
         "INSERT INTO gold__fulfillment_kpis SELECT * FROM gold__fulfillment_kpis",
-        "WITH t AS (FROM gold__fulfillment_kpis) INSERT INTO gold__fulfillment_kpis FROM t SELECT *",
+        "WITH t AS (FROM gold__fulfillment_kpis) INSERT INTO gold__fulfillment_kpis TABLE t",
         "FROM gold__fulfillment_kpis INSERT INTO gold__fulfillment_kpis SELECT *",
         "EXECUTE IMMEDIATE 'INSERT INTO gold__fulfillment_kpis TABLE gold__fulfillment_kpis'",
         "DROP VIEW gold__fulfillment_kpis",

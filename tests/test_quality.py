@@ -101,7 +101,8 @@ def test_findings_can_be_asked_for_one_table(spark, lake, shop):
 def test_a_teams_own_suite_is_stored_and_then_enforced(spark, awkward_shop, tmp_path):
     key = ("table_name", "rule_name", "column_name")
     strict = by_key(jobs.quality_custom_suite_run(spark, awkward_shop, root=str(tmp_path)), *key)
-    assert sorted(row["threshold"] for row in strict.values()) == [0.5] * 3 + [7] * 3 + [50] + [1000] * 3
+    thresholds = sorted(row["threshold"] for row in strict.values())
+    assert thresholds == [0.5] * 3 + [7] * 3 + [50] + [1000] * 3
     assert ("inventory_clean", "duplicate_check", "product_id,warehouse_id") in strict
 
     lake = Lake(spark, str(tmp_path))

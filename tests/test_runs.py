@@ -139,7 +139,7 @@ def test_a_killed_run_leaves_its_step_unfinished(spark, tmp_path):
         assert unfinished_work(Lake(spark, root)).layers == ("features", "quality")
 
 
-def test_repairing_one_table_leaves_the_rest_of_a_stopped_run_to_resume(spark, empty_shop, tmp_path):
+def test_repairing_one_table_leaves_the_rest_to_resume(spark, empty_shop, tmp_path):
     lake, stopped_as_of = Lake(spark, str(tmp_path)), date(2024, 6, 30)
     with pytest.raises(FileNotFoundError):
         Run(lake, stopped_as_of, str(tmp_path / "no feeds")).execute()
@@ -160,7 +160,8 @@ def test_another_date_is_honoured_in_silver_and_reported_in_gold(spark, lake, ca
 
 def test_a_run_with_own_limits_and_no_audit_store_lists_all_steps(spark, empty_shop, tmp_path):
     (tmp_path / "logs").write_text("a file where the folder should be")
-    steps = jobs.medallion_full_run(spark, empty_shop, root=str(tmp_path), limits=Limits(min_rows=0))
+    lenient = Limits(min_rows=0)
+    steps = jobs.medallion_full_run(spark, empty_shop, root=str(tmp_path), limits=lenient)
     assert [step.status for step in steps.collect()] == ["success"] * 24
 
 

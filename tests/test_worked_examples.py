@@ -81,7 +81,8 @@ ANSWERS = {
     ),
     "product_performance": (
         "product_id year_month",
-        "times_ordered attributed_revenue estimated_units_sold estimated_cogs category_revenue_rank",
+        "times_ordered attributed_revenue estimated_units_sold estimated_cogs "
+        "category_revenue_rank",
         {
             ("pen", "2024-12"): (1, 100, 3, 30, 1),
             ("ink", "2024-12"): (1, 100, 0, 0, 1),
@@ -203,4 +204,5 @@ def test_a_table_has_its_schema_and_the_worked_values(spark, tiny_shop, table):
     rows = by_key(built, *key.split())
     assert set(rows) == set(answers)
     for name, row in rows.items():
-        assert tuple(row[column] for column in columns.split()) == pytest.approx(answers[name]), name
+        values = tuple(row[column] for column in columns.split())
+        assert values == pytest.approx(answers[name]), name

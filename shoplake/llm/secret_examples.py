@@ -1,21 +1,24 @@
 """Labelled findings to start from, until a team has reviewed enough findings of its own.
 
-Every value is made up: the keys have the published shapes but are cut from hashes of a row number.
+Every value is made up: the keys have the published shapes but are drawn at random.
 """
 
+import json
+import random
 import re
+import string
 from collections.abc import Sequence
-from itertools import count
+from itertools import cycle, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplake.llm.secret_features import CONTEXT_CHARS
+from shoplake.sources import files
+from shoplake.sources.scratch import scratch_folder
 
 
 class _Kind(NamedTuple):
-    """Templates for one kind of finding. ``{hex:8-12}`` stands for 8 to 12 hex digits, and so on."""
+    """Templates for one kind of finding. ``{hex:8-12}`` stands for 8 to 12 hex digits."""
 
     is_secret: bool
     values: Sequence[str]
@@ -50,7 +53,14 @@ _PHRASES = (
 )
 
 _PROSE = ("{word} {word} ", "{Word} {word}, ", "")
-_NAMED = ("{word} password=", '{word} token = "', "api_key: ", '"secret": "', "{WORD}_KEY=", "Bearer ")
+_NAMED = (
+    "{word} password=",
+    '{word} token = "',
+    "api_key: ",
+    '"secret": "',
+    "{WORD}_KEY=",
+    "Bearer ",
+)
 _LOGIN = ("postgres://{word}:",)
 _IDENTIFIED = ("{word} commit ", "sha256:", 'checksum = "', "{word}_id=", "base64,")
 _ILLUSTRATED = ("for example password=", 'a dummy token = "')
@@ -77,52 +87,36 @@ _KINDS = (
 )
 
 _FALLBACK_WORDS = ("account", "market", "number", "order", "report", "service", "value", "window")
-_WORDS_USED = 500
+_CASES = {"word": str.lower, "Word": str.capitalize, "WORD": str.upper}
+_ALPHABETS = {
+    "digits": string.digits,
+    "hex": string.digits + "abcdef",
+    "base32": string.ascii_uppercase + "234567",
+    "mixed": string.ascii_letters + string.digits,
+    "base64": string.ascii_letters + string.digits + "+/",
+}
 _SLOT = re.compile(r"\{(\w+)(?::(\d+)-(\d+))?\}")
+_SCHEMA = "value string, before string, after string, path string, is_secret boolean"
 
 
-def starter_findings(spark: SparkSession, dictionary: Sequence[str], rows: int = 8_800) -> DataFrame:
-    """Made-up findings with value, before, after, path and is_secret, worded from ``dictionary``."""
-    salts = count()
-
-    def draw(choices: int | str) -> str:
-        return f"int(pmod(xxhash64(id, {next(salts)}), {choices}))"
+def starter_findings(
+    spark: SparkSession, dictionary: Sequence[str], rows: int = 8_800, seed: int = 42
+) -> DataFrame:
+    """Made-up findings with value, before, after, path and is_secret, in the dictionary's words."""
+    draws, words = random.Random(seed), [*dictionary, *_FALLBACK_WORDS]
 
     def fill(slot: re.Match) -> str:
-        word = f"words[{draw('size(words)')}]"
-        digest = f"sha2(concat(id, '-{next(salts)}'), 512)"
-        base64 = f"base64(unhex({digest}))"
-        formula = {
-            "word": word,
-            "Word": f"initcap({word})",
-            "WORD": f"upper({word})",
-            "hex": digest,
-            "digits": f"translate({digest}, 'abcdef', '')",
-            "base64": base64,
-            "mixed": f"translate({base64}, '+/', '')",
-            "base32": f"upper(translate({base64}, '+/0189', ''))",
-        }[slot[1]]
-        if slot[2]:
-            formula = f"left({formula}, {slot[2]} + {draw(int(slot[3]) - int(slot[2]) + 1)})"
-        return f"', {formula}, '"
-
-    def column(field: str) -> str:
-        templates = sorted({template for kind in _KINDS for template in getattr(kind, field)})
-        texts = ", ".join(f"concat('{_SLOT.sub(fill, template)}')" for template in templates)
-        own = [[templates.index(template) for template in getattr(kind, field)] for kind in _KINDS]
-        picks = ", ".join(f"array({str(numbers)[1:-1]})[{draw(len(numbers))}]" for numbers in own)
-        return f"elt(1 + array({picks})[kind], {texts})"
-
-    words = " ".join((*dictionary[:_WORDS_USED], *_FALLBACK_WORDS))
-    numbered = spark.range(rows, numPartitions=1).select(
-        "id", (F.col("id") % len(_KINDS)).cast("int").alias("kind")
-    )
-    # A generator keeps the optimizer from copying the word list into every formula.
-    worded = numbered.withColumn("words", F.explode(F.array(F.split(F.lit(words), " "))))
-    return worded.selectExpr(
-        f"{column('values')} AS value",
-        f"right({column('leads')}, {CONTEXT_CHARS}) AS before",
-        f"concat('{_SLOT.sub(fill, ' {word} {word}')}') AS after",
-        f"{column('paths')} AS path",
-        f"array({', '.join(str(kind.is_secret) for kind in _KINDS)})[kind] AS is_secret",
-    )
+        name, shortest, longest = slot.groups()
+        if name in _CASES:
+            return _CASES[name](draws.choice(words))
+        length = draws.randint(int(shortest), int(longest))
+        return "".join(draws.choices(_ALPHABETS[name], k=length))
+
+    def finding(kind: _Kind) -> str:
+        choices = {"value": kind.values, "before": kind.leads, "after": _PROSE, "path": kind.paths}
+        texts = {name: _SLOT.sub(fill, draws.choice(own)) for name, own in choices.items()}
+        return json.dumps({**texts, "is_secret": kind.is_secret})
+
+    path = f"{scratch_folder(spark, 'findings')}/starter.json"
+    files.create_file(spark, path, "\n".join(map(finding, islice(cycle(_KINDS), rows))).encode())
+    return spark.read.json(path, _SCHEMA)

@@ -1,5 +1,6 @@
 """What counts as a candidate secret, and the features by which it is judged, all as Spark SQL."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 48
 
 _SHORTEST_WORD, _LONGEST_WORD = 4, 12
+_WORDS_PER_BUCKET = 4
 
 # Patterns are Java's. They stand in SQL string literals, so quotes are written \x22 and \x27.
 _TOKEN = "[A-Za-z0-9+/_-]"
@@ -22,13 +24,15 @@ _ASSIGNED_VALUE = (
     rf"(?<=(?i:{_CREDENTIAL_NAME})[\x22\x27]? ?[=:] ?[\x22\x27]?)[^\s\x22\x27,;]{{6,}}+"
 )
 _LONG_TOKEN = (
-    rf"(?<!{_TOKEN})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}={{0,2}}"
+    rf"(?<!{_TOKEN})(?![A-Z]?[a-z]++(?!{_TOKEN}))"
+    rf"{_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}={{0,2}}"
 )
 CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 
 # The published prefixes of widely used kinds of keys and tokens.
 _ISSUER_PREFIX = (
-    "AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|xox[abprs]-|[rs]k_live_|sk-|eyJ|-----BEGIN"
+    "AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|"
+    "xox[abprs]-|[rs]k_live_|sk-|eyJ|-----BEGIN"
 )
 _DIGEST_WORD = "commit|revision|sha[0-9]*|md5|checksum|digest|hash|integrity|etag|uuid|id|base64"
 _SAMPLE_WORD = "example|sample|dummy|fake|placeholder|your|changeme|redacted|xxxx"
@@ -72,13 +76,18 @@ def feature_formulas(dictionary: Sequence[str]) -> dict[str, str]:
 
 def _dictionary_coverage(dictionary: Sequence[str]) -> str:
     """The share of characters that lie inside some dictionary word, whatever their case."""
-    words = ", ".join(f"'{word.lower()}'" for word in dictionary if word.isalpha()) or "''"
+    # The words form a hash table within one literal, which keeps the plan small.
+    buckets: list[list[str]] = [[] for _ in range(len(dictionary) // _WORDS_PER_BUCKET + 1)]
+    for word in filter(str.isalpha, map(str.lower, dictionary)):
+        buckets[zlib.crc32(word.encode()) % len(buckets)].append(word)
+    table = f"split('{' '.join(map(','.join, buckets))}', ' ')"
+    bucket = f"{table}[int(crc32(left(ahead, n)) % {len(buckets)})]"
     longest_at_each_place = f"""
         transform(
             regexp_extract_all(lower(c.value), '(?s)(?=(.{{1,{_LONGEST_WORD}}}))'),
             ahead -> array_max(filter(
                 sequence({_SHORTEST_WORD}, {_LONGEST_WORD}),
-                n -> n <= length(ahead) AND left(ahead, n) IN ({words}))))
+                n -> n <= length(ahead) AND find_in_set(left(ahead, n), {bucket}) > 0)))
     """
     return f"""
         aggregate(
@@ -94,6 +103,6 @@ def _dictionary_coverage(dictionary: Sequence[str]) -> str:
 def frequent_words(docs: DataFrame, size: int = 5_000, text_column: str = "text") -> list[str]:
     """A dictionary in the corpus's own languages: its ``size`` most frequent lower-case words."""
     pattern = rf"(?<!\S)[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![^\s.,])"
-    words = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit(pattern), 0)).alias("word"))
-    counted = words.groupBy("word").count().orderBy(F.desc("count"), "word")
+    words = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit(pattern), 0)))
+    counted = words.toDF("word").groupBy("word").count().orderBy(F.desc("count"), "word")
     return [row.word for row in counted.take(size)]

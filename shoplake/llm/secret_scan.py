@@ -1,13 +1,14 @@
 """Finding and redacting credentials, with a random forest that weeds out false positives.
 
 A generous pattern proposes candidates. The forest judges each by its length, its character
-transitions, its dictionary coverage, its document's path and the words around it. The trained trees
-become one SQL expression, so a scan is a single pass in the JVM without any shuffle.
+transitions, its dictionary coverage, its document's path and the words around it. A SQL expression
+walks the trained trees, so a scan is a single pass in the JVM without any shuffle.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -24,12 +25,25 @@ _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 _PIECES_PER_RUN = 128
 
 
+class Node(NamedTuple):
+    """A split that leads to ``low`` if a feature is at most ``value``, and otherwise to ``high``.
+
+    A leaf leads to itself, and its value is the chance of a secret.
+    """
+
+    feature: int
+    value: float
+    low: int
+    high: int
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """A dictionary, a forest as SQL over the features ``f``, and the score that marks a secret."""
+    """A dictionary, the nodes of all trees, their roots, and the score that marks a secret."""
 
     dictionary: Sequence[str]
-    forest: str
+    nodes: Sequence[Node]
+    roots: Sequence[int]
     threshold: float = 0.5
 
     def scan(
@@ -77,7 +91,7 @@ class SecretScanner:
     def redact(
         self, docs: DataFrame, *, text_column: str = "text", path_column: str | None = None
     ) -> DataFrame:
-        """Replace every secret by ``<redacted>``. All rows, columns and other text stay as they are."""
+        """Replace every secret by ``<redacted>``. All rows, columns and other text stay."""
 
         def shown(piece: Column) -> Column:
             kept = F.when(piece.score >= self.threshold, REDACTED).otherwise(piece.value)
@@ -95,22 +109,38 @@ class SecretScanner:
         """
         formulas = feature_formulas(self.dictionary)
         score = _let(
-            self.forest,
+            self._vote(),
             c=f"""named_struct(
                 'value', found[i],
                 'before', right(gap, {CONTEXT_CHARS}),
                 'after', left(gaps[i + 1], {CONTEXT_CHARS}),
                 'path', document.path)""",
-            f=f"struct({', '.join(f'{formula} AS {name}' for name, formula in formulas.items())})",
+            features=f"array({', '.join(formulas.values())})",
         )
         return _let(
             f"""transform(gaps, (gap, i) -> named_struct(
-                'gap', gap, 'value', get(found, i), 'score', if(i < size(found), {score}, NULL)))""",
+                'gap', gap,
+                'value', get(found, i),
+                'score', if(i < size(found), {score}, NULL)))""",
             document=f"named_struct('text', {text}, 'path', coalesce(string({path}), ''))",
             found=f"regexp_extract_all(document.text, r'{CANDIDATE}', 0)",
             gaps=f"split(document.text, r'{CANDIDATE}')",
         )
 
+    def _vote(self) -> str:
+        """SQL for the mean of the leaves that the array ``features`` reaches."""
+
+        def height(at: int) -> int:
+            node = self.nodes[at]
+            return 0 if node.low == at else 1 + max(height(node.low), height(node.high))
+
+        feature, value, low, high = map(_array_literal, zip(*self.nodes, strict=True))
+        step = f"if(features[{feature}[node]] <= {value}[node], {low}[node], {high}[node])"
+        levels = f"array_repeat(0, {max(map(height, self.roots))})"
+        leaf = f"aggregate({levels}, root, (node, level) -> {step})"
+        roots = _array_literal(self.roots)
+        return f"aggregate({roots}, 0D, (votes, root) -> votes + {value}[{leaf}]) / size({roots})"
+
 
 def train_secret_scanner(
     findings: DataFrame,
@@ -135,28 +165,37 @@ def train_secret_scanner(
         .distinct()
         .orderBy(F.xxhash64("c", "label"))
         .limit(max_findings)
-        .selectExpr("label", *(f"double({formula}) AS {name}" for name, formula in formulas.items()))
     )
-    sample = materialize(sample)
+    features = (f"double({formula}) AS {name}" for name, formula in formulas.items())
+    sample = materialize(sample.selectExpr("label", *features))
     if sample.isEmpty():
-        return SecretScanner(dictionary, "1D")
+        return SecretScanner(dictionary, [Node(0, 1.0, 0, 0)], [0])
 
-    # On labels of 0 and 1, variance splits as Gini impurity does, and a leaf's mean is a probability.
-    learner = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=seed
-    )
-    model = learner.fit(VectorAssembler(inputCols=list(formulas), outputCol="features").transform(sample))
-    votes = (_tree_sql(iter(t.toDebugString.splitlines()[1:]), list(formulas)) for t in model.trees)
-    return SecretScanner(dictionary, f"({' + '.join(votes)}) / {trees}")
+    # On labels of 0 and 1, variance splits as Gini impurity does, and a leaf's mean is a chance.
+    learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed)
+    learner.setMinInstancesPerNode(3).setFeatureSubsetStrategy("0.5")
+    assembler = VectorAssembler(inputCols=list(formulas), outputCol="features")
+    printed = (tree.toDebugString for tree in learner.fit(assembler.transform(sample)).trees)
+    nodes: list[Node] = []
+    roots = [_read_tree(iter(text.splitlines()[1:]), nodes) for text in printed]
+    return SecretScanner(dictionary, nodes, roots)
 
 
-def _tree_sql(lines: Iterator[str], names: Sequence[str]) -> str:
-    """Turn the printed form of a tree, which lists its nodes depth first, into nested conditions."""
+def _read_tree(lines: Iterator[str], nodes: list[Node]) -> int:
+    """Add the nodes of a printed tree, which lists them depth first, and return its root."""
     line = next(lines)
-    if not (split := _SPLIT.search(line)):
-        return f"{float(line.split()[-1])}D"
-    low, _, high = _tree_sql(lines, names), next(lines), _tree_sql(lines, names)
-    return f"CASE WHEN f.{names[int(split[1])]} <= {split[2]}D THEN {low} ELSE {high} END"
+    if split := _SPLIT.search(line):
+        low, _, high = _read_tree(lines, nodes), next(lines), _read_tree(lines, nodes)
+        nodes.append(Node(int(split[1]), float(split[2]), low, high))
+    else:
+        nodes.append(Node(0, float(line.split()[-1]), len(nodes), len(nodes)))
+    return len(nodes) - 1
+
+
+def _array_literal(numbers: Sequence[float]) -> str:
+    """SQL for an array, as one token: thousands of them would burden the parser and the plan."""
+    kind = "int" if isinstance(numbers[0], int) else "double"
+    return f"CAST(split('{' '.join(map(str, numbers))}', ' ') AS array<{kind}>)"
 
 
 def _let(body: str, **values: str) -> str:

@@ -37,6 +37,8 @@ FAMILIES = {
 _BUCKET_BITS = 15
 _LONGEST_GRAM = 4
 _EXCERPT_WORDS = 12
+# A sample is cut from a draw that is larger by this factor and margin, to allow for chance.
+_DRAW_FACTOR, _DRAW_MARGIN = 1.25, 50
 # The model takes 128 KB per machine and is broadcast.
 _MAX_MACHINES = 2_000
 
@@ -100,7 +102,9 @@ def train_language_model(
     """
     rows = labelled.select(lang_column, text_column).toDF("lang", "text")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    known = sorted(row.lang for row in rows.select("lang").distinct().take(_MAX_MACHINES + 1))
+    rows = rows.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("lot")).take(_MAX_MACHINES + 1))
+    known = sorted(sizes)
     family_of = {code: family for family, codes in families.items() for code in codes}
     grouped: dict[str, list[str]] = {}
     for code in known:
@@ -120,7 +124,7 @@ def train_language_model(
         _roles(sides, sample_per_language),
         "machine int, sign int, lang string, quota int",
     )
-    examples = _examples(rows, sample_per_language).join(F.broadcast(roles), "lang")
+    examples = _examples(rows, sizes, sample_per_language).join(F.broadcast(roles), "lang")
     weights = train_machines(examples.where("rank <= quota"), len(sides), 2**_BUCKET_BITS, cost)
     family_weights, *pair_weights = (part.copy() for part in np.split(weights, cuts, axis=1))
     return LanguageModel(groups, family_weights, pair_weights)
@@ -151,17 +155,21 @@ def _roles(sides: Sequence[tuple[list[str], list[str]]], sample: int) -> Iterato
                 yield machine, sign, code, max(sample // len(side), 1)
 
 
-def _examples(rows: DataFrame, sample: int) -> DataFrame:
-    """The sampled texts and their excerpts as lang, rank, lot, indices and values."""
-    # Each task passes on only its own lowest lots, and the texts are fetched for the winners alone.
-    drawn = rows.withColumn("lot", F.xxhash64("text"))
-    winners = (
-        drawn.select("lang", "lot")
+def _examples(rows: DataFrame, sizes: Mapping[str, int], sample: int) -> DataFrame:
+    """The texts with the lowest lots, and their excerpts, as lang, rank, lot, indices and values.
+
+    A language's size tells how low a lot must be, so only few texts leave the scan to be ranked.
+    """
+    draw = _DRAW_FACTOR * sample + _DRAW_MARGIN
+    shares = [(lang, draw / size) for lang, size in sizes.items()]
+    cutoffs = literal_table(rows.sparkSession, shares, "lang string, cutoff double")
+    chosen = (
+        rows.join(F.broadcast(cutoffs), "lang")
+        .where("lot <= cutoff")
         .distinct()
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY lot) AS rank")
         .where(F.col("rank") <= sample)
     )
-    chosen = drawn.join(F.broadcast(winners), ["lang", "lot"]).distinct()
 
     def vectors(texts: pa.Array) -> list[tuple]:
         return [([gram_vector(text), gram_vector(_excerpt(text))],) for text in texts.to_pylist()]

@@ -8,8 +8,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import days_since, in_last_days
-from shoplake.functions.expressions import derive, named, summarize
+from shoplake.functions.dates import days_since
+from shoplake.functions.expressions import derive, summarize
 from shoplake.gold.tables import sold_items
 from shoplake.operators.joins import matching
 from shoplake.sources.scratch import materialize

@@ -38,23 +38,38 @@ def scratch_folder(spark: SparkSession, purpose: str, fallback: str | None = Non
 @contextmanager
 def step_space(spark: SparkSession, fallback: str | None = None) -> Iterator[None]:
     """Gather the scratch tables of a block in one new folder, which goes when the block ends."""
+    folder = scratch_folder(spark, "work", fallback)
+    try:
+        with _scratch_under(spark, folder):
+            yield
+    finally:
+        files.release_temporary_folder(spark, folder)
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder that outlives any ``step_space`` in which it is made."""
+    with _scratch_under(spark, None):
+        return scratch_folder(spark, purpose)
+
+
+@contextmanager
+def _scratch_under(spark: SparkSession, folder: str | None) -> Iterator[None]:
     context = spark.sparkContext
-    outer, folder = context.getLocalProperty(_STEP_SPACE), scratch_folder(spark, "work", fallback)
+    outer = context.getLocalProperty(_STEP_SPACE)
     context.setLocalProperty(_STEP_SPACE, folder)
     try:
         yield
     finally:
         context.setLocalProperty(_STEP_SPACE, outer)
-        files.release_temporary_folder(spark, folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and return a scan of it.
 
     This cuts the lineage, fixes the rows for all later readers, and tells the optimizer their
-    true size.
+    true size. A caller that wants to release the table passes an empty scratch ``folder``.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{folder or scratch_folder(spark, 'step')}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

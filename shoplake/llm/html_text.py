@@ -25,8 +25,9 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     Blocks start new lines and paragraphs stand a blank line apart. List items get a dash or their
     number and a hanging indent, table cells are padded into columns, and preformatted text keeps
-    its spacing. Hidden are scripts, styles, templates, closed dialogs and details, and whatever
-    attributes, inline styles or the page's own rules for a tag, class or id hide.
+    its spacing. Fields and buttons show their values. Hidden are scripts, styles, templates,
+    passwords, closed dialogs and details, and whatever attributes, inline styles or the page's own
+    rules for a tag, class or id hide.
 
     Null or empty HTML gives an empty text. Broken markup is repaired, and pages of any length or
     depth are rendered whole. Rows are independent and nothing is shuffled, so repeated rows stay.

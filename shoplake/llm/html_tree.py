@@ -37,6 +37,9 @@ _SCOPE = _TABLE_SCOPE | CELLS | _tags("caption button object")
 _ITEM_SCOPE = _SCOPE | LISTS | _tags("dl")
 _INLINE_SCOPE = _SCOPE | BLOCKS
 
+# Kinds of input that do not show their value as text.
+_MUTE_INPUTS = _tags("hidden password checkbox radio range color file image")
+
 # Start tags that end an open element: which ones they end, and where the search for those stops.
 _IMPLIED_ENDS = {
     "a": (_tags("a"), _INLINE_SCOPE),
@@ -116,6 +119,13 @@ def _decode(text: str) -> str:
     return unescape(_HUGE_NUMBER.sub(lambda found: "&#" if found[1] else "&#0", text))
 
 
+def _caption(attributes: dict[str, str]) -> str:
+    """What a field or button shows: its value, or else its placeholder."""
+    if attributes.get("type", "").lower() in _MUTE_INPUTS:
+        return ""
+    return _decode(attributes.get("value") or attributes.get("placeholder", ""))
+
+
 def _simple_rules(sheets: Iterator[str]) -> dict[str, dict[str, str]]:
     """The properties of each selector in the page's style sheets, outside conditional blocks."""
     rules: dict[str, dict[str, str]] = {}
@@ -141,6 +151,8 @@ class _TreeBuilder:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close(("p",), _SCOPE)
+        if tag in HEADINGS and self.open[-1].tag in HEADINGS:
+            self.open.pop()
         if tag in _TABLE_PARTS:
             if not (frame := self._find(_TABLE_FRAME, _TABLE_SCOPE)):
                 self.text(" ")
@@ -156,6 +168,8 @@ class _TreeBuilder:
             self.open.pop()
         if element.displayed:
             self.open[-1].children.append(element)
+        if tag == "input" and element.visible:
+            element.children.append(_caption(element.attributes))
         foreign = ("svg", "math")
         self_closed = source.endswith("/") and (tag in foreign or self._find(foreign, BLOCKS))
         if tag not in _VOID and not self_closed:

@@ -84,3 +84,16 @@ def test_odd_rows_keep_their_place(spark):
     texts = [row.text for row in rendered.collect()]
     assert texts == ["", "", "a", "\n\n".join("b" * 50_000), "c", "c"]
     assert extract_text(pages.limit(0)).collect() == []
+
+
+def test_fields_show_their_values_unless_they_mask_them():
+    # The password is made up for the test.
+    form = (
+        "<p>Name<input value='A &amp; B'><input placeholder=Search><input type=PASSWORD value=abc>"
+        "<input type=hidden value=7><input value=no hidden><input type=submit value=Go>"
+    )
+    assert render(form) == "Name A & B Search Go"
+
+
+def test_a_heading_ends_an_open_heading():
+    assert render("<h1 hidden>one<h2>two</h2>three") == "two\n\nthree"

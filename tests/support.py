@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.definitions import with_definitions
@@ -27,6 +28,12 @@ def feed_table(feed: Feed, rows: Iterable[Mapping[str, str | None]]) -> pa.Table
     return pa.Table.from_pylist(rows, pa.schema((name, pa.string()) for name in feed.columns))
 
 
+def word_rows(columns: str, *lines: str) -> list[dict]:
+    """Rows from words, a dash being null."""
+    cells = ([None if word == "-" else word for word in line.split()] for line in lines)
+    return [dict(zip(columns.split(), values, strict=True)) for values in cells]
+
+
 def raw_frame(spark: SparkSession, feed: Feed, *rows: Mapping[str, str | None]) -> DataFrame:
     return spark.createDataFrame(feed_table(feed, rows))
 
@@ -109,6 +116,20 @@ def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
     _assert_between(records(df), down, up)
 
 
+def assert_as_worked(df: DataFrame, schema: str, key: str, columns: str, answers: dict) -> None:
+    """The frame has exactly this schema and these keys, and the answers in the named columns.
+
+    The schema lists runs of names, each followed by their type: ``a b INT, c STRING``.
+    """
+    runs = (run.split() for run in schema.split(","))
+    assert df.dtypes == [(name, kind.lower()) for *names, kind in runs for name in names]
+    rows = by_key(df, *key.split())
+    assert set(rows) == set(answers)
+    for name, row in rows.items():
+        values = tuple(row[column] for column in columns.split())
+        assert values == pytest.approx(answers[name]), (name, values)
+
+
 def assert_same_rows(actual: DataFrame, wanted: DataFrame) -> None:
     assert actual.dtypes == wanted.dtypes
     rows = records(wanted)

@@ -1,5 +1,7 @@
 """Publishing to a database inside the test's own process."""
 
+from collections import Counter
+
 import pytest
 
 from shoplake.functions.dates import DEFAULT_AS_OF
@@ -45,6 +47,14 @@ def test_rows_come_back_unchanged_and_publishing_again_replaces_them(spark):
             assert_same_rows(database.read(spark, "things", split_by=column), rows)
 
 
+def test_an_outlier_leaves_the_read_ranges_even(spark):
+    rows = spark.range(800).selectExpr("if(id = 0, 1000000000, id * id) AS amount")
+    with embedded_database(spark) as database:
+        assert database.publish(rows, "things")
+        parts = database.read(spark, "things", split_by="amount").selectExpr("spark_partition_id()")
+        assert list(Counter(parts.collect()).values()) == [100] * database.max_connections
+
+
 def test_a_failed_load_leaves_the_served_table_as_it_was(spark):
     faulty = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up fault')) AS id")
     with embedded_database(spark) as database:

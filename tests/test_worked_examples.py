@@ -5,29 +5,22 @@ from datetime import date
 import pytest
 
 from shoplake.plans.tables import open_tables
-from tests.support import by_key, write_feeds
-
-
-def _rows(columns: str, *lines: str) -> list[dict]:
-    """Rows from words, a dash being null."""
-    cells = ([None if word == "-" else word for word in line.split()] for line in lines)
-    return [dict(zip(columns.split(), values, strict=True)) for values in cells]
-
+from tests.support import assert_as_worked, word_rows, write_feeds
 
 FEEDS = {
-    "customers": _rows(
+    "customers": word_rows(
         "customer_id segment signup_date",
         "ann GOLD 2024-11-01",
         "bob - 2024-12-31",
         "cy silver -",
     ),
-    "products": _rows(
+    "products": word_rows(
         "product_id category unit_price unit_cost margin_pct",
         "pen office 30 10 60",
         "ink office 0 4 35",
         "mat office 5 2 34.9",
     ),
-    "orders": _rows(
+    "orders": word_rows(
         "order_id customer_id order_date order_timestamp status channel product_ids "
         "subtotal discount_amount total_amount",
         "twice ann 2024-12-24 2024-12-24T05:59:59 shipped web pen|ink 100 30 100",
@@ -35,7 +28,7 @@ FEEDS = {
         "old bob 2024-11-30 - delivered - pen|pen 0 5 199.99",
         "unpaid - - - confirmed phone gone - - 7",
     ),
-    "payments": _rows(
+    "payments": word_rows(
         "payment_id order_id customer_id payment_method payment_status",
         "p1 twice ann paypal success",
         "p2 twice ann paypal success",
@@ -43,14 +36,14 @@ FEEDS = {
         "p4 edge ann paypal failed",
         "p5 old bob - success",
     ),
-    "inventory": _rows(
+    "inventory": word_rows(
         "inventory_id product_id warehouse_id quantity_on_hand quantity_reserved reorder_point",
         "i1 pen WH_EAST 10 4 6",
         "i2 pen WH_WEST 3 0 2",
         "i3 ink WH_EAST 2 5 0",
         "i4 mat - 9 0 8",
     ),
-    "shipments": _rows(
+    "shipments": word_rows(
         "shipment_id order_id carrier origin_warehouse status shipped_at estimated_delivery "
         "actual_delivery is_delayed",
         "s1 twice UPS WH_WEST delivered 2024-12-23T00:00:00 2024-12-26 2024-12-26 no",
@@ -196,13 +189,4 @@ def tiny_shop(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("table", ANSWERS)
 def test_a_table_has_its_schema_and_the_worked_values(spark, tiny_shop, table):
-    built = open_tables(spark, tiny_shop).read(table)
-    runs = (run.split() for run in SCHEMAS[table].split(","))
-    assert built.dtypes == [(name, kind.lower()) for *names, kind in runs for name in names]
-
-    key, columns, answers = ANSWERS[table]
-    rows = by_key(built, *key.split())
-    assert set(rows) == set(answers)
-    for name, row in rows.items():
-        values = tuple(row[column] for column in columns.split())
-        assert values == pytest.approx(answers[name]), name
+    assert_as_worked(open_tables(spark, tiny_shop).read(table), SCHEMAS[table], *ANSWERS[table])

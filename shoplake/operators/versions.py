@@ -8,6 +8,8 @@ from shoplake.functions.expressions import summarize
 from shoplake.functions.parsing import parse
 
 VERSION = "_version"
+# The time of a version alone. In a struct, an unreadable time compares as the oldest.
+VERSION_TIME = f"struct({VERSION}._updated)"
 
 
 def latest_versions(

@@ -10,7 +10,7 @@ from shoplake.functions.expressions import derive
 from shoplake.gold.tables import daily_revenue
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.operators.joins import join_skewed, matching
-from shoplake.operators.versions import VERSION, latest_versions
+from shoplake.operators.versions import VERSION, VERSION_TIME, latest_versions
 from shoplake.plans.parallel import map_concurrently
 from shoplake.silver.tables import ages, refine, with_customer
 from shoplake.sources.live_table import Day, LiveTable, days_of
@@ -54,13 +54,24 @@ class CurrentRecords:
             self.table.commit(self.changes(increment))
 
     def changes(self, increment: DataFrame) -> DataFrame:
-        """The silver rows of the increment that are new or later than the stored version."""
-        key = self.feed.key
-        offered = materialize(latest_versions(increment.select(self.feed.columns), key))
-        rivals = self.table.look_up(offered)
-        compared = offered.join(rivals.selectExpr(key, f"{VERSION} AS _stored"), key, "left")
-        winners = compared.where(f"_stored IS NULL OR {VERSION} > _stored")
-        return self._to_silver(winners.drop("_stored"), offered)
+        """The silver rows of the increment that are new or later than the stored version.
+
+        The stored times decide first. The stored raw text is read only where they tie.
+        """
+        offered = materialize(latest_versions(increment.select(self.feed.columns), self.feed.key))
+        if self.table.last_commit() < 0:
+            return self._to_silver(offered, offered)
+        timed = self.beside_stored(offered, VERSION_TIME)
+        timed = materialize(timed.where(f"_stored IS NULL OR {VERSION_TIME} >= _stored"))
+        is_tie = f"{VERSION_TIME} <=> _stored"
+        tied = self.beside_stored(timed.where(is_tie).drop("_stored"), VERSION)
+        winners = timed.where(f"NOT ({is_tie})"), tied.where(f"{VERSION} > _stored")
+        return self._to_silver(union_all(rows.drop("_stored") for rows in winners), offered)
+
+    def beside_stored(self, rows: DataFrame, formula: str) -> DataFrame:
+        """Add ``_stored``: the formula's value for the stored row of the same key, or null."""
+        stored = self.table.look_up(rows, _stored=formula).select(self.feed.key, "_stored")
+        return rows.join(stored, self.feed.key, "left")
 
     def _to_silver(self, raw: DataFrame, offered: DataFrame) -> DataFrame:
         rows = refine(raw, self.feed, self.as_of)

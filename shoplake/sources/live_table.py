@@ -82,14 +82,17 @@ class LiveTable:
             rows = rows.where(is_in("_month", months) & is_in(self.date_column, days))
         return pick(rows, *self.columns)
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows with the keys of ``wanted``, for a table whose key is one column."""
+    def look_up(self, wanted: DataFrame, **added: Formula) -> DataFrame:
+        """The current rows with the keys of ``wanted``, for a table whose key is one column.
+
+        ``added`` columns are computed at the scan, where Parquet can skip a struct's other fields.
+        """
         relevant = F.lit(True)
         if "_bucket" in self._layout:
             touched = wanted.select(self._layout["_bucket"]).distinct().collect()
             relevant = F.col("_bucket").isin([bucket for (bucket,) in touched])
-        rows = self._deciding_rows(self._live_folders(), relevant).where("NOT _removed")
-        return matching(pick(rows, *self.columns), wanted, *self.key)
+        rows = self._deciding_rows(self._live_folders(), relevant, **added).where("NOT _removed")
+        return matching(pick(rows, *self.columns, *added), wanted, *self.key)
 
     def on_days_of(self, others: DataFrame) -> DataFrame:
         """The current rows on the days that occur in another table. Other months are not read."""
@@ -127,14 +130,16 @@ class LiveTable:
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
         return reader.parquet(*(folder.path for folder in folders)).drop("commits")
 
-    def _deciding_rows(self, folders: Sequence[_Folder], relevant: Formula = "TRUE") -> DataFrame:
+    def _deciding_rows(
+        self, folders: Sequence[_Folder], relevant: Formula = "TRUE", **added: Formula
+    ) -> DataFrame:
         """Drop the rows that a later commit overrules.
 
         The oldest folder holds most rows and overrules none, so only the keys of the others are
         aggregated. While those are few, Spark broadcasts them and the table is not shuffled.
         ``relevant`` must take or leave all rows of a key together.
         """
-        rows = self._scan(folders).where(relevant)
+        rows = derive(self._scan(folders).where(relevant), **added)
         if not self.key or len(folders) < 2:
             return rows
         key = F.struct(*self.key).alias("_key")

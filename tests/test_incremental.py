@@ -11,6 +11,7 @@ import pytest
 from shoplake.features.backfill import backfill
 from shoplake.functions.dates import DEFAULT_AS_OF
 from shoplake.operators.frames import literal_table
+from shoplake.operators.versions import VERSION_TIME
 from shoplake.plans.incremental import DailyRevenue, current_customers
 from shoplake.plans.live import all_superseded_folders, live_folder
 from shoplake.plans.tables import open_tables
@@ -19,7 +20,7 @@ from shoplake.sources.lake import Lake
 from shoplake.sources.live_table import LiveTable
 from shoplake.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from tests.awkward import awkward_feeds
-from tests.support import assert_as_defined, raw_frame
+from tests.support import assert_as_defined, plan_of, raw_frame
 
 SCHEMA = "id int, day date, version int"
 
@@ -70,6 +71,26 @@ def test_a_merge_of_one_key_opens_only_its_bucket(spark, tmp_path):
     assert [row.city for row in customers.table.look_up(moved).collect()] == ["New"]
 
 
+def test_a_merge_reads_stored_text_only_where_times_tie(spark, tmp_path):
+    def account(city: str, updated_at: str):
+        row = {"customer_id": "7", "city": city, "updated_at": updated_at}
+        return raw_frame(spark, CUSTOMERS, row)
+
+    customers = current_customers(spark, str(tmp_path), DEFAULT_AS_OF)
+    customers.merge(account("Bern", "2024-01-01"))
+    customers.merge(account("Oslo", "2024-01-02"))
+    later, tied = account("Graz", "2024-01-03"), account("Rome", "2024-01-02")
+    assert "_version:struct<_updated:timestamp>" in plan_of(
+        customers.beside_stored(later, VERSION_TIME)
+    )
+    for increment, city, reads_text in ((later, "Graz", False), (tied, "Rome", True)):
+        changes = customers.changes(increment)
+        assert [row.city for row in changes.collect()] == [city]
+        assert any(str(tmp_path) in file for file in changes.inputFiles()) == reads_text
+    assert customers.changes(account("Nice", "2024-01-02")).isEmpty()
+    assert customers.changes(account("York", "unreadable")).isEmpty()
+
+
 def test_tenures_count_to_the_readers_date_whenever_they_were_merged(spark, tmp_path):
     for name, day in {"a": 2, "b": 5}.items():
         account = raw_frame(spark, CUSTOMERS, {"customer_id": name, "signup_date": "2024-01-01"})

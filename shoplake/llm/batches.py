@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from shoplake.llm.arrays import run_bounds, slabs
 from shoplake.sources import files
-from shoplake.sources.scratch import scratch_folder
+from shoplake.sources.scratch import lasting_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -93,6 +93,6 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
+    path = f"{lasting_folder(spark, 'library')}/{_ARCHIVE}"
     files.create_file(spark, path, content.getvalue())
     context.addPyFile(path)

@@ -38,7 +38,10 @@ def default_tokenizer() -> str:
 
 
 def held_out() -> Column:
-    """Whether a document is in the fifth that no model learns from, so that it can be measured."""
+    """Whether a document is in the fifth that no model learns from, so that it can be measured.
+
+    It is null for a null id: such a document gets a prediction, but is not learned from.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

@@ -13,7 +13,8 @@ from shoplake.llm.language import train_language_model
 from shoplake.llm.packing import pack_documents
 from shoplake.llm.queries import corpus_table, default_tokenizer, held_out, starter_scanner
 from shoplake.llm.simhash import drop_near_duplicates
-from shoplake.sources.scratch import materialize
+from shoplake.sources.files import release_temporary_folder
+from shoplake.sources.scratch import materialize, scratch_folder, step_space
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -62,10 +63,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each stored as Parquet for the next to read."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents, each stored as Parquet for the next to read.
+
+    Once a stage is stored, its working tables and the stage before it are released, so that the
+    copies of the corpus do not pile up in scratch space.
+    """
+    docs, previous = corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with step_space(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        if previous:
+            release_temporary_folder(spark, previous)
+        previous = folder
     return docs
 
 

@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
 from array import array
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -55,6 +56,18 @@ def test_each_stage_acts_on_its_case_and_keeps_the_rest(spark, folder):
     assert [array("I", p.ids).tolist() for p in pieces if p.doc_id == 103] == [[*wanted, 1]]
 
 
+def test_a_run_leaves_only_its_result_in_scratch_space(spark, folder):
+    rows = [(n, prose(n), "en", None, None) for n in range(20)]
+    literal_table(spark, rows, DOCUMENT).write.parquet(f"{folder}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
+    pieces = corpus_pipeline.run(spark, folder)
+    assert sorted(piece.doc_id for piece in pieces.collect()) == list(range(20))
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+    # An executor that starts later must still find the library.
+    assert list(shared.glob("*/*.zip"))
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     literal_table(spark, [], DOCUMENT).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

@@ -32,36 +32,44 @@ def expand_replies(
 ) -> DataFrame:
     """Make an example of every reply in rows of conv_id, turn, role and text.
 
-    The result has conv_id, example (from 0), text (all earlier turns, then the reply), loss_start
-    and loss_length. The last two are the loss mask in code points from 0: the reply's text alone.
-    With ``keep_unanswered``, a conversation that does not end in a reply gets a last example that
-    holds all of it under an empty mask.
+    The result has conv_id, example (from 0), text (all earlier turns, then the reply), loss_start,
+    loss_length, is_last and is_long. The loss mask, in code points from 0, is the reply's text
+    alone. With ``keep_unanswered``, a conversation that does not end in a reply gets a last example
+    that holds all of it under an empty mask.
 
     A conversation is gathered once, into a text no longer than its last example. Its examples grow
-    with the square of its length, so beyond ``examples_per_task`` they are cut by several tasks.
+    with the square of its length, so with more than ``examples_per_task`` of them it is long, and
+    several tasks cut them.
 
     A null text or role is empty. Rows go by turn, null last, and ties by role and text. Repeated
     rows stay, rows without conv_id form one conversation, and other columns are ignored. Nothing is
     truncated, and an empty table gives no examples.
     """
     transcripts = _transcripts(turns, reply_role, keep_unanswered)
-    count = F.size("targets")
-    short = transcripts.where(count <= examples_per_task).withColumn("first", F.lit(0))
+    count = F.col("n_examples")
+    transcripts = transcripts.withColumn("n_examples", F.size("targets"))
+    short = transcripts.where(count <= examples_per_task).withColumns(
+        {"is_long": F.lit(False), "first": F.lit(0)}
+    )
     long = (
         transcripts.where(count > examples_per_task)
+        .withColumn("is_long", F.lit(True))
         .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(examples_per_task))))
         .withColumn("targets", F.slice("targets", F.col("first") + 1, examples_per_task))
+        .withColumn("transcript", F.left("transcript", F.element_at("targets", -1)["end"]))
         .repartition(turns.sparkSession.sparkContext.defaultParallelism, "conv_id", "first")
     )
     return (
         short.unionByName(long)
-        .select("conv_id", "transcript", "first", F.posexplode("targets").alias("place", "target"))
+        .select("*", F.posexplode("targets").alias("place", "target"))
         .selectExpr(
             "conv_id",
             "first + place AS example",
             "left(transcript, target.end) AS text",
             "target.loss_start",
             "target.loss_length",
+            "first + place = n_examples - 1 AS is_last",
+            "is_long",
         )
     )
 
@@ -112,19 +120,33 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
     and line break. loss_chars and loss_sha256 describe the unescaped text under all its masks, in
     order. formatted_chars adds up the lengths of its examples, and n_examples counts them.
     """
+    # Grouped on their own, short conversations are digested in the task that expanded them.
+    return _digest(examples.where("NOT is_long")).union(_digest(examples.where("is_long")))
+
+
+def _digest(examples: DataFrame) -> DataFrame:
+    """Reduce every example to its reply and a few figures before any two of them meet."""
+    turns = parse_turns(F.col("text"))
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     masked = unescape(F.substr("text", F.col("loss_start") + 1, "loss_length"))
-    replies = F.sort_array(F.collect_list(F.struct("example", masked.alias("reply"))))
-    conversations = examples.groupBy("conv_id").agg(
-        parse_turns(F.max_by("text", "example")).alias("turns"),
-        F.array_join(replies["reply"], "").alias("trained"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    reduced = examples.withColumn("lines", F.when(F.col("is_last"), lines)).select(
+        "conv_id",
+        F.size("lines").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+        F.struct("example", masked.alias("text")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+    conversations = reduced.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("trained"),
+        F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        "turns_sha256",
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -1,5 +1,6 @@
 """Made-up conversations against hand-written examples, and the way back from them."""
 
+import re
 from hashlib import sha256
 from itertools import product
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.chat import digest_conversations, escape, expand_replies, parse_turns, unescape
 from shoplake.operators.frames import literal_table
 from tests.llm.corpus import with_clashing_columns
-from tests.support import by_key
+from tests.support import by_key, plan_of
 
 
 def turns(spark, rows):
@@ -27,8 +28,8 @@ def test_each_reply_is_trained_once_with_all_that_came_before(spark):
     first = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
     second = f"{first}<|im_start|>user\n2+2?<|im_end|>\n<|im_start|>assistant\n4 🙂<|im_end|>\n"
     assert sorted(map(tuple, expand_replies(turns(spark, rows)).collect())) == [
-        (1, 0, first, first.index("hello"), 5),
-        (1, 1, second, second.index("4 🙂"), 3),
+        (1, 0, first, first.index("hello"), 5, False, False),
+        (1, 1, second, second.index("4 🙂"), 3, True, False),
     ]
 
 
@@ -67,5 +68,13 @@ def test_odd_conversations_are_read_back_exactly(spark):
     assert dict(sizes.collect()) == {n: min(2 * n + 2, 41) for n in range(21)}
 
 
+def test_only_long_conversations_are_shuffled_again(spark):
+    examples = expand_replies(turns(spark, [(1, 0, "assistant", "hi"), (2, 0, "assistant", "ho")]))
+    plan = plan_of(digest_conversations(examples))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    # One shuffle spreads a long conversation over tasks, and one gathers its replies.
+    assert len([columns for columns in shuffled if "turn#" not in columns]) == 2
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert digest_conversations(expand_replies(turns(spark, []))).isEmpty()

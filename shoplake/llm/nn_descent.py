@@ -71,10 +71,11 @@ class NeighbourGraph:
                 "count_if(is_link AND NOT saturated AND fresh)",
                 "count_if(saturated)",
             ).first()
-            grow = saturated and self.capacity < self.settings.max_neighbours
-            if done and not grow and fresh <= self.settings.settled * links:
+            grow = saturated > 0 and self.capacity < self.settings.max_neighbours
+            settled = done > 0 and fresh <= self.settings.settled * links
+            if settled and not grow:
                 break
-            offers = self._introduce(saturated_may_grow=bool(grow))
+            offers = self._introduce(saturated_may_grow=grow, others_settled=settled)
             if grow:
                 self.capacity = min(2 * self.capacity, self.settings.max_neighbours)
             self._keep_best(offers)
@@ -132,18 +133,24 @@ class NeighbourGraph:
         in_order = signed.repartitionByRange(*order).sortWithinPartitions(*order)
         return map_batches(in_order, compare, _OFFERS)
 
-    def _introduce(self, saturated_may_grow: bool) -> DataFrame:
-        """The local join: offers among a sample of each hub's neighbours and reverse neighbours."""
+    def _introduce(self, saturated_may_grow: bool, others_settled: bool) -> DataFrame:
+        """The local join: offers among a sample of each hub's neighbours and reverse neighbours.
+
+        Vectors travel only to hubs with a fresh guest, so a round costs what is still in motion.
+        """
         saturated = F.col("saturated")
-        fresh = (F.col("fresh") | (saturated & F.lit(saturated_may_grow))).alias("fresh")
+        in_motion = F.col("fresh") & F.lit(not others_settled)
+        fresh = (in_motion | (saturated & F.lit(saturated_may_grow))).alias("fresh")
         forward = self.edges.select(F.col("node").alias("hub"), F.col("other").alias("node"), fresh)
         lot = F.xxhash64(F.lit(self.settings.seed + self.steps), "hub", "node")
-        turn = F.dense_rank().over(Window.partitionBy("hub").orderBy(lot))
+        party = Window.partitionBy("hub")
         guests = (
             forward.union(self.edges.select("other", "node", fresh))
-            .withColumn("turn", turn)
+            .withColumn("turn", F.dense_rank().over(party.orderBy(lot)))
             .where(F.col("turn") <= max(2 * self.settings.neighbours, self.capacity))
-            .drop("turn")
+            .withColumn("has_news", F.max("fresh").over(party))
+            .where("has_news")
+            .drop("turn", "has_news")
         )
         # An offer is made only if it could enter the list that it is meant for.
         floor = (

@@ -2,8 +2,8 @@
 
 Equal vectors become one node. NN-descent finds each node's neighbours, and the edges that reach the
 threshold in double precision are the links. Where lists stay saturated at their greatest size, the
-links of the whole group are counted exactly. An audit against brute force ends the search or
-prolongs it.
+links among those nodes and their neighbours are counted exactly. An audit against brute force ends
+the search or prolongs it.
 """
 
 import warnings
@@ -118,31 +118,42 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
     verified = pairs.where(F.expr(dot("a_unit", "b_unit")) >= graph.threshold)
     links = materialize(verified.drop("a_unit", "b_unit"))
 
-    components = materialize(connected_components(links.select("a", "b").union(graph.bridges)))
-    saturated = graph.edges.where("saturated AND is_last").join(components, "node")
-    crowds = saturated.select("component", F.lit(True).alias("crowded")).distinct()
-    components = materialize(join_skewed(components, crowds, "component"))
-    crowded = components.where("crowded").drop("crowded")
-    members = crowded.join(nodes.select("node", "copies", "unit"), "node")
-
-    listed = links.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, linked)")
-    listed = listed.groupBy("node").agg(F.sum("linked").alias("listed"))
-    counted = count_crowd_links(members, graph.threshold)
-    counted = counted.groupBy("node").agg(F.sum("linked").alias("counted"))
-    for known in (components, listed, counted):
-        nodes = nodes.join(known, "node", "left")
+    edges = links.select("a", "b").union(graph.bridges)
+    crowds = _crowds(edges, graph.edges.where("saturated AND is_last").select("node"))
+    members = crowds.join(nodes.select("node", "copies", "unit"), "node")
+    for end in "ab":
+        links = join_skewed(links, crowds.toDF(end, f"{end}_crowd"), end)
+    counts = (
+        links.where("(a_crowd = b_crowd) IS NOT TRUE")
+        .selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, linked)")
+        .union(count_crowd_links(members, graph.threshold))
+        .groupBy("node")
+        .agg(F.sum("linked").alias("linked"))
+    )
+    known = nodes.join(connected_components(edges), "node", "left").join(counts, "node", "left")
     return materialize(
-        nodes.selectExpr(
+        known.selectExpr(
             "node",
             "digest",
             "first_id",
             "copies",
             "coalesce(component, node) AS component",
-            "coalesce(counted, listed, 0) AS linked",
+            "coalesce(linked, 0) AS linked",
         )
     )
 
 
+def _crowds(edges: DataFrame, saturated: DataFrame) -> DataFrame:
+    """Store node and component of the edges that have a saturated end.
+
+    Lists can lack room only for links within such a crowd. Sparse parts of a group, and the chains
+    that tie one crowd to the next, stay out of it however large they are.
+    """
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    at_saturated = join_skewed(both_ways, saturated.toDF("a"), "a", "inner")
+    return materialize(connected_components(at_saturated))
+
+
 def _brute_force_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """Hold a sample of nodes against all nodes; ``expected`` is what ``linked`` should be."""
     sample = nodes.orderBy("digest").select("node", "dimension", "unit").limit(audit_size)

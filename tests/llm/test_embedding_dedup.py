@@ -36,7 +36,7 @@ def vectors() -> np.ndarray:
     return draws.permutation(np.vstack([draws.normal(size=(300, 16)), *small, *crowds]))
 
 
-def test_links_and_groups_are_those_of_all_pairs(spark, vectors):
+def assert_as_all_pairs(spark, vectors: np.ndarray) -> None:
     links = units(vectors) @ units(vectors).T >= 0.9
     reach = links
     while ((wider := reach.astype(float) @ reach > 0) != reach).any():
@@ -50,6 +50,28 @@ def test_links_and_groups_are_those_of_all_pairs(spark, vectors):
     ]
 
 
+def test_links_and_groups_are_those_of_all_pairs(spark, vectors):
+    assert_as_all_pairs(spark, vectors)
+
+
+def test_a_chain_between_two_crowds_is_not_compared_in_tiles(spark, monkeypatch):
+    draws = np.random.default_rng(3)
+    chain = [np.eye(16)[0]]
+    for step in draws.normal(size=(150, 16)):
+        aside = step - (step @ chain[-1]) * chain[-1]
+        chain.append(0.96 * chain[-1] + 0.28 * aside / np.linalg.norm(aside))
+    crowds = [end + 0.01 * draws.normal(size=(40, 16)) for end in (chain[0], chain[-1])]
+    sizes = []
+
+    def count_and_note(members, threshold):
+        sizes[:] = [row["count"] for row in members.groupBy("component").count().collect()]
+        return count_crowd_links(members, threshold)
+
+    monkeypatch.setattr("shoplake.llm.embedding_dedup.count_crowd_links", count_and_note)
+    assert_as_all_pairs(spark, np.vstack([chain, *crowds]))
+    assert len(sizes) == 2 and max(sizes) < 60
+
+
 def test_the_audit_measures_what_a_search_without_descent_misses(spark, vectors):
     distinct = np.unique(vectors, axis=0)
     table, hasty = embeddings(spark, enumerate(distinct.tolist())), replace(NARROW, max_rounds=0)

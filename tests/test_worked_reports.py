@@ -266,3 +266,13 @@ def test_a_buyer_report_has_its_schema_and_the_worked_values(spark, tmp_path, re
 def test_equal_spenders_enter_the_top_list_by_id(spark, tmp_path):
     top = QUERIES["top_customers_by_ltv"](spark, write_feeds(tmp_path, **BUYERS), limit=3)
     assert [row.customer_id for row in top.collect()] == ["day59", "day60", "left"]
+
+
+def test_the_spend_histogram_lists_empty_bins_and_no_idle_customer(spark, tmp_path):
+    assert_as_worked(
+        QUERIES["customer_spend_histogram"](spark, write_feeds(tmp_path, **TRADE), bins=4),
+        "bin_no INT, bin_low bin_high DOUBLE, customers BIGINT",
+        "bin_no",
+        "bin_low bin_high customers",
+        {1: (70, 132.5, 2), 2: (132.5, 195, 0), 3: (195, 257.5, 0), 4: (257.5, 320, 1)},
+    )

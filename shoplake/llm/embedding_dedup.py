@@ -110,8 +110,8 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
     """Store each node's component, and as ``linked`` the copies of the nodes it links with."""
-    pairs = graph.edges.where("is_link").selectExpr("least(node, other)", "greatest(node, other)")
-    pairs = pairs.toDF("a", "b").distinct()
+    pairs = graph.links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b")
+    pairs = pairs.distinct()
     for end in "ab":
         own = nodes.select("node", "unit", "copies").toDF(end, f"{end}_unit", f"{end}_copies")
         pairs = join_skewed(pairs, own, end, "inner")
@@ -119,7 +119,7 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
     links = materialize(verified.drop("a_unit", "b_unit"))
 
     edges = links.select("a", "b").union(graph.bridges)
-    crowds = _crowds(edges, graph.edges.where("saturated AND is_last").select("node"))
+    crowds = _crowds(edges, graph.lists.where("saturated").select("node"))
     members = crowds.join(nodes.select("node", "copies", "unit"), "node")
     for end in "ab":
         links = join_skewed(links, crowds.toDF(end, f"{end}_crowd"), end)

@@ -3,24 +3,32 @@
 A neighbour of a neighbour is likely a neighbour. In each round, every node introduces its
 neighbours to one another, and each list keeps the best that it is offered. Random projections give
 the first lists. Vectors travel in half precision, so similarities here are off by up to ``ERROR``.
+
+A list is one row of arrays. So are the offers that a task has for a node, cut down to the best that
+could enter its list, so a node that everybody is close to gets few rows however many it meets.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import matrix_of, run_bounds, unite
+from shoplake.llm.arrays import matrix_of, offsets, ranges, run_bounds, unite
 from shoplake.llm.batches import Batches, map_batches, whole_groups
 from shoplake.operators.joins import join_skewed
 from shoplake.sources.scratch import materialize
 
 ERROR = 0.002
 
-_OFFERS = "node long, other long, similarity float"
+_LISTS = "node long, others array<long>, similarities array<float>, fresh array<boolean>"
+_ARRAYS = ("others", "similarities", "fresh")
 _SIGNED = "order long, signature long, node long, sketch binary"
 _SIGNATURE_BITS = 62
 
@@ -47,65 +55,65 @@ class Descent:
 class NeighbourGraph:
     """Neighbour lists over ``nodes``, with node, dimension and sketch (a float16 unit vector).
 
-    ``edges`` has node, other and similarity. ``bridges`` joins nodes a and b that certainly belong
-    together, which keeps two crowds connected even if their lists have no room for each other.
+    ``lists`` has a row per node: its ``others`` and their ``similarities``, best first, which are
+    ``fresh``, how many are ``links``, and whether links have ``saturated`` it. ``bridges`` joins
+    nodes a and b that certainly belong together, which keeps two crowds connected even if their
+    lists have no room for each other.
     """
 
     def __init__(self, nodes: DataFrame, threshold: float, settings: Descent) -> None:
         self.nodes = nodes.select("node", "dimension", "sketch")
         self.threshold, self.settings = threshold, settings
         self.capacity, self.steps = settings.neighbours, 0
-        self.edges: DataFrame | None = None
+        self.lists: DataFrame | None = None
         self.bridges: DataFrame | None = None
 
+    @property
+    def links(self) -> DataFrame:
+        """The entries that may reach the threshold, as rows of node, saturated, other and fresh."""
+        first = {name: F.slice(name, 1, "links") for name in _ARRAYS}
+        return _edges(self.lists.where("links > 0").withColumns(first))
+
     def refine(self, projections: int) -> None:
         """Offer neighbours from new random projections, then descend until the links settle."""
         offers = materialize(self._project(projections))
-        bridges = offers.where("similarity IS NULL").selectExpr("node AS a", "other AS b")
+        bridges = offers.where("node != anchor").selectExpr("node AS a", "anchor AS b")
         self.bridges = bridges if self.bridges is None else bridges.union(self.bridges)
-        self._keep_best(offers.where("similarity IS NOT NULL"))
+        self._keep_best(offers.drop("anchor"))
 
         for done in range(self.settings.max_rounds):
-            links, fresh, saturated = self.edges.selectExpr(
-                "count_if(is_link AND NOT saturated)",
-                "count_if(is_link AND NOT saturated AND fresh)",
+            links, fresh, saturated = self.links.selectExpr(
+                "count_if(NOT saturated)",
+                "count_if(NOT saturated AND fresh)",
                 "count_if(saturated)",
             ).first()
             grow = saturated > 0 and self.capacity < self.settings.max_neighbours
             settled = done > 0 and fresh <= self.settings.settled * links
             if settled and not grow:
                 break
-            offers = self._introduce(saturated_may_grow=grow, others_settled=settled)
+            guests = self._invite(saturated_may_grow=grow, others_settled=settled)
             if grow:
                 self.capacity = min(2 * self.capacity, self.settings.max_neighbours)
-            self._keep_best(offers)
+            self._keep_best(self._introduce(guests, saturated_may_grow=grow))
 
     def _keep_best(self, offers: DataFrame) -> None:
         """Merge offers into the lists. Beyond its first entries, a list has room only for links."""
-        entries = offers.withColumn("fresh", F.lit(True))
-        if self.edges is not None:
-            entries = entries.union(self.edges.select(*offers.columns, F.lit(False)))
-        is_link = F.col("similarity") >= self.threshold - ERROR
-        own_list = Window.partitionBy("node")
-        best_first = own_list.orderBy(F.desc("similarity"), "other")
-        self.edges = materialize(
-            entries.groupBy("node", "other")
-            .agg(F.max("similarity").alias("similarity"), F.min("fresh").alias("fresh"))
-            .withColumn("rank", F.row_number().over(best_first))
-            .where(F.col("rank") <= self.capacity)
-            .where(is_link | (F.col("rank") <= self.settings.neighbours))
-            .withColumns(
-                {
-                    "is_link": is_link,
-                    "is_last": F.col("rank") == F.max("rank").over(own_list),
-                    "saturated": F.count_if(is_link).over(own_list) == self.capacity,
-                }
-            )
+        if self.lists is not None:
+            known = self.lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("others")))
+            offers = offers.union(known.select(*offers.columns))
+        by_node = offers.repartition("node").sortWithinPartitions("node")
+        merged = map_batches(by_node, partial(_merge, capacity=self.capacity), _LISTS)
+        least = self.threshold - ERROR
+        length = F.greatest("links", F.lit(self.settings.neighbours))
+        self.lists = materialize(
+            merged.withColumn("links", F.size(F.filter("similarities", lambda s: s >= least)))
+            .withColumn("saturated", F.col("links") == self.capacity)
+            .withColumns({name: F.slice(name, 1, length) for name in _ARRAYS})
         )
         self.steps += 1
 
     def _project(self, projections: int) -> DataFrame:
-        """Offers from windows of nodes in order of their signatures; bridges lack a similarity."""
+        """Offers from windows of nodes in order of their signatures, each with an ``anchor``."""
         settings, step, certain = self.settings, self.steps, self.threshold + ERROR
 
         def sign(batches: Batches) -> Batches:
@@ -126,74 +134,146 @@ class NeighbourGraph:
                 for start, end in pairwise(run_bounds(batch["order"].to_numpy())):
                     for first in range(start, end, settings.window):
                         window = batch[first : min(first + settings.window, end)]
-                        yield from _window_offers(window, settings.neighbours, certain)
+                        yield _window_offers(window, settings.neighbours, certain)
 
         signed = map_batches(self.nodes, sign, _SIGNED)
         order = ("order", "signature", "node")
         in_order = signed.repartitionByRange(*order).sortWithinPartitions(*order)
-        return map_batches(in_order, compare, _OFFERS)
+        return map_batches(in_order, compare, f"{_LISTS}, anchor long")
 
-    def _introduce(self, saturated_may_grow: bool, others_settled: bool) -> DataFrame:
-        """The local join: offers among a sample of each hub's neighbours and reverse neighbours.
+    def _invite(self, saturated_may_grow: bool, others_settled: bool) -> DataFrame:
+        """Rows of hub, node and fresh: a sample of each hub's neighbours and reverse neighbours.
 
-        Vectors travel only to hubs with a fresh guest, so a round costs what is still in motion.
+        Only hubs with a fresh guest are listed, so a round costs what is still in motion. A mutual
+        neighbour is invited once.
         """
-        saturated = F.col("saturated")
         in_motion = F.col("fresh") & F.lit(not others_settled)
-        fresh = (in_motion | (saturated & F.lit(saturated_may_grow))).alias("fresh")
-        forward = self.edges.select(F.col("node").alias("hub"), F.col("other").alias("node"), fresh)
+        fresh = (in_motion | (F.col("saturated") & F.lit(saturated_may_grow))).alias("fresh")
+        both_ways = F.expr("stack(2, node, other, other, node)").alias("hub", "node")
         lot = F.xxhash64(F.lit(self.settings.seed + self.steps), "hub", "node")
-        party = Window.partitionBy("hub")
-        guests = (
-            forward.union(self.edges.select("other", "node", fresh))
-            .withColumn("turn", F.dense_rank().over(party.orderBy(lot)))
+        queue = Window.partitionBy("hub").orderBy("lot")
+        return (
+            _edges(self.lists)
+            .select(both_ways, fresh)
+            .withColumn("lot", lot)
+            .withColumns(
+                {
+                    "turn": F.dense_rank().over(queue),
+                    "again": F.lag("node").over(queue).eqNullSafe(F.col("node")),
+                    "fresh": F.max("fresh").over(queue.rangeBetween(0, 0)),
+                }
+            )
             .where(F.col("turn") <= max(2 * self.settings.neighbours, self.capacity))
-            .withColumn("has_news", F.max("fresh").over(party))
+            .where("NOT again")
+            .withColumn("has_news", F.max("fresh").over(Window.partitionBy("hub")))
             .where("has_news")
-            .drop("turn", "has_news")
+            .select("hub", "node", "fresh")
         )
+
+    def _introduce(self, guests: DataFrame, saturated_may_grow: bool) -> DataFrame:
+        """The local join: offers among the guests of each hub."""
         # An offer is made only if it could enter the list that it is meant for.
         floor = (
-            F.when(saturated & F.lit(not saturated_may_grow), 2.0)
-            .when(F.col("rank") < self.settings.neighbours, -2.0)
-            .otherwise(F.least("similarity", F.lit(self.threshold - ERROR)))
+            F.when(F.col("saturated") & F.lit(not saturated_may_grow), 2.0)
+            .when(F.size("similarities") < self.settings.neighbours, -2.0)
+            .otherwise(F.least(F.array_min("similarities"), F.lit(self.threshold - ERROR)))
         )
-        floors = self.edges.where("is_last").select("node", floor.cast("float").alias("floor"))
+        floors = self.lists.select("node", floor.cast("float").alias("floor"))
         described = self.nodes.select("node", "sketch").join(floors, "node")
         parties = join_skewed(guests, described, "node", "inner")
-        return map_batches(parties.repartition("hub").sortWithinPartitions("hub"), _meet, _OFFERS)
+        by_hub = parties.repartition("hub").sortWithinPartitions("hub")
+        return map_batches(by_hub, partial(_meet, capacity=self.capacity), _LISTS)
+
+
+class _Entries(NamedTuple):
+    """The entries of many lists, side by side."""
+
+    node: np.ndarray
+    other: np.ndarray
+    similarity: np.ndarray
+    fresh: np.ndarray
+
+
+def _edges(lists: DataFrame) -> DataFrame:
+    entries = F.inline(F.arrays_zip("others", "fresh")).alias("other", "fresh")
+    return lists.select("node", "saturated", entries)
 
 
 def _vectors(sketches: pa.Array) -> np.ndarray:
     return matrix_of(sketches, np.float16).astype(np.float32)
 
 
-def _window_offers(window: pa.RecordBatch, neighbours: int, certain: float) -> Batches:
+def _as_lists(nodes: np.ndarray, sizes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    starts = pa.array(offsets(sizes), pa.int32())
+    arrays = (pa.ListArray.from_arrays(starts, pa.array(column)) for column in columns)
+    return pa.record_batch([nodes, *arrays], ["node", *_ARRAYS])
+
+
+def _entries_of(lists: pa.RecordBatch) -> _Entries:
+    node = np.repeat(lists["node"].to_numpy(), lists["others"].value_lengths().to_numpy())
+    columns = (lists[name].flatten().to_numpy(zero_copy_only=False) for name in _ARRAYS)
+    return _Entries(node, *columns)
+
+
+def _best(parts: Iterable[_Entries], capacity: int) -> pa.RecordBatch:
+    """A list per node of its most similar others. One that was known before is not fresh."""
+    node, other, similarity, fresh = map(np.concatenate, zip(*parts, strict=True))
+    order = np.lexsort((fresh, other, node))
+    order = order[run_bounds(node[order], other[order])[:-1]]
+    order = order[np.lexsort((-similarity[order], node[order]))]
+    bounds = run_bounds(node[order])
+    starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), capacity)
+    kept = order[ranges(starts, sizes)]
+    return _as_lists(node[order[starts]], sizes, other[kept], similarity[kept], fresh[kept])
+
+
+def _merge(batches: Batches, capacity: int) -> Batches:
+    """Unite the lists of each node, which arrive in order. Only one list outlasts a batch."""
+    unfinished = []
+    for batch in batches:
+        if len(lists := _best(map(_entries_of, [*unfinished, batch]), capacity)):
+            unfinished = [lists[-1:]]
+            yield lists[:-1]
+    yield from unfinished
+
+
+def _window_offers(window: pa.RecordBatch, neighbours: int, certain: float) -> pa.RecordBatch:
+    """Each node's best others in a window, and as its anchor the first that sure links lead to."""
     node, vectors = window["node"].to_numpy(), _vectors(window["sketch"])
     similarity = vectors @ vectors.T
     np.fill_diagonal(similarity, -np.inf)
     count = min(neighbours, len(node) - 1)
     a = np.repeat(np.arange(len(node)), count)
     b = np.argpartition(-similarity, count, axis=1)[:, :count].ravel()
-    yield pa.record_batch({"node": node[a], "other": node[b], "similarity": similarity[a, b]})
+    sizes, fresh = np.full(len(node), count), np.ones(len(a), dtype=bool)
+    offers = _as_lists(node, sizes, node[b], similarity[a, b], fresh)
 
     root = np.arange(len(node))
-    unite(root, *np.nonzero(similarity >= certain))
-    bridges = {"node": node, "other": node[root], "similarity": pa.nulls(len(node), pa.float32())}
-    yield pa.record_batch(bridges).filter(node[root] != node)
+    unite(root, *np.divmod(np.flatnonzero(similarity >= certain), len(node)))
+    return offers.append_column("anchor", pa.array(node[root]))
 
 
-def _meet(batches: Batches) -> Batches:
-    """Compare the guests of each hub. Two that were both there in an earlier round have met."""
+def _meet(batches: Batches, capacity: int) -> Batches:
+    """Compare the guests of each hub, all parties of one size and dimension at once."""
     for rows, bounds in whole_groups(batches, ["hub"]):
-        node, fresh, floor = (
-            rows[name].to_numpy(zero_copy_only=False) for name in ("node", "fresh", "floor")
+        starts = bounds[:-1]
+        shapes = np.stack([np.diff(bounds), pc.binary_length(rows["sketch"]).to_numpy()[starts]], 1)
+        parties = (
+            starts[(shapes == shape).all(axis=1), None] + np.arange(shape[0])
+            for shape in np.unique(shapes, axis=0)
         )
-        sketches, offers = rows["sketch"], []
-        for start, end in pairwise(bounds.tolist()):
-            vectors, new = _vectors(sketches[start:end]), fresh[start:end]
-            similarity = vectors @ vectors.T
-            a, b = np.nonzero((similarity >= floor[start:end, None]) & (new[:, None] | new))
-            offers.append((node[start + a], node[start + b], similarity[a, b]))
-        a, b, similarity = map(np.concatenate, zip(*offers, strict=True))
-        yield pa.record_batch({"node": a, "other": b, "similarity": similarity}).filter(a != b)
+        yield _best((_party_offers(rows, seats) for seats in parties), capacity)
+
+
+def _party_offers(rows: pa.RecordBatch, seats: np.ndarray) -> _Entries:
+    """Offers within each line of row numbers in ``seats``. Guests that are not fresh have met."""
+    guests = rows.take(seats.ravel())
+    node, fresh, floor = (
+        guests[name].to_numpy(zero_copy_only=False).reshape(seats.shape)
+        for name in ("node", "fresh", "floor")
+    )
+    vectors = _vectors(guests["sketch"]).reshape(*seats.shape, -1)
+    similarity = vectors @ vectors.transpose(0, 2, 1)
+    strangers = (fresh[:, :, None] | fresh[:, None]) & ~np.eye(seats.shape[1], dtype=bool)
+    party, a, b = np.nonzero(strangers & (similarity >= floor[:, :, None]))
+    return _Entries(node[party, a], node[party, b], similarity[party, a, b], np.ones(len(a), bool))

@@ -50,7 +50,9 @@ def assert_as_all_pairs(spark, vectors: np.ndarray) -> None:
     ]
 
 
-def test_links_and_groups_are_those_of_all_pairs(spark, vectors):
+def test_links_and_groups_are_those_of_all_pairs(spark, settings, vectors):
+    # Small batches, so that the offers for one node and the guests of one hub span several.
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "48"})
     assert_as_all_pairs(spark, vectors)
 
 

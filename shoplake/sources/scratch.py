@@ -12,7 +12,6 @@ from shoplake.sources import files
 
 # A local property, so that threads started for a step inherit it.
 _STEP_SPACE = "shoplake.scratch.step"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession, fallback: str | None) -> str:
@@ -64,21 +63,6 @@ def _scratch_under(spark: SparkSession, folder: str | None) -> Iterator[None]:
         context.setLocalProperty(_STEP_SPACE, outer)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in a block as soon as the action ends.
-
-    Otherwise they stay until the JVM collects their plan, and a loop that stores every round holds
-    the shuffles of many rounds on disk. The setting is the session's, so other threads share it.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and return a scan of it.
 

@@ -6,6 +6,7 @@ links among those nodes and their neighbours are counted exactly. An audit again
 the search or prolongs it.
 """
 
+import math
 import warnings
 from dataclasses import dataclass
 
@@ -15,21 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import Batches, map_batches
+from shoplake.llm.brute_force import compare_with_all
 from shoplake.llm.crowds import count_crowd_links, dot
 from shoplake.llm.nn_descent import Descent, NeighbourGraph
 from shoplake.operators.components import connected_components
 from shoplake.operators.joins import join_skewed
 from shoplake.sources.scratch import materialize
 
-_AUDIT_BLOCK_ROWS = 1024
+_AUDIT_SHARE = 0.05
+# It takes this many linked vectors without a miss to show a recall of 98% with 95% confidence.
+_MIN_AUDITED = 150
 
 
 @dataclass(frozen=True)
 class EmbeddingGroups:
-    """``rows`` of vec_id, n_links, component_id and kept, and the audited recall of their links."""
+    """``rows`` of vec_id, n_links, component_id and kept, and the audited recall of their links.
+
+    ``sparse_recall`` is that of the vectors outside crowds. None stands for an unknown recall.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
+    sparse_recall: float | None
 
 
 def group_embeddings(
@@ -47,8 +55,11 @@ def group_embeddings(
 
     n_links counts the other rows linked directly, component_id is the smallest id that links lead
     to, and kept marks the rows that have it. No link is false. Recall is the mean share of its true
-    links found for each of ``audit_size`` sampled vectors, or 1 if they have none. Below
-    ``min_recall`` the search goes on with twice the projections; after ``max_attempts`` it warns.
+    links found for each sampled vector: about ``audit_size`` of them, or a twentieth of all if that
+    is more. It is judged once more outside crowds, whose exact counts would hide the losses of
+    small groups. While either is below ``min_recall`` the search goes on with twice the
+    projections; after ``max_attempts`` it warns. If a sample that is not the whole table holds too
+    few linked vectors, the recall is unknown, which warns as well.
 
     Vectors that are null, empty, zero or hold null or non-finite values link with nothing, nor do
     vectors of different lengths. Repeated rows are copies that link with each other and share their
@@ -63,18 +74,22 @@ def group_embeddings(
         "*", f"if({usable}, struct(xxhash64(vector), xxhash64(1, vector)), NULL) AS digest"
     )
     nodes = _nodes(rows)
-    truth = materialize(_brute_force_counts(nodes, threshold, audit_size))
+    count = nodes.count()
+    share = max(audit_size / max(count, 1), _AUDIT_SHARE)
+    truth = materialize(_brute_force_counts(nodes, threshold, share))
 
     graph = NeighbourGraph(nodes, threshold, settings)
     for attempt in range(max_attempts):
-        graph.refine(settings.projections * 2**attempt)
+        graph.refine(settings.projections_for(count, threshold) * 2**attempt)
         linked = _count_links(nodes, graph)
-        shares = truth.join(linked, "node").selectExpr("avg(least(linked / expected, 1))")
-        recall = 1.0 if (share := shares.first()[0]) is None else share
-        if recall >= min_recall:
+        audits = _audit(truth, linked)
+        if (worst := min(recall for recall, _ in audits)) >= min_recall:
             break
     else:
-        warnings.warn(f"The search found only {recall:.1%} of the audited links.", stacklevel=2)
+        warnings.warn(f"The search found only {worst:.1%} of the audited links.", stacklevel=2)
+    recalls = [recall if share >= 1 or size >= _MIN_AUDITED else None for recall, size in audits]
+    if None in recalls:
+        warnings.warn("The audit met too few links of small groups to judge them.", stacklevel=2)
 
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     result = join_skewed(rows.drop("vector"), join_skewed(linked, names, "component"), "digest")
@@ -83,7 +98,7 @@ def group_embeddings(
         "coalesce(linked + copies - 1, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
     )
-    return EmbeddingGroups(result.withColumn("kept", F.expr("vec_id <=> component_id")), recall)
+    return EmbeddingGroups(result.withColumn("kept", F.expr("vec_id <=> component_id")), *recalls)
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -131,6 +146,7 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
         .agg(F.sum("linked").alias("linked"))
     )
     known = nodes.join(connected_components(edges), "node", "left").join(counts, "node", "left")
+    known = known.join(crowds.toDF("node", "crowd"), "node", "left")
     return materialize(
         known.selectExpr(
             "node",
@@ -139,6 +155,7 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
             "copies",
             "coalesce(component, node) AS component",
             "coalesce(linked, 0) AS linked",
+            "crowd IS NULL AS sparse",
         )
     )
 
@@ -154,29 +171,24 @@ def _crowds(edges: DataFrame, saturated: DataFrame) -> DataFrame:
     return materialize(connected_components(at_saturated))
 
 
-def _brute_force_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """Hold a sample of nodes against all nodes; ``expected`` is what ``linked`` should be."""
-    sample = nodes.orderBy("digest").select("node", "dimension", "unit").limit(audit_size)
-    context = nodes.sparkSession.sparkContext
-    queries = context.broadcast(sample.toArrow().combine_chunks().to_batches())
+def _audit(truth: DataFrame, linked: DataFrame) -> list[tuple[float, int]]:
+    """The mean share of links found and the vectors it rests on: of all, and outside crowds."""
+    shares = truth.join(linked, "node").withColumn("share", F.expr("least(linked / expected, 1)"))
+    parts = ("share", "if(sparse, share, NULL)")
+    audits = shares.selectExpr(*(f"struct(nvl(avg({part}), 1D), count({part}))" for part in parts))
+    return [tuple(audit) for audit in audits.first()]
 
-    def of_dimension(rows: pa.RecordBatch, dimension: int) -> tuple[pa.RecordBatch, np.ndarray]:
-        rows = rows.filter(rows["dimension"].to_numpy() == dimension)
-        return rows, rows["unit"].flatten().to_numpy().reshape(-1, dimension)
 
-    def count(asked: pa.RecordBatch, block: pa.RecordBatch) -> Batches:
-        for dimension in block["dimension"].unique().to_pylist():
-            (own, vectors), (others, targets) = (of_dimension(r, dimension) for r in (asked, block))
-            apart = own["node"].to_numpy()[:, None] != others["node"].to_numpy()
-            linked = (apart & (vectors @ targets.T >= threshold)) @ others["copies"].to_numpy()
-            yield pa.record_batch({"node": own["node"], "linked": linked}).filter(linked > 0)
+def _brute_force_counts(nodes: DataFrame, threshold: float, share: float) -> DataFrame:
+    """Hold a share of the nodes against all nodes; ``expected`` is what ``linked`` should be."""
 
-    def search(batches: Batches) -> Batches:
-        for batch in batches:
-            for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
-                for asked in queries.value:
-                    yield from count(asked, batch.slice(start, _AUDIT_BLOCK_ROWS))
+    def count(own: pa.RecordBatch, others: pa.RecordBatch, cosines: np.ndarray) -> pa.RecordBatch:
+        apart = own["node"].to_numpy()[:, None] != others["node"].to_numpy()
+        linked = (apart & (cosines >= threshold)) @ others["copies"].to_numpy()
+        return pa.record_batch({"node": own["node"], "linked": linked}).filter(linked > 0)
 
+    drawn = F.pmod(F.xxhash64("digest"), F.lit(2**32)) < share * 2**32
+    sample = nodes.where(drawn).select("node", "dimension", "unit")
     narrow = nodes.select("node", "dimension", "unit", "copies")
-    found = map_batches(narrow, search, "node long, linked long")
+    found = compare_with_all(sample, narrow, count, "node long, linked long")
     return found.groupBy("node").agg(F.sum("linked").alias("expected"))

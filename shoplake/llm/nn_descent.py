@@ -8,6 +8,7 @@ A list is one row of arrays. So are the offers that a task has for a node, cut d
 could enter its list, so a node that everybody is close to gets few rows however many it meets.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +32,7 @@ _LISTS = "node long, others array<long>, similarities array<float>, fresh array<
 _ARRAYS = ("others", "similarities", "fresh")
 _SIGNED = "order long, signature long, node long, sketch binary"
 _SIGNATURE_BITS = 62
+_MIN_PROJECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -41,15 +43,28 @@ class Descent:
     ``max_neighbours``. Each of ``projections`` sorts the nodes by their sides of random hyperplanes
     and compares ``window`` consecutive ones. Rounds end when no list has to grow and at most a
     share ``settled`` of the links is new, or after ``max_rounds``.
+
+    Unless their number is given, the projections grow with the table, so that a pair right at the
+    threshold shares no window with a chance of about ``miss_rate``. Closer pairs fare better.
     """
 
     neighbours: int = 10
     max_neighbours: int = 40
-    projections: int = 8
+    projections: int | None = None
     window: int = 512
     settled: float = 0.002
     max_rounds: int = 12
     seed: int = 42
+    miss_rate: float = 0.001
+
+    def projections_for(self, nodes: int, threshold: float) -> int:
+        """How many projections a search among so many nodes starts with."""
+        if self.projections is not None:
+            return self.projections
+        # A pair must agree on the planes that single out a window. Two more allow for its edges.
+        planes = math.log2(max(nodes / self.window, 1)) + 2
+        apart = 1 - (1 - math.acos(threshold - ERROR) / math.pi) ** planes
+        return max(math.ceil(math.log(self.miss_rate, apart)), _MIN_PROJECTIONS)
 
 
 class NeighbourGraph:

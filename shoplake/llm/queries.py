@@ -66,7 +66,7 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
     """For every vector, its links at a cosine of 0.9 or more, its group, and the audited recall."""
     groups = group_embeddings(corpus_table(spark, source, "embeddings"))
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall).cast("double"))
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -125,3 +125,24 @@ def test_a_crowd_is_counted_exactly_in_small_tiles(spark):
 def test_an_empty_table_gives_no_rows(spark):
     groups = group_embeddings(embeddings(spark, []))
     assert groups.rows.isEmpty() and groups.recall == 1
+
+
+def pairs_at(draws, count: int, cosine: float) -> np.ndarray:
+    one, aside = units(draws.normal(size=(count, 64))), draws.normal(size=(count, 64))
+    aside = units(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    return np.vstack([one, cosine * one + math.sqrt(1 - cosine**2) * aside])
+
+
+def test_projections_and_audit_grow_with_a_table_of_many_windows(spark):
+    table = embeddings(spark, enumerate(pairs_at(np.random.default_rng(7), 2_000, 0.901).tolist()))
+    windows_only = Descent(window=16, max_rounds=0)
+    groups = group_embeddings(table, settings=windows_only, audit_size=1, max_attempts=1)
+    assert groups.rows.where("n_links = 1").count() >= 3_980
+    assert groups.sparse_recall >= 0.98
+
+
+def test_an_audit_that_meets_no_link_leaves_the_recall_unknown(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(8).normal(size=(200, 64)).tolist()))
+    with pytest.warns(UserWarning, match="too few links"):
+        groups = group_embeddings(table, settings=Descent(max_rounds=0), audit_size=20)
+    assert groups.recall is None and groups.sparse_recall is None

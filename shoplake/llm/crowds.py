@@ -1,8 +1,11 @@
-"""Exact link counts within groups of vectors that are too dense for neighbour lists.
+"""Exact link counts for groups of vectors that are too dense for neighbour lists.
 
 Vectors within half the threshold's angle of their group's centre are its core. They are all linked
 with each other, so a tight group of any size needs no comparison at all. The other vectors are
 compared with the whole group, one tile of bounded size at a time, and only counts leave a task.
+
+Links that leave a group are found in such tiles too, among the vectors that its centre and radius
+do not rule out.
 """
 
 import math
@@ -12,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.arrays import unite
 from shoplake.llm.batches import ship_library
+from shoplake.llm.brute_force import compare_with_all
 from shoplake.operators.joins import join_skewed
 from shoplake.sources.scratch import materialize
 
@@ -27,18 +32,8 @@ def count_crowd_links(members: DataFrame, threshold: float, block_rows: int = 10
 
     ``members`` has component, node, copies and unit, the vector of length 1.
     """
-    centres = (
-        members.select("component", F.posexplode("unit"))
-        .groupBy("component", "pos")
-        .agg(F.sum("col").alias("total"))
-        .groupBy("component")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
-    )
-    closeness = F.expr(f"try_divide({dot('unit', 'centre')}, sqrt({dot('centre', 'centre')}))")
-    in_core = F.coalesce(closeness > math.sqrt((1 + threshold) / 2) + 1e-9, F.lit(False))
-    placed = materialize(
-        join_skewed(members, centres, "component").withColumn("in_core", in_core).drop("centre")
-    )
+    in_core = F.col("closeness") > math.sqrt((1 + threshold) / 2) + 1e-9
+    placed = materialize(_with_centres(members).withColumn("in_core", in_core).drop("centre"))
     sizes = placed.groupBy("component").agg(
         F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if("in_core") / block_rows).alias("core_blocks"),
@@ -77,3 +72,97 @@ def count_crowd_links(members: DataFrame, threshold: float, block_rows: int = 10
     ship_library(members.sparkSession)
     by_tile = tiles.groupBy("component", "low", "high")
     return in_cores.union(by_tile.applyInArrow(count, "node long, linked long"))
+
+
+def count_outward_links(nodes: DataFrame, threshold: float, block_rows: int = 1024) -> DataFrame:
+    """Store every link from a crowd to a node outside it, as rows of node, linked and anchor.
+
+    ``nodes`` has node, dimension, copies, unit and component, which is null outside crowds.
+    ``linked`` adds up to the copies at the other ends, and the edges from node to anchor connect
+    all that these links do.
+    """
+    members = nodes.where("component IS NOT NULL").select("component", "node", "copies", "unit")
+    guests = _within_reach(members, nodes, threshold)
+    if guests.isEmpty():
+        return guests.selectExpr("node", "0L AS linked", "node AS anchor")
+    guests = join_skewed(guests, nodes.select("node", "copies", "unit"), "node", "inner")
+    sides = members.withColumn("inside", F.lit(True)).unionByName(
+        guests.withColumn("inside", F.lit(False))
+    )
+    sizes = sides.groupBy("component").agg(
+        F.ceil(F.count_if("inside") / block_rows).alias("member_blocks"),
+        F.ceil(F.count_if(~F.col("inside")) / block_rows).alias("guest_blocks"),
+    )
+    tiles = (
+        join_skewed(sides, sizes.where("guest_blocks > 0"), "component", "inner")
+        .selectExpr(
+            "*",
+            "pmod(hash(node), if(inside, member_blocks, guest_blocks)) AS block",
+            "explode(sequence(0, if(inside, guest_blocks, member_blocks) - 1)) AS partner",
+        )
+        .selectExpr(
+            *sides.columns,
+            "if(inside, block, partner) AS member_block",
+            "if(inside, partner, block) AS guest_block",
+        )
+    )
+
+    def count(tile: pa.Table) -> pa.Table:
+        vectors = tile["unit"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        node, copies, inside = (tile[name].to_numpy() for name in ("node", "copies", "inside"))
+        own, others = np.flatnonzero(inside), np.flatnonzero(~inside)
+        links = vectors[own] @ vectors[others].T >= threshold
+        linked, root = np.zeros(len(tile), dtype=np.int64), np.arange(len(tile))
+        linked[own], linked[others] = links @ copies[others], copies[own] @ links
+        a, b = np.nonzero(links)
+        unite(root, own[a], others[b])
+        return pa.table({"node": node, "linked": linked, "anchor": node[root]}).filter(linked > 0)
+
+    by_tile = tiles.groupBy("component", "member_block", "guest_block")
+    return materialize(by_tile.applyInArrow(count, "node long, linked long, anchor long"))
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add the sum of each crowd as ``centre``, and the member's cosine to it as ``closeness``."""
+    centres = (
+        members.select("component", F.posexplode("unit"))
+        .groupBy("component", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+    )
+    cosine = f"try_divide({dot('unit', 'centre')}, sqrt({dot('centre', 'centre')}))"
+    centred = join_skewed(members, centres, "component")
+    return centred.withColumn("closeness", F.expr(f"nvl({cosine}, -1D)"))
+
+
+def _within_reach(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Rows of component and node, for each outsider that may link with a member of that crowd.
+
+    Its angle to the centre is at most the crowd's radius plus the threshold's angle. Of two crowds
+    only the one with the smaller number asks for the other's nodes, so no link is counted twice.
+    """
+    length = F.expr(f"sqrt({dot('centre', 'centre')})")
+    balls = (
+        _with_centres(members)
+        .groupBy("component")
+        .agg(F.first("centre").alias("centre"), F.min("closeness").alias("closeness"))
+        .withColumn("length", length)
+        .selectExpr(
+            "component",
+            "closeness",
+            "size(centre) AS dimension",
+            "transform(centre, x -> nvl(try_divide(x, length), 0D)) AS unit",
+        )
+    )
+
+    def near(own: pa.RecordBatch, others: pa.RecordBatch, cosines: np.ndarray) -> pa.RecordBatch:
+        reach = np.arccos(own["closeness"].to_numpy().clip(-1, 1)) + math.acos(threshold)
+        least = np.cos(np.minimum(reach, math.pi)) - 1e-6
+        crowd = own["component"].to_numpy()
+        later = crowd[:, None] < others["component"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        a, b = np.nonzero(later & (cosines >= least[:, None]))
+        return pa.record_batch({"component": crowd[a], "node": others["node"].take(b)})
+
+    narrow = nodes.select("component", "node", "dimension", "unit")
+    return compare_with_all(materialize(balls), narrow, near, "component long, node long")

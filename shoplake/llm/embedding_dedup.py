@@ -2,8 +2,8 @@
 
 Equal vectors become one node. NN-descent finds each node's neighbours, and the edges that reach the
 threshold in double precision are the links. Where lists stay saturated at their greatest size, the
-links among those nodes and their neighbours are counted exactly. An audit against brute force ends
-the search or prolongs it.
+links of those nodes and their neighbours are counted exactly, to whichever node they lead. An audit
+against brute force ends the search or prolongs it.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.batches import Batches, map_batches
 from shoplake.llm.brute_force import compare_with_all
-from shoplake.llm.crowds import count_crowd_links, dot
+from shoplake.llm.crowds import count_crowd_links, count_outward_links, dot
 from shoplake.llm.nn_descent import Descent, NeighbourGraph
 from shoplake.operators.components import connected_components
 from shoplake.operators.joins import join_skewed
@@ -136,12 +136,15 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
     edges = links.select("a", "b").union(graph.bridges)
     crowds = _crowds(edges, graph.lists.where("saturated").select("node"))
     members = crowds.join(nodes.select("node", "copies", "unit"), "node")
+    outward = count_outward_links(nodes.join(crowds, "node", "left"), graph.threshold)
+    edges = edges.union(outward.select("node", "anchor"))
     for end in "ab":
         links = join_skewed(links, crowds.toDF(end, f"{end}_crowd"), end)
     counts = (
-        links.where("(a_crowd = b_crowd) IS NOT TRUE")
+        links.where("a_crowd IS NULL AND b_crowd IS NULL")
         .selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, linked)")
         .union(count_crowd_links(members, graph.threshold))
+        .union(outward.select("node", "linked"))
         .groupBy("node")
         .agg(F.sum("linked").alias("linked"))
     )
@@ -161,14 +164,15 @@ def _count_links(nodes: DataFrame, graph: NeighbourGraph) -> DataFrame:
 
 
 def _crowds(edges: DataFrame, saturated: DataFrame) -> DataFrame:
-    """Store node and component of the edges that have a saturated end.
+    """Store node and component of the saturated nodes and the edges that end in one.
 
-    Lists can lack room only for links within such a crowd. Sparse parts of a group, and the chains
+    Lists can lack room only for the links of such a crowd. Sparse parts of a group, and the chains
     that tie one crowd to the next, stay out of it however large they are.
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     at_saturated = join_skewed(both_ways, saturated.toDF("a"), "a", "inner")
-    return materialize(connected_components(at_saturated))
+    crowds = connected_components(at_saturated).join(saturated, "node", "full")
+    return materialize(crowds.selectExpr("node", "coalesce(component, node) AS component"))
 
 
 def _audit(truth: DataFrame, linked: DataFrame) -> list[tuple[float, int]]:

@@ -95,6 +95,7 @@ class NeighbourGraph:
         bridges = offers.where("node != anchor").selectExpr("node AS a", "anchor AS b")
         self.bridges = bridges if self.bridges is None else bridges.union(self.bridges)
         self._keep_best(offers.drop("anchor"))
+        linking = offers.drop("anchor").where(F.array_max("similarities") >= self.threshold - ERROR)
 
         for done in range(self.settings.max_rounds):
             links, fresh, saturated = self.links.selectExpr(
@@ -109,7 +110,9 @@ class NeighbourGraph:
             guests = self._invite(saturated_may_grow=grow, others_settled=settled)
             if grow:
                 self.capacity = min(2 * self.capacity, self.settings.max_neighbours)
-            self._keep_best(self._introduce(guests, saturated_may_grow=grow))
+            introduced = self._introduce(guests, saturated_may_grow=grow)
+            # Longer lists get the links from the windows again that the shorter ones turned away.
+            self._keep_best(introduced.union(linking) if grow else introduced)
 
     def _keep_best(self, offers: DataFrame) -> None:
         """Merge offers into the lists. Beyond its first entries, a list has room only for links."""
@@ -129,7 +132,7 @@ class NeighbourGraph:
 
     def _project(self, projections: int) -> DataFrame:
         """Offers from windows of nodes in order of their signatures, each with an ``anchor``."""
-        settings, step, certain = self.settings, self.steps, self.threshold + ERROR
+        settings, step, threshold = self.settings, self.steps, self.threshold
 
         def sign(batches: Batches) -> Batches:
             for batch in batches:
@@ -149,7 +152,7 @@ class NeighbourGraph:
                 for start, end in pairwise(run_bounds(batch["order"].to_numpy())):
                     for first in range(start, end, settings.window):
                         window = batch[first : min(first + settings.window, end)]
-                        yield _window_offers(window, settings.neighbours, certain)
+                        yield _window_offers(window, settings, threshold)
 
         signed = map_batches(self.nodes, sign, _SIGNED)
         order = ("order", "signature", "node")
@@ -252,19 +255,25 @@ def _merge(batches: Batches, capacity: int) -> Batches:
     yield from unfinished
 
 
-def _window_offers(window: pa.RecordBatch, neighbours: int, certain: float) -> pa.RecordBatch:
-    """Each node's best others in a window, and as its anchor the first that sure links lead to."""
+def _window_offers(window: pa.RecordBatch, settings: Descent, threshold: float) -> pa.RecordBatch:
+    """Each node's best others in a window, and as its anchor the first that sure links lead to.
+
+    A node is offered all that may be links, or else enough of them to saturate the longest list.
+    """
     node, vectors = window["node"].to_numpy(), _vectors(window["sketch"])
     similarity = vectors @ vectors.T
     np.fill_diagonal(similarity, -np.inf)
-    count = min(neighbours, len(node) - 1)
-    a = np.repeat(np.arange(len(node)), count)
-    b = np.argpartition(-similarity, count, axis=1)[:, :count].ravel()
-    sizes, fresh = np.full(len(node), count), np.ones(len(a), dtype=bool)
-    offers = _as_lists(node, sizes, node[b], similarity[a, b], fresh)
+    links = np.count_nonzero(similarity >= threshold - ERROR, axis=1)
+    sizes = np.maximum(np.minimum(links, settings.max_neighbours), settings.neighbours)
+    sizes = np.minimum(sizes, len(node) - 1)
+    best = np.argpartition(-similarity, sizes.max(), axis=1)[:, : sizes.max()]
+    ranks = np.argsort(-np.take_along_axis(similarity, best, axis=1), axis=1)
+    a, place = np.nonzero(np.arange(sizes.max()) < sizes[:, None])
+    b = best[a, ranks[a, place]]
+    offers = _as_lists(node, sizes, node[b], similarity[a, b], np.ones(len(a), dtype=bool))
 
     root = np.arange(len(node))
-    unite(root, *np.divmod(np.flatnonzero(similarity >= certain), len(node)))
+    unite(root, *np.divmod(np.flatnonzero(similarity >= threshold + ERROR), len(node)))
     return offers.append_column("anchor", pa.array(node[root]))
 
 

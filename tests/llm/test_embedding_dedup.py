@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shoplake.llm.crowds import count_crowd_links
+from shoplake.llm.crowds import count_crowd_links, count_outward_links
 from shoplake.llm.embedding_dedup import group_embeddings
 from shoplake.llm.nn_descent import Descent
 from shoplake.operators.frames import literal_table
@@ -146,3 +146,23 @@ def test_an_audit_that_meets_no_link_leaves_the_recall_unknown(spark):
     with pytest.warns(UserWarning, match="too few links"):
         groups = group_embeddings(table, settings=Descent(max_rounds=0), audit_size=20)
     assert groups.recall is None and groups.sparse_recall is None
+
+
+def test_tight_groups_that_barely_link_are_joined(spark):
+    # Groups of 60 saturate the longest lists. Groups of 8 fill only the first ones.
+    draws, groups = np.random.default_rng(9), []
+    for size, cosine in ((60, 0.901), (60, 0.89998), (8, 0.89998)):
+        groups += [end + 2e-5 * draws.normal(size=(size, 64)) for end in pairs_at(draws, 1, cosine)]
+    assert_as_all_pairs(spark, np.vstack(groups))
+
+
+def test_links_that_leave_crowds_are_counted_exactly_in_small_tiles(spark):
+    draws = np.random.default_rng(2)
+    cloud, copies = units(cluster(draws, 150, 0.3)), draws.integers(1, 4, 150)
+    rows = [(n % 3 or None, n, 16, int(copies[n]), unit) for n, unit in enumerate(cloud.tolist())]
+    schema = "component long, node long, dimension int, copies long, unit array<double>"
+    found = count_outward_links(literal_table(spark, rows, schema), 0.9, block_rows=20)
+    crowd = np.arange(150) % 3
+    wanted = ((cloud @ cloud.T >= 0.9) & (crowd[:, None] != crowd)) @ copies
+    counted = dict(found.groupBy("node").sum("linked").collect())
+    assert counted and counted == {n: linked for n, linked in enumerate(wanted) if linked}

@@ -2,6 +2,7 @@
 
 The items go into a BM25 index. Every passage of every document is a query against it, and each item
 that scores above a threshold is verified by how much of its question and answer the passage quotes.
+Long verbatim runs are looked up by their hashes too, since one may be little of its item's score.
 The index travels to the documents, which are never shuffled.
 """
 
@@ -11,11 +12,12 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import ranges
+from shoplake.llm.arrays import ranges, run_bounds
 from shoplake.llm.batches import annotate, spare_name
 from shoplake.llm.characters import gram_hashes, word_hashes
 from shoplake.llm.wand import BlockMaxIndex
@@ -36,6 +38,10 @@ class LeakRule:
     word is quoted if it lies in a shared run of ``gram_words`` words; a shorter question or answer
     must be quoted whole. A passage starts every ``stride_words`` words, or once per length of the
     longest item if that is more, and runs on into the next by that length, so no quote is cut.
+
+    It is also enough to quote ``min_overlap`` of the whole item, or ``run_words`` of its words in a
+    row whatever the score. If the benchmark states answers apart, such a quote must hold
+    ``min_overlap`` of the answer: part of a question with another answer is no leak.
     """
 
     min_score: float = 0.5
@@ -43,6 +49,7 @@ class LeakRule:
     min_question_alone: float = 0.8
     gram_words: int = 4
     stride_words: int = 128
+    run_words: int = 25
 
 
 def flag_leaks(
@@ -82,7 +89,7 @@ def flag_leaks(
     for shard, name in enumerate(found):
         own = weighted.where(F.pmod(F.xxhash64("item"), F.lit(shards)) == shard)
         searcher = docs.sparkSession.sparkContext.broadcast(
-            _Searcher(own.toArrow(), rule, longest or 0)
+            _Searcher(own.toArrow(), rule, longest or 0, answers_stated=bool(answer_column))
         )
 
         def search(texts: pa.Array, searcher=searcher) -> list[tuple]:
@@ -144,8 +151,10 @@ def _with_impacts(parts: DataFrame, item_count: int, mean_length: float) -> Data
 class _Searcher:
     """Some items with their index: all that a task needs to check documents against them."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule, longest_item: int) -> None:
-        self.rule, self.overlap = rule, longest_item
+    def __init__(
+        self, items: pa.Table, rule: LeakRule, longest_item: int, answers_stated: bool
+    ) -> None:
+        self.rule, self.overlap, self.answers_stated = rule, longest_item, answers_stated
         self.ids, self.questions, self.answers, postings = (
             items[name].combine_chunks() for name in ("item_id", "question", "answer", "postings")
         )
@@ -153,23 +162,37 @@ class _Searcher:
         terms, weights = (column.to_numpy() for column in postings.flatten().flatten())
         impacts = np.ceil(_FULL_SCORE * weights / np.bincount(item, weights)[item])
         self.index = BlockMaxIndex(terms, item, impacts.astype(np.int64))
+        self.terms, self.impacts, self.bounds = terms, impacts, run_bounds(item)
+        self.runs = _RunIndex([self._words(item) for item in range(len(items))], rule.run_words)
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the id, overlaps and score of every item that it leaks."""
         rule, best = self.rule, [{} for _ in texts]
-        for text, passage, item, score in self._retrieve(texts):
+        for text, passage, item, score, has_run in self._retrieve(texts):
             question, answer = (
                 _quoted_share(part[item].values.to_numpy(), passage, rule.gram_words)
                 for part in (self.questions, self.answers)
             )
             answered = min(question, answer or 0) >= rule.min_overlap
-            if answered or question >= rule.min_question_alone:
+            leaked = answered or question >= rule.min_question_alone
+            lacks_answer = self.answers_stated and answer is not None and answer < rule.min_overlap
+            if not (leaked or lacks_answer):
+                whole = _quoted_share(self._words(item), passage, rule.gram_words)
+                leaked = has_run or whole >= rule.min_overlap
+            if leaked:
                 leak = (question, answer, min(score / _FULL_SCORE, 1.0))
                 best[text][item] = max(leak, best[text].get(item, leak))
         return [[(self.ids[item].as_py(), *leak) for item, leak in own.items()] for own in best]
 
-    def _retrieve(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, int, int]]:
-        """Query every passage; yield its text's number, its words, an item and the score."""
+    def _words(self, item: int) -> np.ndarray:
+        parts = (self.questions, self.answers)
+        return np.concatenate([part[item].values.to_numpy() for part in parts])
+
+    def _retrieve(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, int, int, bool]]:
+        """Query every passage; yield its text's number, its words, an item and the score.
+
+        The last value tells whether a shared long run led to the item.
+        """
         words, bounds = word_hashes(texts)
         stride = max(self.rule.stride_words, self.overlap)
         passages = np.maximum(-((self.overlap - np.diff(bounds)) // stride), 1)
@@ -182,7 +205,36 @@ class _Searcher:
         threshold = max(math.ceil(self.rule.min_score * _FULL_SCORE), 1)
         for hits in self.index.search(query, term, threshold):
             for passage, item, score in zip(*(column.tolist() for column in hits), strict=True):
-                yield text[passage], words[start[passage] : end[passage]], item, score
+                yield text[passage], words[start[passage] : end[passage]], item, score, False
+        for passage, item in self.runs.search(words, start, end):
+            own, at = words[start[passage] : end[passage]], slice(*self.bounds[item : item + 2])
+            score = int(self.impacts[at] @ np.isin(self.terms[at], own))
+            yield text[passage], own, item, score, True
+
+
+class _RunIndex:
+    """The items that hold each run of ``size`` words."""
+
+    def __init__(self, items: list[np.ndarray], size: int) -> None:
+        own = [gram_hashes(words, size) for words in items]
+        runs = np.concatenate([np.empty(0, np.uint64), *own])
+        order = np.argsort(runs)
+        self.item = np.repeat(np.arange(len(own)), [len(hashes) for hashes in own])[order]
+        self.size, self.bounds = size, run_bounds(runs[order])
+        self.known = pd.Index(runs[order][self.bounds[:-1]])
+
+    def search(
+        self, words: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Each passage, given by its bounds in ``words``, with every item that shares a run."""
+        run = self.known.get_indexer(gram_hashes(words, self.size))
+        places = np.flatnonzero(run >= 0)
+        first, last = np.searchsorted(places, [start, end - self.size + 1])
+        for passage in np.flatnonzero(first < last).tolist():
+            shared = np.unique(run[places[first[passage] : last[passage]]])
+            holders = ranges(self.bounds[shared], self.bounds[shared + 1] - self.bounds[shared])
+            for item in np.unique(self.item[holders]).tolist():
+                yield passage, item
 
 
 def _quoted_share(part: np.ndarray, passage: np.ndarray, gram_words: int) -> float | None:

@@ -95,3 +95,12 @@ def test_question_and_answer_are_verified_apart(spark):
 def test_empty_tables(spark):
     assert leaked_items(flag_leaks(documents(spark, odd_rows()), benchmark(spark, []))) == {}
     assert flag_leaks(documents(spark, []), benchmark(spark, ITEMS.items())).collect() == []
+
+
+def test_half_an_item_or_a_long_run_of_it_is_a_leak(spark):
+    short, middle, long = (prose(size, size).split() for size in (30, 59, 700))
+    quotes = [middle[:35], middle[-36:], short[-18:], long[300:325], long[300:324], middle[:12]]
+    texts = [f"{prose(1, 900)} {' '.join(quote)} {prose(2)}" for quote in quotes]
+    items = benchmark(spark, [(len(words), " ".join(words)) for words in (short, middle, long)])
+    flagged = flag_leaks(documents(spark, enumerate(texts)), items)
+    assert leaked_items(flagged) == {0: [59], 1: [59], 2: [30], 3: [700]}

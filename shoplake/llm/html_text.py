@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Generator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -41,29 +42,60 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines_of(visible_tree(html)))
+    flow = _Flow(in_item=False)
+    stack = [flow.add_children(visible_tree(html))]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    return "\n".join(_spelled_out(flow.finish()))
+
+
+@dataclass(slots=True)
+class _Indented:
+    """Lines between the first and last of a block, which the blocks around it need not copy."""
+
+    width: int
+    lines: "_Lines"
+
 
+_Lines = list[str | _Indented]
+# Work yields the work on an inner element to ``render``, so that depth takes no room on the call
+# stack. It goes on when that is done.
+_Work = Generator["_Work", None, _Lines | None]
 
-def _lines_of(element: Element, in_item: bool = False) -> list[str]:
+
+def _spelled_out(lines: _Lines) -> list[str]:
+    plain, stack = [], [(0, line) for line in reversed(lines)]
+    while stack:
+        width, line = stack.pop()
+        if isinstance(line, _Indented):
+            stack += [(width + line.width, inner) for inner in reversed(line.lines)]
+        else:
+            plain.append((" " * width + line).rstrip())
+    return plain
+
+
+def _lines_of(element: Element, in_item: bool = False) -> _Work:
     flow = _Flow(in_item)
-    flow.add_children(element)
-    text = "\n".join("".join(line).rstrip() for line in flow.lines).strip("\n")
-    return text.split("\n") if text else []
+    yield from flow.add_children(element)
+    return flow.finish()
 
 
 class _Flow:
     """Lines of text in the making. Spaces and line breaks are owed until more text follows."""
 
     def __init__(self, in_item: bool) -> None:
-        self.lines: list[list[str]] = [[]]
+        self.lines: list[_Lines] = [[]]
         self.in_item = in_item
         self.owed_breaks, self.owed_space = 0, False
         self.item_number: int | None = None
 
-    def add_children(self, parent: Element) -> None:
+    def add_children(self, parent: Element) -> _Work:
         for child in parent.children:
             if isinstance(child, Element):
-                self._add_element(child)
+                yield self._add_element(child)
             elif parent.preformatted:
                 self._write(*child.split("\n"))
             else:
@@ -72,7 +104,16 @@ class _Flow:
                     self._write(" ".join(words))
                     self.owed_space = child[-1].isspace()
 
-    def _add_element(self, element: Element) -> None:
+    def finish(self) -> _Lines:
+        """The lines from the first to the last that is not blank."""
+        lines = [
+            line[0] if line and isinstance(line[0], _Indented) else "".join(line).rstrip()
+            for line in self.lines
+        ]
+        filled = [number for number, line in enumerate(lines) if line]
+        return lines[filled[0] : filled[-1] + 1] if filled else []
+
+    def _add_element(self, element: Element) -> _Work:
         tag = element.tag
         spaced = tag in PARAGRAPHS and not (self.in_item and tag in LISTS)
         margin = (2 if spaced else 1) if element.block else 0
@@ -80,18 +121,18 @@ class _Flow:
         if tag == "br":
             self._write("", "")
         elif tag == "table":
-            self._write(*_table_lines(element))
+            self._hang("", (yield from _table_lines(element)))
         elif tag in LISTS:
             outer = self.item_number
             self.item_number = _number(element, "start", 1) if tag == "ol" else None
-            self.add_children(element)
+            yield from self.add_children(element)
             self.item_number = outer
         elif tag == "li" and element.block:
-            self._hang(self._next_marker(element), _lines_of(element, in_item=True))
+            self._hang(self._next_marker(element), (yield from _lines_of(element, in_item=True)))
         elif tag in _INDENTS or tag == "pre":
-            self._hang(_INDENTS.get(tag, ""), _lines_of(element))
+            self._hang(_INDENTS.get(tag, ""), (yield from _lines_of(element)))
         else:
-            self.add_children(element)
+            yield from self.add_children(element)
         self._separate(margin, tag)
 
     def _separate(self, breaks: int, tag: str) -> None:
@@ -104,14 +145,14 @@ class _Flow:
         self.item_number = _number(item, "value", self.item_number) + 1
         return f"{self.item_number - 1}. "
 
-    def _hang(self, marker: str, lines: list[str]) -> None:
+    def _hang(self, marker: str, lines: _Lines) -> None:
         if lines:
-            self._write(marker + lines[0], *(" " * len(marker) + line for line in lines[1:]))
+            middle = [_Indented(len(marker), lines[1:-1])] if len(lines) > 2 else []
+            last = [" " * len(marker) + lines[-1]] if len(lines) > 1 else []
+            self._write(marker + lines[0], *middle, *last)
 
-    def _write(self, *lines: str) -> None:
+    def _write(self, *lines: str | _Indented) -> None:
         """Go on with the current line, and start a new one for each further argument."""
-        if not lines:
-            return
         if self.owed_breaks:
             while any(self.lines[-self.owed_breaks :]):
                 self.lines.append([])
@@ -127,10 +168,10 @@ class _Flow:
 class _Cell:
     first: int
     end: int
-    lines: list[str]
+    lines: _Lines
 
 
-def _table_lines(table: Element) -> list[str]:
+def _table_lines(table: Element) -> _Work:
     """The caption and any content astray between the cells, then the rows in aligned columns."""
     astray = Element("div")
 
@@ -143,10 +184,16 @@ def _table_lines(table: Element) -> list[str]:
 
     grid = []
     for group in sorted(parts(table, ROW_GROUPS), key=lambda group: _GROUP_ORDER[group.tag]):
-        grid += _place_cells([parts(row, CELLS) for row in parts(group, ("tr",))])
-    starts = _column_starts([cell for row in grid for cell in row])
-
-    lines = _lines_of(astray)
+        grid += yield from _place_cells([parts(row, CELLS) for row in parts(group, ("tr",))])
+    cells = [cell for row in grid for cell in row]
+    lines = yield from _lines_of(astray)
+    if not any(cell.first for cell in cells):
+        # A single column has nothing to align.
+        return lines + [line for cell in cells for line in cell.lines]
+
+    for cell in cells:
+        cell.lines = _spelled_out(cell.lines)
+    starts = _column_starts(cells)
     for row in grid:
         pieces: list[list[str]] = [[] for _ in range(max((len(c.lines) for c in row), default=0))]
         filled = [0] * len(pieces)
@@ -159,7 +206,7 @@ def _table_lines(table: Element) -> list[str]:
     return lines
 
 
-def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
+def _place_cells(rows: list[list[Element]]) -> _Work:
     """Give each cell its columns, skipping those that a cell from a row above still covers."""
     grid, covered_until = [], {}
     for number, row in enumerate(rows):
@@ -170,7 +217,8 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
             spanned = min(column + max(_number(element, "colspan", 1), 1), _MAX_SPANNED_COLUMN)
             until = number + (_number(element, "rowspan", 1) or len(rows))
             covered_until |= dict.fromkeys(range(column, spanned), until)
-            cells.append(_Cell(column, max(spanned, column + 1), _lines_of(element)))
+            lines = yield from _lines_of(element)
+            cells.append(_Cell(column, max(spanned, column + 1), lines))
             column = cells[-1].end
         grid.append(cells)
     return grid

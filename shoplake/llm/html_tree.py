@@ -53,9 +53,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys((*ROW_GROUPS, "caption"), (ROW_GROUPS | _tags("caption"), _TABLE_SCOPE)),
 }
 
-# As in browsers, elements below some depth become siblings. Their text stays.
-_MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
@@ -82,6 +79,10 @@ class Element:
     preformatted: bool = False
 
 
+# Holds the place of an element that ended before those inside it, so that they keep their depths.
+_ENDED = Element("")
+
+
 def visible_tree(html: str) -> Element:
     """Parse a page, supply the tags that it implies, and leave out all that is hidden."""
     tokens = list(_tokenize(html.replace("\r\n", "\n").replace("\0", "").lstrip("\ufeff")))
@@ -145,6 +146,8 @@ class _TreeBuilder:
     def __init__(self, rules: dict[str, dict[str, str]]) -> None:
         self.rules = rules
         self.open = [Element("body", block=True)]
+        # Where each tag is open, so that a search takes no longer on a deep page.
+        self.depths: dict[str, list[int]] = {}
 
     def start(self, tag: str, source: str = "") -> None:
         if tag in _IMPLIED_ENDS:
@@ -152,20 +155,18 @@ class _TreeBuilder:
         if tag in BLOCKS:
             self._close(("p",), _SCOPE)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
         if tag in _TABLE_PARTS:
             if not (frame := self._find(_TABLE_FRAME, _TABLE_SCOPE)):
                 self.text(" ")
                 return
-            del self.open[frame + 1 :]
+            self._close_from(frame + 1)
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start("tr")
             elif tag == "tr" and self.open[-1].tag == "table":
                 self.start("tbody")
 
         element = self._styled(tag, source)
-        if len(self.open) > _MAX_DEPTH:
-            self.open.pop()
         if element.displayed:
             self.open[-1].children.append(element)
         if tag == "input" and element.visible:
@@ -173,6 +174,7 @@ class _TreeBuilder:
         foreign = ("svg", "math")
         self_closed = source.endswith("/") and (tag in foreign or self._find(foreign, BLOCKS))
         if tag not in _VOID and not self_closed:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -186,7 +188,8 @@ class _TreeBuilder:
         elif tag in _FORMATTING and not self._find((tag,), _INLINE_SCOPE):
             # Misnested formatting ends, and the blocks opened inside it go on.
             if depth := self._find((tag,), _SCOPE):
-                del self.open[depth]
+                self._forget(tag)
+                self.open[depth] = _ENDED
         else:
             self._close((tag,), _INLINE_SCOPE)
 
@@ -229,13 +232,24 @@ class _TreeBuilder:
 
     def _find(self, tags: Collection[str], scope: Collection[str]) -> int:
         """The depth of the innermost open element of these tags within the scope, or 0."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if (tag := self.open[depth].tag) in tags:
-                return depth
-            if tag in scope:
-                break
-        return 0
+        depth = self._innermost(tags)
+        if 0 < depth < len(self.open) - 1 and self._innermost(scope) > depth:
+            return 0
+        return depth
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([self.depths[tag][-1] for tag in tags if tag in self.depths], default=0)
 
     def _close(self, tags: Collection[str], scope: Collection[str]) -> None:
         if depth := self._find(tags, scope):
-            del self.open[depth:]
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth or self.open[-1] is _ENDED:
+            if (element := self.open.pop()) is not _ENDED:
+                self._forget(element.tag)
+
+    def _forget(self, tag: str) -> None:
+        self.depths[tag].pop()
+        if not self.depths[tag]:
+            del self.depths[tag]

@@ -97,3 +97,14 @@ def test_fields_show_their_values_unless_they_mask_them():
 
 def test_a_heading_ends_an_open_heading():
     assert render("<h1 hidden>one<h2>two</h2>three") == "two\n\nthree"
+
+
+@pytest.mark.parametrize("wrapper", ["<div>", "<font>"])
+def test_depth_changes_neither_layout_nor_what_is_hidden(wrapper):
+    for html, text in [*PAGES.values(), ("<div hidden><span>a</span>b</div>c", "c")]:
+        assert render(wrapper * 3_000 + html) == text
+
+
+def test_deep_lists_keep_every_level():
+    lines = render("<ul><li>x" * 1_500).split("\n")
+    assert [line.index("- x") for line in lines] == list(range(0, 3_000, 2))

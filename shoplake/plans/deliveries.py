@@ -1,7 +1,7 @@
 """Keeping bronze, silver and gold current from deliveries, instead of rebuilding them."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shoplake.bronze.ingest import Batch
 from shoplake.functions.dates import year_month
-from shoplake.functions.expressions import derive
+from shoplake.functions.expressions import derive, pick
 from shoplake.gold import tables as gold
 from shoplake.operators.frames import literal_table, union_all, without_bookkeeping
 from shoplake.operators.joins import matching
-from shoplake.plans.incremental import CurrentEvents, CurrentRecords, current_orders, updated
+from shoplake.operators.sieves import candidates
+from shoplake.operators.versions import VERSION
+from shoplake.plans.incremental import CurrentEvents, CurrentRecords, current_orders
 from shoplake.plans.parallel import map_concurrently
 from shoplake.plans.receipts import CONTROL_COLUMN_OF, FEED_OF
 from shoplake.plans.runner import with_stamps
@@ -21,7 +23,7 @@ from shoplake.silver.tables import with_customer
 from shoplake.sources import files
 from shoplake.sources.feeds import read_feed
 from shoplake.sources.lake import Lake
-from shoplake.sources.live_table import LiveTable
+from shoplake.sources.live_table import Draft, LiveTable
 from shoplake.sources.schemas import FEEDS
 from shoplake.sources.scratch import materialize, step_space
 
@@ -36,6 +38,14 @@ _SCOPE_OF = {
     "inventory_health": "product_id",
     "fulfillment_kpis": "week",
 }
+# These tables read the orders or shipments in their scopes twice, so these columns are stored.
+_FACTS_OF = {
+    "daily_revenue": """order_id customer_id order_date status channel customer_segment is_weekend
+        num_items total_amount discount_amount tax_amount is_anomaly""",
+    "customer_ltv": "order_id customer_id order_date status total_amount is_anomaly",
+    "fulfillment_kpis": """order_id shipped_at carrier origin_warehouse is_delayed on_time
+        transit_days delay_days shipping_cost""",
+}
 _RECEIPT = """layer string, table_name string, row_count bigint, changed_rows bigint,
     control_total double"""
 
@@ -82,18 +92,17 @@ class DeliveredLake:
             raise ValueError(f"'{delivery}' cannot name a delivery; use letters, digits, . _ and -")
         self._claim_as_of()
         with step_space(self.spark, f"{self.root}/scratch"):
-            raw = self._ingest(delivery, feed_folder)
-            before, changes = self._stored(), self._changes(raw)
-            replaced = self._each_feed(
-                lambda name: materialize(matching(before[name], changes[name], FEEDS[name].key))
-            )
-            after = {name: updated(before[name], changes[name], FEEDS[name].key) for name in FEEDS}
-            touched = {name: union_all([replaced[name], changes[name]]) for name in FEEDS}
-            self._refresh_gold(after, touched)
-
-            self.silver["orders"].table.commit(changes["orders"])
+            drafts = self._draft(self._ingest(delivery, feed_folder))
+            tables = {name: records.table for name, records in self.silver.items()}
+            changes = {name: tables[name].read_draft(drafts[name]) for name in FEEDS}
+            replaced = self._replaced(changes)
+            after = {name: tables[name].read_with(drafts[name]) for name in FEEDS}
+            both = {name: union_all([old, changes[name]]) for name, old in replaced.items()}
+            self._refresh_gold(after, touched=changes | both)
+
+            tables["orders"].commit(drafts["orders"])
             others = [name for name in FEEDS if name != "orders"]
-            map_concurrently(self.spark, lambda n: self.silver[n].table.commit(changes[n]), others)
+            map_concurrently(self.spark, lambda name: tables[name].commit(drafts[name]), others)
             return self._receipt(changes, replaced)
 
     def _claim_as_of(self) -> None:
@@ -103,9 +112,6 @@ class DeliveredLake:
         elif stored != self.as_of:
             raise ValueError(f"{self.root} is kept as of {stored}, not {self.as_of}")
 
-    def _each_feed(self, make: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(FEEDS, map_concurrently(self.spark, make, FEEDS), strict=True))
-
     def _stored(self) -> Silver:
         return {name: records.table.read() for name, records in self.silver.items()}
 
@@ -118,24 +124,51 @@ class DeliveredLake:
             own.write(name, batch.stamp(rows, name))
             return own.read(name).select(FEEDS[name].columns)
 
-        return self._each_feed(ingest)
+        return dict(zip(FEEDS, map_concurrently(self.spark, ingest, FEEDS), strict=True))
+
+    def _draft(self, raw: Mapping[str, DataFrame]) -> dict[str, Draft]:
+        """Write each feed's changes once, where they will stay. Orders wait for their customers."""
+
+        def draft(name: str) -> dict[str, Draft]:
+            own = self.silver[name].draft(raw[name])
+            if name == "customers":
+                return {name: own, "orders": self._draft_orders(raw["orders"], own)}
+            return {name: own}
+
+        parts = map_concurrently(self.spark, draft, [name for name in FEEDS if name != "orders"])
+        return {name: part[name] for part in parts for name in part}
+
+    def _draft_orders(self, raw: DataFrame, new_customers: Draft) -> Draft:
+        """The winning versions, and the stored orders whose customer's attributes change."""
+        orders, customers = self.silver["orders"], self.silver["customers"].table
+        versions = orders.winners(raw)
+        if orders.table.last_commit() >= 0:
+            changed = customers.read_draft(new_customers)
+            attributes = "struct(customer_segment, customer_state)"
+            theirs = candidates(orders.table.read(), changed, "customer_id").selectExpr(
+                "order_id", "customer_id", f"{attributes} AS _attributes"
+            )
+            compared = with_customer(matching(theirs, changed, "customer_id"), changed)
+            stale = compared.where(f"NOT ({attributes} <=> _attributes)").select("order_id")
+            stale = materialize(stale.join(versions, "order_id", "left_anti"))
+            versions = union_all([versions, pick(orders.table.look_up(stale), "order_id", VERSION)])
+            versions = materialize(versions)
+        return orders.draft_versions(versions, customers.read_with(new_customers))
+
+    def _replaced(self, changes: Silver) -> Silver:
+        """The stored rows that the changes replace, for the tables that can have any."""
+        tables = {name: records.table for name, records in self.silver.items()}
+        names = [name for name, table in tables.items() if table.key and table.last_commit() >= 0]
+
+        def store(name: str) -> DataFrame:
+            return materialize(without_bookkeeping(tables[name].look_up(changes[name])))
 
-    def _changes(self, raw: Mapping[str, DataFrame]) -> Silver:
-        """Store the winning versions, and the stored orders whose customer's attributes change."""
-        changes = self._each_feed(lambda name: materialize(self.silver[name].changes(raw[name])))
-        customers = updated(self.silver["customers"].read(), changes["customers"], "customer_id")
-        theirs = matching(self.silver["orders"].table.read(), changes["customers"], "customer_id")
-        attributes = ("customer_segment", "customer_state")
-        stale = derive(theirs, _attributes=F.struct(*attributes))
-        orders = materialize(updated(stale, changes["orders"], "order_id").drop(*attributes))
-        enriched = with_customer(orders, matching(customers, orders, "customer_id"))
-        differing = enriched.where(~F.struct(*attributes).eqNullSafe(F.col("_attributes")))
-        return changes | {"orders": materialize(differing.drop("_attributes"))}
+        return dict(zip(names, map_concurrently(self.spark, store, names), strict=True))
 
     def _refresh_gold(self, silver: Silver, touched: Silver) -> None:
         """Recompute the scopes that the changed rows belonged to before, or belong to now."""
-        repaid = matching(silver["orders"], touched["payments"], "order_id")
-        rerouted = matching(silver["shipments"], touched["orders"], "order_id")
+        repaid = _of_orders(silver["orders"], touched["payments"])
+        rerouted = _of_orders(silver["shipments"], touched["orders"])
         sales = self.gold["product_performance"].read()
         causes = {
             "daily_revenue": [touched["orders"], repaid],
@@ -149,6 +182,9 @@ class DeliveredLake:
         }
 
         def refresh(table: str) -> None:
+            if self.gold[table].last_commit() < 0:
+                self.gold[table].commit(self._build(table, silver))
+                return
             named = union_all(rows.select(_SCOPE_OF[table]) for rows in causes[table])
             scopes = materialize(named.distinct())
             self.gold[table].commit(self._build(table, silver, scopes), removed=scopes)
@@ -162,23 +198,33 @@ class DeliveredLake:
         def in_scope(rows: DataFrame) -> DataFrame:
             if scopes is None:
                 return rows
-            return materialize(matching(rows, scopes, _SCOPE_OF[table], nulls_match=True))
+            scope = _SCOPE_OF[table]
+            # The calendar keeps the other scopes few enough for Spark to broadcast them.
+            if scope in ("customer_id", "product_id"):
+                rows = candidates(rows, scopes, scope)
+            return matching(rows, scopes, scope, nulls_match=True)
+
+        def facts(rows: DataFrame) -> DataFrame:
+            needed = pick(in_scope(rows), *_FACTS_OF[table].split())
+            return needed if scopes is None else materialize(needed)
+
+        def partners(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+            return rows if scopes is None else candidates(rows, others, key)
 
         if table == "inventory_health":
-            stock = in_scope(silver["inventory"])
-            rows = gold.inventory_health(stock, matching(products, stock, "product_id"))
+            rows = gold.inventory_health(in_scope(silver["inventory"]), in_scope(products))
+        elif table == "product_performance":
+            rows = gold.product_performance(in_scope(_with_month(silver["orders"])), products)
         elif table == "fulfillment_kpis":
-            parcels = in_scope(_with_week(silver["shipments"]))
-            rows = gold.fulfillment_kpis(parcels, matching(silver["orders"], parcels, "order_id"))
+            parcels = facts(_with_week(silver["shipments"]))
+            rows = gold.fulfillment_kpis(parcels, partners(silver["orders"], parcels, "order_id"))
         else:
-            orders = in_scope(_with_month(without_bookkeeping(silver["orders"])))
-            paid = matching(payments, orders, "order_id")
+            orders = facts(silver["orders"])
+            paid = partners(payments, orders, "order_id")
             if table == "daily_revenue":
                 rows = gold.daily_revenue(orders, paid)
-            elif table == "customer_ltv":
-                rows = gold.customer_ltv(in_scope(customers), orders, paid, self.as_of)
             else:
-                rows = gold.product_performance(orders, products)
+                rows = gold.customer_ltv(in_scope(customers), orders, paid, self.as_of)
         return with_stamps(rows, "gold", self.as_of)
 
     def _receipt(self, changes: Silver, replaced: Silver) -> DataFrame:
@@ -186,8 +232,10 @@ class DeliveredLake:
             if table in FEEDS:
                 return "bronze", table, self.bronze(table).count(), None, None
             if name := FEED_OF.get(table):
-                new, old = (without_bookkeeping(rows[name]) for rows in (changes, replaced))
-                differing = new.subtract(old.select(new.columns)).count()
+                differing = changes[name].count()
+                if name in replaced:
+                    new = pick(changes[name], *replaced[name].columns)
+                    differing -= replaced[name].intersect(new).count()
                 return "silver", table, self.silver[name].read().count(), differing, None
             figures = F.count("*"), F.sum(CONTROL_COLUMN_OF[table])
             rows, total = self.gold[table].read().select(*figures).first()
@@ -197,6 +245,10 @@ class DeliveredLake:
         return literal_table(self.spark, map_concurrently(self.spark, measure, tables), _RECEIPT)
 
 
+def _of_orders(table: DataFrame, increment: DataFrame) -> DataFrame:
+    return matching(candidates(table, increment, "order_id"), increment, "order_id")
+
+
 def _with_month(orders: DataFrame) -> DataFrame:
     return derive(orders, year_month=year_month("order_date"))
 

@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.categories import is_in
-from shoplake.functions.expressions import derive
+from shoplake.functions.expressions import derive, pick
 from shoplake.gold.tables import daily_revenue
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.operators.joins import join_skewed, matching
+from shoplake.operators.sieves import candidates
 from shoplake.operators.versions import VERSION, VERSION_TIME, latest_versions
 from shoplake.plans.parallel import map_concurrently
-from shoplake.silver.tables import ages, refine, with_customer
-from shoplake.sources.live_table import Day, LiveTable, days_of
+from shoplake.silver.tables import ages, clean, refine, with_customer
+from shoplake.sources.live_table import Day, Draft, LiveTable, days_of
 from shoplake.sources.schemas import CLICKSTREAM, CUSTOMERS, ORDERS, PAYMENTS, Feed
 from shoplake.sources.scratch import materialize, step_space
 
@@ -40,7 +41,8 @@ class CurrentRecords:
         self.as_of = as_of
         self.customers = customers
         no_versions = latest_versions(literal_table(spark, [], feed.text_schema()), feed.key)
-        schema = self._to_silver(no_versions, no_versions).schema
+        no_rows = refine(no_versions, feed, as_of)
+        schema = (no_rows if customers is None else with_customer(no_rows, customers)).schema
         layout = {"date_column": date_column} if date_column else {"buckets": buckets}
         self.table = LiveTable(spark, path, schema, [feed.key], **layout)
 
@@ -51,33 +53,59 @@ class CurrentRecords:
     def merge(self, increment: DataFrame) -> None:
         """Insert new records and replace outdated ones, writing only those rows."""
         with step_space(self.table.spark):
-            self.table.commit(self.changes(increment))
+            self.table.commit(self.draft(increment))
 
     def changes(self, increment: DataFrame) -> DataFrame:
-        """The silver rows of the increment that are new or later than the stored version.
+        """The silver rows of the increment that are new or later than the stored version."""
+        winners = self._enriched(self.winners(increment), self.customers)
+        return pick(self._to_silver(winners), *self.table.columns)
 
-        The stored times decide first. The stored raw text is read only where they tie.
+    def draft(self, increment: DataFrame, number: int | None = None) -> Draft:
+        """Write the ``changes`` as the table's next commit, which does not count yet."""
+        return self.draft_versions(self.winners(increment), self.customers, number)
+
+    def draft_versions(
+        self, versions: DataFrame, customers: DataFrame | None, number: int | None = None
+    ) -> Draft:
+        """Draft one raw version per key. Refining doubles a row, so it follows the last shuffle."""
+        placed = self.table.arrange(self._enriched(versions, customers))
+        return self.table.draft(self._to_silver(placed), number=number, arranged=True)
+
+    def winners(self, increment: DataFrame) -> DataFrame:
+        """The key and the raw version of the records that are new or later than the stored ones.
+
+        Keys and times alone decide first. Raw text is compared only where the times tie.
         """
-        offered = materialize(latest_versions(increment.select(self.feed.columns), self.feed.key))
+        key = self.feed.key
+        latest = latest_versions(pick(increment, *self.feed.columns), key, sift=True)
         if self.table.last_commit() < 0:
-            return self._to_silver(offered, offered)
-        timed = self.beside_stored(offered, VERSION_TIME)
-        timed = materialize(timed.where(f"_stored IS NULL OR {VERSION_TIME} >= _stored"))
-        is_tie = f"{VERSION_TIME} <=> _stored"
-        tied = self.beside_stored(timed.where(is_tie).drop("_stored"), VERSION)
-        winners = timed.where(f"NOT ({is_tie})"), tied.where(f"{VERSION} > _stored")
-        return self._to_silver(union_all(rows.drop("_stored") for rows in winners), offered)
+            return pick(latest, key, VERSION)
+        offered = materialize(pick(latest, key, VERSION))
+        times = offered.selectExpr(key, f"{VERSION_TIME} AS _offered")
+        not_later = self.beside_stored(times, VERSION_TIME).where("_offered <= _stored")
+        contested = materialize(not_later.selectExpr(key, "_offered = _stored AS _tied"))
+        later, ties = offered.join(contested, key, "left_anti"), contested.where("_tied")
+        if ties.isEmpty():
+            return later
+        tied = self.beside_stored(materialize(matching(offered, ties, key)), VERSION)
+        return union_all([later, tied.where(f"{VERSION} > _stored").drop("_stored")])
 
     def beside_stored(self, rows: DataFrame, formula: str) -> DataFrame:
         """Add ``_stored``: the formula's value for the stored row of the same key, or null."""
-        stored = self.table.look_up(rows, _stored=formula).select(self.feed.key, "_stored")
+        stored = self.table.shortlist(rows, _stored=formula).select(self.feed.key, "_stored")
         return rows.join(stored, self.feed.key, "left")
 
-    def _to_silver(self, raw: DataFrame, offered: DataFrame) -> DataFrame:
-        rows = refine(raw, self.feed, self.as_of)
-        if self.customers is None:
-            return rows
-        return with_customer(rows, matching(self.customers, offered, "customer_id"))
+    def _enriched(self, versions: DataFrame, customers: DataFrame | None) -> DataFrame:
+        if customers is None:
+            return versions
+        owned = derive(versions, customer_id=f"{VERSION}.customer_id")
+        if self.table.last_commit() >= 0:
+            customers = candidates(customers, owned, "customer_id")
+        return with_customer(owned, customers).drop("customer_id")
+
+    def _to_silver(self, versions: DataFrame) -> DataFrame:
+        raw = versions.selectExpr("*", f"{VERSION}.*").drop("_updated")
+        return refine(raw, self.feed, self.as_of)
 
 
 class CurrentEvents:
@@ -85,7 +113,8 @@ class CurrentEvents:
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = ()):
         self.columns = [*columns, "event_date"] if columns else []
-        schema = self._refine(literal_table(spark, [], CLICKSTREAM.text_schema())).schema
+        no_events = literal_table(spark, [], CLICKSTREAM.text_schema())
+        schema = refine(no_events, CLICKSTREAM, columns=self.columns).schema
         self.table = LiveTable(spark, path, schema, date_column="event_date")
 
     def read(self) -> DataFrame:
@@ -94,7 +123,7 @@ class CurrentEvents:
 
     def changes(self, increment: DataFrame) -> DataFrame:
         """The events of the increment that are not stored yet."""
-        events = self._refine(increment).distinct()
+        events = clean(increment, CLICKSTREAM, columns=self.columns, sift=not self.columns)
         if self.table.last_commit() < 0:
             return events
         # A copy has the date of its original, so only the increment's own days are searched.
@@ -102,8 +131,9 @@ class CurrentEvents:
         seen = matching(self.table.on_days_of(events), events, "event_id")
         return events.join(seen, "event_id", "left_anti")
 
-    def _refine(self, raw: DataFrame) -> DataFrame:
-        return refine(raw, CLICKSTREAM, columns=self.columns)
+    def draft(self, increment: DataFrame, number: int | None = None) -> Draft:
+        """Write the ``changes`` as the table's next commit, which does not count yet."""
+        return self.table.draft(self.changes(increment), number=number)
 
 
 def current_customers(spark: SparkSession, path: str, as_of: date) -> CurrentRecords:

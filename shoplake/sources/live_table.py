@@ -1,12 +1,12 @@
 """Parquet tables that change in atomic steps, at a cost that follows the change, not the table.
 
 Plain Parquet has no MERGE, and overwriting a table in place both rewrites it and loses it if the
-write stops midway. So each change goes into a new folder, which counts only once Spark has left
-its success marker there. Nothing is ever modified or deleted. There must be one writer at a time.
+write stops midway. So each change goes into a new folder, which counts only once it has a
+success marker. Nothing is ever modified or deleted. There must be one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from shoplake.functions.dates import year_month
 from shoplake.functions.expressions import Formula, derive, pick, summarize
 from shoplake.operators.frames import literal_table, union_all
 from shoplake.operators.joins import matching
+from shoplake.operators.sieves import candidates
 from shoplake.session import use_utc
 from shoplake.sources import files
 
@@ -36,6 +37,12 @@ class _Folder(NamedTuple):
     path: str
 
 
+class Draft(NamedTuple):
+    """A commit that is written but does not count yet."""
+
+    number: int
+
+
 class LiveTable:
     """A table in which the latest commit that names a key decides all rows of that key.
 
@@ -87,12 +94,20 @@ class LiveTable:
 
         ``added`` columns are computed at the scan, where Parquet can skip a struct's other fields.
         """
+        return matching(self.shortlist(wanted, **added), wanted, *self.key)
+
+    def shortlist(self, wanted: DataFrame, **added: Formula) -> DataFrame:
+        """The rows of ``look_up`` and a few others. The rest of the table enters no shuffle."""
         relevant = F.lit(True)
         if "_bucket" in self._layout:
             touched = wanted.select(self._layout["_bucket"]).distinct().collect()
             relevant = F.col("_bucket").isin([bucket for (bucket,) in touched])
-        rows = self._deciding_rows(self._live_folders(), relevant, **added).where("NOT _removed")
-        return matching(pick(rows, *self.columns, *added), wanted, *self.key)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return candidates(derive(rows.where(relevant), **added), wanted, *self.key)
+
+        rows = self._deciding_rows(self._live_folders(), narrow).where("NOT _removed")
+        return pick(rows, *self.columns, *added)
 
     def on_days_of(self, others: DataFrame) -> DataFrame:
         """The current rows on the days that occur in another table. Other months are not read."""
@@ -106,20 +121,66 @@ class LiveTable:
         holding = [f for f in self._live_folders() if f.first <= number <= f.last]
         return pick(self._scan(holding).where(F.col("_commit") == number), *self.columns)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring rows into the order of the files. Only the key and the date column are needed."""
+        if not self._layout:
+            return rows
+        placed = derive(rows, **self._layout).hint("rebalance", *self._layout)
+        return placed.sortWithinPartitions(*self._layout, *self.key)
+
+    def draft(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        number: int | None = None,
+        arranged: bool = False,
+    ) -> Draft:
+        """Write the next commit, which readers ignore until it is passed to ``commit``.
+
+        ``arranged`` rows were derived from those of ``arrange`` and still have its columns.
+        """
+        number = self._unused(number)
+        changes = derive(
+            pick(rows, *self.columns, *(self._layout if arranged else ())), _removed="FALSE"
+        )
+        if removed is not None:
+            changes = union_all([changes, derive(removed.select(self.key), _removed="TRUE")])
+        changes = changes if arranged else self.arrange(changes)
+        folder = self._folder(number, number)
+        stamped = derive(changes, _commit=F.lit(number).cast("bigint"))
+        self._write(stamped, folder, files.REPLACE_UNMARKED)
+        return Draft(number)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows that a draft adds."""
+        rows = self._scan([self._folder(draft.number, draft.number)])
+        return pick(rows.where("NOT _removed"), *self.columns)
+
+    def read_with(self, draft: Draft) -> DataFrame:
+        """The rows as they will be once a draft is committed."""
+        folders = [*self._live_folders(), self._folder(draft.number, draft.number)]
+        return pick(self._deciding_rows(folders).where("NOT _removed"), *self.columns)
+
     def commit(
-        self, rows: DataFrame, removed: DataFrame | None = None, number: int | None = None
+        self, rows: DataFrame | Draft, removed: DataFrame | None = None, number: int | None = None
     ) -> None:
-        """Drop the stored rows with the keys of ``removed`` or of ``rows``, and add ``rows``."""
+        """Drop the stored rows with the keys of ``removed`` or of ``rows``, and add ``rows``.
+
+        Given the table's latest draft instead, make that count without writing its rows again.
+        """
+        draft = rows if isinstance(rows, Draft) else self.draft(rows, removed, number)
+        folder = self._folder(self._unused(draft.number), draft.number)
+        files.create_file(self.spark, f"{folder.path}/{files.SUCCESS_MARKER}", b"")
+        self._fold_small_folders()
+
+    def _unused(self, number: int | None) -> int:
         next_number = self.last_commit() + 1
-        number = next_number if number is None else number
-        if number < next_number:
+        if number is not None and number < next_number:
             raise ValueError(f"{self.path} is already past commit {number}")
-        changes = [derive(pick(rows, *self.columns), _removed="FALSE")]
-        if removed is not None:
-            changes.append(derive(removed.select(self.key), _removed="TRUE"))
-        stamped = derive(union_all(changes), _commit=F.lit(number).cast("bigint"), **self._layout)
-        self._write(stamped, number, number)
-        self._fold_small_folders()
+        return next_number if number is None else number
+
+    def _folder(self, first: int, last: int) -> _Folder:
+        return _Folder(first, last, f"{self.path}/commits={first}_{last}")
 
     def _live_folders(self) -> list[_Folder]:
         return _outermost(_complete_folders(self.spark, self.path))
@@ -131,28 +192,28 @@ class LiveTable:
         return reader.parquet(*(folder.path for folder in folders)).drop("commits")
 
     def _deciding_rows(
-        self, folders: Sequence[_Folder], relevant: Formula = "TRUE", **added: Formula
+        self,
+        folders: Sequence[_Folder],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Drop the rows that a later commit overrules.
 
         The oldest folder holds most rows and overrules none, so only the keys of the others are
         aggregated. While those are few, Spark broadcasts them and the table is not shuffled.
-        ``relevant`` must take or leave all rows of a key together.
+        ``narrow`` must take or leave all rows of a key together.
         """
-        rows = derive(self._scan(folders).where(relevant), **added)
+        rows = narrow(self._scan(folders))
         if not self.key or len(folders) < 2:
             return rows
         key = F.struct(*self.key).alias("_key")
-        latest = summarize(self._scan(folders[1:]).where(relevant), key, _latest="max(_commit)")
+        latest = summarize(narrow(self._scan(folders[1:])), key, _latest="max(_commit)")
         compared = rows.select("*", key).join(latest, "_key", "left")
         return compared.where("_commit = coalesce(_latest, _commit)").drop("_key", "_latest")
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        if layout := list(self._layout):
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *self.key)
+    def _write(self, rows: DataFrame, folder: _Folder, options: dict[str, str]) -> None:
         # Overwriting only ever meets what an unfinished attempt at the same commit left behind.
-        writer = rows.write.mode("overwrite").options(**files.REPLACE_AND_MARK)
-        writer.parquet(f"{self.path}/commits={first}_{last}", partitionBy=layout)
+        writer = rows.write.mode("overwrite").options(**options)
+        writer.parquet(folder.path, partitionBy=list(self._layout))
 
     def _fold_small_folders(self) -> None:
         """Keep the folders few by uniting the newest ones.
@@ -167,7 +228,8 @@ class LiveTable:
         outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
         folded = folders[next(outgrown, len(folders) - 2) :]
         rows = self._deciding_rows(folded).hint("rebalance")
-        self._write(rows, folded[0].first, folded[-1].last)
+        united = self._folder(folded[0].first, folded[-1].last)
+        self._write(self.arrange(rows), united, files.REPLACE_AND_MARK)
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 import io
 import math
+import random
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -34,6 +35,12 @@ def word_rows(columns: str, *lines: str) -> list[dict]:
     return [dict(zip(columns.split(), values, strict=True)) for values in cells]
 
 
+def bulky_rows(feed: Feed, column: str, count: int = 1000) -> list[dict]:
+    """Rows with distinct ids, and in one column 1,000 characters that no shuffle can compress."""
+    chance = random.Random(3)
+    return [{feed.key: str(no), column: chance.randbytes(500).hex()} for no in range(count)]
+
+
 def raw_frame(spark: SparkSession, feed: Feed, *rows: Mapping[str, str | None]) -> DataFrame:
     return spark.createDataFrame(feed_table(feed, rows))
 
@@ -74,6 +81,11 @@ def plan_of(df: DataFrame) -> str:
 
 def most_rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """The largest number of rows that any stage of the action wrote to a shuffle."""
+    return max(stage_figures(spark, action, "shuffleWriteRecords"))
+
+
+def stage_figures(spark: SparkSession, action: Callable[[], object], figure: str) -> list[int]:
+    """One of Spark's stage metrics, such as outputRecords, for each stage of the action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -84,7 +96,7 @@ def most_rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, (stage for job in jobs for stage in job.stageIds))
-    return max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [getattr(store.lastStageAttempt(stage), figure)() for stage in stages]
 
 
 def run_sql(folder: str, statement: str, nudge: float = 0) -> list[dict]:

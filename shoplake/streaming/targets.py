@@ -140,10 +140,9 @@ def _overlaps_any(spans: Sequence[Row]) -> Column:
 def _commit_batch(records: CurrentRecords | CurrentEvents, raw: DataFrame, batch_id: int) -> None:
     """Store a batch's changes. A true replay has none, so one that has any is refused."""
     with step_space(records.table.spark):
-        changes = records.changes(raw)
         if not _has_batch(records.table, batch_id):
-            records.table.commit(changes, number=batch_id)
-        elif not changes.isEmpty():
+            records.table.commit(records.draft(raw, batch_id))
+        elif not records.changes(raw).isEmpty():
             path = records.table.path
             raise ValueError(f"{path} holds another batch {batch_id}; its checkpoint was replaced")
 
